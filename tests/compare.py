@@ -1,0 +1,47 @@
+"""Compare results row by row, in any order, with a tolerance for floating point."""
+
+import math
+from datetime import datetime
+from pathlib import Path
+
+import duckdb
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+from tapetalk.sources.tables import SCHEMAS
+
+
+def run_sql(sql: str, folder: str | Path) -> pa.Table:
+    """The result of DuckDB SQL over the tables of a capture."""
+    with duckdb.connect() as connection:
+        for name in SCHEMAS:
+            path = Path(folder) / f"{name}.parquet"
+            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+        return pa.table(connection.sql(sql).arrow())
+
+
+def rows_of(result: DataFrame | pa.Table | list) -> list[tuple]:
+    """A result as tuples; instants become UTC times without a zone."""
+    if isinstance(result, DataFrame):
+        result = result.toArrow()
+    if isinstance(result, pa.Table):
+        result = zip(*(column.to_pylist() for column in result.columns))
+    return [tuple(value.replace(tzinfo=None) if isinstance(value, datetime) else value for value in row) for row in result]
+
+
+def assert_same_rows(actual: DataFrame | pa.Table | list, expected: DataFrame | pa.Table | list, tolerance: float = 1e-9) -> None:
+    """Fail unless both hold the same rows, each equally often."""
+
+    def order(row: tuple) -> tuple:
+        exact = [repr(value) for value in row if not isinstance(value, float)]
+        return exact, [round(value, 6) for value in row if isinstance(value, float)]
+
+    def same(left: object, right: object) -> bool:
+        if isinstance(left, float) and isinstance(right, float):
+            return math.isclose(left, right, rel_tol=tolerance, abs_tol=tolerance)
+        return left == right and type(left) is type(right)
+
+    found, wanted = sorted(rows_of(actual), key=order), sorted(rows_of(expected), key=order)
+    for left, right in zip(found, wanted):
+        assert len(left) == len(right) and all(map(same, left, right)), f"{left} != {right}"
+    assert len(found) == len(wanted), f"{len(found)} rows instead of {len(wanted)}"
