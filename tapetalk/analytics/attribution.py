@@ -28,7 +28,7 @@ def submission_tickers(records: DataFrame, dictionary: TickerDictionary) -> Data
 def match_evidence(records: DataFrame, dictionary: TickerDictionary) -> DataFrame:
     """Which term matched in which field of a submission record, and by which rule."""
     matches = dictionary.matches(spread(records, ["seq"]), ["seq", "id"], SUBMISSION_TEXTS, "subreddit")
-    return matches.select("seq", "field", "rule", "term", "ticker", "id").distinct()
+    return matches.select("seq", "field", "rule", "term", "ticker", "id")
 
 
 def attribution_by_basis(records: DataFrame, analyzer: PostAnalyzer) -> DataFrame:
@@ -50,7 +50,7 @@ def unknown_symbols(submissions: DataFrame, comments: DataFrame, dictionary: Tic
     """Tags such as ``$ABCDE`` that the symbol rule misses, as ``unlisted`` or ``too_long``."""
 
     def tags(records: DataFrame, text: str, is_comment: bool) -> DataFrame:
-        tag = F.explode(find_all(F.expr(text), DOLLAR_TAG, 1)).alias("tag")
+        tag = F.explode(find_all(text, DOLLAR_TAG, 1)).alias("tag")
         return records.select(tag, F.lit(is_comment).alias("is_comment"), "id", "created_utc")
 
     return (

@@ -63,7 +63,7 @@ def lost_offset_ranges(log: DataFrame) -> DataFrame:
 
 def message_accounting(log: DataFrame, codec: Codec, dictionary: TickerDictionary) -> DataFrame:
     """Per topic and day, the messages that the processor rejects, finds no ticker for, overwrites or stores."""
-    decoded = materialize(decode_for_store(log, codec).drop("msg_key", "msg_value"))
+    decoded = materialize(decode_for_store(distinct_messages(log), codec).drop("msg_key", "msg_value"))
     prices = price_writes(valid_records(decoded, TRADE)).selectExpr("*", "symbol AS ticker", "timestamp AS created_utc", "'' AS id")
     writes = {
         TRADE.topic: prices,

@@ -63,22 +63,24 @@ def bad_ticks(sliced: DataFrame) -> DataFrame:
     reach, (low, high) = NEIGHBOURS_EACH_SIDE, PLAUSIBLE_RATIOS
     in_slice = "OVER (PARTITION BY slice, symbol, day ORDER BY trade_time, seq)"
     on_seams = "OVER (PARTITION BY symbol, day, if(on_seam, -1, slice) ORDER BY trade_time, seq)"
-    median = "(get(near, (size(near) - 1) div 2) + get(near, size(near) div 2)) / 2"
-    is_bad = f"size(near) >= {MIN_NEIGHBOURS} AND price / ({median}) NOT BETWEEN {low}D AND {high}D"
+    shifts = [f"{shift}(price, {n + 1})" for shift in ("lag", "lead") for n in range(reach)]
 
     def neighbours(window: str) -> str:
-        prices = (f"{shift}(price, {n + 1}) {window}" for shift in ("lag", "lead") for n in range(reach))
-        return f"sort_array(array_remove(array({', '.join(f'zeroifnull({price})' for price in prices)}), 0D))"
+        return f"array({', '.join(f'{shift} {window}' for shift in shifts)})"
 
     def within(distance: int) -> str:
         return f"lag(price, {distance}) {in_slice} IS NULL OR lead(price, {distance}) {in_slice} IS NULL"
 
     return (
         sliced.selectExpr("*", f"{neighbours(in_slice)} AS near", f"{within(reach)} AS at_end", f"{within(2 * reach)} AS on_seam")
-        .where(f"on_seam OR {is_bad}")
+        .where(f"on_seam OR price / array_max(near) < {low}D OR price / array_min(near) > {high}D")
         .withColumn("near", F.expr(f"if(at_end, {neighbours(on_seams)}, near)"))
-        .where(is_bad)
-        .selectExpr("seq", "symbol", "trade_time", "price", f"{median} AS local_median", f"price / ({median}) AS ratio")
+        .where(f"price / array_max(near) < {low}D OR price / array_min(near) > {high}D")
+        .selectExpr("*", "stack(1, sort_array(array_compact(near))) AS sorted")
+        .where(f"size(sorted) >= {MIN_NEIGHBOURS}")
+        .selectExpr("*", "(sorted[(size(sorted) - 1) div 2] + sorted[size(sorted) div 2]) / 2 AS local_median")
+        .selectExpr("seq", "symbol", "trade_time", "price", "local_median", "price / local_median AS ratio")
+        .where(f"ratio < {low}D OR ratio > {high}D")
     )
 
 

@@ -1,7 +1,56 @@
-"""Read one Avro field from all messages of an Arrow batch at once. This runs inside Spark tasks."""
+"""Convert one Avro field for all messages of an Arrow batch at once. This runs inside Spark tasks."""
+
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+
+FLOAT_LAYOUTS = {"float": "<f4", "double": "<f8"}
+
+
+def _cut(data: np.ndarray, edges: np.ndarray) -> pa.Array:
+    """The bytes between each two neighbouring ``edges``, without copying."""
+    return pa.Array.from_buffers(pa.large_binary(), len(edges) - 1, [None, *map(pa.py_buffer, (edges.astype(np.int64), data))])
+
+
+def _constant(value: bytes) -> pa.Scalar:
+    return pa.scalar(value, pa.large_binary())
+
+
+def _joined(*pieces: pa.Array | pa.Scalar) -> pa.Array:
+    return pc.binary_join_element_wise(*pieces, _constant(b""))
+
+
+def _varints(numbers: pa.Array) -> pa.Array:
+    """Zigzag, then seven bits to a byte, in the shortest form."""
+    signed = numbers.fill_null(0).to_numpy().astype(np.int64)
+    zigzag = ((signed << 1) ^ (signed >> 63)).view(np.uint64)
+    rests = zigzag[:, None] >> np.arange(0, int(zigzag.max(initial=1)).bit_length(), 7, dtype=np.uint64)
+    is_needed = (rests > 0) | (np.arange(rests.shape[1]) == 0)
+    digits = np.where(rests > 127, rests | 128, rests).astype(np.uint8)
+    return _cut(digits[is_needed], np.r_[0, is_needed.sum(axis=1).cumsum()])
+
+
+def _encoded(values: pa.Array, kind: str) -> pa.Array:
+    if kind in FLOAT_LAYOUTS:
+        numbers = values.to_numpy(zero_copy_only=False).astype(FLOAT_LAYOUTS[kind])
+        return _cut(numbers.view(np.uint8), np.arange(len(values) + 1) * numbers.itemsize)
+    if kind == "string":
+        return _joined(_varints(pc.binary_length(values)), values.cast(pa.large_binary()))
+    if kind != "codes":
+        return _varints(values)
+    zero, one = _constant(b"\0"), _constant(b"\2")
+    counts = values.value_lengths().fill_null(0)
+    items = _joined(one, _encoded(values.flatten(), "string")).fill_null(zero)
+    lists = pc.binary_join(pa.LargeListArray.from_arrays(np.r_[0, counts.to_numpy().cumsum()], items), _constant(b""))
+    block = pc.if_else(pc.greater(counts, 0), _joined(_varints(counts), lists), _constant(b""))
+    return pc.if_else(values.is_null(), one, _joined(zero, block, zero))
+
+
+def write_records(columns: Sequence[pa.Array], kinds: Sequence[str]) -> pa.Array:
+    """Each row of the columns as one record."""
+    return _joined(*map(_encoded, columns, kinds))
 
 
 class Cursors:
@@ -52,9 +101,8 @@ class Cursors:
 
     def spans(self, start: np.ndarray, stop: np.ndarray, is_null: np.ndarray | None = None) -> pa.Array:
         """The bytes of ascending spans: every second value of an array that also holds the gaps."""
-        edges = np.concatenate([[0], np.column_stack([start, stop]).ravel()]).astype(np.int64)
-        pieces = pa.Array.from_buffers(pa.large_binary(), len(edges) - 1, [None, *map(pa.py_buffer, (edges, self.data))])
-        return pieces.take(pa.array(np.arange(1, len(edges) - 1, 2), mask=is_null))
+        pieces = _cut(self.data, np.r_[0, np.column_stack([start, stop]).ravel()])
+        return pieces.take(pa.array(np.arange(1, len(pieces), 2), mask=is_null))
 
     def codes(self) -> pa.Array:
         """A list of nullable strings in any number of blocks, or null. Each pass reads one item per list."""
@@ -84,8 +132,8 @@ def read_records(values: pa.Array, columns: dict[str, str]) -> pa.StructArray:
     readers = {
         "int": lambda: pa.array(cursors.integer(everyone, 32).astype(np.int32)),
         "long": lambda: pa.array(cursors.integer(everyone)),
-        "float": lambda: cursors.floating("<f4"),
-        "double": lambda: cursors.floating("<f8"),
+        "float": lambda: cursors.floating(FLOAT_LAYOUTS["float"]),
+        "double": lambda: cursors.floating(FLOAT_LAYOUTS["double"]),
         "string": lambda: cursors.spans(*cursors.take(everyone, cursors.integer(everyone))),
         "codes": cursors.codes,
     }

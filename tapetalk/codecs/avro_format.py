@@ -1,8 +1,7 @@
 """Headerless Avro records.
 
 ``to_avro`` and ``from_avro`` need a package that Spark does not ship, and ``from_avro`` accepts
-left-over bytes and broken UTF-8. So records are encoded by column expressions and decoded a whole
-Arrow batch at a time.
+left-over bytes and broken UTF-8. So records are converted here, a whole Arrow batch at a time.
 """
 
 import pyarrow as pa
@@ -16,14 +15,18 @@ from tapetalk.codecs.records import CODES, RECORD_TYPES, SPARK_TYPES, RecordType
 
 cloudpickle.register_pickle_by_value(avro_batches)
 
-EVERY_BYTE = f"X'{bytes(range(256)).hex()}'"
-
 
 class AvroCodec(Codec):
     """Exactly one record in Avro binary encoding, with nothing before or after it."""
 
-    def value_sql(self, record: RecordType) -> str:
-        return f"concat({', '.join(_encoded(column, kind) for column, kind in record.columns.items())})"
+    def value(self, record: RecordType) -> Column:
+        kinds = list(record.columns.values())
+
+        def write_avro(*columns: pa.Array) -> pa.Array:
+            return avro_batches.write_records(columns, kinds)
+
+        typed = (F.expr(f"cast({column} AS {SPARK_TYPES[kind]})") for column, kind in record.columns.items())
+        return F.arrow_udf(write_avro, "binary")(*typed)
 
     def decode(self, messages: DataFrame) -> DataFrame:
         records = RECORD_TYPES.values()
@@ -36,37 +39,6 @@ class AvroCodec(Codec):
         )
 
 
-def _varint(number: str, bits: int) -> str:
-    """Zigzag, then seven bits to a byte, in the shortest form."""
-    zigzag = f"(shiftleft(bigint({number}), 1) ^ shiftright(bigint({number}), 63))"
-
-    def byte(shift: int) -> str:
-        rest = f"shiftrightunsigned({zigzag}, {shift})"
-        value = f"int({rest} & 127) + if({rest} BETWEEN 0 AND 127, 0, 128)"
-        return f"substring({EVERY_BYTE}, {value} + 1, {f'if({rest} = 0, 0, 1)' if shift else 1})"
-
-    return f"concat({', '.join(map(byte, range(0, bits, 7)))})"
-
-
-def _little_endian(bits: str, width: int) -> str:
-    swapped = f"bigint(java_method('java.lang.Long', 'reverseBytes', bigint({bits})))"
-    return f"unhex(left(lpad(hex({swapped}), 16, '0'), {2 * width}))"
-
-
-def _encoded(value: str, kind: str) -> str:
-    if kind == CODES:
-        item = f"hex(if(code IS NULL, X'00', concat(X'02', {_encoded('code', 'string')})))"
-        block = f"{_varint(f'size({value})', 32)}, unhex(array_join(transform({value}, code -> {item}), ''))"
-        return f"CASE WHEN {value} IS NULL THEN X'02' WHEN size({value}) = 0 THEN X'0000' ELSE concat(X'00', {block}, X'00') END"
-    if kind == "string":
-        return f"concat({_varint(f'octet_length({value})', 32)}, binary({value}))"
-    if kind == "float":
-        return _little_endian(f"java_method('java.lang.Float', 'floatToRawIntBits', float({value}))", 4)
-    if kind == "double":
-        return _little_endian(f"java_method('java.lang.Double', 'doubleToRawLongBits', {value})", 8)
-    return _varint(value, 32 if kind == "int" else 64)
-
-
 def _read(record: RecordType) -> Column:
     """The topic's messages as a struct of ``ok`` and the columns, strings still being bytes."""
     columns = record.columns

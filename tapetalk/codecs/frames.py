@@ -34,10 +34,11 @@ def unpack_frames(frames: DataFrame) -> DataFrame:
         )
         .selectExpr("* EXCEPT (elements)", "posexplode_outer(elements) AS (item, element)")
     )
-    reason = f"coalesce(fault, if({fits_sql('parsed', TRADE)}, NULL, 'invalid_trade'))"
+    reason = f"coalesce(fault, if({fits_sql(TRADE)}, NULL, 'invalid_trade'))"
     return (
         with_json_object(elements, "element", variant_schema([TRADE]), "parsed")
-        .selectExpr("*", f"stack(1, {reason}, {typed_sql('parsed', TRADE)}) AS (reason, trade)")
+        .selectExpr("*", f"stack(1, {typed_sql(TRADE)}) AS trade")
+        .selectExpr("*", f"{reason} AS reason")
         .selectExpr("seq", "received_at", "item", "trade.*", "reason", "if(reason IS NULL, NULL, coalesce(payload, element)) AS payload")
     )
 

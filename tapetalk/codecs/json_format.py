@@ -5,7 +5,8 @@ Fields are read as variants, which keep the JSON type, and are then checked one
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tapetalk.codecs.messages import ENVELOPE_FAULTS, Codec
 from tapetalk.codecs.records import CODES, RECORD_TYPES, SPARK_TYPES, RecordType
@@ -40,43 +41,42 @@ def variant_schema(records: Iterable[RecordType]) -> str:
     return object_schema({field: "variant" for record in records for field in record.fields})
 
 
-def fits_sql(parsed: str, record: RecordType) -> str:
-    """SQL that tests whether each field of a struct of variants has its declared type."""
-    return " AND ".join(f"({_fits(f'{parsed}.{field}', kind)}) IS TRUE" for field, kind in record.fields.items())
+def typed_sql(record: RecordType) -> str:
+    """SQL that converts the struct of variants ``parsed`` to a struct of the record's columns."""
+    columns = (f"try_cast(parsed.{field} AS {SPARK_TYPES[kind]}) AS {field.lower()}" for field, kind in record.fields.items())
+    return f"struct({', '.join(columns)})"
 
 
-def typed_sql(parsed: str, record: RecordType) -> str:
-    """SQL that turns a struct of variants into a struct of the record's columns."""
-    columns = (f"try_cast({parsed}.{field} AS {SPARK_TYPES[kind]}) AS {field.lower()}" for field, kind in record.fields.items())
-    return f"struct({', '.join(columns)})"
+def fits_sql(record: RecordType) -> str:
+    """SQL that tests each field's JSON type in ``parsed``, and its range in the struct named after the record."""
 
+    def fits(field: str, kind: str) -> str:
+        found, converted = f"schema_of_variant(parsed.{field})", f"{record.name}.{field.lower()}"
+        if kind == CODES:
+            return f"coalesce({found}, 'VOID') IN ('ARRAY<STRING>', 'ARRAY<VOID>', 'VOID')"
+        if kind == "string":
+            return f"{found} = 'STRING'"
+        if kind in ("int", "long"):
+            return f"{found} = 'BIGINT' AND {converted} IS NOT NULL"
+        return f"{found} NOT IN ('STRING', 'BOOLEAN') AND abs({converted}) < double('inf')"
 
-def _fits(value: str, kind: str) -> str:
-    found, converted = f"schema_of_variant({value})", f"try_cast({value} AS {SPARK_TYPES[kind]})"
-    if kind == CODES:
-        return f"coalesce({found}, 'VOID') IN ('ARRAY<STRING>', 'ARRAY<VOID>', 'VOID')"
-    if kind == "string":
-        return f"{found} = 'STRING'"
-    if kind in ("int", "long"):
-        return f"{found} = 'BIGINT' AND {converted} IS NOT NULL"
-    return f"substring_index({found}, '(', 1) IN ('DECIMAL', 'BIGINT', 'DOUBLE') AND abs({converted}) < double('inf')"
+    return " AND ".join(f"({fits(field, kind)}) IS TRUE" for field, kind in record.fields.items())
 
 
 class JsonCodec(Codec):
     """One record as a UTF-8 JSON object. Extra fields are ignored; of a repeated name the last counts."""
 
-    def value_sql(self, record: RecordType) -> str:
+    def value(self, record: RecordType) -> Column:
         fields = (f"'{field}', cast({field.lower()} AS {SPARK_TYPES[kind]})" for field, kind in record.fields.items())
-        return f"binary(to_json(named_struct({', '.join(fields)}), map('ignoreNullFields', 'false')))"
+        return F.expr(f"binary(to_json(named_struct({', '.join(fields)}), map('ignoreNullFields', 'false')))")
 
     def decode(self, messages: DataFrame) -> DataFrame:
         records = RECORD_TYPES.values()
-        parsed = with_json_object(messages, VALUE_TEXT, variant_schema(records), "parsed")
-        fits = " ".join(f"WHEN '{record.topic}' THEN {fits_sql('parsed', record)}" for record in records)
-        return parsed.selectExpr(
-            "* EXCEPT (parsed)",
-            f"""CASE {ENVELOPE_FAULTS}
-                     WHEN parsed IS NULL THEN 'malformed'
-                     WHEN NOT CASE topic {fits} END THEN 'bad_field' END AS reason""",
-            *(f"if(topic = '{record.topic}', {typed_sql('parsed', record)}, NULL) AS {record.name}" for record in records),
+        typed = (f"if(topic = '{record.topic}', {typed_sql(record)}, NULL) AS {record.name}" for record in records)
+        fits = " ".join(f"WHEN '{record.topic}' THEN {fits_sql(record)}" for record in records)
+        reason = f"CASE {ENVELOPE_FAULTS} WHEN parsed IS NULL THEN 'malformed' WHEN NOT CASE topic {fits} END THEN 'bad_field' END"
+        return (
+            with_json_object(messages, VALUE_TEXT, variant_schema(records), "parsed")
+            .selectExpr("*", *typed)
+            .selectExpr("* EXCEPT (parsed)", f"{reason} AS reason")
         )

@@ -2,7 +2,7 @@
 
 from abc import ABC, abstractmethod
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from tapetalk.codecs.records import IS_KNOWN_TOPIC, RecordType
 
@@ -14,8 +14,8 @@ class Codec(ABC):
     """A wire format for the records of all topics."""
 
     @abstractmethod
-    def value_sql(self, record: RecordType) -> str:
-        """SQL for the bytes of a complete record, over its columns."""
+    def value(self, record: RecordType) -> Column:
+        """The bytes of a complete record, from its columns."""
 
     @abstractmethod
     def decode(self, messages: DataFrame) -> DataFrame:
@@ -23,12 +23,8 @@ class Codec(ABC):
 
     def encode(self, records: DataFrame, record: RecordType) -> DataFrame:
         """Add ``topic``, ``msg_key`` and ``msg_value`` to complete records."""
-        return records.selectExpr(
-            "*",
-            f"'{record.topic}' AS topic",
-            f"binary({record.key}) AS msg_key",
-            f"{self.value_sql(record)} AS msg_value",
-        )
+        keyed = records.selectExpr("*", f"'{record.topic}' AS topic", f"binary({record.key}) AS msg_key")
+        return keyed.withColumn("msg_value", self.value(record))
 
 
 def distinct_messages(log: DataFrame) -> DataFrame:

@@ -1,4 +1,7 @@
-"""Splitting and comparing text. A word is a maximal run of Unicode letters, numbers and underscores."""
+"""Splitting and comparing text. A word is a maximal run of Unicode letters, numbers and underscores.
+
+Arguments named ``text`` are column names or SQL expressions.
+"""
 
 from collections.abc import Sequence
 
@@ -6,40 +9,51 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 WORD_CHARACTER = r"[\p{L}\p{N}_]"
+OTHER_CHARACTER = r"[^\p{L}\p{N}_]"
 WORD = WORD_CHARACTER + "+"
-WORD_OR_GAP = WORD + r"|[^\p{L}\p{N}_]+"
-WORD_EDGE = f"(?:(?<!{WORD_CHARACTER})(?={WORD_CHARACTER})|(?<={WORD_CHARACTER})(?!{WORD_CHARACTER}))"
 
 
-def find_all(text: Column | str, pattern: str, group: int = 0) -> Column:
+def find_all(text: str, pattern: str, group: int = 0) -> Column:
     """Every match of a regular expression, in order; null for null text."""
-    return F.regexp_extract_all(text, F.lit(pattern), group)
+    return F.regexp_extract_all(F.expr(text), F.lit(pattern), group)
 
 
-def words(text: Column | str) -> Column:
+def words(text: str) -> Column:
     """The words of a text, in order and as written."""
     return find_all(text, WORD)
 
 
-def distinct_lower_words(text: Column | str) -> Column:
-    """The distinct words of a text in lower case; empty for null text.
+def lower_words(text: str) -> Column:
+    """The words of a text, in order and each in lower case; none for null text.
 
-    Words are cut before they are lowered, because lowering can add a mark that is not a letter.
+    Lowering the whole text at once is faster, and gives the same words unless it holds one of two
+    letters: a dotted capital I gains a mark that would split its word, and sigma looks past punctuation.
     """
-    lowered = F.lower(F.concat_ws(" ", words(text)))
-    return F.array_except(F.split(lowered, " "), F.array(F.lit("")))
+    return F.expr(
+        f"""if(contains({text}, 'İ') OR contains({text}, 'Σ'),
+               split(lower(array_join(regexp_extract_all({text}, r'{WORD}', 0), ' ')), ' '),
+               regexp_extract_all(lower(coalesce({text}, '')), r'{WORD}', 0))"""
+    )
+
+
+def distinct_lower_words(text: str) -> Column:
+    """The distinct words of a text in lower case; none for null text."""
+    return F.array_distinct(lower_words(text))
 
 
-def whole_phrase_pattern(phrase: Column) -> Column:
-    """A regular expression for the literal ``phrase``, beginning and ending at a word's edge."""
-    edge = F.lit(WORD_EDGE)
-    return F.concat(edge, F.regexp_replace(phrase, r"\p{Punct}", r"\\$0"), edge)
+def whole_phrase_pattern(text: str) -> Column:
+    """A regular expression for the literal ``text``, beginning and ending at a word's edge."""
+    return F.expr(
+        rf"""concat(if({text} RLIKE r'\A{WORD_CHARACTER}', r'(?:\A|{OTHER_CHARACTER})', r'{WORD_CHARACTER}'),
+                    regexp_replace({text}, r'\p{{Punct}}', r'\\$0'),
+                    if({text} RLIKE r'{WORD_CHARACTER}\z', r'(?!{WORD_CHARACTER})', r'{WORD_CHARACTER}'))"""
+    )
 
 
 def digest(texts: Sequence[str]) -> Column:
     """A 32-byte stand-in for some text columns, to shuffle in their place. Null counts as empty."""
     framed = ", ".join(f"coalesce(octet_length({text}), 0), ':', coalesce({text}, '')" for text in texts)
-    return F.expr(f"unhex(sha2(concat({framed}), 256))")
+    return F.expr(f"coalesce(unhex(sha2(concat({framed}), 256)), X'')")
 
 
 def stacked(fields: Sequence[str]) -> Column:

@@ -1,6 +1,6 @@
 """Predict from a comment's text the votes that it will draw."""
 
-from pyspark.ml.feature import HashingTF, VectorAssembler
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,16 +11,15 @@ from tapetalk.operators.delivery import latest_posts
 from tapetalk.operators.sentiment import LexiconScorer
 from tapetalk.workspace import materialize
 
-WORD_BUCKETS = 1 << 15
+TERM_BUCKETS = 1 << 16
 # A word needs about this many examples to get half of the weight that they suggest.
 PRIOR_EXAMPLES = 300
-# Features of the whole text are scaled up, so that the penalty meant for single words spares them.
-TEXT_FEATURE_SCALE = 4
-TEXT_FEATURES = {
-    "mood": "body_sentiment_score",
-    "strength": "abs(body_sentiment_score)",
-    "length": "ln(1 + size(words))",
-    "is_blank": "double(size(words) = 0)",
+# Measures of the whole text join its words as marker terms, repeated once per step of their size.
+TEXT_MEASURES = {
+    "#positive": "8 * greatest(body_sentiment_score, 0)",
+    "#negative": "8 * greatest(-body_sentiment_score, 0)",
+    "#length": "4 * ln(1 + size(words))",
+    "#blank": "if(size(words) = 0, 4, 0)",
 }
 
 
@@ -29,16 +28,15 @@ def predict_votes(records: DataFrame, scorer: LexiconScorer) -> DataFrame:
 
     The prediction is null if there is nothing to train on.
     """
-    comments = scorer.with_scores(latest_posts(records), ["seq"], ["body"], records).withColumn("words", distinct_lower_words("body"))
-    scaled = (f"{TEXT_FEATURE_SCALE} * {value} AS {name}" for name, value in TEXT_FEATURES.items())
-    examples = materialize(comments.selectExpr("id", "created_utc", "ln(1D + greatest(score, 0)) AS target", "words", *scaled))
-    examples = with_split(examples, "created_utc")
-    if examples.where("split = 'train'").isEmpty():
-        return examples.select("id", "split", "target", F.expr("double(NULL) AS prediction"))
-    hashed = HashingTF(inputCol="words", outputCol="hashed", numFeatures=WORD_BUCKETS, binary=True).transform(examples)
-    examples = VectorAssembler(inputCols=[*TEXT_FEATURES, "hashed"], outputCol="features").transform(hashed)
-    train = examples.where("split = 'train'")
-    regression = LinearRegression(
-        labelCol="target", regParam=PRIOR_EXAMPLES / train.count(), standardization=False, solver="l-bfgs", maxIter=40, tol=1e-4
+    markers = ", ".join(f"array_repeat('{term}', int(round({size})))" for term, size in TEXT_MEASURES.items())
+    examples = materialize(
+        scorer.with_scores(latest_posts(records), ["seq"], ["body"], records)
+        .withColumn("words", distinct_lower_words("body"))
+        .selectExpr("id", "created_utc", "ln(1D + greatest(score, 0)) AS target", f"concat(words, {markers}) AS terms")
     )
+    examples = HashingTF(inputCol="terms", outputCol="features", numFeatures=TERM_BUCKETS).transform(with_split(examples, "created_utc"))
+    train = examples.where("split = 'train'")
+    if not (size := train.count()):
+        return examples.select("id", "split", "target", F.expr("double(NULL) AS prediction"))
+    regression = LinearRegression(labelCol="target", regParam=PRIOR_EXAMPLES / size, standardization=False, maxIter=50, tol=1e-4)
     return regression.fit(train).transform(examples).select("id", "split", "target", "prediction")

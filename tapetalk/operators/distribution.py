@@ -33,8 +33,8 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str
     return rows.join(lookup.hint("rebalance"), list(on), how)
 
 
-def spread(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Give every core a share of a small input before costly per-row work.
+def spread(rows: DataFrame, key: Sequence[str] = ()) -> DataFrame:
+    """Give every core a share of a small input before costly per-row work; ``key`` must be unique.
 
     A Parquet row group cannot be split, so a small file would keep one core busy and the others
     idle. Inputs with a full split for every core are left where they are.

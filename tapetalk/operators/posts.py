@@ -1,9 +1,10 @@
 """Turn submission and comment records into the rows of their tables: one per post and ticker.
 
 A *write* is what one record contributes; the *rows* are the writes that stand once the last
-delivered has won for each key. Records must be unique in their position.
+delivered has won for each key.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -28,7 +29,7 @@ def with_thread_digest(comments: DataFrame) -> DataFrame:
 
 def distinct_threads(comments: DataFrame) -> DataFrame:
     """Every version of a thread's text once, however many comments repeat it."""
-    return with_thread_digest(comments.select(*THREAD).distinct())
+    return spread(with_thread_digest(comments.select(*THREAD).distinct()), ["thread"])
 
 
 def with_thread_tickers(comments: DataFrame, dictionary: TickerDictionary, texts: DataFrame, how: str = "inner") -> DataFrame:
@@ -72,20 +73,19 @@ class PostAnalyzer:
 
     def submission_writes(self, records: DataFrame) -> DataFrame:
         """Writes with every column of the submission table."""
-        mentions = submission_mentions(records, self.dictionary)
-        return self.scorer.with_scores(mentions, POSITION, SUBMISSION_TEXTS, with_position(records))
+        return self._scored_once(submission_mentions(records, self.dictionary), records, SUBMISSION_TEXTS)
 
     def comment_writes(self, records: DataFrame) -> DataFrame:
         """Writes with every column of the comment table."""
-        scored = self.scorer.with_scores(with_position(records), POSITION, ["body"])
         threads = distinct_threads(records)
         found = self.dictionary.tickers(threads, ["thread"], THREAD_TEXTS, "subreddit")
         facts = self.scorer.with_scores(found, ["thread"], THREAD_TEXTS, threads).drop("matched_words")
+        scored = self._scored_once(with_position(records), records, ["body"])
         return _per_ticker(join_lookup(with_thread_digest(scored), facts, ["thread"]))
 
     def comment_body_writes(self, records: DataFrame) -> DataFrame:
         """Writes of the comment table without the two scores of the thread, which few jobs need."""
-        return self.scorer.with_scores(comment_mentions(records, self.dictionary), POSITION, ["body"], with_position(records))
+        return self._scored_once(comment_mentions(records, self.dictionary), records, ["body"])
 
     def submission_rows(self, records: DataFrame) -> DataFrame:
         """The submission table that the records lead to."""
@@ -97,6 +97,10 @@ class PostAnalyzer:
         rows = standing(comment_mentions(records, self.dictionary))
         return self.scorer.with_scores(rows, POSITION, ["body"], with_position(records))
 
+    def _scored_once(self, writes: DataFrame, records: DataFrame, fields: Sequence[str]) -> DataFrame:
+        """A stream can deliver a position twice in one batch; its words must not count twice."""
+        return self.scorer.with_scores(writes, POSITION, fields, with_position(records).dropDuplicates(list(POSITION)))
+
 
 def _per_ticker(posts: DataFrame) -> DataFrame:
     return posts.selectExpr(

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tapetalk.functions.text import stacked, words
+from tapetalk.functions.text import lower_words, stacked, words
 from tapetalk.operators.distribution import broadcast_if_small, spread
 
 # The model's published constants. In SQL they are decimal literals, so sums are exact.
@@ -52,8 +52,7 @@ class LexiconScorer:
 
         ``emphasis`` belongs to the whole text: it is how far its sum moves away from zero.
         """
-        tokens = texts.select(*key, F.explode(words("text")).alias("token"))
-        found = tokens.withColumn("word", F.lower("token")).join(self.lexicon, "word")
+        found = texts.select(*key, F.explode(lower_words("text")).alias("word")).join(self.lexicon, "word")
         return found.selectExpr(*key, "word", "valence", "0 AS emphasis")
 
     def scores(self, rows: DataFrame, key: Sequence[str], fields: Sequence[str]) -> DataFrame:

@@ -1,11 +1,12 @@
 """Find the companies that a text is about, by joining its words to the company dictionary."""
 
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tapetalk.functions.text import WORD, WORD_OR_GAP, find_all, stacked, whole_phrase_pattern
+from tapetalk.functions.text import WORD, find_all, lower_words, stacked, whole_phrase_pattern
 from tapetalk.operators.distribution import fits_broadcast
 
 MAX_SYMBOL_LENGTH = 4
@@ -26,36 +27,35 @@ class TickerDictionary:
 
     Lines without a ticker are ignored, and a name on several lines belongs to the last of them.
 
-    Every term has an *anchor* that must occur wherever the term does: its first word, or for forum
-    names its first characters. Texts are equi-joined on anchors and only those hits are checked in
-    full, so the cost of a text does not grow with the dictionary.
+    Every term has an *anchor* that must occur wherever the term does: its first word, in forum names
+    its first three characters, or failing that the empty string. Texts are equi-joined on anchors and
+    only those hits are checked in full, so the cost of a text does not grow with the dictionary.
     """
 
     def __init__(self, lines: DataFrame, max_symbol_length: int = MAX_SYMBOL_LENGTH):
         self.max_symbol_length = max_symbol_length
         self._is_small = fits_broadcast(lines)
-        self.lines = lines.where("ticker != ''")
+        self.lines = (lines.coalesce(1) if self._is_small else lines).where("ticker != ''")
 
     def symbols(self) -> DataFrame:
         """The distinct listed tickers, ready to be joined."""
         return self._join_side(self.lines.select("ticker").distinct())
 
     def matches(self, rows: DataFrame, key: Sequence[str], texts: Sequence[str], forum: str | None) -> DataFrame:
-        """``key, field, rule, term, ticker`` for every term found; a term may be reported repeatedly."""
+        """``key, field, rule, term, ticker``, once for every term found in a field of a row."""
         fields = rows.select(*key, stacked([*texts, forum] if forum else texts))
         fields = fields.withColumn("in_forum", F.expr(f"field = '{forum}'" if forum else "false"))
-        fragments = [find_all(F.lower("text"), f"(?s)(?=(.{{{n + 1}}}))", 1) for n in range(FORUM_ANCHOR_LENGTH)]
-        tokens = F.when(F.col("in_forum"), F.concat(*fragments)).otherwise(find_all("text", WORD_OR_GAP))
-        probes = fields.withColumn("token", F.explode(F.array_distinct(tokens))).withColumn("anchor", F.lower("token"))
-        terms = self._join_side(self._terms())
+        fragments = find_all("lower(text)", f"(?s)(?=(.{{{FORUM_ANCHOR_LENGTH}}}))", 1)
+        anchors = F.array_union(F.when(F.col("in_forum"), fragments).otherwise(lower_words("text")), F.expr("array('')"))
+        probes = fields.withColumn("anchor", F.explode(anchors))
         if self._is_small:
-            hits = probes.join(terms, ["anchor", "in_forum"])
+            hits = probes.join(self._terms, ["anchor", "in_forum"])
         else:
-            # A shuffle would copy the text once for each of its tokens, so it is fetched afterwards.
-            hits = probes.drop("text").join(terms, ["anchor", "in_forum"]).join(fields, [*key, "field", "in_forum"])
+            # A shuffle would copy the text once for each of its words, so it is fetched afterwards.
+            hits = probes.drop("text").join(self._terms, ["anchor", "in_forum"]).join(fields, [*key, "field", "in_forum"])
         confirmed = """
-            CASE WHEN rule = 'symbol' THEN token = term
-                 WHEN rule = 'name' AND is_one_word THEN true
+            CASE WHEN rule = 'symbol' THEN contains(text, phrase) AND text RLIKE pattern
+                 WHEN anchor = phrase THEN true
                  ELSE contains(lower(text), phrase) AND (in_forum OR lower(text) RLIKE pattern) END"""
         return hits.where(confirmed).select(*key, "field", "rule", "term", "ticker")
 
@@ -64,26 +64,27 @@ class TickerDictionary:
         found = self.matches(rows, key, texts, forum)
         return found.groupBy(*key).agg(F.expr("sort_array(collect_set(ticker)) AS submission_tickers"))
 
+    @cached_property
     def _terms(self) -> DataFrame:
-        names = self.lines.where("name != ''").groupBy("name").agg(F.expr("max_by(ticker, line_no) AS ticker"))
-        by_name = names.withColumn("first_word", F.regexp_extract("name", WORD, 0)).selectExpr(
-            "name AS term",
-            "ticker",
-            f"""stack(2, 'name', lower(if(first_word = '', name, first_word)),
-                         'forum', left(lower(name), {FORUM_ANCHOR_LENGTH})) AS (rule, anchor)""",
+        fragment = f"if(length(lower(name)) < {FORUM_ANCHOR_LENGTH}, '', left(lower(name), {FORUM_ANCHOR_LENGTH}))"
+        by_name = (
+            self.lines.where("name != ''")
+            .groupBy("name")
+            .agg(F.expr("max_by(ticker, line_no) AS ticker"))
+            .selectExpr(
+                "name AS term",
+                "ticker",
+                "lower(name) AS phrase",
+                f"stack(2, 'name', lower(regexp_extract(name, r'{WORD}', 0)), 'forum', {fragment}) AS (rule, anchor)",
+            )
         )
-        by_symbol = self.lines.where(rf"ticker RLIKE r'\A[A-Z]{{1,{self.max_symbol_length}}}\z'").selectExpr(
-            "ticker AS term", "ticker", "'symbol' AS rule", "lower(ticker) AS anchor"
-        )
-        phrase = F.lower("term")
-        return by_name.unionByName(by_symbol).withColumns(
-            {
-                "in_forum": F.expr("rule = 'forum'"),
-                "is_one_word": F.expr(rf"term RLIKE r'\A{WORD}\z'"),
-                "phrase": phrase,
-                "pattern": whole_phrase_pattern(phrase),
-            }
+        by_symbol = (
+            self.lines.where(rf"ticker RLIKE r'\A[A-Z]{{1,{self.max_symbol_length}}}\z'")
+            .selectExpr("ticker AS term", "ticker", "ticker AS phrase", "'symbol' AS rule", "lower(ticker) AS anchor")
+            .distinct()
         )
+        terms = by_name.union(by_symbol)
+        return self._join_side(terms.withColumns({"in_forum": F.expr("rule = 'forum'"), "pattern": whole_phrase_pattern("phrase")}))
 
     def _join_side(self, derived: DataFrame) -> DataFrame:
         return F.broadcast(derived) if self._is_small else derived

@@ -37,7 +37,7 @@ def stream_table(
 
     With ``tolerate_loss``, files that vanish between being listed and being read are passed over.
     """
-    reader = spark.readStream.schema(schema).option("ignoreMissingFiles", tolerate_loss)
+    reader = spark.readStream.schema(schema).options(ignoreMissingFiles=tolerate_loss, recursiveFileLookup=True)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # The file source insists that a plain path is a folder; a pattern may match a single file too.

@@ -143,8 +143,9 @@ class KeyedTable:
         rows = rows.withColumn("epoch_day", self._day())
         layout = ["epoch_day", *self.spec.key]
         if unique:
-            # Ranges of the whole key keep a symbol's rows together, yet split a hot symbol evenly.
-            rows = rows.repartitionByRange(*layout).sortWithinPartitions(*layout)
+            # Ranges of the whole key keep a symbol's day together, yet split a hot symbol evenly.
+            dealt = rows.repartitionByRange(*layout) if self.spec.time else rows.hint("rebalance", self.spec.key[0])
+            rows = dealt.sortWithinPartitions(*layout)
         target = f"data/{uuid.uuid4().hex}"
         # Spark's default timestamp encoding has no statistics, so time filters could skip nothing.
         with session_setting(rows.sparkSession, "spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS"):

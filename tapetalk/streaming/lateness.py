@@ -50,5 +50,4 @@ class TradeLateness(LiveView):
         )
 
     def write_batch(self, rows: DataFrame, batch: str) -> None:
-        # A table write reads its input twice; the shuffle lets the state be updated only once.
-        self.table.upsert(rows.dropDuplicates(list(LATENESS.key)))
+        self.table.upsert(rows)

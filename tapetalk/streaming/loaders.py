@@ -8,7 +8,6 @@ from tapetalk.operators.trades import HAS_INSTANT, ON_TAPE, price_writes, tape_w
 from tapetalk.session import run_concurrently
 from tapetalk.storage.keyed_table import KeyedTable, TableSpec
 from tapetalk.streaming.job import StreamJob
-from tapetalk.workspace import cached
 
 TAPE = TableSpec(
     name="tape",
@@ -61,8 +60,7 @@ class PostLoader(StreamJob):
         self.table, self.writes_of = table, writes_of
 
     def write_batch(self, rows: DataFrame, batch: str) -> None:
-        with cached(rows.dropDuplicates(["seq"])) as records:
-            self.table.upsert(self.writes_of(records))
+        self.table.upsert(self.writes_of(rows))
 
 
 class TapeLoader(StreamJob):

@@ -57,7 +57,7 @@ class PriceSentimentWindows(LiveView):
     def write_batch(self, rows: DataFrame, batch: str) -> None:
         writes = {
             self.tape: tape_writes(rows.where("is_trade")),
-            self.comments: self.analyzer.comment_body_writes(rows.where("NOT is_trade").dropDuplicates(["seq"])),
+            self.comments: self.analyzer.comment_body_writes(rows.where("NOT is_trade")),
         }
         windows = upsert_touching(writes, WINDOW_SECONDS)
         prices = bars(windows.rows_of(self.tape), WINDOW_SECONDS, "window_start").withColumnRenamed("symbol", "ticker")

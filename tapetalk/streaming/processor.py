@@ -40,8 +40,8 @@ INTAKE = TableSpec(
 
 
 def decode_for_store(log: DataFrame, codec: Codec) -> DataFrame:
-    """Decode each message once, also rejecting trades whose time no timestamp can hold."""
-    decoded = codec.decode(distinct_messages(log))
+    """Decode the messages, also rejecting trades whose time no timestamp can hold."""
+    decoded = codec.decode(spread(log))
     return decoded.withColumn("reason", F.expr(f"coalesce(reason, if(NOT trade.{HAS_INSTANT}, 'bad_time', NULL))"))
 
 
@@ -75,11 +75,11 @@ class TopicProcessor(StreamJob):
             def store(record, writes_of, table) -> None:
                 table.upsert(writes_of(valid_records(decoded, record)))
 
-            tally = decoded.groupBy("topic").agg(F.expr("count(*) AS messages"), F.expr("count(reason) AS rejected"))
+            tally = decoded.select(*MESSAGE_ID, "reason").distinct().groupBy("topic").agg(F.expr("count(*) AS messages"), F.expr("count(reason) AS rejected"))
             run_concurrently(
                 rows.sparkSession,
                 lambda: self.intake.upsert(tally.withColumns({"batch": F.lit(batch), "run": F.lit(self.run_name)})),
-                lambda: self.rejected.upsert(decoded.where("reason IS NOT NULL")),
+                lambda: self.rejected.upsert(distinct_messages(decoded.where("reason IS NOT NULL"))),
                 *(partial(store, *route) for route in self.routes),
             )
 
@@ -104,7 +104,7 @@ class MessageValidator(StreamJob):
         self.valid = BatchFolder(spark, f"{root}/valid_messages", LOG)
 
     def write_batch(self, rows: DataFrame, batch: str) -> None:
-        with cached(self.codec.decode(distinct_messages(rows)).select(*rows.columns, "reason")) as checked:
+        with cached(self.codec.decode(spread(distinct_messages(rows))).select(*rows.columns, "reason")) as checked:
             run_concurrently(
                 rows.sparkSession,
                 lambda: self.rejected.upsert(checked.where("reason IS NOT NULL")),

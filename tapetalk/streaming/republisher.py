@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tapetalk.codecs.messages import Codec
 from tapetalk.codecs.records import RecordType
+from tapetalk.operators.distribution import spread
 from tapetalk.session import run_concurrently
 from tapetalk.sources.tables import DELIVERY
 from tapetalk.sources.topics import Topics
@@ -20,7 +21,7 @@ class RecordPublisher(StreamJob):
         self.rejected = BatchFolder(spark, f"{root}/incomplete_{record.name}s", f"{DELIVERY}, {record.spark_schema}")
 
     def write_batch(self, rows: DataFrame, batch: str) -> None:
-        complete = rows.where(self.record.is_complete).withColumn("item", F.lit(0))
+        complete = spread(rows, ["seq"]).where(self.record.is_complete).withColumn("item", F.lit(0))
         run_concurrently(
             rows.sparkSession,
             lambda: self.topics.publish(self.codec.encode(complete, self.record), self.record.topic, batch),

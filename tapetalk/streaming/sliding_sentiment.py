@@ -58,7 +58,7 @@ class SlidingSentiment(LiveView):
         self.table = KeyedTable(spark, root, SLIDING_SENTIMENT)
 
     def write_batch(self, rows: DataFrame, batch: str) -> None:
-        comments = self.analyzer.comment_body_writes(rows.dropDuplicates(["seq"]))
+        comments = self.analyzer.comment_body_writes(rows)
         in_panes = comments.withColumn("pane", ceil_time("created_utc", REFRESH_SECONDS))
         panes = (
             upsert_touching({self.comments: in_panes}, REFRESH_SECONDS)
