@@ -1,48 +1,36 @@
 """How posts come by their tickers, and what the dictionary and the follow list miss."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapetalk.functions.text import WORD_CHARACTER, find_all
 from tapetalk.operators.delivery import latest_posts
-from tapetalk.operators.distribution import broadcast_if_small, spread
+from tapetalk.operators.distribution import broadcast_if_small, join_lookup, spread
 from tapetalk.operators.posts import (
-    SUBMISSION_TEXTS,
+    THREAD_TEXTS,
     PostAnalyzer,
+    comment_mentions,
+    split_threads,
+    standing,
     submission_mentions,
-    with_thread_digest,
-    with_thread_tickers,
 )
 from tapetalk.operators.tickers import TickerDictionary
 
 DOLLAR_TAG = rf"\$([A-Z]++)(?!{WORD_CHARACTER})"
-TICKERS_OR_NONE = "coalesce(submission_tickers, array()) AS submission_tickers"
-
-
-def submission_tickers(records: DataFrame, dictionary: TickerDictionary) -> DataFrame:
-    """Every submission record's sorted tickers; an empty list if it names none."""
-    found = dictionary.tickers(spread(records, ["seq"]), ["seq"], SUBMISSION_TEXTS, "subreddit")
-    return records.join(found, "seq", "left").selectExpr("seq", "id", TICKERS_OR_NONE)
-
-
-def match_evidence(records: DataFrame, dictionary: TickerDictionary) -> DataFrame:
-    """Which term matched in which field of a submission record, and by which rule."""
-    matches = dictionary.matches(spread(records, ["seq"]), ["seq", "id"], SUBMISSION_TEXTS, "subreddit")
-    return matches.select("seq", "field", "rule", "term", "ticker", "id")
 
 
 def attribution_by_basis(records: DataFrame, analyzer: PostAnalyzer) -> DataFrame:
     """Per ticker, the comments that get it from their ``thread``, their own ``body`` or ``both``."""
-    own = analyzer.dictionary.tickers(spread(records.select("seq", "body"), ["seq"]), ["seq"], ["body"], None)
-    comments = with_thread_tickers(latest_posts(with_thread_digest(records)), analyzer.dictionary, records, "left")
-    basis = "CASE WHEN NOT array_contains(own, ticker) THEN 'thread' WHEN array_contains(submission_tickers, ticker) THEN 'both' ELSE 'body' END"
+    comments, threads = split_threads(records)
+    bodies = analyzer.dictionary.with_tickers(spread(comments), ["body"], forum=None, name="by_body")
+    threads = analyzer.dictionary.with_tickers(threads, THREAD_TEXTS, name="by_thread")
+    by_body, by_thread = (F.array_contains(name, F.col("ticker")) for name in ("by_body", "by_thread"))
     return (
-        analyzer.scorer.with_scores(comments, ["seq"], ["body"], records)
-        .join(own.toDF("seq", "own"), "seq", "left")
-        .selectExpr("body_sentiment_score", TICKERS_OR_NONE, "coalesce(own, array()) AS own")
-        .selectExpr("*", "explode(array_union(submission_tickers, own)) AS ticker")
-        .groupBy("ticker", F.expr(f"{basis} AS basis"))
-        .agg(F.expr("count(*) AS comments"), F.expr("avg(body_sentiment_score) AS mean_sentiment"))
+        latest_posts(analyzer.scorer.with_scores(bodies, ["body"]))
+        .join(threads, "thread")
+        .withColumn("ticker", F.explode(F.array_union("by_thread", "by_body")))
+        .groupBy("ticker", F.when(~by_body, "thread").when(by_thread, "both").otherwise("body").alias("basis"))
+        .agg(F.count("*").alias("comments"), F.avg("body_sentiment_score").alias("mean_sentiment"))
     )
 
 
@@ -50,29 +38,32 @@ def unknown_symbols(submissions: DataFrame, comments: DataFrame, dictionary: Tic
     """Tags such as ``$ABCDE`` that the symbol rule misses, as ``unlisted`` or ``too_long``."""
 
     def tags(records: DataFrame, text: str, is_comment: bool) -> DataFrame:
-        tag = F.explode(find_all(text, DOLLAR_TAG, 1)).alias("tag")
-        return records.select(tag, F.lit(is_comment).alias("is_comment"), "id", "created_utc")
+        found = records.selectExpr(f"explode({find_all(text, DOLLAR_TAG, 1)}) AS tag", "id", "created_utc")
+        return found.withColumn("is_comment", F.lit(is_comment))
 
+    reason = F.when(F.isnull("ticker"), "unlisted").when(F.length("tag") > dictionary.max_symbol_length, "too_long")
     return (
         tags(submissions, "concat_ws(' ', title, selftext)", False)
         .union(tags(comments, "body", True))
-        .join(dictionary.symbols(), F.expr("tag = ticker"), "left")
-        .where(f"ticker IS NULL OR length(tag) > {dictionary.max_symbol_length}")
-        .groupBy("tag", F.expr("nvl2(ticker, 'too_long', 'unlisted') AS reason"), "is_comment", "id")
-        .agg(F.expr("min(created_utc) AS created_utc"))
+        .join(dictionary.symbols(), F.col("tag") == F.col("ticker"), "left")
+        .withColumn("reason", reason)
+        .where("reason IS NOT NULL")
+        .groupBy("tag", "reason", "is_comment", "id")
+        .agg(F.min("created_utc").alias("created_utc"))
         .groupBy("tag", "reason")
         .agg(
-            F.expr("count_if(NOT is_comment) AS submissions"),
-            F.expr("count_if(is_comment) AS comments"),
-            F.expr("timestamp_seconds(min(created_utc)) AS first_seen"),
+            F.count_if(~F.col("is_comment")).alias("submissions"),
+            F.count_if("is_comment").alias("comments"),
+            F.timestamp_seconds(F.min("created_utc")).alias("first_seen"),
         )
     )
 
 
 def dictionary_coverage(trades: DataFrame, submissions: DataFrame, dictionary: TickerDictionary) -> DataFrame:
     """Every listed or traded symbol with its trade records, its threads and a status."""
-    traded = trades.groupBy(F.expr("s AS ticker")).agg(F.expr("count(*) AS trade_rows"))
-    discussed = submission_mentions(submissions, dictionary).groupBy("ticker").agg(F.expr("count(DISTINCT id) AS threads"))
+    mentions = submission_mentions(submissions, dictionary)
+    traded = trades.groupBy(F.col("s").alias("ticker")).agg(F.count("*").alias("trade_rows"))
+    discussed = mentions.groupBy("ticker").agg(F.count_distinct("id").alias("threads"))
     status = """
         CASE WHEN NOT listed THEN 'unlisted'
              WHEN trade_rows > 0 THEN if(threads > 0, 'active', 'traded_only')
@@ -81,28 +72,54 @@ def dictionary_coverage(trades: DataFrame, submissions: DataFrame, dictionary: T
         dictionary.lines.selectExpr("ticker", "true AS listed")
         .unionByName(traded, allowMissingColumns=True)
         .unionByName(discussed, allowMissingColumns=True)
-        .groupBy(F.expr("ticker AS symbol"))
-        .agg(
-            F.expr("count(listed) > 0 AS listed"),
-            F.expr("sum(zeroifnull(trade_rows)) AS trade_rows"),
-            F.expr("sum(zeroifnull(threads)) AS threads"),
-        )
-        .selectExpr("*", f"{status} AS status")
+        .groupBy(F.col("ticker").alias("symbol"))
+        .agg(*(F.max(name).alias(name) for name in ("listed", "trade_rows", "threads")))
+        .fillna({"listed": False, "trade_rows": 0, "threads": 0})
+        .withColumn("status", F.expr(status))
     )
 
 
 def forum_subscriptions(submissions: DataFrame, followed_forums: DataFrame) -> DataFrame:
     """Per ticker, the ``+``-joined forums of its stored submissions, and those among them not followed."""
-    followed = broadcast_if_small(followed_forums.selectExpr("lower(subreddit) AS forum", "true AS followed").distinct())
+
+    def joined(forums: Column) -> Column:
+        return F.array_join(F.sort_array(F.collect_list(forums)), "+")
+
+    followed = broadcast_if_small(followed_forums.selectExpr("lower(subreddit) AS forum", "1 AS followed").distinct())
+    is_missed = F.isnull("followed")
     return (
-        submissions.groupBy("ticker", F.expr("lower(subreddit) AS forum"))
-        .agg(F.expr("count(*) AS posts"))
+        submissions.groupBy("ticker", F.lower("subreddit").alias("forum"))
+        .agg(F.count("*").alias("posts"))
         .join(followed, "forum", "left")
         .groupBy("ticker")
         .agg(
-            F.expr("array_join(sort_array(collect_list(forum)), '+') AS subscription"),
-            F.expr("array_join(sort_array(collect_list(forum) FILTER (WHERE followed IS NULL)), '+') AS unfollowed"),
-            F.expr("sum(posts) AS submissions"),
-            F.expr("sum(if(followed, 0, posts)) AS missed_submissions"),
+            joined(F.col("forum")).alias("subscription"),
+            joined(F.when(is_missed, F.col("forum"))).alias("unfollowed"),
+            F.sum("posts").alias("submissions"),
+            F.sum(F.when(is_missed, F.col("posts")).otherwise(0)).alias("missed_submissions"),
         )
     )
+
+
+def stale_rows(submissions: DataFrame, comments: DataFrame, dictionary: TickerDictionary) -> DataFrame:
+    """Per table and ticker, the stored rows that an outdated version of their post left behind.
+
+    An upsert never removes a key. When an edit takes a company out of a thread, the rows under its
+    ticker stay, and the panels go on counting them until they expire.
+    """
+
+    def report(store: str, records: DataFrame, mentions: DataFrame) -> DataFrame:
+        newest = latest_posts(records).select("id", F.col("seq").alias("newest_seq"))
+        is_stale = F.col("seq") != F.col("newest_seq")
+        return (
+            join_lookup(standing(mentions), newest, ["id"])
+            .groupBy(F.lit(store).alias("store"), "ticker")
+            .agg(
+                F.count("*").alias("stored_rows"),
+                F.count_if(is_stale).alias("stale_rows"),
+                F.max(F.when(is_stale, F.col("written_at"))).alias("last_stale_write"),
+            )
+        )
+
+    threads = report("submissions", submissions, submission_mentions(submissions, dictionary))
+    return threads.union(report("comments", comments, comment_mentions(comments, dictionary)))

@@ -3,24 +3,30 @@
 import numpy as np
 import pandas as pd
 
-COLUMNS = ["first", "second", "hours", "correlation"]
+SCHEMA = "first string, second string, hours bigint, correlation double"
 
 
 def correlate_tiles(returns: pd.DataFrame, min_hours: int, flat_span: float) -> pd.DataFrame:
     """One row per pair of symbols, one of tile ``low`` and one of tile ``high``, with enough common hours."""
     series = returns.pivot(index=["tile", "symbol"], columns="clock", values="hour_return").sort_index()
-    values, tiles, symbols = series.to_numpy(), series.index.get_level_values(0), series.index.get_level_values(1).to_numpy()
-    low_end, high_start = tiles.searchsorted(returns["low"].iat[0], "right"), tiles.searchsorted(returns["high"].iat[0])
-    found = []
-    for one in range(low_end):
-        others = np.arange(max(one + 1, high_start), len(values))
-        common = ~np.isnan(values[others] + values[one])
-        enough = common.sum(axis=1) >= min_hours
-        others, common = others[enough], common[enough]
-        sides = np.where(common, np.stack(np.broadcast_arrays(values[one], values[others])), np.nan)
-        varies = (np.nanmax(sides, axis=2) - np.nanmin(sides, axis=2) >= flat_span).all(axis=0)
-        centred = np.nan_to_num(sides - np.nanmean(sides, axis=2, keepdims=True))
-        scale = np.where(varies, np.linalg.norm(centred, axis=2).prod(axis=0), np.nan)
-        correlation = np.clip(centred.prod(axis=0).sum(axis=1) / scale, -1, 1)
-        found.append((symbols[np.full_like(others, one)], symbols[others], common.sum(axis=1), correlation))
-    return pd.DataFrame(dict(zip(COLUMNS, map(np.concatenate, zip(*found)))), columns=COLUMNS)
+    tiles, symbols = (series.index.get_level_values(level).to_numpy() for level in ("tile", "symbol"))
+    values, traded = series.to_numpy(), series.notna().to_numpy(float)
+
+    hours = (traded @ traded.T).astype(np.int64)
+    is_wanted = np.outer(tiles == returns["low"].iat[0], tiles == returns["high"].iat[0]) & (hours >= min_hours)
+    firsts, seconds = np.nonzero(np.triu(is_wanted, 1))
+    correlation = np.empty(len(firsts))
+    for first in np.unique(firsts):
+        pairs = firsts == first
+        correlation[pairs] = _pearson(values[first], values[seconds[pairs]], flat_span)
+    columns = {"first": symbols[firsts], "second": symbols[seconds], "hours": hours[firsts, seconds]}
+    return pd.DataFrame(columns | {"correlation": correlation})
+
+
+def _pearson(one: np.ndarray, others: np.ndarray, flat_span: float) -> np.ndarray:
+    """The correlation of a series with each of some others over their common hours; NaN if a side is flat."""
+    sides = np.where(np.isnan(one + others), np.nan, np.stack(np.broadcast_arrays(one, others)))
+    varies = (np.nanmax(sides, axis=2) - np.nanmin(sides, axis=2) >= flat_span).all(axis=0)
+    centred = np.nan_to_num(sides - np.nanmean(sides, axis=2, keepdims=True))
+    scale = np.where(varies, np.linalg.norm(centred, axis=2).prod(axis=0), np.nan)
+    return np.clip(centred.prod(axis=0).sum(axis=1) / scale, -1, 1)

@@ -1,11 +1,11 @@
 """What is being said about each ticker, over time. ``comments`` are rows of the comment table."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapetalk.functions.time import HOUR, period_number, utc_day
 from tapetalk.operators.delivery import latest_posts
-from tapetalk.operators.posts import PostAnalyzer, with_thread_digest, with_thread_tickers
+from tapetalk.operators.posts import PostAnalyzer
 from tapetalk.operators.ranking import top_per_key
 
 TRENDING_PLACES = 10
@@ -24,17 +24,18 @@ SKETCH_BITS = 14
 
 def sentiment_summary(submissions: DataFrame, comments: DataFrame) -> DataFrame:
     """Per ticker, its posts and their mean scores; ``weighted_body`` weighs comments by their votes."""
+    mood, weight = F.col("body_sentiment_score"), F.greatest("score", F.lit(1))
     threads = submissions.groupBy("ticker").agg(
-        F.expr("count(*) AS submissions"),
-        F.expr("avg(title_sentiment_score) AS mean_title"),
-        F.expr("avg(selftext_sentiment_score) AS mean_selftext"),
+        F.count("*").alias("submissions"),
+        F.avg("title_sentiment_score").alias("mean_title"),
+        F.avg("selftext_sentiment_score").alias("mean_selftext"),
     )
     talk = comments.groupBy("ticker").agg(
-        F.expr("count(*) AS comments"),
-        F.expr("avg(body_sentiment_score) AS mean_body"),
-        F.expr("sum(body_sentiment_score * greatest(score, 1)) / sum(greatest(score, 1)) AS weighted_body"),
-        F.expr("count_if(body_sentiment_score > 0) AS positive_comments"),
-        F.expr("count_if(body_sentiment_score < 0) AS negative_comments"),
+        F.count("*").alias("comments"),
+        F.avg(mood).alias("mean_body"),
+        (F.sum(mood * weight) / F.sum(weight)).alias("weighted_body"),
+        F.count_if(mood > 0).alias("positive_comments"),
+        F.count_if(mood < 0).alias("negative_comments"),
     )
     posts, sides = ["submissions", "comments"], ["positive_comments", "negative_comments"]
     return (
@@ -48,43 +49,43 @@ def forum_rollup(records: DataFrame, analyzer: PostAnalyzer) -> DataFrame:
     """Daily comments, threads and sentiment by ticker and forum, with subtotals marked ``*``.
 
     A plain cube would count a comment once for each of its tickers in the subtotals. Here each
-    thread's sums go to its tickers and, once, to "any ticker".
+    comment goes to its tickers and, once, to "any ticker".
     """
-    comments = with_thread_tickers(latest_posts(with_thread_digest(records)), analyzer.dictionary, records)
-    day = utc_day("timestamp_seconds(created_utc)").alias("day")
-    level = "nvl2(ticker, nvl2(forum, 'ticker_forum', 'ticker'), nvl2(forum, 'forum', 'all'))"
+    level = F.expr("nvl2(ticker, nvl2(forum, 'ticker_forum', 'ticker'), nvl2(forum, 'forum', 'all'))")
     return (
-        analyzer.scorer.with_scores(comments, ["seq"], ["body"], records)
+        latest_posts(analyzer.comments(records))
+        .where(F.size("submission_tickers") > 0)
         .selectExpr("*", "explode(array_append(submission_tickers, NULL)) AS ticker")
         .selectExpr("*", "explode(array(lower(subreddit), NULL)) AS forum")
-        .groupBy(day, "ticker", "forum")
+        .groupBy(utc_day(F.timestamp_seconds("created_utc")).alias("day"), "ticker", "forum")
         .agg(
-            F.expr("count(*) AS comments"),
-            F.expr("count(DISTINCT submissionid) AS threads"),
-            F.expr("avg(body_sentiment_score) AS mean_sentiment"),
+            F.count("*").alias("comments"),
+            F.count_distinct("submissionid").alias("threads"),
+            F.avg("body_sentiment_score").alias("mean_sentiment"),
         )
-        .selectExpr("day", f"{level} AS level", "* EXCEPT (day)")
+        .select("day", level.alias("level"), "ticker", "forum", "comments", "threads", "mean_sentiment")
         .fillna("*", ["ticker", "forum"])
     )
 
 
 def trending(comments: DataFrame) -> DataFrame:
     """Each day's ten most discussed tickers, with their count and place on the day before."""
-    before = "lag(struct(day, comments, place)) OVER (PARTITION BY ticker ORDER BY day)"
+    earlier = F.lag(F.struct("day", "comments", "place")).over(Window.partitionBy("ticker").orderBy("day"))
+    day_before = F.when(F.col("earlier.day") == F.date_sub("day", 1), F.col("earlier"))
     return (
         comments.groupBy(utc_day("created_utc").alias("day"), "ticker")
-        .agg(F.expr("count(*) AS comments"), F.expr("avg(body_sentiment_score) AS mean_sentiment"))
-        .selectExpr("*", "row_number() OVER (PARTITION BY day ORDER BY comments DESC, ticker) AS place")
-        .selectExpr("*", f"{before} AS before")
-        .where(f"place <= {TRENDING_PLACES}")
-        .selectExpr(
+        .agg(F.count("*").alias("comments"), F.avg("body_sentiment_score").alias("mean_sentiment"))
+        .withColumn("place", F.row_number().over(Window.partitionBy("day").orderBy(F.desc("comments"), "ticker")))
+        .withColumn("earlier", earlier)
+        .where(F.col("place") <= TRENDING_PLACES)
+        .select(
             "day",
             "ticker",
             "place",
             "comments",
             "mean_sentiment",
-            "if(before.day = day - 1, before.comments, 0) AS previous_comments",
-            "if(before.day = day - 1, before.place, NULL) AS previous_place",
+            F.zeroifnull(day_before["comments"]).alias("previous_comments"),
+            day_before["place"].alias("previous_place"),
         )
     )
 
@@ -94,20 +95,21 @@ def mention_spikes(comments: DataFrame) -> DataFrame:
 
     The test is multiplied out to whole numbers, so that no rounding decides a borderline hour.
     """
-    n = BASELINE_HOURS
-    baseline = f"OVER (PARTITION BY ticker ORDER BY clock RANGE BETWEEN {n} PRECEDING AND 1 PRECEDING)"
+    baseline = Window.partitionBy("ticker").orderBy("clock").rangeBetween(-BASELINE_HOURS, -1)
+    count, total = F.col("comments").cast("decimal(13, 0)"), F.zeroifnull("total")
+    excess = BASELINE_HOURS * count - total
+    scatter = BASELINE_HOURS * F.zeroifnull("squares") - total * total
     return (
         comments.groupBy("ticker", period_number("created_utc", HOUR).alias("clock"))
-        .agg(F.expr("count(*) AS comments"), F.expr("cast(count(*) AS decimal(13, 0)) AS exact"))
-        .selectExpr("*", f"coalesce(sum(exact) {baseline}, 0) AS total", f"coalesce(sum(exact * exact) {baseline}, 0) AS squares")
-        .selectExpr("*", f"{n} * exact - total AS excess", f"{n} * squares - total * total AS spread")
-        .where(f"comments >= {MIN_SPIKE_COMMENTS} AND excess > 0 AND excess * excess > {SPIKE_DEVIATIONS**2} * spread")
-        .selectExpr(
+        .agg(F.count("*").alias("comments"))
+        .withColumns({"total": F.sum(count).over(baseline), "squares": F.sum(count * count).over(baseline)})
+        .where((count >= MIN_SPIKE_COMMENTS) & (excess > 0) & (excess * excess > SPIKE_DEVIATIONS**2 * scatter))
+        .select(
             "ticker",
-            f"timestamp_seconds(clock * {HOUR}) AS hour",
+            F.timestamp_seconds(F.col("clock") * HOUR).alias("hour"),
             "comments",
-            f"double(total) / {n} AS baseline_mean",
-            f"sqrt(spread) / {n} AS baseline_sd",
+            (total.cast("double") / BASELINE_HOURS).alias("baseline_mean"),
+            (F.sqrt(scatter) / BASELINE_HOURS).alias("baseline_sd"),
         )
     )
 
@@ -118,42 +120,47 @@ def decayed_sentiment(comments: DataFrame) -> DataFrame:
     Fading sums become running sums once every hour is weighted against a fixed origin. The origin
     moves with each era, so that these weights never overflow.
     """
-    weight = f"pow(0.5, ({HOUR} - pmod(unix_seconds(created_utc), {HOUR})) / {HALF_LIFE_HOURS * HOUR})"
-    so_far = "OVER (PARTITION BY ticker, era ORDER BY clock)"
+    age_at_end_of_hour = HOUR - F.pmod(F.unix_seconds("created_utc"), HOUR)
+    weight = F.pow(0.5, age_at_end_of_hour / (HALF_LIFE_HOURS * HOUR))
+    scale = F.pow(2.0, (F.col("clock") - F.col("era") * ERA_HOURS) / HALF_LIFE_HOURS)
+    so_far = Window.partitionBy("ticker", "era").orderBy("clock")
     return (
         comments.groupBy("ticker", period_number("created_utc", HOUR).alias("clock"))
-        .agg(F.expr(f"sum({weight}) AS weight"), F.expr(f"sum({weight} * body_sentiment_score) AS mood"))
-        .selectExpr("*", f"explode(sequence(0, {ERAS_REACHED})) AS eras_later")
-        .selectExpr("*", f"floor(clock / {ERA_HOURS}) + eras_later AS era")
-        .selectExpr("*", f"pow(2, (clock - era * {ERA_HOURS}) / {HALF_LIFE_HOURS}) AS scale")
-        .selectExpr("*", f"sum(weight * scale) {so_far} AS weights", f"sum(mood * scale) {so_far} AS moods")
+        .agg(F.sum(weight).alias("weight"), F.sum(weight * F.col("body_sentiment_score")).alias("mood"))
+        .withColumn("eras_later", F.explode(F.sequence(F.lit(0), F.lit(ERAS_REACHED))))
+        .withColumn("era", F.floor(F.col("clock") / ERA_HOURS) + F.col("eras_later"))
+        .withColumns({name: F.sum(F.col(name) * scale).over(so_far) for name in ("weight", "mood")})
         .where("eras_later = 0")
-        .selectExpr(
-            "ticker", f"timestamp_seconds(clock * {HOUR}) AS hour", "weights / scale AS attention", "moods / weights AS sentiment_index"
+        .select(
+            "ticker",
+            F.timestamp_seconds(F.col("clock") * HOUR).alias("hour"),
+            (F.col("weight") / scale).alias("attention"),
+            (F.col("mood") / F.col("weight")).alias("sentiment_index"),
         )
     )
 
 
 def extreme_comments(comments: DataFrame) -> DataFrame:
     """The three most positive and the three most negative comments per ticker and day."""
-    sided = comments.where("body_sentiment_score != 0").withColumns(
-        {"day": utc_day("created_utc"), "side": F.expr("if(body_sentiment_score > 0, 'positive', 'negative')")}
+    mood = F.col("body_sentiment_score")
+    sided = comments.where(mood != 0).withColumns(
+        {"day": utc_day("created_utc"), "side": F.when(mood > 0, "positive").otherwise("negative")}
     )
-    order = [F.abs("body_sentiment_score").desc(), F.desc("score"), "created_utc", "id"]
+    order = [F.abs(mood).desc(), F.desc("score"), "created_utc", "id"]
     top = top_per_key(sided, ["ticker", "day", "side"], order, EXTREME_PLACES)
-    return top.select("ticker", "day", "side", "place", "id", "created_utc", "body", "body_sentiment_score")
+    return top.select("ticker", "day", "side", "place", "id", "created_utc", "body", mood)
 
 
 def thread_reach(mentions: DataFrame) -> DataFrame:
     """Estimates of the distinct threads in which a ticker drew comments, per day and trailing week."""
-    week = f"OVER (PARTITION BY ticker ORDER BY unix_date(day) RANGE BETWEEN {REACH_DAYS - 1} PRECEDING AND CURRENT ROW)"
+    week = Window.partitionBy("ticker").orderBy(F.unix_date("day")).rangeBetween(1 - REACH_DAYS, 0)
     return (
         mentions.groupBy("ticker", utc_day("created_utc").alias("day"))
-        .agg(F.expr(f"hll_sketch_agg(xxhash64(submissionid), {SKETCH_BITS}) AS sketch"))
-        .selectExpr(
+        .agg(F.hll_sketch_agg(F.xxhash64("submissionid"), SKETCH_BITS).alias("sketch"))
+        .select(
             "ticker",
             "day",
-            "hll_sketch_estimate(sketch) AS threads_day",
-            f"hll_sketch_estimate(hll_union_agg(sketch) {week}) AS threads_week",
+            F.hll_sketch_estimate("sketch").alias("threads_day"),
+            F.hll_sketch_estimate(F.hll_union_agg("sketch").over(week)).alias("threads_week"),
         )
     )

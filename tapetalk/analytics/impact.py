@@ -1,21 +1,19 @@
 """Discussion set against trading: what prices and volumes did around each post."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tapetalk.functions.numbers import FLAT_SPAN
-from tapetalk.functions.time import DAY, HOUR, MINUTE, ceil_time, floor_time, period_number, shift_time
+from tapetalk.functions.time import DAY, HOUR, MINUTE, SECOND, ceil_time, floor_time, period_number, shift_time
 from tapetalk.operators.distribution import join_lookup
-from tapetalk.operators.ordered import SLICE_ROWS, asof_join, running_sum, with_preceding, with_slices
-from tapetalk.operators.trades import bars
+from tapetalk.operators.ordered import asof_join
+from tapetalk.operators.trades import TAPE_ORDER, hourly_bars
 from tapetalk.session import run_concurrently
 from tapetalk.storage.keyed_table import TableSpec
 from tapetalk.workspace import materialize
 
 RETURN_MINUTES = (30, 120)
 VOLUME_SPAN = 30 * MINUTE
-MAX_LAG_HOURS = 3
-MIN_CORRELATION_PAIRS = 3
+POST_TIME = ("ticker", "created_utc")
 
 HOURLY_FACTS = TableSpec(
     name="hourly_facts",
@@ -36,9 +34,9 @@ HOURLY_FACTS = TableSpec(
 
 def hourly_facts(tape: DataFrame, comments: DataFrame) -> DataFrame:
     """Per ticker and hour with a trade or a comment, its trading beside its discussion."""
-    trading = bars(tape, HOUR, "hour").selectExpr("*", "symbol AS ticker", "close_price / open_price - 1 AS hour_return")
+    trading = hourly_bars(tape).withColumnRenamed("symbol", "ticker")
     talk = comments.groupBy(floor_time("created_utc", HOUR).alias("hour"), "ticker").agg(
-        F.expr("count(*) AS comments"), F.expr("avg(body_sentiment_score) AS mean_sentiment")
+        F.count("*").alias("comments"), F.avg("body_sentiment_score").alias("mean_sentiment")
     )
     facts = trading.join(talk, ["hour", "ticker"], "full").fillna(0, ["trades", "volume", "comments"])
     return facts.select(*HOURLY_FACTS.columns)
@@ -51,117 +49,72 @@ def price_impact(comments: DataFrame, tape: DataFrame, minutes: tuple[int, ...]
     each second's last trade and the distinct seconds of comments meet in the as-of join. A day of one
     ticker is then a bounded slice, however busy the ticker is.
     """
-    closing = tape.groupBy(ceil_time("trade_time", 1).alias("at"), F.expr("symbol AS ticker")).agg(
-        F.expr("max(trade_time) AS time"), F.expr("max_by(price, struct(trade_time, seq)) AS price")
+
+    def in_force(part: str, horizon: int) -> Column:
+        return F.max(F.when(F.col("minutes") == horizon, F.col("trade")[part]))
+
+    def later_return(horizon: int) -> Column:
+        change = in_force("price", horizon) / in_force("price", 0) - 1
+        return F.when(in_force("time", horizon) > F.col("created_utc"), change).alias(f"return_{horizon}m")
+
+    last_trades = tape.groupBy(ceil_time("trade_time", SECOND).alias("at"), F.col("symbol").alias("ticker")).agg(
+        F.max("trade_time").alias("time"), F.max_by("price", F.struct(*TAPE_ORDER)).alias("price")
     )
-    comments, closing = run_concurrently(tape.sparkSession, lambda: materialize(comments), lambda: materialize(closing))
-    horizons = (0, *minutes)
+    posts, trades = run_concurrently(tape.sparkSession, lambda: materialize(comments), lambda: materialize(last_trades))
     probes = (
-        comments.select("ticker", "created_utc")
+        posts.select(*POST_TIME)
         .distinct()
-        .withColumn("minutes", F.explode(F.lit(list(horizons))))
-        .withColumn("at", shift_time("created_utc", f"minutes * {MINUTE}"))
+        .withColumn("minutes", F.explode(F.lit([0, *minutes])))
+        .withColumn("at", shift_time("created_utc", F.col("minutes") * MINUTE))
     )
-    in_force = (
-        asof_join(probes, closing, ["ticker"], ["at"], "trade", slice_by=period_number("at", DAY))
-        .groupBy("ticker", "created_utc")
-        .agg(*(F.expr(f"max(trade.{part}) FILTER (WHERE minutes = {n}) AS {part}_{n}") for n in horizons for part in ("price", "time")))
-        .selectExpr(
-            "ticker",
-            "created_utc",
-            "price_0 AS price",
-            "time_0 AS price_time",
-            *(f"if(time_{n} > created_utc, price_{n} / price_0 - 1, NULL) AS return_{n}m" for n in minutes),
-        )
+    prices = (
+        asof_join(probes, trades, ["ticker"], ["at"], "trade", slice_by=period_number("at", DAY))
+        .groupBy(*POST_TIME)
+        .agg(in_force("price", 0).alias("price"), in_force("time", 0).alias("price_time"), *map(later_return, minutes))
     )
-    return join_lookup(comments, in_force, ["ticker", "created_utc"], "left")
+    return join_lookup(posts, prices, POST_TIME, "left")
 
 
-def volume_impact(submissions: DataFrame, tape: DataFrame) -> DataFrame:
+def volume_impact(submissions: DataFrame, trades: DataFrame) -> DataFrame:
     """Add to each submission its ticker's trades and volume in the half hour before and the one after.
 
-    Time is cut into half hours, so each span is the end of one block plus the start of the next. Both
-    are running sums over at most 1,800 seconds: no trade is paired with a submission, and as nothing
-    is subtracted, an empty span is exactly zero.
+    Time is cut into half hours, so each span is the *tail* of one block plus the *head* of the next.
+    Both are running sums over at most 1,800 seconds: no trade is paired with a submission, and as
+    nothing is subtracted, an empty span is exactly zero.
     """
+
+    def span(measure: str, first_step: int) -> Column:
+        step = F.col("step") - first_step
+        return F.zeroifnull(F.sum(F.when(step == 0, F.col(f"tail_{measure}")).when(step == 1, F.col(f"head_{measure}"))))
+
     submissions = materialize(submissions)
-    seconds = (
-        tape.groupBy(F.expr("symbol AS ticker"), F.expr("unix_seconds(trade_time) AS second"))
-        .agg(F.expr("count(*) AS trades"), F.expr("sum(volume) AS volume"))
+    seconds = trades.groupBy(F.col("symbol").alias("ticker"), F.unix_seconds("trade_time").alias("second")).agg(
+        F.count("*").alias("trades"), F.sum("volume").alias("volume")
     )
-    probes = (
-        submissions.select("ticker", "created_utc")
+    edges = (
+        submissions.select(*POST_TIME)
         .distinct()
-        .selectExpr("*", "explode(array(-1, 0, 1)) AS step")
-        .selectExpr("*", f"unix_seconds(created_utc) + step * {VOLUME_SPAN} AS second")
+        .withColumn("step", F.explode(F.lit([-1, 0, 1])))
+        .withColumn("second", F.unix_seconds("created_utc") + F.col("step") * VOLUME_SPAN)
     )
-    block = f"PARTITION BY ticker, floor(second / {VOLUME_SPAN})"
-    head = f"OVER ({block} ORDER BY second, step NULLS LAST ROWS UNBOUNDED PRECEDING)"
-    tail = f"OVER ({block} ORDER BY second DESC, step NULLS FIRST ROWS UNBOUNDED PRECEDING)"
-    measures, spans = ("trades", "volume"), {"before": -1, "after": 0}
+    # The trades of an edge's own second belong to the span that starts there.
+    block = Window.partitionBy("ticker", F.floor(F.col("second") / VOLUME_SPAN))
+    head = block.orderBy("second", F.asc_nulls_last("step"))
+    tail = block.orderBy(F.desc("second"), F.asc_nulls_first("step"))
+    measures = ("trades", "volume")
     around = (
-        probes.unionByName(seconds, allowMissingColumns=True)
-        .selectExpr("*", *(f"sum({m}) {head} AS head_{m}" for m in measures), *(f"sum({m}) {tail} AS tail_{m}" for m in measures))
-        .where("step IS NOT NULL")
-        .groupBy("ticker", "created_utc")
-        .agg(
-            *(
-                F.expr(f"zeroifnull(sum(CASE step WHEN {first} THEN tail_{m} WHEN {first + 1} THEN head_{m} END)) AS {m}_{span}")
-                for span, first in spans.items()
-                for m in measures
-            )
+        edges.unionByName(seconds, allowMissingColumns=True)
+        .select(
+            "*",
+            *(F.sum(measure).over(head).alias(f"head_{measure}") for measure in measures),
+            *(F.sum(measure).over(tail).alias(f"tail_{measure}") for measure in measures),
         )
-        .selectExpr("*", "try_divide(volume_after, volume_before) AS volume_ratio")
-    )
-    return join_lookup(submissions, around, ["ticker", "created_utc"], "left")
-
-
-def lead_lag(facts: DataFrame) -> DataFrame:
-    """Per ticker and lag, the correlation of an hour's sentiment with the return so many hours later."""
-    nearby = f"PARTITION BY ticker ORDER BY clock RANGE BETWEEN {MAX_LAG_HOURS} PRECEDING AND {MAX_LAG_HOURS} FOLLOWING"
-    varies = f"least(max(mood) - min(mood), max(later_return) - min(later_return)) >= {FLAT_SPAN}"
-    pearson = "try_divide(covar_pop(mood, later_return), stddev_pop(mood) * stddev_pop(later_return))"
-    return (
-        facts.withColumn("clock", period_number("hour", HOUR))
-        .selectExpr("ticker", "clock", "mean_sentiment AS mood", f"collect_list(struct(clock, hour_return)) OVER ({nearby}) AS hours")
-        .selectExpr("ticker", "clock", "mood", "inline(hours) AS (later, later_return)")
-        .where("mood IS NOT NULL AND later_return IS NOT NULL")
-        .groupBy("ticker", F.expr("int(later - clock) AS lag_hours"))
-        .agg(F.expr("count(*) AS pairs"), F.expr(f"if(count(*) >= {MIN_CORRELATION_PAIRS} AND {varies}, {pearson}, NULL) AS correlation"))
-    )
-
-
-def returns_by_decile(impact: DataFrame, slice_rows: int = SLICE_ROWS) -> DataFrame:
-    """Per decile of the score, the exact median and the share above zero of the 30-minute returns.
-
-    Scores have four decimals, so their histogram has at most 20,001 rows and can be ranked in one
-    task and broadcast. The medians come from running counts over sliced returns.
-    """
-    tallies = materialize(
-        impact.where("return_30m IS NOT NULL")
-        .groupBy(F.expr("body_sentiment_score AS mood"), "return_30m")
-        .agg(F.expr("count(*) AS n"))
-    )
-    deciles = (
-        tallies.groupBy("mood")
-        .agg(F.expr("sum(n) AS n"))
-        .selectExpr("*", "int(1 + 10 * (sum(n) OVER (ORDER BY mood) - n) div sum(n) OVER ()) AS decile")
-        .selectExpr("mood", "decile", "sum(n) OVER (PARTITION BY decile) AS size")
-    )
-    order = ["return_30m", "mood"]
-    sliced = with_slices(tallies, order, slice_rows).join(F.broadcast(deciles), "mood")
-
-    def at_rank(rank: str) -> str:
-        return f"max(return_30m) FILTER (WHERE below <= {rank})"
-
-    return (
-        with_preceding(sliced, ["decile"], order, {"below": running_sum("n")})
-        .groupBy("decile")
+        .where("step IS NOT NULL")
+        .groupBy(*POST_TIME)
         .agg(
-            F.expr("sum(n) AS comments"),
-            F.expr("min(mood) AS min_score"),
-            F.expr("max(mood) AS max_score"),
-            F.expr(f"({at_rank('(size - 1) div 2')} + {at_rank('size div 2')}) / 2 AS median_return"),
-            F.expr("sum(if(return_30m > 0, n, 0)) / sum(n) AS up_share"),
+            *(span(measure, -1).alias(f"{measure}_before") for measure in measures),
+            *(span(measure, 0).alias(f"{measure}_after") for measure in measures),
         )
+        .withColumn("volume_ratio", F.try_divide("volume_after", "volume_before"))
     )
+    return join_lookup(submissions, around, POST_TIME, "left")

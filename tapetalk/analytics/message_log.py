@@ -2,40 +2,40 @@
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tapetalk.codecs.json_format import VALUE_TEXT, with_json_object
-from tapetalk.codecs.messages import Codec, distinct_messages, valid_records
-from tapetalk.codecs.records import COMMENT, IS_KNOWN_TOPIC, RECORD_TYPES, SUBMISSION, TRADE
+from tapetalk.codecs.json_format import value_text, with_json_object
+from tapetalk.codecs.messages import MESSAGE_ID, Codec, distinct_messages, is_known_topic, per_topic, valid_records
+from tapetalk.codecs.records import COMMENT, SUBMISSION, TRADE
 from tapetalk.functions.time import utc_day
 from tapetalk.operators.delivery import POSITION
 from tapetalk.operators.ordered import running_max, with_preceding
-from tapetalk.operators.posts import comment_mentions, standing, submission_mentions
+from tapetalk.operators.posts import SUBMISSION_TEXTS, per_ticker, standing, with_thread_tickers
 from tapetalk.operators.tickers import TickerDictionary
-from tapetalk.operators.trades import price_writes
-from tapetalk.streaming.processor import decode_for_store
+from tapetalk.operators.trades import price_rows
 from tapetalk.workspace import materialize
 
-OFFSET_SLICE_BITS = 20
+OFFSET_SLICE_BITS = 18
+PARTITION = ("topic", "msg_partition")
 
 
 def topic_inventory(log: DataFrame) -> DataFrame:
     """Per topic and partition: deliveries, distinct messages, offset range, bytes and null keys."""
-    messages = log.groupBy("msg_offset", "msg_partition", "topic").agg(
-        F.expr("count(*) AS deliveries"),
-        F.expr("max(zeroifnull(length(msg_value))) AS value_bytes"),
-        F.expr("every(msg_key IS NULL) AS null_key"),
-        F.expr("max(received_at) AS received_at"),
+    messages = log.groupBy(*MESSAGE_ID).agg(
+        F.count("*").alias("deliveries"),
+        F.max(F.zeroifnull(F.length("msg_value"))).alias("value_bytes"),
+        F.every(F.isnull("msg_key")).alias("null_key"),
+        F.max("received_at").alias("received_at"),
     )
-    return messages.groupBy("topic", "msg_partition").agg(
-        F.expr("sum(deliveries) AS deliveries"),
-        F.expr("count(*) AS messages"),
-        F.expr("min(msg_offset) AS first_offset"),
-        F.expr("max(msg_offset) AS last_offset"),
-        F.expr("sum(value_bytes) AS value_bytes"),
-        F.expr("count_if(null_key) AS null_keys"),
-        F.expr("max(received_at) AS last_received"),
+    return messages.groupBy(*PARTITION).agg(
+        F.sum("deliveries").alias("deliveries"),
+        F.count("*").alias("messages"),
+        F.min("msg_offset").alias("first_offset"),
+        F.max("msg_offset").alias("last_offset"),
+        F.sum("value_bytes").alias("value_bytes"),
+        F.count_if("null_key").alias("null_keys"),
+        F.max("received_at").alias("last_received"),
     )
 
 
@@ -44,14 +44,14 @@ def lost_offset_ranges(log: DataFrame) -> DataFrame:
 
     A partition is sliced by offset, which bounds a slice without any sampling.
     """
-    partition = ["topic", "msg_partition"]
-    offsets = log.select(*partition, "msg_offset", "received_at").distinct()
+    offsets = log.select(*MESSAGE_ID, "received_at").distinct()
     sliced = offsets.withColumn("slice", F.shiftright("msg_offset", OFFSET_SLICE_BITS))
+    before = running_max(F.struct("msg_offset", "received_at"))
     return (
-        with_preceding(sliced, partition, ["msg_offset"], {"before": running_max("struct(msg_offset, received_at)")})
+        with_preceding(sliced, PARTITION, ["msg_offset"], {"before": before})
         .where("before.msg_offset + 1 < msg_offset")
         .selectExpr(
-            *partition,
+            *PARTITION,
             "before.msg_offset + 1 AS first_missing",
             "msg_offset - 1 AS last_missing",
             "msg_offset - 1 - before.msg_offset AS missing",
@@ -62,52 +62,70 @@ def lost_offset_ranges(log: DataFrame) -> DataFrame:
 
 
 def message_accounting(log: DataFrame, codec: Codec, dictionary: TickerDictionary) -> DataFrame:
-    """Per topic and day, the messages that the processor rejects, finds no ticker for, overwrites or stores."""
-    decoded = materialize(decode_for_store(distinct_messages(log), codec).drop("msg_key", "msg_value"))
-    prices = price_writes(valid_records(decoded, TRADE)).selectExpr("*", "symbol AS ticker", "timestamp AS created_utc", "'' AS id")
-    writes = {
-        TRADE.topic: prices,
-        SUBMISSION.topic: submission_mentions(valid_records(decoded, SUBMISSION), dictionary),
-        COMMENT.topic: comment_mentions(valid_records(decoded, COMMENT), dictionary),
-    }
-
-    def marked(rows: DataFrame, topic: str, outcome: str) -> DataFrame:
-        return rows.selectExpr(f"'{topic}' AS topic", *POSITION, "written_at", f"'{outcome}' AS outcome")
-
-    # Every message starts with the worst outcome it can have, and each stage that it reaches adds a better one.
-    stages = [marked(rows, topic, "overwritten") for topic, rows in writes.items()]
-    stages += [marked(standing(rows), topic, "stored") for topic, rows in writes.items()]
-    stages.append(decoded.selectExpr("topic", "msg_partition", "msg_offset", "received_at", "nvl2(reason, 'rejected', 'no_ticker')"))
-    ladder = "array('rejected', 'no_ticker', 'overwritten', 'stored')"
-    return (
-        reduce(DataFrame.union, stages)
-        .groupBy("topic", *POSITION, "written_at")
-        .agg(
-            F.expr(f"element_at({ladder}, int(max(array_position({ladder}, outcome)))) AS outcome"),
-            F.expr("count_if(outcome = 'stored') AS stored_rows"),
+    """Per topic and day, the messages that the processor rejects, finds no ticker for, overwrites or stores.
+
+    Every message leaves one mark for what it is, and one more for each row that it wins.
+    """
+
+    def marks(rows: DataFrame, topic: str, mark: str) -> DataFrame:
+        return rows.withColumnRenamed("written_at", "received_at").select(
+            F.lit(topic), *POSITION, "received_at", F.lit(mark)
         )
-        .groupBy("topic", utc_day("written_at").alias("day"), "outcome")
-        .agg(F.expr("count(*) AS messages"), F.expr("sum(stored_rows) AS stored_rows"))
+
+    def has(mark: str) -> Column:
+        return F.bool_or(F.col("mark") == mark)
+
+    decoded = materialize(codec.decode_for_store(distinct_messages(log)).drop("msg_key", "msg_value"))
+    found = [
+        decoded.selectExpr(*MESSAGE_ID, "received_at", "nvl2(reason, 'rejected', 'valid') AS mark"),
+        marks(price_rows(valid_records(decoded, TRADE)), TRADE.topic, "stored"),
+    ]
+    for topic, posts in (
+        (SUBMISSION.topic, dictionary.with_tickers(valid_records(decoded, SUBMISSION), SUBMISSION_TEXTS)),
+        (COMMENT.topic, with_thread_tickers(valid_records(decoded, COMMENT), dictionary)),
+    ):
+        named = materialize(posts.select(*POSITION, "received_at", "created_utc", "id", "submission_tickers"))
+        found.append(marks(named.where(F.size("submission_tickers") == 0), topic, "no_ticker"))
+        found.append(marks(standing(per_ticker(named)), topic, "stored"))
+    outcome = F.when(has("rejected"), "rejected").when(has("no_ticker"), "no_ticker").when(has("stored"), "stored")
+    return (
+        reduce(DataFrame.union, found)
+        .groupBy(*MESSAGE_ID, "received_at")
+        .agg(outcome.otherwise("overwritten").alias("outcome"), F.count_if(F.col("mark") == "stored").alias("won"))
+        .groupBy("topic", utc_day("received_at").alias("day"), "outcome")
+        .agg(F.count("*").alias("messages"), F.sum("won").alias("stored_rows"))
     )
 
 
 def field_drift(log: DataFrame) -> DataFrame:
-    """Per topic and JSON field name: whether it is declared, how often it is there or null, and since when."""
-    messages = distinct_messages(log.where(IS_KNOWN_TOPIC))
-    objects = with_json_object(messages, VALUE_TEXT, "map<string, string>", "object").where("object IS NOT NULL")
-    # The parsed map keeps repeated names, of which the last counts. The null name counts the messages.
-    entries = "posexplode(array_append(map_entries(object), named_struct('key', string(NULL), 'value', ''))) AS (at, entry)"
-    counts = materialize(
-        objects.selectExpr("* EXCEPT (object)", entries)
-        .groupBy("msg_offset", "msg_partition", "topic", "received_at", F.expr("entry.key AS field"))
-        .agg(F.expr("max_by(entry.value IS NULL, at) AS is_null"))
-        .groupBy("topic", "field")
-        .agg(F.expr("count(*) AS present"), F.expr("count_if(is_null) AS null_values"), F.expr("min(received_at) AS first_seen"))
+    """Per topic and JSON field name: whether it is declared, how often it is there or null, and since when.
+
+    Messages are first counted by their *shape*, the names and nulls in order, of which there are few.
+    """
+    shape = F.transform(
+        F.map_entries("object"),
+        lambda entry: F.struct(entry["key"].alias("field"), entry["value"].isNull().alias("is_null")),
+    )
+    shapes = materialize(
+        with_json_object(distinct_messages(log.where(is_known_topic())), value_text(), "map<string, string>", "object")
+        .where("object IS NOT NULL")
+        .groupBy("topic", shape.alias("shape"))
+        .agg(F.count("*").alias("messages"), F.min("received_at").alias("first_seen"))
+        .withColumn("shape_id", F.sha2(F.to_json("shape"), 256))
     )
-    per_topic = F.broadcast(counts.where("field IS NULL").selectExpr("topic", "present AS messages"))
-    declared = " OR ".join(f"topic = '{topic}' AND field IN {tuple(record.fields)}" for topic, record in RECORD_TYPES.items())
+    totals = F.broadcast(shapes.groupBy("topic").agg(F.sum("messages").alias("total")))
+    # The parsed map keeps a repeated name each time, and the last counts.
     return (
-        counts.where("field IS NOT NULL")
-        .join(per_topic, "topic")
-        .selectExpr("topic", "field", f"{declared} AS declared", "present", "null_values", "messages - present AS absent", "first_seen")
+        shapes.select("topic", "shape_id", "messages", "first_seen", F.posexplode("shape").alias("at", "entry"))
+        .groupBy("topic", "shape_id", "messages", "first_seen", "entry.field")
+        .agg(F.max_by("entry.is_null", "at").alias("is_null"))
+        .groupBy("topic", "field")
+        .agg(
+            per_topic(lambda record: F.col("field").isin(*record.fields)).alias("declared"),
+            F.sum("messages").alias("present"),
+            F.expr("sum(if(is_null, messages, 0))").alias("null_values"),
+            F.min("first_seen").alias("first_seen"),
+        )
+        .join(totals, "topic")
+        .selectExpr("topic", "field", "declared", "present", "null_values", "total - present AS absent", "first_seen")
     )

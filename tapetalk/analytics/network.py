@@ -3,14 +3,13 @@
 import math
 
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapetalk.analytics import correlation_tiles
 from tapetalk.functions.numbers import FLAT_SPAN
-from tapetalk.functions.time import HOUR
 from tapetalk.operators.graph import connected_components, page_rank
-from tapetalk.operators.trades import bars
+from tapetalk.operators.trades import hourly_bars
 from tapetalk.workspace import materialize
 
 cloudpickle.register_pickle_by_value(correlation_tiles)
@@ -20,6 +19,8 @@ OVERLAP_ONE_IN = 20
 MIN_COMMON_HOURS = 10
 TILE_SYMBOLS = 128
 
+AS_GRAPH = {"ticker_a": "node", "ticker_b": "other", "shared_threads": "weight"}
+
 
 def shared_threads(mentions: DataFrame) -> DataFrame:
     """``ticker_a, ticker_b, shared_threads, threads_a, threads_b``, both ways and for a ticker with itself.
@@ -27,20 +28,17 @@ def shared_threads(mentions: DataFrame) -> DataFrame:
     Threads are first counted by the set of tickers that they name. Only the distinct sets are then
     expanded, one ticker at a time and summed on the spot, so no thread is joined to itself.
     """
+    own_threads = F.max("shared_threads")
     return (
         mentions.groupBy("id")
-        .agg(F.expr("sort_array(collect_set(ticker)) AS named"))
+        .agg(F.sort_array(F.collect_set("ticker")).alias("named"))
         .groupBy("named")
-        .agg(F.expr("count(*) AS threads"))
-        .selectExpr("*", "explode(named) AS ticker_a")
-        .selectExpr("threads", "ticker_a", "explode(named) AS ticker_b")
+        .agg(F.count("*").alias("threads"))
+        .withColumn("ticker_a", F.explode("named"))
+        .select("threads", "ticker_a", F.explode("named").alias("ticker_b"))
         .groupBy("ticker_a", "ticker_b")
-        .agg(F.expr("sum(threads) AS shared_threads"))
-        .selectExpr(
-            "*",
-            "max(shared_threads) OVER (PARTITION BY ticker_a) AS threads_a",
-            "max(shared_threads) OVER (PARTITION BY ticker_b) AS threads_b",
-        )
+        .agg(F.sum("threads").alias("shared_threads"))
+        .withColumns({f"threads_{side}": own_threads.over(Window.partitionBy(f"ticker_{side}")) for side in "ab"})
     )
 
 
@@ -52,16 +50,16 @@ def co_mentions(mentions: DataFrame) -> DataFrame:
 
 def influence(mentions: DataFrame) -> DataFrame:
     """Each ticker's PageRank, links being weighted by shared threads."""
-    ranked = page_rank(_graph(mentions, "true"))
-    return ranked.selectExpr("node AS ticker", "bigint(size(links)) AS neighbours", "rank AS influence")
+    return page_rank(shared_threads(mentions).withColumnsRenamed(AS_GRAPH)).toDF("ticker", "neighbours", "influence")
 
 
 def groups(mentions: DataFrame) -> DataFrame:
     """The groups of tickers connected by links of two or more threads and an overlap of a twentieth."""
-    is_strong = f"shared_threads >= {MIN_SHARED_THREADS} AND {OVERLAP_ONE_IN} * shared_threads >= threads_a + threads_b - shared_threads"
-    return connected_components(_graph(mentions, is_strong)).selectExpr(
-        "node AS ticker", "component AS group_id", "count(*) OVER (PARTITION BY component) AS group_size"
-    )
+    shared, either = F.col("shared_threads"), F.expr("threads_a + threads_b - shared_threads")
+    is_strong = (shared >= MIN_SHARED_THREADS) & (OVERLAP_ONE_IN * shared >= either)
+    links = shared_threads(mentions).where(is_strong | (F.col("ticker_a") == F.col("ticker_b")))
+    members = connected_components(links.withColumnsRenamed(AS_GRAPH)).toDF("ticker", "group_id")
+    return members.withColumn("group_size", F.count("*").over(Window.partitionBy("group_id")))
 
 
 def return_correlation(tape: DataFrame, mentions: DataFrame, tile_symbols: int = TILE_SYMBOLS) -> DataFrame:
@@ -71,28 +69,21 @@ def return_correlation(tape: DataFrame, mentions: DataFrame, tile_symbols: int =
     tiles, and each task correlates two tiles as matrices and emits only the result's rows.
     """
     returns = materialize(
-        bars(tape, HOUR, "hour")
-        .selectExpr("symbol", "unix_seconds(hour) AS clock", "close_price / open_price - 1 AS hour_return")
-        .selectExpr("*", "count(*) OVER (PARTITION BY symbol) AS hours")
-        .where(f"hours >= {MIN_COMMON_HOURS}")
+        hourly_bars(tape)
+        .withColumn("hours", F.count("*").over(Window.partitionBy("symbol")))
+        .where(F.col("hours") >= MIN_COMMON_HOURS)
+        .select("symbol", F.unix_seconds("hour").alias("clock"), "hour_return")
     )
-    tiles = max(1, math.ceil(returns.select("symbol").distinct().count() / tile_symbols))
+    tiles = max(1, math.ceil(returns.select(F.approx_count_distinct("symbol")).first()[0] / tile_symbols))
     limits = (MIN_COMMON_HOURS, FLAT_SPAN)
     pairs = (
-        returns.selectExpr("*", f"pmod(hash(symbol), {tiles}) AS tile", f"explode(sequence(0, {tiles - 1})) AS other")
-        .selectExpr("symbol", "clock", "hour_return", "tile", "least(tile, other) AS low", "greatest(tile, other) AS high")
+        returns.withColumn("tile", F.pmod(F.hash("symbol"), tiles))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(tiles - 1))))
+        .withColumns({"low": F.least("tile", "other"), "high": F.greatest("tile", "other")})
         .repartition(min(tiles * tiles, tape.sparkSession.sparkContext.defaultParallelism), "low", "high")
         .groupBy("low", "high")
-        .applyInPandas(
-            lambda both: correlation_tiles.correlate_tiles(both, *limits), "first string, second string, hours bigint, correlation double"
-        )
+        .applyInPandas(lambda both: correlation_tiles.correlate_tiles(both, *limits), correlation_tiles.SCHEMA)
         .selectExpr("least(first, second) AS symbol_a", "greatest(first, second) AS symbol_b", "hours", "correlation")
     )
     discussed = shared_threads(mentions).selectExpr("ticker_a AS symbol_a", "ticker_b AS symbol_b", "shared_threads")
     return pairs.join(discussed, ["symbol_a", "symbol_b"], "left").fillna(0, "shared_threads")
-
-
-def _graph(mentions: DataFrame, is_link: str) -> DataFrame:
-    link = "named_struct('other', ticker_b, 'weight', shared_threads)"
-    links = F.expr(f"collect_list({link}) FILTER (WHERE ticker_a != ticker_b AND {is_link}) AS links")
-    return shared_threads(mentions).groupBy(F.expr("ticker_a AS node")).agg(links)

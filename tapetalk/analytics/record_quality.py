@@ -1,26 +1,20 @@
 """How trustworthy and how fresh the incoming records are."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tapetalk.functions.numbers import approximate_quantiles
 from tapetalk.functions.time import HOUR, floor_time, utc_day
 
-# A quantile sketch of this accuracy errs by at most 0.0001 in rank.
-QUANTILE_ACCURACY = 10_000
-
 
 def quality_report(trades: DataFrame, submissions: DataFrame, comments: DataFrame) -> DataFrame:
     """Per source and day of arrival: repeats, event times in the future, missing text and impossible numbers."""
-    in_seconds = "created_utc > unix_seconds(received_at)"
-    return reduce(
-        DataFrame.union,
-        [
-            _suspects(trades, "trades", ["t", "s", "p", "v"], "t > unix_millis(received_at)", "p <= 0 OR v <= 0"),
-            _suspects(submissions, "submissions", ["id"], in_seconds, "num_comments < 0 OR upvote_ratio NOT BETWEEN 0 AND 1"),
-            _suspects(comments, "comments", ["id"], in_seconds, "false"),
-        ],
+    posted_ahead = "created_utc > unix_seconds(received_at)"
+    bad_votes = "num_comments < 0 OR upvote_ratio NOT BETWEEN 0 AND 1"
+    return (
+        _suspects(trades, "trades", ["t", "s", "p", "v"], "t > unix_millis(received_at)", "p <= 0 OR v <= 0")
+        .union(_suspects(submissions, "submissions", ["id"], posted_ahead, bad_votes))
+        .union(_suspects(comments, "comments", ["id"], posted_ahead, "false"))
     )
 
 
@@ -28,23 +22,22 @@ def _suspects(records: DataFrame, source: str, identity: list[str], is_future: s
     """A day's repeats are its records less its first deliveries, so no copies need to be put in order."""
     records = records.withColumn("day", utc_day("received_at"))
     lacks_text = " OR ".join(f"{name} IS NULL" for name, kind in records.dtypes if kind == "string")
-    firsts = records.groupBy(*identity).agg(F.expr("min(day) AS day")).groupBy("day").agg(F.expr("count(*) AS firsts"))
-    counts = records.groupBy("day").agg(
-        F.expr("count(*) AS records"),
-        F.expr(f"count_if({is_future}) AS future_times"),
-        F.expr(f"count_if({lacks_text}) AS null_texts"),
-        F.expr(f"count_if({is_bad}) AS bad_numbers"),
-    )
-    return counts.join(firsts, "day", "left").selectExpr(
-        f"'{source}' AS source", "day", "records", "records - zeroifnull(firsts) AS repeats", "future_times", "null_texts", "bad_numbers"
+    tests = {"future_times": is_future, "null_texts": lacks_text, "bad_numbers": is_bad}
+    firsts = records.groupBy(*identity).agg(F.min("day").alias("day")).groupBy("day").agg(F.count("*").alias("firsts"))
+    return (
+        records.groupBy("day")
+        .agg(F.count("*").alias("records"), *(F.count_if(F.expr(test)).alias(name) for name, test in tests.items()))
+        .join(firsts, "day", "left")
+        .selectExpr(f"'{source}' AS source", "day", "records", "records - zeroifnull(firsts) AS repeats", *tests)
     )
 
 
 def arrival_delay(trades: DataFrame, submissions: DataFrame, comments: DataFrame) -> DataFrame:
     """Per source and hour of arrival, the greatest delay in milliseconds and estimates of its quantiles."""
 
-    def delays(records: DataFrame, source: str, millis: str) -> DataFrame:
-        return records.selectExpr(f"'{source}' AS source", "received_at", f"unix_millis(received_at) - {millis} AS delay")
+    def delays(records: DataFrame, source: str, event_millis: str) -> DataFrame:
+        delay = F.unix_millis("received_at") - F.expr(event_millis)
+        return records.select(F.lit(source).alias("source"), "received_at", delay.alias("delay"))
 
     return (
         delays(trades, "trades", "t")
@@ -52,9 +45,9 @@ def arrival_delay(trades: DataFrame, submissions: DataFrame, comments: DataFrame
         .union(delays(comments, "comments", "1000L * created_utc"))
         .groupBy("source", floor_time("received_at", HOUR).alias("hour"))
         .agg(
-            F.expr("count(*) AS records"),
-            F.expr("max(delay) AS max_ms"),
-            F.expr(f"percentile_approx(delay, array(0.5, 0.95, 0.99), {QUANTILE_ACCURACY}) AS q"),
+            F.count("*").alias("records"),
+            F.max("delay").alias("max_ms"),
+            approximate_quantiles("delay", (0.5, 0.95, 0.99)).alias("q"),
         )
-        .selectExpr("* EXCEPT (q)", "q[0] AS p50_ms", "q[1] AS p95_ms", "q[2] AS p99_ms")
+        .selectExpr("source", "hour", "records", "max_ms", "q[0] AS p50_ms", "q[1] AS p95_ms", "q[2] AS p99_ms")
     )

@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tapetalk.analytics.attribution import TICKERS_OR_NONE
 from tapetalk.functions.text import digest
 from tapetalk.functions.time import utc_day
-from tapetalk.operators.delivery import latest_posts
-from tapetalk.operators.ordered import SLICE_ROWS, running_max, running_min, running_sum, with_preceding, with_slices
+from tapetalk.operators.delivery import DELIVERY_ORDER, latest_posts
+from tapetalk.operators.distribution import join_lookup, spread
+from tapetalk.operators.ordered import running_max, running_min, running_sum, with_preceding, with_slices
 from tapetalk.operators.posts import THREAD, THREAD_TEXTS
-from tapetalk.operators.sentiment import LexiconScorer
+from tapetalk.operators.sentiment import Scorer
 from tapetalk.operators.tickers import TickerDictionary
 from tapetalk.storage.keyed_table import TableSpec
 from tapetalk.workspace import materialize
@@ -35,50 +35,51 @@ THREAD_HISTORY = TableSpec(
 )
 
 
-def reception(submissions: DataFrame, comments: DataFrame, scorer: LexiconScorer) -> DataFrame:
+def reception(submissions: DataFrame, comments: DataFrame, scorer: Scorer) -> DataFrame:
     """Per thread, its title's score beside the number, mood, disagreement and speed of its comments."""
-    titles = scorer.with_scores(latest_posts(submissions), ["seq"], ["title"], submissions).selectExpr(
+    mood = F.col("body_sentiment_score")
+    titles = latest_posts(scorer.with_scores(submissions, ["title"])).selectExpr(
         "id AS submissionid", "title_sentiment_score AS title_sentiment", "created_utc AS opened"
     )
     replies = (
-        scorer.with_scores(latest_posts(comments), ["seq"], ["body"], comments)
+        latest_posts(scorer.with_scores(spread(comments), ["body"]))
         .groupBy("submissionid")
         .agg(
-            F.expr("count(*) AS comments"),
-            F.expr("avg(body_sentiment_score) AS mean_sentiment"),
-            F.expr("max(body_sentiment_score) - min(body_sentiment_score) AS sentiment_range"),
-            F.expr("count_if(body_sentiment_score > 0) AS positive_comments"),
-            F.expr("count_if(body_sentiment_score < 0) AS negative_comments"),
-            F.expr("bigint(min(created_utc)) AS answered"),
+            F.count("*").alias("comments"),
+            F.avg(mood).alias("mean_sentiment"),
+            (F.max(mood) - F.min(mood)).alias("sentiment_range"),
+            F.count_if(mood > 0).alias("positive_comments"),
+            F.count_if(mood < 0).alias("negative_comments"),
+            F.min("created_utc").cast("bigint").alias("answered"),
         )
     )
     return (
         titles.join(replies, "submissionid", "full")
         .fillna(0, ["comments", "positive_comments", "negative_comments"])
-        .selectExpr("* EXCEPT (opened, answered)", "answered - opened AS first_reply_seconds")
+        .withColumn("first_reply_seconds", F.col("answered") - F.col("opened"))
+        .drop("opened", "answered")
     )
 
 
-def text_versions(comments: DataFrame, dictionary: TickerDictionary, slice_rows: int = SLICE_ROWS) -> DataFrame:
+def text_versions(comments: DataFrame, dictionary: TickerDictionary) -> DataFrame:
     """Each thread's edit history: one row per run of comment records that carry the same thread text.
 
     Only digests are put in order; the texts are fetched for the first record of each run.
     """
-    thread, delivery = ["submissionid"], ["received_at", "seq"]
-    text = F.struct(digest(THREAD_TEXTS), *map(F.isnull, THREAD_TEXTS)).alias("text")
-    records = with_slices(comments.select(*thread, *delivery, text), [*thread, *delivery], slice_rows)
-    looking_back = {"passed": running_sum("1"), "previous": running_max("struct(received_at, seq, text)")}
-    sizes = comments.groupBy(*thread).agg(F.expr("count(*) AS thread_size"))
+    thread, counted = ["submissionid"], running_sum(F.lit(1))
+    digests = comments.selectExpr(*thread, *DELIVERY_ORDER, f"{digest(THREAD_TEXTS)} AS text")
+    looking_back = {"passed": counted, "previous": running_max(F.struct(*DELIVERY_ORDER, "text"))}
     starts = materialize(
-        with_preceding(records, thread, delivery, looking_back)
+        with_preceding(with_slices(digests, [*thread, *DELIVERY_ORDER]), thread, DELIVERY_ORDER, looking_back)
         .where("NOT previous.text <=> text")
-        .join(sizes, thread)
-        .join(comments.select("seq", *THREAD), "seq")
         .drop("text", "previous")
     )
-    numbered = with_preceding(starts, thread, delivery, {"earlier": running_sum("1")})
-    closed = with_preceding(numbered, thread, delivery, {"next": running_min("struct(passed, received_at)")}, reverse=True)
-    return closed.join(dictionary.tickers(starts, ["seq"], THREAD_TEXTS, "subreddit"), "seq", "left").selectExpr(
+    numbered = with_preceding(starts, thread, DELIVERY_ORDER, {"earlier": counted})
+    following = running_min(F.struct("passed", "received_at"))
+    runs = with_preceding(numbered, thread, DELIVERY_ORDER, {"next": following}, reverse=True)
+    sizes = comments.groupBy(*thread).agg(F.count("*").alias("thread_size"))
+    versions = join_lookup(runs, sizes, thread).join(spread(comments.select("seq", *THREAD)), "seq")
+    return dictionary.with_tickers(versions, THREAD_TEXTS).selectExpr(
         "submissionid",
         "int(earlier + 1) AS version",
         "submissiontitle AS title",
@@ -86,18 +87,16 @@ def text_versions(comments: DataFrame, dictionary: TickerDictionary, slice_rows:
         "received_at AS valid_from",
         "next.received_at AS valid_to",
         "coalesce(next.passed, thread_size) - passed AS deliveries",
-        TICKERS_OR_NONE,
+        "submission_tickers",
     )
 
 
 def hot_threads(comments: DataFrame) -> DataFrame:
     """The threads with about a percent or more of a day's comment records, from one sketch per day."""
+    busiest = F.expr(f"approx_top_k(submissionid, {round(2 / HOT_SHARE)}, {TRACKED_THREADS})")
     return (
         comments.groupBy(utc_day("received_at").alias("day"))
-        .agg(
-            F.expr("count(*) AS day_records"),
-            F.expr(f"approx_top_k(submissionid, {round(2 / HOT_SHARE)}, {TRACKED_THREADS}) AS busiest"),
-        )
-        .selectExpr("day", "inline(busiest) AS (submissionid, records)", "day_records")
-        .where(f"records >= {HOT_SHARE} * day_records")
+        .agg(F.count("*").alias("day_records"), busiest.alias("busiest"))
+        .select("day", F.inline("busiest").alias("submissionid", "records"), "day_records")
+        .where(F.col("records") >= HOT_SHARE * F.col("day_records"))
     )

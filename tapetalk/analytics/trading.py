@@ -1,24 +1,26 @@
 """Analyses of the trade tape and the price table."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tapetalk.analytics.record_quality import QUANTILE_ACCURACY
-from tapetalk.functions.numbers import decimal_difference
+from tapetalk.functions.numbers import approximate_quantiles, decimal_difference
+from tapetalk.functions.sharing import once
 from tapetalk.functions.time import MINUTE, ceil_time, utc_day, utc_hour_of_day
-from tapetalk.operators.ordered import SLICE_ROWS, with_slices
-from tapetalk.operators.trades import BAR_MEASURES, TAPE_ORDER, tape_rows, tape_writes
+from tapetalk.operators.ordered import with_slices
+from tapetalk.operators.trades import TAPE_ORDER, bar_measures, tape_rows, tape_writes
 
 GRID_SECONDS = 5 * MINUTE
 NEIGHBOURS_EACH_SIDE = 5
 MIN_NEIGHBOURS = 4
-PLAUSIBLE_RATIOS = (0.8, 1.2)
+LOWEST_RATIO = 0.8
+HIGHEST_RATIO = 1.2
+HOURS_OF_DAY = range(24)
 
 
-def sliced_tape(records: DataFrame, slice_rows: int = SLICE_ROWS) -> DataFrame:
+def sliced_tape(records: DataFrame) -> DataFrame:
     """The tape with each trade's UTC ``day`` and ``slice``, for work that follows a symbol's trades in order."""
     tape = tape_rows(records).withColumn("day", utc_day("trade_time"))
-    return with_slices(tape, ["symbol", *TAPE_ORDER], slice_rows, like=tape_writes(records))
+    return with_slices(tape, ["symbol", *TAPE_ORDER], like=tape_writes(records))
 
 
 def daily_summary(sliced: DataFrame) -> DataFrame:
@@ -27,29 +29,26 @@ def daily_summary(sliced: DataFrame) -> DataFrame:
     A slice reports the moves and the deepest fall inside it. What remains is the move from one slice's
     close to the next one's open, and the fall from an earlier slice's high to this one's low.
     """
-    in_slice = "OVER (PARTITION BY slice, symbol, day ORDER BY trade_time, seq)"
-    across = "OVER (PARTITION BY symbol, day ORDER BY slice)"
-    earlier = "OVER (PARTITION BY symbol, day ORDER BY slice ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    in_slice = Window.partitionBy("slice", "symbol", "day").orderBy(*TAPE_ORDER)
+    earlier = Window.partitionBy("symbol", "day").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
     return (
-        sliced.selectExpr("*", f"ln(price / lag(price) {in_slice}) AS move", f"1 - price / max(price) {in_slice} AS fall")
+        sliced.withColumn("move", F.ln(F.col("price") / F.lag("price").over(in_slice)))
+        .withColumn("fall", 1 - F.col("price") / F.max("price").over(in_slice))
         .groupBy("slice", "symbol", "day")
-        .agg(*map(F.expr, BAR_MEASURES), F.expr("sum(move * move) AS squares"), F.expr("max(fall) AS fall"))
-        .selectExpr(
-            "*",
-            f"ln(open_price / lag(close_price) {across}) AS first_move",
-            f"1 - low_price / max(high_price) {earlier} AS long_fall",
-        )
+        .agg(*bar_measures(), F.sum(F.col("move") ** 2).alias("squares"), F.max("fall").alias("fall"))
+        .withColumn("first_move", F.ln(F.col("open_price") / F.last("close_price").over(earlier)))
+        .withColumn("long_fall", 1 - F.col("low_price") / F.max("high_price").over(earlier))
         .groupBy("symbol", "day")
         .agg(
-            F.expr("min_by(open_price, slice) AS open_price"),
-            F.expr("max(high_price) AS high_price"),
-            F.expr("min(low_price) AS low_price"),
-            F.expr("max_by(close_price, slice) AS close_price"),
-            F.expr("sum(trades) AS trades"),
-            F.expr("sum(volume) AS volume"),
-            F.expr("sum(vwap * volume) / sum(volume) AS vwap"),
-            F.expr("sqrt(sum(zeroifnull(squares) + zeroifnull(first_move * first_move))) AS realized_volatility"),
-            F.expr("max(greatest(fall, long_fall)) AS max_drawdown"),
+            F.min_by("open_price", "slice").alias("open_price"),
+            F.max("high_price").alias("high_price"),
+            F.min("low_price").alias("low_price"),
+            F.max_by("close_price", "slice").alias("close_price"),
+            F.sum("trades").alias("trades"),
+            F.sum("volume").alias("volume"),
+            F.expr("sum(vwap * volume) / sum(volume)").alias("vwap"),
+            F.sqrt(F.sum(F.zeroifnull("squares") + F.zeroifnull("first_move") ** 2)).alias("realized_volatility"),
+            F.max(F.greatest("fall", "long_fall")).alias("max_drawdown"),
         )
     )
 
@@ -60,55 +59,60 @@ def bad_ticks(sliced: DataFrame) -> DataFrame:
     Most trades find all their neighbours in their own slice. The few near a slice's ends, with their
     neighbours, are then lined up per symbol and day and judged there.
     """
-    reach, (low, high) = NEIGHBOURS_EACH_SIDE, PLAUSIBLE_RATIOS
-    in_slice = "OVER (PARTITION BY slice, symbol, day ORDER BY trade_time, seq)"
-    on_seams = "OVER (PARTITION BY symbol, day, if(on_seam, -1, slice) ORDER BY trade_time, seq)"
-    shifts = [f"{shift}(price, {n + 1})" for shift in ("lag", "lead") for n in range(reach)]
+    reach, price = NEIGHBOURS_EACH_SIDE, F.col("price")
+    in_slice = Window.partitionBy("slice", "symbol", "day").orderBy(*TAPE_ORDER)
+    along_seams = Window.partitionBy("symbol", "day", F.when(~F.col("on_seam"), F.col("slice"))).orderBy(*TAPE_ORDER)
 
-    def neighbours(window: str) -> str:
-        return f"array({', '.join(f'{shift} {window}' for shift in shifts)})"
+    def neighbours(window: WindowSpec) -> Column:
+        return F.array(*(shift(price, n + 1).over(window) for shift in (F.lag, F.lead) for n in range(reach)))
 
-    def within(distance: int) -> str:
-        return f"lag(price, {distance}) {in_slice} IS NULL OR lead(price, {distance}) {in_slice} IS NULL"
+    def near_an_end(distance: int) -> Column:
+        return F.lag(price, distance).over(in_slice).isNull() | F.lead(price, distance).over(in_slice).isNull()
 
+    # No median lies outside its values, so this cheap test clears nearly all trades.
+    is_suspect = (price / F.array_max("near") < LOWEST_RATIO) | (price / F.array_min("near") > HIGHEST_RATIO)
     return (
-        sliced.selectExpr("*", f"{neighbours(in_slice)} AS near", f"{within(reach)} AS at_end", f"{within(2 * reach)} AS on_seam")
-        .where(f"on_seam OR price / array_max(near) < {low}D OR price / array_min(near) > {high}D")
-        .withColumn("near", F.expr(f"if(at_end, {neighbours(on_seams)}, near)"))
-        .where(f"price / array_max(near) < {low}D OR price / array_min(near) > {high}D")
-        .selectExpr("*", "stack(1, sort_array(array_compact(near))) AS sorted")
-        .where(f"size(sorted) >= {MIN_NEIGHBOURS}")
+        sliced.withColumns(
+            {"near": neighbours(in_slice), "at_end": near_an_end(reach), "on_seam": near_an_end(2 * reach)}
+        )
+        .where(F.col("on_seam") | is_suspect)
+        .withColumn("near", F.when(F.col("at_end"), neighbours(along_seams)).otherwise(F.col("near")))
+        .where(is_suspect)
+        .withColumn("sorted", once(F.sort_array(F.array_compact("near"))))
+        .where(F.size("sorted") >= MIN_NEIGHBOURS)
         .selectExpr("*", "(sorted[(size(sorted) - 1) div 2] + sorted[size(sorted) div 2]) / 2 AS local_median")
         .selectExpr("seq", "symbol", "trade_time", "price", "local_median", "price / local_median AS ratio")
-        .where(f"ratio < {low}D OR ratio > {high}D")
+        .where(~F.col("ratio").between(LOWEST_RATIO, HIGHEST_RATIO))
     )
 
 
 def condition_mix(tape: DataFrame) -> DataFrame:
     """Per symbol and condition code, its trades and share of the volume; the code '' stands for none."""
-    codes = "array_except(coalesce(conditions, array()), array('', NULL))"
     # The null code gathers every trade once, and so gives the symbol's total.
+    total = F.max(F.when(F.isnull("code"), F.col("volume"))).over(Window.partitionBy("symbol"))
     return (
-        tape.selectExpr("symbol", "volume", f"explode(concat(if(size({codes}) = 0, array(''), {codes}), array(NULL))) AS code")
+        tape.selectExpr("symbol", "volume", "array_except(conditions, array('', NULL)) AS codes")
+        .selectExpr("symbol", "volume", "explode(array_append(if(size(codes) > 0, codes, array('')), NULL)) AS code")
         .groupBy("symbol", "code")
-        .agg(F.expr("count(*) AS trades"), F.expr("sum(volume) AS volume"))
-        .selectExpr("*", "volume / max(if(code IS NULL, volume, NULL)) OVER (PARTITION BY symbol) AS volume_share")
+        .agg(F.count("*").alias("trades"), F.sum("volume").alias("volume"))
+        .withColumn("volume_share", F.col("volume") / total)
         .where("code IS NOT NULL")
     )
 
 
-def overwritten_volume(tape: DataFrame, prices: DataFrame) -> DataFrame:
-    """Per symbol and day, how much of the tape the price table's one row per second keeps."""
+def overwritten_volume(trades: DataFrame, prices: DataFrame) -> DataFrame:
+    """Per symbol and day, how much of the tape's ``trades`` the price table's one row per second keeps."""
 
     def totals(rows: DataFrame, time: str, count: str, volume: str) -> DataFrame:
-        return rows.groupBy("symbol", utc_day(time).alias("day")).agg(F.expr(f"count(*) AS {count}"), F.expr(f"sum(volume) AS {volume}"))
+        per_day = rows.groupBy("symbol", utc_day(time).alias("day"))
+        return per_day.agg(F.count("*").alias(count), F.sum("volume").alias(volume))
 
     stored = totals(prices.where("price > 0 AND volume > 0"), "timestamp", "stored_rows", "stored_volume")
     return (
-        totals(tape, "trade_time", "tape_trades", "tape_volume")
+        totals(trades, "trade_time", "tape_trades", "tape_volume")
         .join(stored, ["symbol", "day"], "left")
         .fillna(0, ["stored_rows", "stored_volume"])
-        .selectExpr("*", "least(stored_volume / tape_volume, 1D) AS kept_share")
+        .withColumn("kept_share", F.least(F.col("stored_volume") / F.col("tape_volume"), F.lit(1.0)))
     )
 
 
@@ -116,35 +120,34 @@ def hourly_change_matrix(prices: DataFrame) -> DataFrame:
     """A row per symbol and day with columns ``h00`` to ``h23``: each hour's last price minus its first."""
     return (
         prices.groupBy("symbol", utc_day("timestamp").alias("day"), utc_hour_of_day("timestamp").alias("hour"))
-        .agg(F.expr("max_by(price, timestamp) AS newest"), F.expr("min_by(price, timestamp) AS oldest"))
+        .agg(F.max_by("price", "timestamp").alias("newest"), F.min_by("price", "timestamp").alias("oldest"))
         .withColumn("change", decimal_difference("newest", "oldest", 4))
         .groupBy("symbol", "day")
-        .pivot("hour", list(range(24)))
+        .pivot("hour", list(HOURS_OF_DAY))
         .agg(F.first("change"))
-        .toDF("symbol", "day", *(f"h{hour:02d}" for hour in range(24)))
+        .toDF("symbol", "day", *(f"h{hour:02d}" for hour in HOURS_OF_DAY))
     )
 
 
 def step_grid(prices: DataFrame, seconds: int = GRID_SECONDS) -> DataFrame:
     """Prices held until the next one, at every tick from a symbol's first to its last price of a day."""
-    per_tick = prices.groupBy(ceil_time("timestamp", seconds).alias("due"), "symbol", utc_day("timestamp").alias("day")).agg(
-        F.expr("unix_seconds(max(timestamp)) AS seen"), F.expr("max_by(price, timestamp) AS price")
-    )
-    held_until = "coalesce(unix_seconds(lead(due) OVER (PARTITION BY symbol, day ORDER BY due)) - 1, seen)"
+    first_tick = F.unix_seconds(ceil_time("timestamp", seconds)).alias("first_tick")
+    next_tick = F.lead("first_tick").over(Window.partitionBy("symbol", "day").orderBy("first_tick"))
     return (
-        per_tick.selectExpr("*", f"{held_until} AS until")
-        .where("unix_seconds(due) <= until")
-        .selectExpr("*", f"explode(sequence(unix_seconds(due), until, {seconds})) AS second")
+        prices.groupBy(first_tick, "symbol", utc_day("timestamp").alias("day"))
+        .agg(F.unix_seconds(F.max("timestamp")).alias("seen"), F.max_by("price", "timestamp").alias("price"))
+        .withColumn("held_until", F.coalesce(next_tick - 1, "seen"))
+        .where("first_tick <= held_until")
+        .withColumn("second", F.explode(F.sequence("first_tick", "held_until", F.lit(seconds))))
         .selectExpr("symbol", "timestamp_seconds(second) AS tick", "price", "second - seen AS age_seconds")
     )
 
 
 def size_quantiles(records: DataFrame) -> DataFrame:
     """Per symbol, estimates of the median and of large trade sizes, from mergeable sketches."""
-    quantiles = F.expr(f"percentile_approx(v, array(0.5, 0.9, 0.99), {QUANTILE_ACCURACY}) AS q")
     return (
         records.where("p > 0 AND v > 0")
         .groupBy("s")
-        .agg(F.expr("count(*) AS records"), quantiles)
+        .agg(F.count("*").alias("records"), approximate_quantiles("v", (0.5, 0.9, 0.99)).alias("q"))
         .selectExpr("s AS symbol", "records", "q[0] AS p50", "q[1] AS p90", "q[2] AS p99")
     )

@@ -1,12 +1,12 @@
 """The words behind the scores."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tapetalk.functions.text import distinct_lower_words, words
+from tapetalk.functions.text import distinct_lower_words, lower_words
 from tapetalk.functions.time import utc_day
 from tapetalk.operators.delivery import latest_posts
-from tapetalk.operators.distribution import broadcast_if_small
+from tapetalk.operators.distribution import broadcast_if_small, spread
 from tapetalk.operators.ranking import top_per_key
 from tapetalk.operators.sentiment import LexiconScorer
 from tapetalk.workspace import materialize
@@ -15,12 +15,13 @@ TOP_WORDS = 10
 MIN_COMMENTS = 5
 
 
-def moving_words(comments: DataFrame, scorer: LexiconScorer) -> DataFrame:
+def moving_words(comments: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Per ticker, the ten lexicon words with the greatest total valence, either way, in its stored comments."""
     totals = (
-        scorer.matched_words(comments.selectExpr("ticker", "body AS text"), ["ticker"])
+        comments.selectExpr("ticker", f"explode({lower_words('body')}) AS word")
+        .join(broadcast_if_small(lexicon), "word")
         .groupBy("ticker", "word")
-        .agg(F.expr("count(*) AS occurrences"), F.expr("sum(valence) AS total"))
+        .agg(F.count("*").alias("occurrences"), F.sum("valence").alias("total"))
     )
     top = top_per_key(totals, ["ticker"], [F.abs("total").desc(), "word"], TOP_WORDS)
     return top.selectExpr("ticker", "word", "place", "occurrences", "double(total) AS total_valence")
@@ -29,34 +30,32 @@ def moving_words(comments: DataFrame, scorer: LexiconScorer) -> DataFrame:
 def distinctive_words(comments: DataFrame) -> DataFrame:
     """Per ticker, the ten words whose share of its stored comments most exceeds their share of all."""
     # Every comment also holds the empty word, whose counts are the two denominators.
-    tokens = F.explode(F.array_append(distinct_lower_words("body"), "")).alias("word")
     counts = materialize(
-        comments.select("ticker", tokens)
+        comments.selectExpr("ticker", f"explode(array_append({distinct_lower_words('body')}, '')) AS word")
         .groupBy("ticker", "word")
-        .agg(F.expr("count(*) AS comments"))
-        .selectExpr("*", "sum(comments) OVER (PARTITION BY word) AS anywhere")
-        .where(f"comments >= {MIN_COMMENTS}")
+        .agg(F.count("*").alias("comments"))
+        .withColumn("anywhere", F.sum("comments").over(Window.partitionBy("word")))
+        .where(F.col("comments") >= MIN_COMMENTS)
     )
     sizes = counts.where("word = ''").selectExpr("ticker", "comments AS ticker_rows", "anywhere AS all_rows")
     # Within a ticker the lift orders like this fraction; 24 decimals tell any two of them apart.
-    fraction = F.expr("cast(comments AS decimal(13, 0)) / cast(anywhere AS decimal(23, 0))")
+    fraction = F.col("comments").cast("decimal(13, 0)") / F.col("anywhere").cast("decimal(23, 0)")
     top = top_per_key(counts.where("word != ''"), ["ticker"], [fraction.desc(), F.desc("comments"), "word"], TOP_WORDS)
-    return top.join(broadcast_if_small(sizes), "ticker").selectExpr(
+    return top.join(sizes, "ticker").selectExpr(
         "ticker", "word", "place", "comments", "(comments / ticker_rows) / (anywhere / all_rows) AS lift"
     )
 
 
 def lexicon_coverage(records: DataFrame, scorer: LexiconScorer) -> DataFrame:
     """Per forum and day, the share of words that the lexicon knows and the comments with none of them."""
-    counted = records.withColumn("words", F.zeroifnull(F.array_size(words("body"))))
     return (
-        scorer.with_scores(latest_posts(counted), ["seq"], ["body"], records)
-        .groupBy(F.expr("lower(subreddit) AS forum"), utc_day("timestamp_seconds(created_utc)").alias("day"))
+        latest_posts(scorer.with_word_counts(spread(records), "body"))
+        .groupBy(F.lower("subreddit").alias("forum"), utc_day(F.timestamp_seconds("created_utc")).alias("day"))
         .agg(
-            F.expr("count(*) AS comments"),
-            F.expr("count_if(matched_words = 0) AS unscored_comments"),
-            F.expr("sum(words) AS words"),
-            F.expr("sum(matched_words) AS matched_words"),
+            F.count("*").alias("comments"),
+            F.count_if(F.col("matched_words") == 0).alias("unscored_comments"),
+            F.sum("words").alias("words"),
+            F.sum("matched_words").alias("matched_words"),
         )
-        .selectExpr("*", "try_divide(matched_words, words) AS coverage")
+        .withColumn("coverage", F.try_divide("matched_words", "words"))
     )

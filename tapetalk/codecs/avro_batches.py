@@ -11,7 +11,8 @@ FLOAT_LAYOUTS = {"float": "<f4", "double": "<f8"}
 
 def _cut(data: np.ndarray, edges: np.ndarray) -> pa.Array:
     """The bytes between each two neighbouring ``edges``, without copying."""
-    return pa.Array.from_buffers(pa.large_binary(), len(edges) - 1, [None, *map(pa.py_buffer, (edges.astype(np.int64), data))])
+    buffers = [None, pa.py_buffer(edges.astype(np.int64)), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.large_binary(), len(edges) - 1, buffers)
 
 
 def _constant(value: bytes) -> pa.Scalar:

@@ -10,9 +10,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapetalk.codecs import avro_batches
-from tapetalk.codecs.messages import ENVELOPE_FAULTS, Codec
+from tapetalk.codecs.messages import Codec, envelope_fault, is_topic, per_topic
 from tapetalk.codecs.records import CODES, RECORD_TYPES, SPARK_TYPES, RecordType
 
+# Tasks carry this module with them, so the library need not be installed on the executors.
 cloudpickle.register_pickle_by_value(avro_batches)
 
 
@@ -25,37 +26,41 @@ class AvroCodec(Codec):
         def write_avro(*columns: pa.Array) -> pa.Array:
             return avro_batches.write_records(columns, kinds)
 
-        typed = (F.expr(f"cast({column} AS {SPARK_TYPES[kind]})") for column, kind in record.columns.items())
+        typed = (F.col(column).cast(SPARK_TYPES[kind]) for column, kind in record.columns.items())
         return F.arrow_udf(write_avro, "binary")(*typed)
 
     def decode(self, messages: DataFrame) -> DataFrame:
         records = RECORD_TYPES.values()
-        raw = messages.withColumns({f"raw_{record.name}": _read(record) for record in records})
-        intact = " ".join(f"WHEN '{record.topic}' THEN {_is_intact(record)}" for record in records)
-        return raw.selectExpr(
+        return messages.withColumns({_raw(record): _read(record) for record in records}).select(
             *messages.columns,
-            f"CASE {ENVELOPE_FAULTS} WHEN NOT CASE topic {intact} END THEN 'malformed' END AS reason",
-            *map(_typed, records),
+            envelope_fault().when(~per_topic(_is_intact), "malformed").alias("reason"),
+            *(F.when(is_topic(record), _typed(record)).alias(record.name) for record in records),
         )
 
 
+def _raw(record: RecordType) -> str:
+    return f"raw_{record.name}"
+
+
 def _read(record: RecordType) -> Column:
-    """The topic's messages as a struct of ``ok`` and the columns, strings still being bytes."""
+    """The topic's messages as a struct of the columns and ``ok``, strings still being bytes."""
     columns = record.columns
-    schema = ", ".join(f"{column} {SPARK_TYPES[kind].replace('string', 'binary')}" for column, kind in columns.items())
+    fields = (f"{column} {SPARK_TYPES[kind].replace('string', 'binary')}" for column, kind in columns.items())
 
     def read_avro(values: pa.Array) -> pa.Array:
         return avro_batches.read_records(values, columns)
 
-    return F.arrow_udf(read_avro, f"{schema}, ok boolean")(F.expr(f"if(topic = '{record.topic}', msg_value, NULL)"))
+    return F.arrow_udf(read_avro, f"{', '.join(fields)}, ok boolean")(F.when(is_topic(record), F.col("msg_value")))
+
+
+def _field_sql(record: RecordType, column: str) -> str:
+    return f"cast({_raw(record)}.{column} AS {SPARK_TYPES[record.columns[column]]})"
 
 
-def _is_intact(record: RecordType) -> str:
-    raw = f"raw_{record.name}"
-    texts = (f"cast({raw}.{column} AS {SPARK_TYPES[kind]})" for column, kind in record.columns.items() if kind in ("string", CODES))
-    return f"{raw}.ok AND is_valid_utf8(concat_ws(' ', {', '.join(texts)}))"
+def _is_intact(record: RecordType) -> Column:
+    texts = (_field_sql(record, column) for column, kind in record.columns.items() if kind in ("string", CODES))
+    return F.expr(f"{_raw(record)}.ok AND is_valid_utf8(concat_ws(' ', {', '.join(texts)}))")
 
 
-def _typed(record: RecordType) -> str:
-    columns = (f"cast(raw_{record.name}.{column} AS {SPARK_TYPES[kind]}) AS {column}" for column, kind in record.columns.items())
-    return f"if(topic = '{record.topic}', struct({', '.join(columns)}), NULL) AS {record.name}"
+def _typed(record: RecordType) -> Column:
+    return F.expr(f"struct({', '.join(f'{_field_sql(record, column)} AS {column}' for column in record.columns)})")

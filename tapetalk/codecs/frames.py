@@ -1,9 +1,21 @@
 """The market feed's frames: JSON objects with a ``type`` and, for trades, a list of ``data``."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tapetalk.codecs.json_format import fits_sql, object_schema, typed_sql, variant_schema, with_json_object
+from tapetalk.codecs.json_format import fits_record, object_schema, typed_record, variant_schema, with_json_object
 from tapetalk.codecs.records import TRADE
+from tapetalk.functions.sharing import once
+
+FRAME = object_schema({"type": "string", "data": "array<string>"})
+
+# Pings, errors and empty lists carry no trade, but nothing is wrong with them.
+HARMLESS = ("other_type", "no_trades")
+FRAME_FAULT = """
+    CASE WHEN frame IS NULL THEN 'unreadable_frame'
+         WHEN NOT frame.type <=> 'trade' THEN 'other_type'
+         WHEN frame.data IS NULL THEN 'no_trade_list'
+         WHEN size(frame.data) = 0 THEN 'no_trades' END"""
 
 # Elements are taken as text, so that a bad one cannot spoil its neighbours. A JSON string loses its
 # quotes that way, and with escaped quotes inside could pose as an object; it gets them back.
@@ -15,34 +27,36 @@ ELEMENTS = r"""
 
 
 def unpack_frames(frames: DataFrame) -> DataFrame:
-    """One row per element of each trade frame, and one per unreadable frame.
+    """One row per element of each trade frame, and one per frame without any.
 
     Columns are ``seq``, ``received_at``, the element's place ``item``, the trade's fields and
-    ``reason``, null for a valid trade; otherwise ``payload`` holds the text at fault. Pings, errors
-    and other types of frame give no row.
+    ``reason``, null for a valid trade; otherwise ``payload`` holds the text in question.
     """
-    schema = object_schema({"type": "string", "data": "array<string>"})
     elements = (
-        with_json_object(frames, "payload", schema, "frame")
-        .where("frame IS NULL OR frame.type = 'trade' AND (frame.data IS NULL OR size(frame.data) > 0)")
-        .selectExpr(
-            "seq",
-            "received_at",
-            "CASE WHEN frame IS NULL THEN 'unreadable_frame' WHEN frame.data IS NULL THEN 'no_trade_list' END AS fault",
-            "if(frame.data IS NULL, payload, NULL) AS payload",
-            f"{ELEMENTS} AS elements",
+        with_json_object(frames, F.col("payload"), FRAME, "frame")
+        .withColumn("fault", F.expr(FRAME_FAULT))
+        .withColumns(
+            {
+                "elements": F.when(F.isnull("fault"), F.expr(ELEMENTS)),
+                "payload": F.when(F.isnotnull("fault"), F.col("payload")),
+            }
         )
-        .selectExpr("* EXCEPT (elements)", "posexplode_outer(elements) AS (item, element)")
+        .select("seq", "received_at", "fault", "payload", F.posexplode_outer("elements").alias("item", "element"))
     )
-    reason = f"coalesce(fault, if({fits_sql(TRADE)}, NULL, 'invalid_trade'))"
     return (
-        with_json_object(elements, "element", variant_schema([TRADE]), "parsed")
-        .selectExpr("*", f"stack(1, {typed_sql(TRADE)}) AS trade")
-        .selectExpr("*", f"{reason} AS reason")
-        .selectExpr("seq", "received_at", "item", "trade.*", "reason", "if(reason IS NULL, NULL, coalesce(payload, element)) AS payload")
+        with_json_object(elements, F.col("element"), variant_schema([TRADE]), "parsed")
+        .withColumn("trade", once(typed_record(TRADE)))
+        .withColumn("reason", F.coalesce("fault", F.when(~fits_record(TRADE), "invalid_trade")))
+        .withColumn("payload", F.when(F.isnotnull("reason"), F.coalesce("payload", "element")))
+        .select("seq", "received_at", "item", "trade.*", "reason", "payload")
     )
 
 
+def faulty(unpacked: DataFrame) -> DataFrame:
+    """The unreadable frames and invalid trades."""
+    return unpacked.where(~F.col("reason").isin(*HARMLESS))
+
+
 def subscribed_trades(unpacked: DataFrame, symbols: DataFrame) -> DataFrame:
     """The valid trades whose symbol is a ``ticker`` in ``symbols``."""
     return unpacked.where("reason IS NULL").join(symbols.toDF("s"), "s", "left_semi").drop("reason", "payload")

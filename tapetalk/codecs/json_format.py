@@ -8,27 +8,31 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tapetalk.codecs.messages import ENVELOPE_FAULTS, Codec
+from tapetalk.codecs.messages import Codec, envelope_fault, is_topic, per_topic
 from tapetalk.codecs.records import CODES, RECORD_TYPES, SPARK_TYPES, RecordType
+from tapetalk.functions.sharing import once
 
-STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
-VALUE_TEXT = "try_validate_utf8(string(msg_value))"
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 END_MARK = "_end_of_text"
 
 
-def with_json_object(rows: DataFrame, text: str, schema: str, name: str) -> DataFrame:
+def value_text() -> Column:
+    """A message's value as text; null unless it is valid UTF-8."""
+    return F.try_validate_utf8(F.col("msg_value").cast("string"))
+
+
+def with_json_object(rows: DataFrame, text: Column, schema: str, name: str) -> DataFrame:
     """Add column ``name``: ``text`` read as ``schema``, or null unless it is exactly one JSON object.
 
     The text is parsed as the first item of a list whose second item is the text's own hash. If that
     item is found in its place, the text ended where its object did. ``schema`` is a struct from
     :func:`object_schema`, or a map of strings.
     """
-    mark = f"string(xxhash64({text}))"
-    listed = f"""concat('[', {text}, ',{{"{END_MARK}":"', {mark}, '"}}]')"""
-    # A generator's output is computed once; a plain column would be parsed again by every filter.
-    parsed = rows.selectExpr("*", f"stack(1, from_json({listed}, 'array<{schema}>', {STRICT}), {mark}) AS (items, mark)")
-    whole = f"size(items) = 2 AND get(items, 1)['{END_MARK}'] = mark"
-    return parsed.selectExpr("* EXCEPT (items, mark)", f"if({whole}, get(items, 0), NULL) AS {name}")
+    mark = F.xxhash64(text).cast("string")
+    listed = F.concat(F.lit("["), text, F.lit(f',{{"{END_MARK}":"'), mark, F.lit('"}]'))
+    parsed = rows.withColumn("_items", once(F.from_json(listed, f"array<{schema}>", STRICT)))
+    is_whole = (F.size("_items") == 2) & (F.get("_items", 1)[END_MARK] == mark)
+    return parsed.withColumn(name, F.when(is_whole, F.get("_items", 0))).drop("_items")
 
 
 def object_schema(fields: dict[str, str]) -> str:
@@ -41,14 +45,16 @@ def variant_schema(records: Iterable[RecordType]) -> str:
     return object_schema({field: "variant" for record in records for field in record.fields})
 
 
-def typed_sql(record: RecordType) -> str:
-    """SQL that converts the struct of variants ``parsed`` to a struct of the record's columns."""
-    columns = (f"try_cast(parsed.{field} AS {SPARK_TYPES[kind]}) AS {field.lower()}" for field, kind in record.fields.items())
-    return f"struct({', '.join(columns)})"
+def typed_record(record: RecordType) -> Column:
+    """The struct of variants ``parsed`` as a struct of the record's columns."""
+    columns = (
+        f"try_cast(parsed.{field} AS {SPARK_TYPES[kind]}) AS {field.lower()}" for field, kind in record.fields.items()
+    )
+    return F.expr(f"struct({', '.join(columns)})")
 
 
-def fits_sql(record: RecordType) -> str:
-    """SQL that tests each field's JSON type in ``parsed``, and its range in the struct named after the record."""
+def fits_record(record: RecordType) -> Column:
+    """Tests each field's JSON type in ``parsed``, and its range in the struct named after the record."""
 
     def fits(field: str, kind: str) -> str:
         found, converted = f"schema_of_variant(parsed.{field})", f"{record.name}.{field.lower()}"
@@ -60,23 +66,22 @@ def fits_sql(record: RecordType) -> str:
             return f"{found} = 'BIGINT' AND {converted} IS NOT NULL"
         return f"{found} NOT IN ('STRING', 'BOOLEAN') AND abs({converted}) < double('inf')"
 
-    return " AND ".join(f"({fits(field, kind)}) IS TRUE" for field, kind in record.fields.items())
+    return F.expr(" AND ".join(f"({fits(field, kind)}) IS TRUE" for field, kind in record.fields.items()))
 
 
 class JsonCodec(Codec):
     """One record as a UTF-8 JSON object. Extra fields are ignored; of a repeated name the last counts."""
 
     def value(self, record: RecordType) -> Column:
-        fields = (f"'{field}', cast({field.lower()} AS {SPARK_TYPES[kind]})" for field, kind in record.fields.items())
-        return F.expr(f"binary(to_json(named_struct({', '.join(fields)}), map('ignoreNullFields', 'false')))")
+        fields = (F.col(field.lower()).cast(SPARK_TYPES[kind]).alias(field) for field, kind in record.fields.items())
+        return F.to_json(F.struct(*fields), {"ignoreNullFields": "false"}).cast("binary")
 
     def decode(self, messages: DataFrame) -> DataFrame:
         records = RECORD_TYPES.values()
-        typed = (f"if(topic = '{record.topic}', {typed_sql(record)}, NULL) AS {record.name}" for record in records)
-        fits = " ".join(f"WHEN '{record.topic}' THEN {fits_sql(record)}" for record in records)
-        reason = f"CASE {ENVELOPE_FAULTS} WHEN parsed IS NULL THEN 'malformed' WHEN NOT CASE topic {fits} END THEN 'bad_field' END"
+        reason = envelope_fault().when(F.isnull("parsed"), "malformed").when(~per_topic(fits_record), "bad_field")
         return (
-            with_json_object(messages, VALUE_TEXT, variant_schema(records), "parsed")
-            .selectExpr("*", *typed)
-            .selectExpr("* EXCEPT (parsed)", f"{reason} AS reason")
+            with_json_object(messages, value_text(), variant_schema(records), "parsed")
+            .withColumns({record.name: F.when(is_topic(record), typed_record(record)) for record in records})
+            .withColumn("reason", reason)
+            .drop("parsed")
         )

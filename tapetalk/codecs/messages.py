@@ -1,13 +1,15 @@
 """Messages: a topic, a position, a key and an encoded record."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from tapetalk.codecs.records import IS_KNOWN_TOPIC, RecordType
+from tapetalk.codecs.records import RECORD_TYPES, RecordType
+from tapetalk.functions.time import MAX_MILLIS
 
 MESSAGE_ID = ("topic", "msg_partition", "msg_offset")
-ENVELOPE_FAULTS = f"WHEN NOT {IS_KNOWN_TOPIC} THEN 'unknown_topic' WHEN msg_value IS NULL THEN 'null_value'"
 
 
 class Codec(ABC):
@@ -23,8 +25,33 @@ class Codec(ABC):
 
     def encode(self, records: DataFrame, record: RecordType) -> DataFrame:
         """Add ``topic``, ``msg_key`` and ``msg_value`` to complete records."""
-        keyed = records.selectExpr("*", f"'{record.topic}' AS topic", f"binary({record.key}) AS msg_key")
-        return keyed.withColumn("msg_value", self.value(record))
+        key = F.col(record.key).cast("binary")
+        return records.withColumns({"topic": F.lit(record.topic), "msg_key": key, "msg_value": self.value(record)})
+
+    def decode_for_store(self, messages: DataFrame) -> DataFrame:
+        """Decode the messages, also rejecting as ``bad_time`` trades whose time no timestamp can hold."""
+        bad_time = F.when(~F.col("trade.t").between(-MAX_MILLIS, MAX_MILLIS), "bad_time")
+        return self.decode(messages).withColumn("reason", F.coalesce("reason", bad_time))
+
+
+def is_topic(record: RecordType) -> Column:
+    """Whether a message is on the record's topic."""
+    return F.col("topic") == record.topic
+
+
+def is_known_topic() -> Column:
+    """Whether a message is on one of the three topics."""
+    return F.col("topic").isin(*RECORD_TYPES)
+
+
+def per_topic(value_for: Callable[[RecordType], Column]) -> Column:
+    """The value for the record type of each message's topic; null on an unknown topic."""
+    return F.coalesce(*(F.when(is_topic(record), value_for(record)) for record in RECORD_TYPES.values()))
+
+
+def envelope_fault() -> Column:
+    """The reasons that hold in any wire format, as a chain of ``when`` that a format continues."""
+    return F.when(~is_known_topic(), "unknown_topic").when(F.isnull("msg_value"), "null_value")
 
 
 def distinct_messages(log: DataFrame) -> DataFrame:
@@ -34,7 +61,7 @@ def distinct_messages(log: DataFrame) -> DataFrame:
 
 def valid_records(decoded: DataFrame, record: RecordType) -> DataFrame:
     """The records of one topic among decoded messages, with their arrival time and position."""
-    return decoded.where(f"topic = '{record.topic}' AND reason IS NULL").selectExpr(
+    return decoded.where(is_topic(record) & F.isnull("reason")).selectExpr(
         "received_at",
         "bigint(msg_partition) AS source_part",
         "bigint(msg_offset) AS source_offset",

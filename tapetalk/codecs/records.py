@@ -88,4 +88,3 @@ COMMENT = RecordType(
 )
 
 RECORD_TYPES = {record.topic: record for record in (TRADE, SUBMISSION, COMMENT)}
-IS_KNOWN_TOPIC = f"topic IN {tuple(RECORD_TYPES)}"

@@ -11,34 +11,39 @@ from tapetalk.dashboard import panels
 from tapetalk.functions.numbers import fixed_point_text
 from tapetalk.functions.time import utc_text
 
+SHOWN_FIELDS = "array<struct<panel: string, field: string, shown: string>>"
 
-def ticker_board(prices: DataFrame, comments: DataFrame, ticker: str, prices_now: datetime, comments_now: datetime) -> DataFrame:
+
+def ticker_board(
+    prices: DataFrame, comments: DataFrame, ticker: str, prices_now: datetime, comments_now: datetime
+) -> DataFrame:
     """``panel, label, event_time, reading`` for every value that the seven panels show for ``ticker``.
 
     The ticker is bound as a value and never put into SQL text; the filter on it reaches the files.
     """
     prices, comments = prices.where(F.col("symbol") == ticker), comments.where(F.col("ticker") == ticker)
     gauge = panels.sentiment_gauge(comments, comments_now).unpivot([], list(panels.GAUGE_READINGS), "name", "value")
-
-    def readings(panel: str, rows: DataFrame, value: str, time: str = "NULL", label: str = "''") -> DataFrame:
-        return rows.selectExpr(
-            f"'{panel}' AS panel", f"{label} AS label", f"timestamp({time}) AS event_time", f"double({value}) AS reading"
-        )
-
+    recent = panels.recent_comments(comments, comments_now)
     return reduce(
         DataFrame.union,
         [
-            readings("sentiment_gauge", gauge, "value", label="name"),
-            readings("latest_price", panels.latest_price(prices, prices_now), "price", "as_of"),
-            readings("price_change", panels.price_change(prices, prices_now), "price_change"),
-            readings("comment_count", panels.comment_count(comments, comments_now), "cnt"),
-            readings("price_series", panels.price_series(prices, prices_now), "price", "timestamp"),
-            readings("volume_series", panels.volume_series(prices, prices_now), "volume", "timestamp"),
-            readings("comment_sentiment", panels.recent_comments(comments, comments_now), "body_sentiment_score", "created_utc", "id"),
+            _readings("sentiment_gauge", gauge, "value", label="name"),
+            _readings("latest_price", panels.latest_price(prices, prices_now), "price", "as_of"),
+            _readings("price_change", panels.price_change(prices, prices_now), "price_change"),
+            _readings("comment_count", panels.comment_count(comments, comments_now), "cnt"),
+            _readings("price_series", panels.price_series(prices, prices_now), "price", "timestamp"),
+            _readings("volume_series", panels.volume_series(prices, prices_now), "volume", "timestamp"),
+            _readings("comment_sentiment", recent, "body_sentiment_score", "created_utc", "id"),
         ],
     )
 
 
+def _readings(panel: str, rows: DataFrame, value: str, time: str = "NULL", label: str = "''") -> DataFrame:
+    return rows.selectExpr(
+        f"'{panel}' AS panel", f"{label} AS label", f"timestamp({time}) AS event_time", f"double({value}) AS reading"
+    )
+
+
 def price_stat_fields(
     prices: DataFrame, now: datetime, latest_fields: str = ".*", change_fields: str = "^price change:$"
 ) -> DataFrame:
@@ -46,13 +51,13 @@ def price_stat_fields(
     symbol = F.col("symbol")
     latest = {"symbol:": symbol, "price:": fixed_point_text("price", 2), "as of:": utc_text("price_time")}
     change = {"symbol": symbol, "price change:": fixed_point_text("price_change", 4)}
+    shown = F.array(*_chosen("latest_price", latest, latest_fields), *_chosen("price_change", change, change_fields))
+    return panels.quotes(prices, now).select(symbol, F.inline(shown.cast(SHOWN_FIELDS)))
 
-    def chosen(panel: str, fields: dict[str, Column], pattern: str) -> list[Column]:
-        return [
-            F.struct(F.lit(panel).alias("panel"), F.lit(name).alias("field"), text.alias("shown"))
-            for name, text in fields.items()
-            if re.search(pattern, name)
-        ]
 
-    shown = F.array(*chosen("latest_price", latest, latest_fields), *chosen("price_change", change, change_fields))
-    return panels.quotes(prices, now).select(symbol, F.inline(shown.cast("array<struct<panel string, field string, shown string>>")))
+def _chosen(panel: str, fields: dict[str, Column], pattern: str) -> list[Column]:
+    return [
+        F.struct(F.lit(panel).alias("panel"), F.lit(name).alias("field"), text.alias("shown"))
+        for name, text in fields.items()
+        if re.search(pattern, name)
+    ]

@@ -10,8 +10,9 @@ from tapetalk.dashboard.panels import GAUGE_MINUTES, live, quotes, trailing_mean
 
 def ticker_overview(prices: DataFrame, submissions: DataFrame, comments: DataFrame, now: datetime) -> DataFrame:
     """The quote, the numbers of posts and the longest trailing mean of every ticker with a live row."""
-    threads = live(submissions, now).groupBy("ticker").agg(F.expr("count(*) AS submissions"))
-    talk = live(comments, now).groupBy("ticker").agg(F.expr("count(*) AS comments"), trailing_mean(now, max(GAUGE_MINUTES)))
+    mood = trailing_mean(now, max(GAUGE_MINUTES))
+    threads = live(submissions, now).groupBy("ticker").agg(F.count("*").alias("submissions"))
+    talk = live(comments, now).groupBy("ticker").agg(F.count("*").alias("comments"), mood)
     return (
         quotes(prices, now)
         .withColumnRenamed("symbol", "ticker")

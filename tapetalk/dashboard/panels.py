@@ -39,7 +39,7 @@ def trailing_mean(now: datetime, minutes: int) -> Column:
 
 def sentiment_gauge(comments: DataFrame, now: datetime) -> DataFrame:
     """Per ticker, the newest comment's score with its band, and the trailing means, in one pass."""
-    newest = F.expr("max_by(body_sentiment_score, struct(created_utc, id)) AS most_recent")
+    newest = F.max_by("body_sentiment_score", F.struct("created_utc", "id")).alias("most_recent")
     gauges = live(comments, now).groupBy("ticker").agg(newest, *(trailing_mean(now, span) for span in GAUGE_MINUTES))
     return gauges.withColumn("band", GAUGE_BANDS.of("most_recent"))
 
@@ -60,9 +60,9 @@ def quotes(prices: DataFrame, now: datetime) -> DataFrame:
     """Per symbol, the unrounded newest ``price``, its ``price_time`` and the change from the one before."""
     newest = top_per_key(live(prices, now), ["symbol"], [F.desc("timestamp")], 2)
     pairs = newest.groupBy("symbol").agg(
-        F.expr("max(price) FILTER (WHERE place = 1) AS price"),
-        F.expr("max(timestamp) AS price_time"),
-        F.expr("max(price) FILTER (WHERE place = 2) AS previous"),
+        F.min_by("price", "place").alias("price"),
+        F.max("timestamp").alias("price_time"),
+        F.max(F.when(F.col("place") == 2, F.col("price"))).alias("previous"),
     )
     return pairs.withColumn("price_change", decimal_difference("price", "previous", 4)).drop("previous")
 
@@ -95,9 +95,13 @@ def volume_series(prices: DataFrame, now: datetime) -> DataFrame:
     return _recent_prices(prices, now).selectExpr("symbol", "timestamp", "volume", "round(volume) AS shown_volume")
 
 
-def comment_count(comments: DataFrame, now: datetime) -> DataFrame:
-    """Per ticker, its comments, its rank by them and their band. Only one row per ticker is ranked."""
-    counts = live(comments, now).groupBy("ticker").agg(F.expr("count(*) AS cnt"))
+def comment_count(comments: DataFrame, now: datetime, span: timedelta | None = None) -> DataFrame:
+    """Per ticker, its comments, or those of the last ``span``, with its rank by them and their band.
+
+    Only one row per ticker of the dictionary is ranked.
+    """
+    counted = live(comments, now) if span is None else live(comments, now).where(F.col("created_utc") >= now - span)
+    counts = counted.groupBy("ticker").agg(F.count("*").alias("cnt"))
     return counts.withColumns({"place": F.rank().over(Window.orderBy(F.desc("cnt"))), "band": COUNT_BANDS.of("cnt")})
 
 

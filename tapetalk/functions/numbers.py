@@ -1,10 +1,14 @@
 """Arithmetic on prices and scores, where the decimal digits matter."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Values whose greatest and least differ by less than this count as constant in statistics.
 FLAT_SPAN = 1e-9
+# A quantile sketch of this accuracy errs by at most 0.0001 in rank.
+QUANTILE_ACCURACY = 10_000
 
 
 def decimal_difference(minuend: str, subtrahend: str, decimals: int) -> Column:
@@ -13,10 +17,21 @@ def decimal_difference(minuend: str, subtrahend: str, decimals: int) -> Column:
     Subtracting in binary would put a tie such as 0.00005 on either side of the rounding edge.
     Numbers too large for a decimal have no fraction, and are subtracted as they are.
     """
-    exact = f"try_cast({minuend} AS decimal(37, 20)) - try_cast({subtrahend} AS decimal(37, 20))"
-    return F.expr(f"coalesce(double(round({exact}, {decimals})), {minuend} - {subtrahend})")
+    left, right = F.col(minuend), F.col(subtrahend)
+    exact = left.try_cast("decimal(37, 20)") - right.try_cast("decimal(37, 20)")
+    return F.coalesce(F.round(exact, decimals).cast("double"), left - right)
 
 
 def fixed_point_text(number: str, decimals: int) -> Column:
     """A double as text with exactly so many decimals, without grouping, exponent or negative zero."""
-    return F.expr(f"if({number} IS NULL, NULL, format_string('%.{decimals}f', round({number}, {decimals})))")
+    return F.when(F.isnotnull(number), F.format_string(f"%.{decimals}f", F.round(number, decimals)))
+
+
+def all_vary(*columns: str) -> Column:
+    """An aggregate that tests that none of two or more columns is constant."""
+    return F.least(*(F.max(column) - F.min(column) for column in columns)) >= FLAT_SPAN
+
+
+def approximate_quantiles(column: str, shares: Sequence[float]) -> Column:
+    """An aggregate with one of the group's values per share, from a sketch of bounded size."""
+    return F.percentile_approx(column, list(shares), QUANTILE_ACCURACY)

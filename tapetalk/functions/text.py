@@ -1,62 +1,60 @@
 """Splitting and comparing text. A word is a maximal run of Unicode letters, numbers and underscores.
 
-Arguments named ``text`` are column names or SQL expressions.
+Arguments and results are SQL expressions, so that they can be nested in the lambdas of array
+functions. Null text counts as empty throughout, except in a digest.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-WORD_CHARACTER = r"[\p{L}\p{N}_]"
-OTHER_CHARACTER = r"[^\p{L}\p{N}_]"
+# The ASCII class comes first because it is the cheapest to test.
+WORD_CHARACTER = r"[\w\p{L}\p{N}]"
 WORD = WORD_CHARACTER + "+"
+WORD_EDGE = "char(1)"
+
 
+def quoted_pattern(pattern: str) -> str:
+    """A regular expression as an SQL literal."""
+    return "r'" + pattern.replace("'", r"\x27") + "'"
 
-def find_all(text: str, pattern: str, group: int = 0) -> Column:
-    """Every match of a regular expression, in order; null for null text."""
-    return F.regexp_extract_all(F.expr(text), F.lit(pattern), group)
 
+def find_all(text: str, pattern: str, group: int = 0) -> str:
+    """Every match of a regular expression, in order."""
+    return f"regexp_extract_all(coalesce({text}, ''), {quoted_pattern(pattern)}, {group})"
 
-def words(text: str) -> Column:
+
+def words(text: str) -> str:
     """The words of a text, in order and as written."""
     return find_all(text, WORD)
 
 
-def lower_words(text: str) -> Column:
-    """The words of a text, in order and each in lower case; none for null text.
+def each_lower(tokens: str) -> str:
+    """Every string of an array in lower case."""
+    return f"transform({tokens}, token -> lower(token))"
+
 
-    Lowering the whole text at once is faster, and gives the same words unless it holds one of two
-    letters: a dotted capital I gains a mark that would split its word, and sigma looks past punctuation.
-    """
-    return F.expr(
-        f"""if(contains({text}, 'İ') OR contains({text}, 'Σ'),
-               split(lower(array_join(regexp_extract_all({text}, r'{WORD}', 0), ' ')), ' '),
-               regexp_extract_all(lower(coalesce({text}, '')), r'{WORD}', 0))"""
-    )
+def lower_words(text: str) -> str:
+    """The words of a text, in order and each in lower case."""
+    return each_lower(words(text))
 
 
-def distinct_lower_words(text: str) -> Column:
-    """The distinct words of a text in lower case; none for null text."""
-    return F.array_distinct(lower_words(text))
+def distinct_lower_words(text: str) -> str:
+    """The distinct words of a text in lower case."""
+    return f"array_distinct({lower_words(text)})"
 
 
-def whole_phrase_pattern(text: str) -> Column:
-    """A regular expression for the literal ``text``, beginning and ending at a word's edge."""
-    return F.expr(
-        rf"""concat(if({text} RLIKE r'\A{WORD_CHARACTER}', r'(?:\A|{OTHER_CHARACTER})', r'{WORD_CHARACTER}'),
-                    regexp_replace({text}, r'\p{{Punct}}', r'\\$0'),
-                    if({text} RLIKE r'{WORD_CHARACTER}\z', r'(?!{WORD_CHARACTER})', r'{WORD_CHARACTER}'))"""
-    )
+def mark_word_edges(text: str) -> str:
+    """The text with ``WORD_EDGE`` on both sides of every word, and nowhere else."""
+    unmarked = f"replace(coalesce({text}, ''), {WORD_EDGE}, char(2))"
+    return f"regexp_replace({unmarked}, r'{WORD}', concat({WORD_EDGE}, '$0', {WORD_EDGE}))"
 
 
-def digest(texts: Sequence[str]) -> Column:
-    """A 32-byte stand-in for some text columns, to shuffle in their place. Null counts as empty."""
-    framed = ", ".join(f"coalesce(octet_length({text}), 0), ':', coalesce({text}, '')" for text in texts)
-    return F.expr(f"coalesce(unhex(sha2(concat({framed}), 256)), X'')")
+def edge_to_edge(phrase: str) -> str:
+    """What a text with marked edges contains wherever ``phrase`` begins and ends at a word's edge."""
+    return f"concat({WORD_EDGE}, btrim({mark_word_edges(phrase)}, {WORD_EDGE}), {WORD_EDGE})"
 
 
-def stacked(fields: Sequence[str]) -> Column:
-    """A generator that turns text columns into one ``(field, text)`` row each."""
-    pairs = ", ".join(f"'{field}', {field}" for field in fields)
-    return F.expr(f"stack({len(fields)}, {pairs}) AS (field, text)")
+def digest(texts: Sequence[str]) -> str:
+    """A 32-byte stand-in for some texts, to shuffle in their place."""
+    framed = ", ".join(f"string(coalesce(octet_length({text}), -1)), {text}" for text in texts)
+    # Being never null spares a join on it a second computation for its null check.
+    return f"coalesce(unhex(sha2(concat_ws(':', {framed}), 256)), X'')"

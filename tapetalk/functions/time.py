@@ -1,12 +1,8 @@
-"""Time arithmetic on UTC instants that does not depend on the session's time zone.
-
-Arguments named ``time`` are column names or SQL expressions of type timestamp.
-"""
+"""Time arithmetic on UTC instants that does not depend on the session's time zone."""
 
 from datetime import UTC, datetime, timedelta
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SECOND = 1
@@ -14,6 +10,7 @@ MINUTE = 60
 HOUR = 3_600
 DAY = 86_400
 WEEK = 604_800
+MILLIS = 1_000
 MICROS = 1_000_000
 
 EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
@@ -22,42 +19,47 @@ EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 MAX_MILLIS = 9_223_000_000_000_000
 
 
-def period_number(time: str, seconds: int) -> Column:
+def period_number(time: Column | str, seconds: int) -> Column:
     """The number of whole periods from 1970 to ``time``, rounded down also before 1970."""
-    step = seconds * MICROS
-    return F.expr(f"(unix_micros({time}) - pmod(unix_micros({time}), {step})) div {step}")
+    return F.floor(F.unix_seconds(time) / seconds)
 
 
-def floor_time(time: str, seconds: int) -> Column:
+def floor_time(time: Column | str, seconds: int) -> Column:
     """The last multiple of ``seconds`` in Unix time at or before ``time``."""
-    return F.expr(f"timestamp_micros(unix_micros({time}) - pmod(unix_micros({time}), {seconds * MICROS}))")
+    return F.timestamp_seconds(period_number(time, seconds) * seconds)
 
 
-def ceil_time(time: str, seconds: int) -> Column:
+def ceil_time(time: Column | str, seconds: int) -> Column:
     """The first multiple of ``seconds`` in Unix time at or after ``time``."""
-    return F.expr(f"timestamp_micros(unix_micros({time}) + pmod(-unix_micros({time}), {seconds * MICROS}))")
+    micros = F.unix_micros(time)
+    return F.timestamp_micros(micros + F.pmod(-micros, seconds * MICROS))
 
 
-def shift_time(time: str, seconds: int | str) -> Column:
-    """``time`` moved by a number of seconds, given as a constant or an SQL expression."""
-    return F.expr(f"timestamp_micros(unix_micros({time}) + ({seconds}) * {MICROS}L)")
+def shift_time(time: Column | str, seconds: Column | int) -> Column:
+    """``time`` moved by a whole number of seconds."""
+    return F.timestamp_micros(F.unix_micros(time) + F.lit(seconds).cast("bigint") * MICROS)
 
 
-def utc_day(time: str) -> Column:
+def utc_day(time: Column | str) -> Column:
     """The UTC calendar day of ``time``."""
     return F.date_from_unix_date(period_number(time, DAY).cast("int"))
 
 
-def utc_hour_of_day(time: str) -> Column:
+def utc_second_of_day(time: Column | str) -> Column:
+    """The whole seconds from UTC midnight to ``time``."""
+    return F.pmod(F.unix_seconds(time), DAY)
+
+
+def utc_hour_of_day(time: Column | str) -> Column:
     """The UTC hour of ``time``, 0 to 23."""
-    return F.expr(f"int(pmod(unix_seconds({time}), {DAY}) div {HOUR})")
+    return (utc_second_of_day(time) / HOUR).cast("int")
 
 
-def utc_text(time: str) -> Column:
+def utc_text(time: Column | str) -> Column:
     """``time`` as ``yyyy-MM-dd HH:mm:ss`` in UTC."""
-    second = f"pmod(unix_seconds({time}), {DAY})"
-    clock = f"format_string('%02d:%02d:%02d', {second} div 3600, {second} div 60 % 60, {second} % 60)"
-    return F.concat(utc_day(time).cast("string"), F.lit(" "), F.expr(clock))
+    second = utc_second_of_day(time)
+    clock = (utc_hour_of_day(time), F.floor(second % HOUR / MINUTE), second % MINUTE)
+    return F.format_string("%s %02d:%02d:%02d", utc_day(time).cast("string"), *clock)
 
 
 def from_micros(micros: int) -> datetime:
@@ -65,8 +67,6 @@ def from_micros(micros: int) -> datetime:
     return EPOCH + timedelta(microseconds=micros)
 
 
-def arrival_span(*tables: DataFrame) -> tuple[datetime, datetime]:
-    """The earliest and latest ``received_at`` over the tables; the start of 1970 if they are empty."""
-    arrivals = reduce(DataFrame.union, (table.select("received_at") for table in tables))
-    first, last = arrivals.selectExpr("unix_micros(min(received_at))", "unix_micros(max(received_at))").first()
-    return from_micros(first or 0), from_micros(last or 0)
+def unix_second(time: datetime) -> int:
+    """The whole seconds from 1970 to an instant, rounded down."""
+    return (time - EPOCH) // timedelta(seconds=1)

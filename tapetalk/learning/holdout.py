@@ -1,13 +1,14 @@
 """Hold out the newest examples, so that a model is judged on a future it has not seen."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tapetalk.functions.time import HOUR
 
 TEST_SECONDS = 48 * HOUR
 
 
-def with_split(examples: DataFrame, seconds: str) -> DataFrame:
+def with_split(examples: DataFrame, seconds: Column) -> DataFrame:
     """Add ``split``: ``test`` for the last 48 hours by the Unix time ``seconds``, else ``train``."""
-    newest = examples.selectExpr(f"zeroifnull(max({seconds}))").first()[0]
-    return examples.selectExpr("*", f"if({seconds} > {newest - TEST_SECONDS}, 'test', 'train') AS split")
+    newest = examples.select(F.max(seconds)).first()[0] or 0
+    return examples.withColumn("split", F.when(seconds > newest - TEST_SECONDS, "test").otherwise("train"))

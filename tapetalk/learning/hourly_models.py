@@ -1,12 +1,11 @@
 """What an hour's discussion says about the next hour's return. Inputs are the hourly facts."""
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tapetalk.functions.numbers import FLAT_SPAN
+from tapetalk.functions.numbers import all_vary
 from tapetalk.functions.time import HOUR
 from tapetalk.learning.holdout import with_split
 from tapetalk.workspace import materialize
@@ -18,28 +17,32 @@ WEIGHT_PENALTY = 0.005
 
 def with_next_return(facts: DataFrame) -> DataFrame:
     """The hours whose ticker has a return exactly one hour later, with that return as ``target``."""
-    next_hour = f"PARTITION BY ticker ORDER BY unix_seconds(hour) RANGE BETWEEN {HOUR} FOLLOWING AND {HOUR} FOLLOWING"
-    return facts.selectExpr("*", f"max(hour_return) OVER ({next_hour}) AS target").where("target IS NOT NULL")
+    next_hour = Window.partitionBy("ticker").orderBy(F.unix_seconds("hour")).rangeBetween(HOUR, HOUR)
+    return facts.withColumn("target", F.max("hour_return").over(next_hour)).where("target IS NOT NULL")
 
 
 def sentiment_beta(facts: DataFrame) -> DataFrame:
-    """Per ticker, least squares of the next hour's return on this hour's sentiment and return.
+    """Per ticker, least squares of the next hour's return ``y`` on this hour's sentiment ``s`` and return ``r``.
 
     With two predictors the solution follows from their covariances, so all fits are one aggregation.
     The coefficients are null where a series is constant or the predictors are all but collinear.
     """
-    examples = with_next_return(facts).selectExpr("ticker", "mean_sentiment AS s", "hour_return AS r", "target AS y").dropna()
-    moments = examples.groupBy("ticker").agg(
-        F.expr("count(*) AS examples"),
-        F.expr("least(max(s) - min(s), max(r) - min(r), max(y) - min(y)) AS least_span"),
-        *(F.expr(f"avg({name}) AS mean_{name}") for name in "sry"),
-        *(F.expr(f"covar_pop({a}, {b}) AS {a}{b}") for a, b in ("ss", "rr", "yy", "sr", "sy", "ry")),
-    )
-    is_solvable = f"least_span >= {FLAT_SPAN} AND abs(sr) <= {MAX_COLLINEARITY} * sqrt(ss * rr)"
+    is_solvable = F.col("all_vary") & (F.abs("sr") <= MAX_COLLINEARITY * F.expr("sqrt(ss * rr)"))
     return (
-        moments.where(f"examples >= {MIN_EXAMPLES}")
-        .selectExpr("*", f"if({is_solvable}, ss * rr - sr * sr, NULL) AS determinant")
-        .selectExpr("*", "(sy * rr - ry * sr) / determinant AS sentiment_beta", "(ry * ss - sy * sr) / determinant AS return_beta")
+        with_next_return(facts)
+        .selectExpr("ticker", "mean_sentiment AS s", "hour_return AS r", "target AS y")
+        .dropna()
+        .groupBy("ticker")
+        .agg(
+            F.count("*").alias("examples"),
+            all_vary("s", "r", "y").alias("all_vary"),
+            *(F.avg(name).alias(f"mean_{name}") for name in ("s", "r", "y")),
+            *(F.covar_pop(*pair).alias(pair) for pair in ("ss", "rr", "yy", "sr", "sy", "ry")),
+        )
+        .where(F.col("examples") >= MIN_EXAMPLES)
+        .withColumn("determinant", F.when(is_solvable, F.expr("ss * rr - sr * sr")))
+        .withColumn("sentiment_beta", F.expr("(sy * rr - ry * sr) / determinant"))
+        .withColumn("return_beta", F.expr("(ry * ss - sy * sr) / determinant"))
         .selectExpr(
             "ticker",
             "examples",
@@ -54,18 +57,19 @@ def sentiment_beta(facts: DataFrame) -> DataFrame:
 def price_direction(facts: DataFrame) -> DataFrame:
     """Each discussed hour's chance of a rise in the next, by a logistic regression fitted on the train split.
 
-    The chance is null unless that split holds both rises and falls.
+    Features are the hour's sentiment, the logarithm of its comments and the sign of its own return.
+    The chance is null unless the train split holds both rises and falls.
     """
-    features = {"mood": "mean_sentiment", "attention": "ln(comments)", "trend": "sign(zeroifnull(hour_return))"}
-    examples = materialize(
+    features = F.array("mean_sentiment", F.ln("comments"), F.signum(F.zeroifnull("hour_return")))
+    hours = materialize(
         with_next_return(facts)
         .where("comments > 0 AND target != 0")
-        .selectExpr("ticker", "hour", "target > 0 AS rose", *(f"{value} AS {name}" for name, value in features.items()))
+        .select("ticker", "hour", (F.col("target") > 0).alias("rose"), array_to_vector(features).alias("features"))
     )
-    examples = VectorAssembler(inputCols=list(features), outputCol="features").transform(with_split(examples, "unix_seconds(hour)"))
+    examples, described = with_split(hours, F.unix_seconds("hour")), ("ticker", "hour", "split", "rose")
     train = examples.where("split = 'train'").selectExpr("features", "double(rose) AS label")
-    if train.select("label").distinct().count() < 2:
-        return examples.selectExpr("ticker", "hour", "split", "rose", "double(NULL) AS probability")
+    if not train.select(F.min("label") < F.max("label")).first()[0]:
+        return examples.selectExpr(*described, "double(NULL) AS probability")
     # MLlib halves its penalty on squared weights.
     model = LogisticRegression(regParam=2 * WEIGHT_PENALTY, standardization=False, tol=1e-12, maxIter=500).fit(train)
-    return model.transform(examples).select("ticker", "hour", "split", "rose", vector_to_array("probability")[1].alias("probability"))
+    return model.transform(examples).select(*described, vector_to_array("probability")[1].alias("probability"))

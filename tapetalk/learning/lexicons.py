@@ -23,51 +23,63 @@ def propagate_valences(records: DataFrame, lexicon: DataFrame) -> DataFrame:
     with word_occurrences(latest_posts(records).selectExpr("seq AS document", "body")) as occurrences:
         values = materialize(
             occurrences.groupBy("word")
-            .agg(F.expr("count(*) AS comments"))
+            .agg(F.count("*").alias("comments"))
             .join(broadcast_if_small(lexicon), "word", "left")
             .selectExpr("word", "comments", "valence IS NOT NULL AS known", "double(zeroifnull(valence)) AS valence")
         )
         for _ in range(PROPAGATION_PASSES):
-            spread = through_documents(occurrences, values, "avg(valence)", "avg(held)")
-            values = materialize(spread.selectExpr("word", "comments", "known", "if(known, valence, passed) AS valence"))
-    return values.where(f"NOT known AND comments >= {MIN_COMMENTS}").drop("known")
+            means = through_documents(occurrences, values, F.avg("valence"), F.avg("held"))
+            values = materialize(means.selectExpr("word", "comments", "known", "if(known, valence, passed) AS valence"))
+    return values.where(~F.col("known") & (F.col("comments") >= MIN_COMMENTS)).drop("known")
 
 
 def market_lexicon(impact: DataFrame, records: DataFrame, penalty: float = RIDGE_PENALTY) -> DataFrame:
     """A weight per word in twenty or more examples: ridge regression of the sign of the 30-minute return.
 
-    ``impact`` has the ``seq`` of the comment record behind each row. The normal equations are solved
-    by conjugate gradients, one pass over the words each, without ever pairing two words.
+    ``impact`` has the ``seq`` of the comment record behind each row. A comment on several tickers is
+    several examples with one body, so it is one document that counts as many ``copies``.
     """
-    examples = materialize(
+    documents = materialize(
         impact.where("return_30m IS NOT NULL")
         .groupBy("seq")
-        .agg(F.expr("count(*) AS copies"), F.expr("sum(sign(return_30m)) AS signs"), F.expr("count_if(return_30m != 0) AS moves"))
+        .agg(
+            F.count("*").alias("copies"),
+            F.sum(F.signum("return_30m")).alias("signs"),
+            F.count_if(F.col("return_30m") != 0).alias("moves"),
+        )
         .join(records.select("seq", "body"), "seq")
     )
-    count, mean, square = examples.selectExpr("sum(copies)", "sum(signs) / sum(copies)", "sum(moves) / sum(copies)").first()
-    count, mean, objective = count or 1, mean or 0.0, (square or 0.0) - (mean or 0.0) ** 2
-    with word_occurrences(examples.selectExpr("seq AS document", "copies", "signs", "body")) as occurrences:
-        state = materialize(
-            occurrences.groupBy("word")
-            .agg(F.expr("sum(copies) AS examples"), F.expr(f"sum(signs - copies * {mean!r}D) / {count} AS residual"))
-            .where(f"examples >= {MIN_EXAMPLES}")
-            .selectExpr("*", "residual AS direction", "0D AS weight")
-        )
-        unsolved = state.selectExpr("zeroifnull(sum(residual * residual))").first()[0]
-        # The objective exceeds its minimum by at most the squared residual over the penalty.
-        while unsolved / penalty > OBJECTIVE_TOLERANCE * objective:
-            passed = through_documents(occurrences, state, "sum(direction)", f"sum(copies * held) / {count}")
-            state = materialize(passed.selectExpr("* EXCEPT (passed)", f"passed + {penalty!r}D * direction AS image"))
-            curvature, overlap, norm = state.selectExpr("sum(direction * image)", "sum(residual * image)", "sum(image * image)").first()
-            step = unsolved / curvature
-            remaining = unsolved - 2 * step * overlap + step * step * norm
-            state = state.selectExpr(
-                "word",
-                "examples",
-                f"weight + {step!r}D * direction AS weight",
-                f"residual - {step!r}D * image AS residual",
-                f"residual - {step!r}D * image + {remaining / unsolved!r}D * direction AS direction",
-            )
-            objective, unsolved = objective - step * unsolved, remaining
+    examples, signs, moves = documents.select(F.sum("copies"), F.sum("signs"), F.sum("moves")).first()
+    if not examples:
+        return impact.sparkSession.createDataFrame([], "word string, examples bigint, weight double")
+    mean = signs / examples
+    targets = F.sum(F.col("signs") - mean * F.col("copies")) / examples
+    with word_occurrences(documents.selectExpr("seq AS document", "copies", "signs", "body")) as occurrences:
+        words = occurrences.groupBy("word").agg(F.sum("copies").alias("examples"), targets.alias("residual"))
+        frequent = words.where(F.col("examples") >= MIN_EXAMPLES)
+        return _solve_ridge(occurrences, frequent, examples, penalty, objective=moves / examples - mean**2)
+
+
+def _solve_ridge(occurrences: DataFrame, words: DataFrame, examples: int, penalty: float, objective: float) -> DataFrame:
+    """Conjugate gradients from zero weights, where the ``objective`` and each word's ``residual`` are given.
+
+    A step is one pass over the occurrences; no two words are ever paired.
+    """
+    residual, direction, image = F.col("residual"), F.col("direction"), F.col("image")
+    state = materialize(words.withColumns({"direction": residual, "weight": F.lit(0.0)}))
+    unsolved = state.select(F.sum(residual**2)).first()[0] or 0.0
+    per_word = F.expr("sum(copies * held)") / examples
+    # The objective exceeds its minimum by at most the squared residual over the penalty.
+    while unsolved / penalty > OBJECTIVE_TOLERANCE * objective:
+        passed = through_documents(occurrences, state, F.sum(direction), per_word)
+        state = materialize(passed.withColumn("image", F.col("passed") + penalty * direction).drop("passed"))
+        curvature, overlap, norm = state.select(*(F.sum(side * image) for side in (direction, residual, image))).first()
+        step = unsolved / curvature
+        remaining = unsolved - 2 * step * overlap + step**2 * norm
+        moved = {
+            "weight": F.col("weight") + step * direction,
+            "residual": residual - step * image,
+            "direction": residual - step * image + remaining / unsolved * direction,
+        }
+        state, objective, unsolved = state.withColumns(moved).drop("image"), objective - step * unsolved, remaining
     return state.select("word", "examples", "weight")

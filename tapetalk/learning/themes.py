@@ -1,14 +1,15 @@
 """The themes of the discussion, learned by latent Dirichlet allocation."""
 
 from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tapetalk.functions.sharing import once
 from tapetalk.functions.text import distinct_lower_words
 from tapetalk.operators.delivery import latest_posts
-from tapetalk.operators.posts import SUBMISSION_TEXTS, PostAnalyzer, with_thread_digest, with_thread_tickers
+from tapetalk.operators.posts import SUBMISSION_TEXTS, PostAnalyzer
 from tapetalk.workspace import materialize
 
 THEMES = 8
@@ -18,6 +19,7 @@ MIN_POSTS = 3
 MAX_POST_SHARE = 0.06
 LABEL_WORDS = 8
 TRAINING_STEPS = 12
+SHARE_PER_STEP = 0.25
 SEED = 7
 
 THEME_MIX = "ticker string, topic int, top_words array<string>, posts bigint, share double, mean_sentiment double"
@@ -25,15 +27,14 @@ THEME_MIX = "ticker string, topic int, top_words array<string>, posts bigint, sh
 
 def scored_posts(submissions: DataFrame, comments: DataFrame, analyzer: PostAnalyzer) -> DataFrame:
     """``words, submission_tickers, mood`` for the last version of every submission and comment."""
-    opening = submissions.selectExpr("*", "concat_ws(' ', title, selftext) AS body")
-    named = analyzer.dictionary.tickers(submissions, ["seq"], SUBMISSION_TEXTS, "subreddit")
-    attributed = (
-        (latest_posts(opening).join(named, "seq", "left"), opening),
-        (with_thread_tickers(latest_posts(with_thread_digest(comments)), analyzer.dictionary, comments, "left"), comments),
+    openings = analyzer.dictionary.with_tickers(latest_posts(submissions), SUBMISSION_TEXTS)
+    openings = analyzer.scorer.with_scores(openings.withColumn("body", F.concat_ws(" ", *SUBMISSION_TEXTS)), ["body"])
+    columns = (
+        F.filter(F.expr(distinct_lower_words("body")), lambda word: word.rlike(r"\p{L}")).alias("words"),
+        "submission_tickers",
+        F.col("body_sentiment_score").alias("mood"),
     )
-    columns = [distinct_lower_words("body").alias("words"), "submission_tickers", F.expr("body_sentiment_score AS mood")]
-    threads, replies = (analyzer.scorer.with_scores(posts, ["seq"], ["body"], texts).select(*columns) for posts, texts in attributed)
-    return threads.union(replies)
+    return openings.select(*columns).union(latest_posts(analyzer.comments(comments)).select(*columns))
 
 
 def ticker_themes(posts: DataFrame, themes: int = THEMES, max_post_share: float = MAX_POST_SHARE) -> DataFrame:
@@ -43,38 +44,33 @@ def ticker_themes(posts: DataFrame, themes: int = THEMES, max_post_share: float
     any of the model's words counts equally for every theme and leads none.
     """
     posts = materialize(posts)
-    vocabulary = _telling_words(posts, max_post_share)
-    if not vocabulary:
-        return posts.sparkSession.createDataFrame([], THEME_MIX)
-    counted = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features").transform(posts)
-    model = LDA(
-        k=themes, maxIter=TRAINING_STEPS, subsamplingRate=0.25, learningOffset=2.0, seed=SEED, topicDistributionCol="mix"
-    ).fit(counted)
-    labels = [[vocabulary[n] for n in theme.termIndices] for theme in sorted(model.describeTopics(LABEL_WORDS).collect())]
+    no_themes = posts.sparkSession.createDataFrame([], THEME_MIX)
+    if (most_posts := max_post_share * posts.count()) < MIN_POSTS:
+        return no_themes
+    counter = CountVectorizer(
+        inputCol="words", outputCol="features", vocabSize=MODEL_WORDS, minDF=MIN_POSTS, maxDF=most_posts
+    ).fit(posts)
+    if not (vocabulary := counter.vocabulary):
+        return no_themes
+
+    counted = counter.transform(posts)
+    model = LDA(k=themes, maxIter=TRAINING_STEPS, subsamplingRate=SHARE_PER_STEP, learningOffset=2, seed=SEED).fit(counted)
+    described = sorted(model.describeTopics(LABEL_WORDS).collect())
+    labels = F.lit([[vocabulary[index] for index in theme.termIndices] for theme in described])
+    mixes = _mix_per_ticker(model.transform(counted.where(F.size("submission_tickers") > 0)), themes)
+    return mixes.withColumn("top_words", labels[F.col("topic")]).select(*no_themes.columns)
+
+
+def _mix_per_ticker(posts: DataFrame, themes: int) -> DataFrame:
     return (
-        model.transform(counted.where("submission_tickers IS NOT NULL"))
-        .withColumn("mix", vector_to_array("mix"))
-        .selectExpr("submission_tickers", "mood", "stack(1, mix) AS mix")
-        .selectExpr("* EXCEPT (mix)", "array_max(mix) AS top", "posexplode(mix) AS (topic, part)")
-        .selectExpr("*", "explode(submission_tickers) AS ticker", f"if(top = 0, 1 / {themes}, part) AS weight")
+        posts.select("submission_tickers", "mood", once(vector_to_array("topicDistribution")).alias("mix"))
+        .select("*", F.array_max("mix").alias("top"), F.posexplode("mix").alias("topic", "part"))
+        .withColumn("weight", F.when(F.col("top") > 0, F.col("part")).otherwise(1 / themes))
+        .withColumn("ticker", F.explode("submission_tickers"))
         .groupBy("ticker", "topic")
         .agg(
-            F.expr("count_if(top > 0 AND part = top) AS posts"),
-            F.expr("avg(weight) AS share"),
-            F.expr("try_divide(sum(weight * mood), sum(weight)) AS mean_sentiment"),
+            F.expr("count_if(top > 0 AND part = top)").alias("posts"),
+            F.avg("weight").alias("share"),
+            F.expr("try_divide(sum(weight * mood), sum(weight))").alias("mean_sentiment"),
         )
-        .select("ticker", "topic", F.lit(labels)[F.col("topic")].alias("top_words"), "posts", "share", "mean_sentiment")
-    )
-
-
-def _telling_words(posts: DataFrame, max_post_share: float) -> list[str]:
-    """The model's vocabulary: the most frequent words that are neither numbers nor everywhere."""
-    frequent = (
-        posts.selectExpr("explode(words) AS word")
-        .groupBy("word")
-        .count()
-        .where(rf"word RLIKE r'\p{{L}}' AND count BETWEEN {MIN_POSTS} AND {max(MIN_POSTS, max_post_share * posts.count())}")
-        .orderBy(F.desc("count"), "word")
-        .limit(MODEL_WORDS)
     )
-    return [row.word for row in frequent.collect()]

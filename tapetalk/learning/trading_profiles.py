@@ -1,8 +1,10 @@
 """Group symbols by the time of day at which they trade."""
 
+import math
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tapetalk.functions.time import utc_hour_of_day
@@ -12,66 +14,66 @@ CLUSTERS = 4
 HOURS = range(24)
 SEED = 7
 MAX_ITERATIONS = 1_000
+SETTLED_DISTANCE = 1e-12
 
 Centres = list[list[float]]
 
 
-def hourly_profiles(tape: DataFrame) -> DataFrame:
+def hourly_profiles(trades: DataFrame) -> DataFrame:
     """Per symbol, its ``trades`` and its ``profile``: their shares in each UTC hour of the day."""
     shares = ", ".join(f"sum(if(hour = {hour}, n, 0)) / sum(n)" for hour in HOURS)
     return (
-        tape.groupBy("symbol", utc_hour_of_day("trade_time").alias("hour"))
-        .agg(F.expr("count(*) AS n"))
+        trades.groupBy("symbol", utc_hour_of_day("trade_time").alias("hour"))
+        .agg(F.count("*").alias("n"))
         .groupBy("symbol")
-        .agg(F.expr("sum(n) AS trades"), F.expr(f"array({shares}) AS profile"))
+        .agg(F.sum("n").alias("trades"), F.expr(f"array({shares})").alias("profile"))
     )
 
 
 def cluster_profiles(profiles: DataFrame, clusters: int = CLUSTERS) -> DataFrame:
-    """``symbol, trades, cluster, distance`` by k-means run until no profile moves.
+    """``symbol, trades, cluster, distance`` by k-means run until no centre moves.
 
-    A cluster is named by its least symbol. If one ends up empty, it starts again at the profile that
-    lies furthest from its centre, unless there are too few distinct profiles to fill it.
+    A cluster is named by its least symbol. MLlib may leave a cluster empty; it then starts again at
+    the profile furthest from its centre, unless there are too few distinct profiles to fill it.
     """
     profiles = materialize(profiles)
-    clusters = profiles.select("profile").distinct().limit(clusters).count()
+    clusters = len(profiles.select("profile").distinct().take(clusters))
     if clusters < 2:
-        return profiles.select("symbol", "trades", profiles.select(F.min("symbol")).scalar().alias("cluster"), F.expr("0D AS distance"))
-    model = KMeans(k=clusters, seed=SEED, tol=0.0, maxIter=MAX_ITERATIONS).fit(profiles.select(array_to_vector("profile").alias("features")))
-    centres, members = [centre.tolist() for centre in model.clusterCenters()], None
+        least = profiles.select(F.min("symbol")).scalar()
+        return profiles.select("symbol", "trades", least.alias("cluster"), F.lit(0.0).alias("distance"))
+
+    kmeans = KMeans(k=clusters, seed=SEED, tol=SETTLED_DISTANCE, maxIter=MAX_ITERATIONS)
+    model = kmeans.fit(profiles.select(array_to_vector("profile").alias("features")))
+    centres = [centre.tolist() for centre in model.clusterCenters()]
     for _ in range(MAX_ITERATIONS):
         assigned = _assign(profiles, centres)
         found = _summarise(assigned)
-        earlier, members = members, [(row.nearest, row.fingerprint) for row in found]
-        if len(found) == clusters and (members == earlier or _are_close(centres, [row.centre for row in found])):
-            names = F.lit([row.name for row in found])
-            return assigned.select("symbol", "trades", names[F.col("nearest")].alias("cluster"), "distance")
-        centres = [row.centre for row in found]
+        earlier, centres = centres, [cluster.centre for cluster in found]
         if len(found) < clusters:
-            centres.append(max(found, key=lambda row: row.radius).furthest)
+            centres.append(max(found, key=lambda cluster: cluster.radius).furthest)
+        elif max(map(math.dist, earlier, centres)) <= SETTLED_DISTANCE:
+            names = F.lit([cluster.name for cluster in found])
+            return assigned.select("symbol", "trades", names[F.col("nearest")].alias("cluster"), "distance")
     raise RuntimeError(f"k-means did not settle in {MAX_ITERATIONS} iterations")
 
 
 def _assign(profiles: DataFrame, centres: Centres) -> DataFrame:
-    def distance(centre: list[float]) -> str:
-        values = ", ".join(f"{value!r}D" for value in centre)
-        return f"sqrt(aggregate(zip_with(profile, array({values}), (a, b) -> (a - b) * (a - b)), 0D, (sum, x) -> sum + x))"
+    def option(centre: Column, number: Column) -> Column:
+        squares = F.zip_with("profile", centre, lambda share, mean: (share - mean) ** 2)
+        distance = F.aggregate(squares, F.lit(0.0), lambda total, square: total + square, F.sqrt)
+        return F.struct(distance.alias("distance"), number.alias("nearest"))
 
-    options = ", ".join(f"named_struct('distance', {distance(centre)}, 'nearest', {n})" for n, centre in enumerate(centres))
-    return profiles.selectExpr("*", f"array_min(array({options})) AS best").select(*profiles.columns, "best.*")
+    best = F.array_min(F.transform(F.lit(centres), option))
+    return profiles.withColumn("best", best).select(*profiles.columns, "best.*")
 
 
-def _summarise(assigned: DataFrame) -> list:
+def _summarise(assigned: DataFrame) -> list[Row]:
     """One row per cluster that has members, in the order of the centres."""
+    means = ", ".join(f"avg(profile[{hour}])" for hour in HOURS)
     summary = assigned.groupBy("nearest").agg(
-        F.expr(f"array({', '.join(f'avg(profile[{hour}])' for hour in HOURS)}) AS centre"),
-        F.expr("min(symbol) AS name"),
-        F.expr("bit_xor(xxhash64(symbol)) AS fingerprint"),
-        F.expr("max(distance) AS radius"),
-        F.expr("max_by(profile, distance) AS furthest"),
+        F.expr(f"array({means})").alias("centre"),
+        F.min("symbol").alias("name"),
+        F.max("distance").alias("radius"),
+        F.max_by("profile", "distance").alias("furthest"),
     )
     return sorted(summary.collect())
-
-
-def _are_close(centres: Centres, others: Centres) -> bool:
-    return all(abs(a - b) < 1e-12 for centre, other in zip(centres, others) for a, b in zip(centre, other))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tapetalk.functions.text import distinct_lower_words
 from tapetalk.learning.holdout import with_split
 from tapetalk.operators.delivery import latest_posts
-from tapetalk.operators.sentiment import LexiconScorer
+from tapetalk.operators.sentiment import Scorer
 from tapetalk.workspace import materialize
 
 TERM_BUCKETS = 1 << 16
@@ -23,20 +23,23 @@ TEXT_MEASURES = {
 }
 
 
-def predict_votes(records: DataFrame, scorer: LexiconScorer) -> DataFrame:
+def predict_votes(records: DataFrame, scorer: Scorer) -> DataFrame:
     """``id, split, target, prediction``: ridge regression of ``ln(1 + votes)`` on the body alone.
 
     The prediction is null if there is nothing to train on.
     """
     markers = ", ".join(f"array_repeat('{term}', int(round({size})))" for term, size in TEXT_MEASURES.items())
-    examples = materialize(
-        scorer.with_scores(latest_posts(records), ["seq"], ["body"], records)
-        .withColumn("words", distinct_lower_words("body"))
+    comments = materialize(
+        scorer.with_scores(latest_posts(records), ["body"])
+        .withColumn("words", F.expr(distinct_lower_words("body")))
         .selectExpr("id", "created_utc", "ln(1D + greatest(score, 0)) AS target", f"concat(words, {markers}) AS terms")
     )
-    examples = HashingTF(inputCol="terms", outputCol="features", numFeatures=TERM_BUCKETS).transform(with_split(examples, "created_utc"))
+    hasher = HashingTF(inputCol="terms", outputCol="features", numFeatures=TERM_BUCKETS)
+    examples = hasher.transform(with_split(comments, F.col("created_utc")))
     train = examples.where("split = 'train'")
     if not (size := train.count()):
-        return examples.select("id", "split", "target", F.expr("double(NULL) AS prediction"))
-    regression = LinearRegression(labelCol="target", regParam=PRIOR_EXAMPLES / size, standardization=False, maxIter=50, tol=1e-4)
+        return examples.selectExpr("id", "split", "target", "double(NULL) AS prediction")
+    regression = LinearRegression(
+        labelCol="target", regParam=PRIOR_EXAMPLES / size, standardization=False, maxIter=50, tol=1e-4
+    )
     return regression.fit(train).transform(examples).select("id", "split", "target", "prediction")

@@ -3,7 +3,7 @@
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapetalk.functions.text import distinct_lower_words
@@ -17,12 +17,12 @@ def word_occurrences(documents: DataFrame) -> Iterator[DataFrame]:
 
     A document's rows stay together, so that a pass over them needs no shuffle until it sums by word.
     """
-    together = documents.repartition("document").sortWithinPartitions("document")
-    with cached(together.withColumn("word", F.explode(distinct_lower_words("body"))).drop("body")) as occurrences:
+    together = documents.repartition("document").withColumn("word", F.explode(F.expr(distinct_lower_words("body"))))
+    with cached(together.drop("body").sortWithinPartitions("document")) as occurrences:
         yield occurrences
 
 
-def through_documents(occurrences: DataFrame, values: DataFrame, per_document: str, per_word: str) -> DataFrame:
+def through_documents(occurrences: DataFrame, values: DataFrame, per_document: Column, per_word: Column) -> DataFrame:
     """Pass values from words to documents and back; the result is ``values`` with the column ``passed``.
 
     ``per_document`` aggregates the words of a document to ``held``, and ``per_word`` aggregates that
@@ -30,7 +30,7 @@ def through_documents(occurrences: DataFrame, values: DataFrame, per_document: s
     """
     return (
         occurrences.join(broadcast_if_small(values), "word")
-        .selectExpr("*", f"{per_document} OVER (PARTITION BY document) AS held")
+        .withColumn("held", per_document.over(Window.partitionBy("document")))
         .groupBy(*values.columns)
-        .agg(F.expr(f"{per_word} AS passed"))
+        .agg(per_word.alias("passed"))
     )

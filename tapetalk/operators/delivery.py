@@ -4,14 +4,35 @@ Records are ordered by ``received_at``, then by their position in the source: a
 and offset, or 0 and ``seq`` for a row of a record table.
 """
 
+from datetime import datetime
+from functools import reduce
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from tapetalk.functions.time import from_micros
 from tapetalk.operators.ranking import last_per_key
 
+DELIVERY_ORDER = ("received_at", "seq")
 POSITION = ("source_part", "source_offset")
 WRITE_ORDER = ("written_at", *POSITION)
 
 
+class ArrivalSpan(NamedTuple):
+    """When the first and the last of some rows arrived."""
+
+    first: datetime
+    last: datetime
+
+
+def arrival_span(*tables: DataFrame) -> ArrivalSpan:
+    """The earliest and latest ``received_at`` over the tables; the start of 1970 if they are empty."""
+    arrivals = reduce(DataFrame.union, (table.select("received_at") for table in tables))
+    first, last = arrivals.select(F.unix_micros(F.min("received_at")), F.unix_micros(F.max("received_at"))).first()
+    return ArrivalSpan(from_micros(first or 0), from_micros(last or 0))
+
+
 def with_position(records: DataFrame) -> DataFrame:
     """Give rows of a record table their position; decoded messages have one already."""
     if "source_offset" in records.columns:
@@ -21,4 +42,4 @@ def with_position(records: DataFrame) -> DataFrame:
 
 def latest_posts(records: DataFrame) -> DataFrame:
     """The last delivered version of each post in a record table."""
-    return last_per_key(records, ["id"], ["received_at", "seq"])
+    return last_per_key(records, ["id"], DELIVERY_ORDER)

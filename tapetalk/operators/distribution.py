@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 MAX_BROADCAST_BYTES = 16 << 20
-SPLIT_BYTES = 128 << 20
+MIN_SHARE_BYTES = 64 << 10
+FULL_SHARE_BYTES = 32 << 20
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -14,14 +15,9 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether a table read from files is small enough to send to every executor."""
-    return estimated_bytes(table) <= MAX_BROADCAST_BYTES
-
-
 def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """Mark ``table`` for broadcast if it is small; a larger one is joined by shuffle."""
-    return F.broadcast(table) if fits_broadcast(table) else table
+    """Mark a table read from files for broadcast if they are small; a larger one is joined by shuffle."""
+    return F.broadcast(table) if estimated_bytes(table) <= MAX_BROADCAST_BYTES else table
 
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
@@ -33,11 +29,12 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str
     return rows.join(lookup.hint("rebalance"), list(on), how)
 
 
-def spread(rows: DataFrame, key: Sequence[str] = ()) -> DataFrame:
-    """Give every core a share of a small input before costly per-row work; ``key`` must be unique.
+def spread(rows: DataFrame) -> DataFrame:
+    """Share a small input among the cores before costly per-row work.
 
     A Parquet row group cannot be split, so a small file would keep one core busy and the others
-    idle. Inputs with a full split for every core are left where they are.
+    idle. Inputs that are tiny, or large enough for every core to read its own share, are not moved.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, *key) if estimated_bytes(rows) < cores * SPLIT_BYTES else rows
+    size, cores = estimated_bytes(rows), rows.sparkSession.sparkContext.defaultParallelism
+    shares = min(cores, size // MIN_SHARE_BYTES)
+    return rows.repartition(shares) if shares > 1 and size < cores * FULL_SHARE_BYTES else rows

@@ -1,10 +1,9 @@
-"""Iterations over an undirected graph, one shuffle each.
+"""Iterations over an undirected graph. Written tables cut the lineage between steps.
 
-A graph is a DataFrame of ``node`` and ``links``, its array of ``(other, weight)``; every link is listed
-at both ends. Several iterations run as one job, and a written table then cuts the lineage.
+A graph is a DataFrame of ``node, other, weight`` that lists every link both ways. A row that links a
+node to itself only says that the node exists, and every node has one.
 """
 
-import itertools
 import math
 
 from pyspark.sql import DataFrame
@@ -17,53 +16,79 @@ RANK_TOLERANCE = 1e-10
 STEPS_PER_JOB = 8
 
 
-def _send(state: DataFrame, message: str, combine: str) -> DataFrame:
-    """Add ``received``: what a node's neighbours sent it, combined; null without neighbours."""
-    kept = [column for column in state.columns if column != "node"]
-    return (
-        state.selectExpr("*", "explode(array_append(links, NULL)) AS link")
-        .selectExpr("coalesce(link.other, node) AS node", f"if(link IS NULL, struct({', '.join(kept)}), NULL) AS own", f"if(link IS NULL, NULL, {message}) AS message")
-        .groupBy("node")
-        .agg(F.expr("any_value(own, true) AS own"), F.expr(f"{combine}(message) AS received"))
-        .selectExpr("node", "own.*", "received")
-    )
-
-
 def page_rank(graph: DataFrame, damping: float = DAMPING, tolerance: float = RANK_TOLERANCE) -> DataFrame:
-    """Add ``rank``, the weighted PageRank. A node without links passes its rank to all nodes alike.
+    """``node, neighbours, rank``: the weighted PageRank. A node without links passes its rank to all alike.
 
     Such nodes only ever hold the common share, so that share is known beforehand. On an undirected
     graph the iteration has real eigenvalues, and Chebyshev's method (Golub and Varga, 1961) needs
     less than a third of the plain iterations; their number follows from ``tolerance``.
     """
-    graph = materialize(graph.selectExpr("*", "aggregate(links, 0D, (sum, link) -> sum + link.weight) AS strength"))
-    nodes, isolated, strength = graph.selectExpr("count(*)", "count_if(strength = 0)", "sum(strength)").first()
-    share = (1 - damping) / (nodes - damping * isolated) if nodes else 0.0
-    start = f"{share!r}D + {damping * (1 - share * isolated) / (strength or 1)!r}D * strength"
-    state = graph.selectExpr("*", f"{start} AS rank", f"{start} AS earlier")
+    is_link = F.col("node") != F.col("other")
+    nodes = materialize(
+        graph.groupBy("node").agg(
+            F.collect_list(F.when(is_link, F.struct("other", "weight"))).alias("links"),
+            F.sum(F.when(is_link, F.col("weight")).otherwise(0.0)).alias("strength"),
+        )
+    )
+    count, isolated, strength = nodes.selectExpr("count(*)", "count_if(strength = 0)", "sum(strength)").first()
+    share = (1 - damping) / (count - damping * isolated) if count else 0.0
+    start = share + damping * (1 - share * isolated) * F.col("strength") / (strength or 1)
+    state = nodes.withColumns({"rank": start, "earlier": start})
+
     shrinkage = damping / (1 + math.sqrt(1 - damping**2))
     steps = math.ceil(math.log(tolerance, shrinkage)) if strength else 0
+    plain_step = share + damping * F.col("received") - F.col("earlier")
     reach = 1.0
     for step in range(1, steps + 1):
-        state = _send(state, "rank * link.weight / strength", "sum").selectExpr(
-            "* EXCEPT (rank, earlier, received)",
-            f"earlier + {reach!r}D * ({share!r}D + {damping!r}D * zeroifnull(received) - earlier) AS rank",
-            "rank AS earlier",
-        )
+        moved = {"rank": F.col("earlier") + reach * plain_step, "earlier": F.col("rank")}
+        state = _with_received_rank(state).withColumns(moved)
         reach = 1 / (1 - damping**2 * (2 if step == 1 else reach) / 4)
         if step % STEPS_PER_JOB == 0:
             state = materialize(state)
-    return state.drop("strength", "earlier")
+    return state.select("node", F.size("links").cast("bigint").alias("neighbours"), "rank")
+
+
+def _with_received_rank(state: DataFrame) -> DataFrame:
+    """A node sends its rank along its links and its own state to itself, so a step is one shuffle and no join."""
+    return (
+        state.selectExpr("*", "explode(array_append(links, NULL)) AS link")
+        .selectExpr(
+            "coalesce(link.other, node) AS node",
+            "if(link IS NULL, struct(links, strength, rank, earlier), NULL) AS own",
+            "if(link IS NULL, 0D, rank * link.weight / strength) AS sent",
+        )
+        .groupBy("node")
+        .agg(F.first("own", ignorenulls=True).alias("own"), F.sum("sent").alias("received"))
+        .select("node", "own.*", "received")
+    )
 
 
 def connected_components(graph: DataFrame) -> DataFrame:
-    """Add ``component``, the least node that a node is connected to."""
-    state = graph.selectExpr("*", "node AS component")
-    for batch in itertools.count():
-        for _ in range(min(3 + batch, STEPS_PER_JOB)):
-            state = _send(state.drop("changed"), "component", "min").selectExpr(
-                "* EXCEPT (component, received)", "least(component, received) AS component", "received < component AS changed"
-            )
-        state = materialize(state)
-        if state.where("changed").isEmpty():
-            return state.drop("changed")
+    """``node, component``: the least node that a node is connected to.
+
+    Every node merges into its least neighbour, and the merged nodes go on as one, until no link is
+    left. So even a long chain takes a number of steps that grows only with its logarithm.
+    """
+    graph = materialize(graph.select("node", "other"))
+    labels = graph.where("node = other").withColumnRenamed("other", "component")
+    links = graph.where("other < node")
+    while not links.isEmpty():
+        roots = _roots(links.groupBy("node").agg(F.min("other").alias("root")))
+        labels = _moved_to_roots(labels, "component", roots)
+        merged = _moved_to_roots(_moved_to_roots(links, "node", roots), "other", roots).where("node != other")
+        links = materialize(merged.selectExpr("greatest(node, other) AS node", "least(node, other) AS other").distinct())
+    return labels
+
+
+def _roots(pointers: DataFrame) -> DataFrame:
+    """Follow ``node, root`` pointers to their ends; each step doubles the distance covered."""
+    while True:
+        jumped = materialize(_moved_to_roots(pointers.withColumn("before", F.col("root")), "root", pointers))
+        pointers = jumped.drop("before")
+        if jumped.where("root != before").isEmpty():
+            return pointers
+
+
+def _moved_to_roots(rows: DataFrame, column: str, roots: DataFrame) -> DataFrame:
+    found = rows.join(roots.toDF(column, "moved"), column, "left")
+    return found.withColumn(column, F.coalesce("moved", column)).select(*rows.columns)

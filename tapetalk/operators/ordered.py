@@ -8,59 +8,62 @@ A slice is any column named ``slice`` that never decreases along a key's order.
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
-SLICE_ROWS = 100_000
+SLICE_ROWS = "spark.tapetalk.sliceRows"
+DEFAULT_SLICE_ROWS = 100_000
 MAX_SLICES = 32_768
 
 
-def with_slices(
-    rows: DataFrame, sort_key: Sequence[str], slice_rows: int = SLICE_ROWS, like: DataFrame | None = None
-) -> DataFrame:
+def with_slices(rows: DataFrame, sort_key: Sequence[str], like: DataFrame | None = None) -> DataFrame:
     """Add ``slice``: the number of the range of ``sort_key`` that a row falls in.
 
-    The ranges are cut at sampled rows, so they hold about ``slice_rows`` rows however the rows crowd
-    on one key or one instant, provided that ``sort_key`` as a whole tells rows apart. ``like`` is a
-    cheaper DataFrame with the same distribution to take the sample from.
+    The ranges are cut at sampled rows, so they hold about ``spark.tapetalk.sliceRows`` rows however the
+    rows crowd on one key or one instant, provided that ``sort_key`` as a whole tells rows apart. The
+    cuts are constants, so a task that is redone slices as before. ``like`` is a cheaper DataFrame with
+    the same distribution to take the sample from.
     """
-    place = f"struct({', '.join(sort_key)})"
-    population = (rows if like is None else like).selectExpr(f"{place} AS place")
+    slice_rows = int(rows.sparkSession.conf.get(SLICE_ROWS, str(DEFAULT_SLICE_ROWS)))
+    types = dict(rows.dtypes)
+    place = F.struct(*(F.unix_micros(name).alias(name) if types[name] == "timestamp" else name for name in sort_key))
+    population = (rows if like is None else like).select(place.alias("place"))
     total = population.count()
     if total <= slice_rows:
         return rows.withColumn("slice", F.lit(0))
-    one_in = max(slice_rows, total // MAX_SLICES)
-    sample = population.where(f"pmod(xxhash64(place), {one_in}) = 0").distinct()
-    cuts_json, cut_count = sample.selectExpr("to_json(collect_list(place))", "count(*)").first()
-    cuts = F.sort_array(F.from_json(F.lit(cuts_json), f"array<{population.schema[0].dataType.simpleString()}>"))
-    strides = F.lit([1 << bit for bit in range(cut_count.bit_length(), -1, -1)])
+
+    sample = population.where(F.xxhash64("place") % max(slice_rows, total // MAX_SLICES) == 0)
+    cuts_json, cut_count = sample.select(F.to_json(F.collect_set("place")), F.count("*")).first()
+    cuts = F.sort_array(F.from_json(F.lit(cuts_json), ArrayType(population.schema["place"].dataType)))
+    strides = F.lit([1 << bit for bit in reversed(range(max(cut_count, 1).bit_length()))])
 
     def bisect(passed: Column, stride: Column) -> Column:
-        return F.when(F.get(cuts, passed + stride - 1) <= F.expr(place), passed + stride).otherwise(passed)
+        return F.when(F.get(cuts, passed + stride - 1) <= place, passed + stride).otherwise(passed)
 
-    return rows.withColumn("slice", F.aggregate(strides, F.lit(0), bisect))
+    return rows.withColumn("slice", F.coalesce(F.aggregate(strides, F.lit(0), bisect), F.lit(0)))
 
 
 @dataclass(frozen=True)
 class Running:
     """An aggregate over earlier rows, with the way to combine two partial results of it."""
 
-    value: str
-    aggregate: Callable[[Column], Column]
+    value: Column | str
+    aggregate: Callable[[Column | str], Column]
     combine: Callable[[Column, Column], Column]
 
 
-def running_max(value: str) -> Running:
+def running_max(value: Column | str) -> Running:
     """The greatest non-null ``value`` so far; null if there is none."""
     return Running(value, F.max, F.greatest)
 
 
-def running_min(value: str) -> Running:
+def running_min(value: Column | str) -> Running:
     """The least non-null ``value`` so far; null if there is none."""
     return Running(value, F.min, F.least)
 
 
-def running_sum(value: str) -> Running:
+def running_sum(value: Column | str) -> Running:
     """The sum of ``value`` so far; 0 if there is none."""
     return Running(value, F.sum, lambda left, right: F.zeroifnull(left) + F.zeroifnull(right))
 
@@ -71,16 +74,17 @@ def with_preceding(
     """Add to sliced rows aggregates over the rows of the same key that come strictly before them."""
     direction = F.desc if reverse else F.asc
 
-    def before(partition: Sequence[str], by: Sequence[str]):
+    def before(partition: Sequence[str], by: Sequence[str]) -> WindowSpec:
         window = Window.partitionBy(*partition).orderBy(*map(direction, by))
         return window.rowsBetween(Window.unboundedPreceding, -1)
 
     in_slice, across_slices = before([*key, "slice"], order), before(key, ["slice"])
-    per_slice = {name: total.aggregate(F.expr(total.value)) for name, total in totals.items()}
+    per_slice = {name: total.aggregate(total.value) for name, total in totals.items()}
     carried = (
         rows.groupBy(*key, "slice")
         .agg(*(aggregate.alias(name) for name, aggregate in per_slice.items()))
-        .withColumns({name: total.aggregate(F.col(name)).over(across_slices) for name, total in totals.items()})
+        .withColumns({name: total.aggregate(name).over(across_slices) for name, total in totals.items()})
+        .dropna("all", subset=list(totals))
     )
     return rows.join(carried, [*key, "slice"], "left").withColumns(
         {name: total.combine(F.col(name), per_slice[name].over(in_slice)) for name, total in totals.items()}
@@ -96,7 +100,6 @@ def asof_join(
     *,
     forward: bool = False,
     slice_by: Column | None = None,
-    slice_rows: int = SLICE_ROWS,
 ) -> DataFrame:
     """Put on each probe the last event of its key at or before it, as a struct column ``name``.
 
@@ -105,16 +108,12 @@ def asof_join(
     no pairs are formed. ``slice_by`` saves sampling where a period is known to hold few rows.
     """
     payload = [column for column in events.columns if column not in (*key, *order)]
-    events = events.where(" AND ".join(f"{column} IS NOT NULL" for column in key))
-    timeline = probes.withColumn("side", F.lit(0)).unionByName(
-        events.selectExpr(
-            *key, *order, f"{1 if forward else -1} AS side", f"struct({', '.join([*order, *payload])}) AS event"
-        ),
-        allowMissingColumns=True,
+    marked = events.dropna(subset=list(key)).select(
+        *key, *order, F.lit(1 if forward else -1).alias("side"), F.struct(*order, *payload).alias("event")
     )
+    timeline = probes.withColumn("side", F.lit(0)).unionByName(marked, allowMissingColumns=True)
     if slice_by is None:
-        probe_id = F.xxhash64(*probes.columns)
-        timeline = with_slices(timeline.withColumn("tie", probe_id), [*key, *order, "side", "tie"], slice_rows)
+        timeline = with_slices(timeline.withColumn("tie", F.xxhash64(*probes.columns)), [*key, *order, "side", "tie"])
     else:
         timeline = timeline.withColumn("slice", slice_by)
     nearest = running_min("event") if forward else running_max("event")

@@ -1,111 +1,98 @@
 """Turn submission and comment records into the rows of their tables: one per post and ticker.
 
-A *write* is what one record contributes; the *rows* are the writes that stand once the last
-delivered has won for each key.
+A *write* is what one record contributes, and a *mention* is a write without its scores. The *rows*
+are the writes that stand once the last delivered has won for each key.
 """
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tapetalk.functions.text import digest
-from tapetalk.operators.delivery import POSITION, WRITE_ORDER, with_position
-from tapetalk.operators.distribution import join_lookup, spread
+from tapetalk.operators.delivery import WRITE_ORDER, with_position
+from tapetalk.operators.distribution import spread
 from tapetalk.operators.ranking import last_per_key
-from tapetalk.operators.sentiment import LexiconScorer, score_column
+from tapetalk.operators.sentiment import Scorer
 from tapetalk.operators.tickers import TickerDictionary
 
 POST_KEY = ("ticker", "created_utc", "id")
 SUBMISSION_TEXTS = ("title", "selftext")
 THREAD_TEXTS = ("submissiontitle", "submissionselftext")
+COMMENT_TEXTS = ("body", *THREAD_TEXTS)
 THREAD = (*THREAD_TEXTS, "subreddit")
 
 
-def with_thread_digest(comments: DataFrame) -> DataFrame:
-    """Add ``thread``, the digest of the thread's texts and forum."""
-    return comments.withColumn("thread", digest(THREAD))
+def split_threads(comments: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The comments without their thread's texts and forum, and each version of these once.
 
+    Both carry the digest ``thread`` to be joined on again. Every comment repeats its thread's text,
+    so this analyses a text once however many comments it drew. Adaptive execution splits a hot thread.
+    """
+    thread = F.expr(digest(THREAD))
+    versions = comments.select(*THREAD).distinct()
+    return comments.withColumn("thread", thread).drop(*THREAD), versions.withColumn("thread", thread)
 
-def distinct_threads(comments: DataFrame) -> DataFrame:
-    """Every version of a thread's text once, however many comments repeat it."""
-    return spread(with_thread_digest(comments.select(*THREAD).distinct()), ["thread"])
 
+def per_ticker(posts: DataFrame) -> DataFrame:
+    """One write for each of a record's ``submission_tickers``, and none if it has none."""
+    return (
+        with_position(posts)
+        .withColumns({"created_utc": F.timestamp_seconds("created_utc"), "ticker": F.explode("submission_tickers")})
+        .withColumnRenamed("received_at", "written_at")
+    )
 
-def with_thread_tickers(comments: DataFrame, dictionary: TickerDictionary, texts: DataFrame, how: str = "inner") -> DataFrame:
-    """Add the ``submission_tickers`` of the ``thread``, found once per version of its text in ``texts``.
 
-    An inner join leaves out comments whose thread names no company.
-    """
-    found = dictionary.tickers(distinct_threads(texts), ["thread"], THREAD_TEXTS, "subreddit")
-    return join_lookup(comments, found, ["thread"], how)
+def standing(writes: DataFrame) -> DataFrame:
+    """The last delivered write of each ticker and post."""
+    return last_per_key(writes, ["created_utc", "id", "ticker"], WRITE_ORDER)
 
 
-def submission_mentions(records: DataFrame, dictionary: TickerDictionary) -> DataFrame:
-    """The unscored writes of submission records."""
-    records = with_position(records)
-    texts = spread(records.select(*POSITION, *SUBMISSION_TEXTS, "subreddit"), POSITION)
-    return _per_ticker(records.join(dictionary.tickers(texts, POSITION, SUBMISSION_TEXTS, "subreddit"), list(POSITION)))
+def with_thread_tickers(records: DataFrame, dictionary: TickerDictionary) -> DataFrame:
+    """Add ``submission_tickers`` to comment records: a comment belongs to its thread's companies."""
+    comments, threads = split_threads(records)
+    return comments.join(dictionary.with_tickers(threads, THREAD_TEXTS), "thread").drop("thread")
 
 
-def comment_mentions(records: DataFrame, dictionary: TickerDictionary) -> DataFrame:
-    """The unscored writes of comment records. A comment belongs to its thread's companies."""
-    return _per_ticker(with_thread_tickers(with_thread_digest(with_position(records)), dictionary, records))
+def with_comment_scores(records: DataFrame, scorer: Scorer) -> DataFrame:
+    """Add the scores of their body and of their thread's two texts to comments."""
+    comments, threads = split_threads(records)
+    bodies = scorer.with_scores(spread(comments), ["body"])
+    return bodies.join(scorer.with_scores(threads, THREAD_TEXTS), "thread").drop("thread")
 
 
-def standing(writes: DataFrame) -> DataFrame:
-    """The last delivered write of each ticker and post."""
-    return last_per_key(writes, ["created_utc", "id", "ticker"], WRITE_ORDER)
+def submission_mentions(records: DataFrame, dictionary: TickerDictionary) -> DataFrame:
+    """The unscored writes of submission records."""
+    return per_ticker(dictionary.with_tickers(spread(records), SUBMISSION_TEXTS))
 
 
-def with_thread_scores(comments: DataFrame, scorer: LexiconScorer, texts: DataFrame) -> DataFrame:
-    """Add the two scores of the ``thread``, computed once per version of its text in ``texts``."""
-    scores = scorer.scores(distinct_threads(texts), ["thread"], THREAD_TEXTS).drop("matched_words")
-    return join_lookup(comments, scores, ["thread"], "left").fillna(0.0, list(map(score_column, THREAD_TEXTS)))
+def comment_mentions(records: DataFrame, dictionary: TickerDictionary) -> DataFrame:
+    """The unscored writes of comment records."""
+    return per_ticker(with_thread_tickers(records, dictionary))
 
 
 @dataclass(frozen=True)
 class PostAnalyzer:
-    """Attributes posts to companies and scores their texts."""
+    """Attributes posts to companies and scores their texts. Spark skips the scores that a query does not use."""
 
     dictionary: TickerDictionary
-    scorer: LexiconScorer
+    scorer: Scorer
+
+    def submissions(self, records: DataFrame) -> DataFrame:
+        """Every submission record with its ``submission_tickers`` and two scores."""
+        named = self.dictionary.with_tickers(spread(records), SUBMISSION_TEXTS)
+        return self.scorer.with_scores(named, SUBMISSION_TEXTS)
+
+    def comments(self, records: DataFrame) -> DataFrame:
+        """Every comment record with its thread's ``submission_tickers`` and three scores."""
+        comments, threads = split_threads(records)
+        threads = self.scorer.with_scores(self.dictionary.with_tickers(threads, THREAD_TEXTS), THREAD_TEXTS)
+        return self.scorer.with_scores(spread(comments), ["body"]).join(threads, "thread").drop("thread")
 
     def submission_writes(self, records: DataFrame) -> DataFrame:
         """Writes with every column of the submission table."""
-        return self._scored_once(submission_mentions(records, self.dictionary), records, SUBMISSION_TEXTS)
+        return per_ticker(self.submissions(records))
 
     def comment_writes(self, records: DataFrame) -> DataFrame:
         """Writes with every column of the comment table."""
-        threads = distinct_threads(records)
-        found = self.dictionary.tickers(threads, ["thread"], THREAD_TEXTS, "subreddit")
-        facts = self.scorer.with_scores(found, ["thread"], THREAD_TEXTS, threads).drop("matched_words")
-        scored = self._scored_once(with_position(records), records, ["body"])
-        return _per_ticker(join_lookup(with_thread_digest(scored), facts, ["thread"]))
-
-    def comment_body_writes(self, records: DataFrame) -> DataFrame:
-        """Writes of the comment table without the two scores of the thread, which few jobs need."""
-        return self._scored_once(comment_mentions(records, self.dictionary), records, ["body"])
-
-    def submission_rows(self, records: DataFrame) -> DataFrame:
-        """The submission table that the records lead to."""
-        rows = standing(submission_mentions(records, self.dictionary))
-        return self.scorer.with_scores(rows, POSITION, SUBMISSION_TEXTS, with_position(records))
-
-    def comment_rows(self, records: DataFrame) -> DataFrame:
-        """The comment table that the records lead to, without the two scores of the thread."""
-        rows = standing(comment_mentions(records, self.dictionary))
-        return self.scorer.with_scores(rows, POSITION, ["body"], with_position(records))
-
-    def _scored_once(self, writes: DataFrame, records: DataFrame, fields: Sequence[str]) -> DataFrame:
-        """A stream can deliver a position twice in one batch; its words must not count twice."""
-        return self.scorer.with_scores(writes, POSITION, fields, with_position(records).dropDuplicates(list(POSITION)))
-
-
-def _per_ticker(posts: DataFrame) -> DataFrame:
-    return posts.selectExpr(
-        "* EXCEPT (created_utc, received_at)",
-        "timestamp_seconds(created_utc) AS created_utc",
-        "received_at AS written_at",
-        "explode(submission_tickers) AS ticker",
-    )
+        return per_ticker(self.comments(records))

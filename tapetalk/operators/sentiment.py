@@ -1,31 +1,25 @@
-"""Score texts from -1 to 1 by joining their words to a lexicon of valences.
+"""Score texts from -1 to 1 by the valences of their words.
 
 The model is that of Hutto and Gilbert, "VADER: A Parsimonious Rule-based Model for Sentiment
 Analysis of Social Media Text" (ICWSM 2014). The lexicon and the modifiers are input tables.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from typing import Protocol
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tapetalk.functions.text import lower_words, stacked, words
-from tapetalk.operators.distribution import broadcast_if_small, spread
+from tapetalk.functions.sharing import let
+from tapetalk.functions.text import lower_words
+from tapetalk.operators.word_table import WordTable, value_of
 
-# The model's published constants. In SQL they are decimal literals, so sums are exact.
+# The model's published constant that maps a sum of valences into the range from -1 to 1.
 NORMALISER = 15
-CAPITALS_BOOST = 0.733
-MODIFIER_BOOST = 0.293
-DISTANCE_WEIGHTS = {1: 1.0, 2: 0.95, 3: 0.9}
-NEGATION_FACTOR = -0.74
-BEFORE_CONTRAST = 0.5
-AFTER_CONTRAST = 1.5
-EXCLAMATION_BOOST = 0.292
-MAX_EXCLAMATIONS = 4
 
-CONTRAST_FACTOR = f"""
-    CASE WHEN but_at < 0 OR at = but_at THEN 1.0 WHEN at < but_at THEN {BEFORE_CONTRAST} ELSE {AFTER_CONTRAST} END"""
-EXCLAMATION_EMPHASIS = f"{EXCLAMATION_BOOST} * least(regexp_count(text, '!'), {MAX_EXCLAMATIONS})"
+# A valence has at most twelve decimals after the context rules. Summed like this, opposites cancel exactly.
+EXACT = "decimal(30, 12)"
 
 
 def score_column(field: str) -> str:
@@ -33,112 +27,69 @@ def score_column(field: str) -> str:
     return f"{field}_sentiment_score"
 
 
-def in_capitals(word: str) -> str:
-    """SQL that tests for upper-case letters and no lower-case ones."""
-    return rf"({word} RLIKE r'\p{{Lu}}' AND NOT {word} RLIKE r'\p{{Ll}}')"
+def valences_of(words: str) -> str:
+    """SQL for the valence of each of some words in the attached lexicon; null for one that it lacks."""
+    return f"transform({words}, word -> {value_of('_lexicon', 'word')})"
 
 
-class LexiconScorer:
-    """Every word found in the ``(word, valence)`` lexicon counts with its valence, wherever it stands.
+def score_of(valences: str, emphasis: str = "0") -> str:
+    """SQL for ``s / sqrt(s * s + 15)`` to four decimals; ``s`` is the sum, moved away from zero by ``emphasis``."""
+    moved_sum = f"""
+        aggregate({valences}, cast(0 AS {EXACT}),
+                  (total, part) -> if(part IS NULL, total, cast(total + cast(part AS {EXACT}) AS {EXACT})),
+                  total -> double(total) + sign(total) * ({emphasis}))"""
+    return let(f"round(s / sqrt(s * s + {NORMALISER}), 4)", s=moved_sum)
 
-    The sum ``s`` becomes the score ``s / sqrt(s * s + 15)``, rounded to four decimals.
-    """
 
-    def __init__(self, lexicon: DataFrame):
-        self.lexicon = broadcast_if_small(lexicon.selectExpr("word", "cast(valence AS decimal(10, 4)) AS valence"))
-
-    def matched_words(self, texts: DataFrame, key: Sequence[str]) -> DataFrame:
-        """``key, word, valence, emphasis`` for each occurrence of a lexicon word in the column ``text``.
-
-        ``emphasis`` belongs to the whole text: it is how far its sum moves away from zero.
-        """
-        found = texts.select(*key, F.explode(lower_words("text")).alias("word")).join(self.lexicon, "word")
-        return found.selectExpr(*key, "word", "valence", "0 AS emphasis")
-
-    def scores(self, rows: DataFrame, key: Sequence[str], fields: Sequence[str]) -> DataFrame:
-        """``key``, a score for each of ``fields`` and ``matched_words``, for rows with any match.
-
-        ``key`` must be unique in ``rows``. All fields take one pass, and the words of a text are
-        summed in the task that split it, so only one row per text is shuffled.
-        """
-        texts = spread(rows.select(*key, *fields), key).select(*key, stacked(fields))
-        sums = (
-            self.matched_words(texts, [*key, "field"])
-            .groupBy(*key)
-            .agg(
-                F.expr("count(*) AS matched_words"),
-                *(F.expr(f"sum(valence) FILTER (WHERE field = '{field}') AS {field}_sum") for field in fields),
-                *(F.expr(f"max(emphasis) FILTER (WHERE field = '{field}') AS {field}_emphasis") for field in fields),
-            )
-        )
-        return sums.selectExpr(*key, "matched_words", *map(self._normalised, fields))
+class Scorer(Protocol):
+    """Anything that can put a sentiment score beside text columns."""
 
-    def with_scores(
-        self, rows: DataFrame, key: Sequence[str], fields: Sequence[str], texts: DataFrame | None = None
-    ) -> DataFrame:
-        """``rows`` with the columns of :meth:`scores`, 0 where nothing matched.
+    def with_scores(self, rows: DataFrame, fields: Sequence[str]) -> DataFrame:
+        """Add ``<field>_sentiment_score`` for each of ``fields``."""
 
-        The texts are read from ``texts`` if given, so that ``rows`` need neither carry them through
-        its own shuffles nor be unique in ``key``.
-        """
-        scores = self.scores(rows if texts is None else texts, key, fields)
-        return rows.join(scores, list(key), "left").fillna(0, ["matched_words", *map(score_column, fields)])
 
-    @staticmethod
-    def _normalised(field: str) -> str:
-        total = f"double({field}_sum + int(sign({field}_sum)) * {field}_emphasis)"
-        return f"round({total} / sqrt({total} * {total} + {NORMALISER}), 4) AS {score_column(field)}"
+@dataclass(frozen=True)
+class FunctionScorer:
+    """Plugs in a model of your own: any function from a text column to a score, such as a pandas UDF."""
 
+    score: Callable[[Column], Column]
 
-class ContextScorer(LexiconScorer):
-    """A word's valence is altered by capitals, the three words before it, "but" and exclamation marks.
+    def with_scores(self, rows: DataFrame, fields: Sequence[str]) -> DataFrame:
+        """Add ``<field>_sentiment_score`` for each of ``fields``; null text is passed as empty."""
+        return rows.withColumns({score_column(field): self.score(F.coalesce(field, F.lit(""))) for field in fields})
 
-    ``modifiers`` holds ``(word, effect)``, the effect being ``boost``, ``dampen`` or ``negate``.
-    Neighbours are read from the text's own array of words, so no window over words is needed.
-    """
 
-    def __init__(self, lexicon: DataFrame, modifiers: DataFrame):
-        super().__init__(lexicon)
-        self.modifiers = broadcast_if_small(modifiers.select("word", "effect"))
+class LexiconScorer:
+    """Every word found in the ``(word, valence)`` lexicon counts with its valence, wherever it stands."""
 
-    def matched_words(self, texts: DataFrame, key: Sequence[str]) -> DataFrame:
-        split = texts.withColumns({"tokens": words("text"), "emphasis": F.expr(EXCLAMATION_EMPHASIS)})
-        boost = " + ".join(
-            f"{weight} * CASE effect_{distance} WHEN 'boost' THEN 1.0 WHEN 'dampen' THEN -1.0 ELSE 0.0 END"
-            for distance, weight in DISTANCE_WEIGHTS.items()
-        )
-        negation = " * ".join(f"if(effect_{distance} = 'negate', {NEGATION_FACTOR}, 1.0)" for distance in DISTANCE_WEIGHTS)
-        raised = f"if(stressed, {CAPITALS_BOOST}, 0.0) + {MODIFIER_BOOST} * ({boost})"
-        boosted = f"cast(valence + int(sign(valence)) * ({raised}) AS decimal(12, 5))"
-        valence = f"{boosted} * {negation} * {CONTRAST_FACTOR}"
-        return self._in_context(split, key).selectExpr(*key, "word", f"{valence} AS valence", "emphasis")
-
-    def _in_context(self, split: DataFrame, key: Sequence[str]) -> DataFrame:
-        """The lexicon words among the ``tokens`` of each text, with what surrounds them.
-
-        Each has its place ``at``, the place ``but_at`` of the text's first "but", the tokens
-        ``before_n`` and ``after_n``, the modifier ``effect_n`` of each token before it, and whether it
-        is ``stressed``: in capitals in a ``mixed`` text, one that is not in capitals throughout.
-        """
-        joined = "array_join(tokens, ' ')"
-        per_text = split.selectExpr(
-            *key,
-            "tokens",
-            "emphasis",
-            f"array_position(split(lower({joined}), ' '), 'but') - 1 AS but_at",
-            rf"{joined} RLIKE r'\p{{Ll}}|(?:\A| )[^\p{{Lu}} ]++(?: |\z)' AS mixed",
+    def __init__(self, lexicon: DataFrame):
+        self.lexicon = WordTable(lexicon.selectExpr("word", "double(valence)"))
+
+    def with_scores(self, rows: DataFrame, fields: Sequence[str]) -> DataFrame:
+        """Add ``<field>_sentiment_score`` for each of ``fields``; text without a known word scores 0."""
+        texts = f"array({', '.join(fields)})"
+        return (
+            self._with_tables(rows, f"array_join({texts}, ' ')")
+            .withColumn("_scores", F.expr(f"transform({texts}, text -> {self._score_of_text()})"))
+            .withColumns({score_column(field): F.expr(f"_scores[{at}]") for at, field in enumerate(fields)})
+            .drop("_lexicon", "_modifiers", "_scores")
         )
-        found = (
-            per_text.selectExpr("*", "posexplode_outer(tokens) AS (at, token)")
+
+    def with_word_counts(self, rows: DataFrame, field: str) -> DataFrame:
+        """Add a text's ``words``, its ``matched_words`` and the ``sentiment_score`` that these give by themselves."""
+        return (
+            self.lexicon.attach(rows, lower_words(field), "_lexicon")
+            .withColumn("_valences", F.expr(valences_of(lower_words(field))))
             .selectExpr(
-                "* EXCEPT (tokens)",
-                "lower(token) AS word",
-                *(f"get(tokens, at - {distance}) AS before_{distance}" for distance in DISTANCE_WEIGHTS),
-                *(f"get(tokens, at + {distance}) AS after_{distance}" for distance in (1, 2)),
+                "* EXCEPT (_lexicon, _valences)",
+                "bigint(size(_valences)) AS words",
+                "bigint(size(array_compact(_valences))) AS matched_words",
+                f"{score_of('_valences')} AS sentiment_score",
             )
-            .join(self.lexicon, "word")
         )
-        for distance in DISTANCE_WEIGHTS:
-            effects = self.modifiers.toDF(f"modifier_{distance}", f"effect_{distance}")
-            found = found.join(effects, F.expr(f"lower(before_{distance}) = modifier_{distance}"), "left")
-        return found.withColumn("stressed", F.expr(f"mixed AND {in_capitals('token')}"))
+
+    def _with_tables(self, rows: DataFrame, all_text: str) -> DataFrame:
+        return self.lexicon.attach(rows, lower_words(all_text), "_lexicon")
+
+    def _score_of_text(self) -> str:
+        return score_of(valences_of(lower_words("text")))

@@ -1,22 +1,21 @@
-"""The complete rule set of the VADER sentiment model, as joins and column expressions."""
+"""The complete rule set of the VADER sentiment model, in the terms of ``sentiment_context``."""
 
-from collections.abc import Sequence
+import re
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-
-from tapetalk.functions.text import find_all
-from tapetalk.operators.sentiment import (
-    CAPITALS_BOOST,
-    CONTRAST_FACTOR,
+from tapetalk.functions.sharing import let
+from tapetalk.functions.text import find_all, quoted_pattern
+from tapetalk.operators.sentiment_context import (
     DISTANCE_WEIGHTS,
-    EXCLAMATION_EMPHASIS,
     MODIFIER_BOOST,
     NEGATION_FACTOR,
     ContextScorer,
-    in_capitals,
+    before,
+    boost,
+    stress,
 )
 
+PIECE = r"(?U)\S{2,}"
+
 # The model's punctuation that may cling to one side of a word.
 CLINGING_MARKS = (".", "!", "?", ",", ";", ":", "-", "'", '"', "!!", "!!!", "??", "???", "?!?", "!?!", "?!?!", "!?!?")
 # The model's idioms, with the valence that replaces the word's own.
@@ -37,28 +36,9 @@ SO_FACTOR = 1.25
 QUESTION_BOOST = 0.18
 MAX_QUESTION_EMPHASIS = 0.96
 
-# Where an idiom may stand around the scored word, the first found winning.
-IDIOM_PLACES = (
-    "token, after_1, after_2",
-    "token, after_1",
-    "before_1, token",
-    "before_2, before_1, token",
-    "before_2, before_1",
-    "before_3, before_2, before_1",
-    "before_3, before_2",
-)
-
-
-def blank_separated_tokens(text: str) -> Column:
-    """Pieces between white space of two or more characters, less one clinging mark.
-
-    Only a piece that is otherwise free of punctuation loses its mark, so that emoticons and
-    contractions stay whole.
-    """
-    mark = "(?:" + "|".join(rf"\Q{mark}\E" for mark in CLINGING_MARKS) + ")"
-    plain = r"([^\p{Punct}]{2,}+)"
-    clinging = rf"\A(?:{mark}{plain}|{plain}{mark})\z"
-    return F.transform(find_all(text, r"(?U)\S{2,}"), lambda piece: F.regexp_replace(piece, clinging, "$1$2"))
+# Where an idiom or a hedge may stand, as offsets from the scored word. The first idiom found wins.
+IDIOM_SPANS = ((0, 1, 2), (0, 1), (-1, 0), (-2, -1, 0), (-2, -1), (-3, -2, -1), (-3, -2))
+HEDGE_SPANS = ((-3, -2), (-2, -1))
 
 
 class FullRuleScorer(ContextScorer):
@@ -67,56 +47,64 @@ class FullRuleScorer(ContextScorer):
     A word that is repeated is judged each time by its own neighbours.
     """
 
-    def matched_words(self, texts: DataFrame, key: Sequence[str]) -> DataFrame:
+    def _tokens(self, text: str) -> str:
+        """Pieces between white space of two or more characters, less one clinging mark.
+
+        Only a piece that is otherwise free of punctuation loses its mark, so that emoticons and
+        contractions stay whole.
+        """
+        mark = "(?:" + "|".join(map(re.escape, CLINGING_MARKS)) + ")"
+        plain = r"([^\p{Punct}]{2,}+)"
+        clinging = quoted_pattern(rf"\A(?:{mark}{plain}|{plain}{mark})\z")
+        return f"transform({find_all(text, PIECE)}, piece -> regexp_replace(piece, {clinging}, '$1$2'))"
+
+    def _emphasis(self) -> str:
         questions = "regexp_count(text, '[?]')"
-        emphasis = f"""{EXCLAMATION_EMPHASIS} + CASE WHEN {questions} > 3 THEN {MAX_QUESTION_EMPHASIS}
-                       WHEN {questions} > 1 THEN {QUESTION_BOOST} * {questions} ELSE 0 END"""
-        split = texts.withColumns({"tokens": blank_separated_tokens("text"), "emphasis": F.expr(emphasis)})
-        found = (
-            self._in_context(split, key)
-            .join(self.modifiers, "word", "left_anti")
-            .where("NOT (word = 'kind' AND lower(after_1) <=> 'of')")
-        )
-        for distance in DISTANCE_WEIGHTS:
-            known = self.lexicon.selectExpr(f"word AS known_{distance}")
-            found = found.join(known, F.expr(f"lower(before_{distance}) = known_{distance}"), "left")
-        for rule in (_capitals(), *map(_neighbour, DISTANCE_WEIGHTS), _idioms(), _least()):
-            found = found.withColumn("valence", F.expr(rule))
-        valence = f"cast(valence * {CONTRAST_FACTOR} AS decimal(22, 12))"
-        return found.selectExpr(*key, "word", f"{valence} AS valence", "emphasis")
+        return f"""{super()._emphasis()} + CASE WHEN {questions} > 3 THEN {MAX_QUESTION_EMPHASIS}
+                   WHEN {questions} > 1 THEN {QUESTION_BOOST} * {questions} ELSE 0 END"""
 
+    def _altered_valence(self) -> str:
+        altered = f"valence + if(valence > 0, 1, -1) * {stress(0)}"
+        for rule in (*map(_neighbour, DISTANCE_WEIGHTS), _idioms(), _least()):
+            altered = let(rule, valence=altered)
+        only_modifies = f"{boost(0)} != 0 OR lower({_phrase((0, 1))}) = 'kind of'"
+        return f"if({only_modifies}, NULL, {altered})"
 
-def _is_plain_neighbour(distance: int) -> str:
-    """A word with a valence of its own does not modify another."""
-    return f"before_{distance} IS NOT NULL AND known_{distance} IS NULL"
 
+def _is_plain(distance: int) -> str:
+    """A token with a valence of its own does not modify another."""
+    return f"place >= {distance} AND {before('valences', distance)} IS NULL"
 
-def _capitals() -> str:
-    return f"double(valence) + if(stressed, if(valence > 0, {CAPITALS_BOOST}, -{CAPITALS_BOOST}), 0)"
+
+def _phrase(offsets: tuple[int, ...]) -> str:
+    return f"concat_ws(' ', {', '.join(before('tokens', -offset) for offset in offsets)})"
 
 
 def _neighbour(distance: int) -> str:
-    word, effect = f"before_{distance}", f"effect_{distance}"
-    step = f"if({effect} = 'boost', 1, -1) * if(valence < 0, -1, 1) * {MODIFIER_BOOST}"
-    shout = f"if(mixed AND {in_capitals(word)}, if(valence > 0, 1, -1) * {CAPITALS_BOOST}, 0)"
-    boost = f"if({effect} IN ('boost', 'dampen'), {DISTANCE_WEIGHTS[distance]} * ({step} + {shout}), 0)"
+    step = f"{boost(distance)} * if(valence < 0, -1, 1) * {MODIFIER_BOOST}"
+    shout = f"if({boost(distance)} = 0, 0, if(valence > 0, 1, -1) * {stress(distance)})"
+    boosted = f"valence + {DISTANCE_WEIGHTS[distance]} * ({step} + {shout})"
+    return f"if({_is_plain(distance)}, ({boosted}) * {_negation(distance)}, valence)"
+
+
+def _negation(distance: int) -> str:
+    """The factor for a negation so many tokens back; "never so" and "never this" intensify instead."""
+    negates = rf"{before('effects', distance)} = 'negate' OR contains({before('words', distance)}, 'n\'t')"
+    never_so = f"{_phrase((-distance, 1 - distance))} IN ('never so', 'never this')"
     intensified = {
-        1: "",
-        2: f"WHEN before_2 = 'never' AND before_1 IN ('so', 'this') THEN {NEVER_SO_FACTOR}",
-        3: f"WHEN before_3 = 'never' AND before_2 IN ('so', 'this') OR before_1 IN ('so', 'this') THEN {SO_FACTOR}",
-    }[distance]
-    negated = rf"{effect} = 'negate' OR contains(lower({word}), 'n\'t')"
-    factor = f"CASE {intensified} WHEN {negated} THEN {NEGATION_FACTOR} ELSE 1 END"
-    return f"if({_is_plain_neighbour(distance)}, (valence + {boost}) * {factor}, valence)"
+        2: f"WHEN {never_so} THEN {NEVER_SO_FACTOR}",
+        3: f"WHEN {never_so} OR {before('tokens', 1)} IN ('so', 'this') THEN {SO_FACTOR}",
+    }
+    return f"CASE {intensified.get(distance, '')} WHEN {negates} THEN {NEGATION_FACTOR} ELSE 1 END"
 
 
 def _idioms() -> str:
-    table = " ".join(f"WHEN '{idiom}' THEN {valence}" for idiom, valence in IDIOMS.items())
-    found = ", ".join(f"CASE concat_ws(' ', {place}) {table} END" for place in IDIOM_PLACES)
-    hedged = f"concat_ws(' ', before_3, before_2) IN {HEDGES} OR concat_ws(' ', before_2, before_1) IN {HEDGES}"
-    return f"if({_is_plain_neighbour(3)}, coalesce({found}, valence) - if({hedged}, {MODIFIER_BOOST}, 0), valence)"
+    idioms = "map(" + ", ".join(f"'{idiom}', {valence}D" for idiom, valence in IDIOMS.items()) + ")"
+    found = ", ".join(f"{idioms}[{_phrase(span)}]" for span in IDIOM_SPANS)
+    is_hedged = " OR ".join(f"{_phrase(span)} IN {HEDGES}" for span in HEDGE_SPANS)
+    return f"if({_is_plain(3)}, coalesce({found}, valence) - if({is_hedged}, {MODIFIER_BOOST}, 0), valence)"
 
 
 def _least() -> str:
-    negating = "lower(before_1) = 'least' AND coalesce(lower(before_2), '') NOT IN ('at', 'very')"
-    return f"if({_is_plain_neighbour(1)} AND {negating}, valence * {NEGATION_FACTOR}, valence)"
+    negates = f"{before('words', 1)} = 'least' AND lower({_phrase((-2, -1))}) NOT IN ('at least', 'very least')"
+    return f"valence * if({_is_plain(1)} AND {negates}, {NEGATION_FACTOR}, 1)"

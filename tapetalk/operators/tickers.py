@@ -1,4 +1,4 @@
-"""Find the companies that a text is about, by joining its words to the company dictionary."""
+"""Find the companies that a text is about, by looking up its words in the company dictionary."""
 
 from collections.abc import Sequence
 from functools import cached_property
@@ -6,11 +6,23 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tapetalk.functions.text import WORD, find_all, lower_words, stacked, whole_phrase_pattern
-from tapetalk.operators.distribution import fits_broadcast
+from tapetalk.functions.sharing import let, once
+from tapetalk.functions.text import WORD, WORD_EDGE, edge_to_edge, find_all, mark_word_edges
+from tapetalk.operators.distribution import MAX_BROADCAST_BYTES, broadcast_if_small, estimated_bytes
+from tapetalk.operators.word_table import WordTable, value_of
 
 MAX_SYMBOL_LENGTH = 4
-FORUM_ANCHOR_LENGTH = 3
+FORUM_ANCHOR = "(?s)..."
+
+# The search of one field, which is a struct of its name, is_forum and its text, also known as lowered.
+FRAGMENTS = find_all("lowered", f"(?=({FORUM_ANCHOR}))", 1)
+ANCHORS = f"array_union(if(field.is_forum, {FRAGMENTS}, split(lowered, {WORD_EDGE})), array(''))"
+MATCHES = f"""
+    transform(
+        filter(flatten(array_compact(transform({ANCHORS}, anchor -> {value_of("_terms", "anchor")}))),
+               term -> field.is_forum = (term.rule = 'forum')
+                       AND contains(if(term.rule = 'symbol', field.text, lowered), term.phrase)),
+        term -> named_struct('field', field.name, 'rule', term.rule, 'term', term.term, 'ticker', term.ticker))"""
 
 
 class TickerDictionary:
@@ -28,63 +40,57 @@ class TickerDictionary:
     Lines without a ticker are ignored, and a name on several lines belongs to the last of them.
 
     Every term has an *anchor* that must occur wherever the term does: its first word, in forum names
-    its first three characters, or failing that the empty string. Texts are equi-joined on anchors and
-    only those hits are checked in full, so the cost of a text does not grow with the dictionary.
+    its first three characters, or failing that the empty string. Only the terms whose anchor is in a
+    text are checked in full, so the cost of a text does not grow with the dictionary.
     """
 
     def __init__(self, lines: DataFrame, max_symbol_length: int = MAX_SYMBOL_LENGTH):
         self.max_symbol_length = max_symbol_length
-        self._is_small = fits_broadcast(lines)
-        self.lines = (lines.coalesce(1) if self._is_small else lines).where("ticker != ''")
+        # In one partition, a small dictionary is grouped without any shuffle.
+        is_small = estimated_bytes(lines) <= MAX_BROADCAST_BYTES
+        self.lines = (lines.coalesce(1) if is_small else lines).where("ticker != ''")
 
     def symbols(self) -> DataFrame:
         """The distinct listed tickers, ready to be joined."""
-        return self._join_side(self.lines.select("ticker").distinct())
-
-    def matches(self, rows: DataFrame, key: Sequence[str], texts: Sequence[str], forum: str | None) -> DataFrame:
-        """``key, field, rule, term, ticker``, once for every term found in a field of a row."""
-        fields = rows.select(*key, stacked([*texts, forum] if forum else texts))
-        fields = fields.withColumn("in_forum", F.expr(f"field = '{forum}'" if forum else "false"))
-        fragments = find_all("lower(text)", f"(?s)(?=(.{{{FORUM_ANCHOR_LENGTH}}}))", 1)
-        anchors = F.array_union(F.when(F.col("in_forum"), fragments).otherwise(lower_words("text")), F.expr("array('')"))
-        probes = fields.withColumn("anchor", F.explode(anchors))
-        if self._is_small:
-            hits = probes.join(self._terms, ["anchor", "in_forum"])
-        else:
-            # A shuffle would copy the text once for each of its words, so it is fetched afterwards.
-            hits = probes.drop("text").join(self._terms, ["anchor", "in_forum"]).join(fields, [*key, "field", "in_forum"])
-        confirmed = """
-            CASE WHEN rule = 'symbol' THEN contains(text, phrase) AND text RLIKE pattern
-                 WHEN anchor = phrase THEN true
-                 ELSE contains(lower(text), phrase) AND (in_forum OR lower(text) RLIKE pattern) END"""
-        return hits.where(confirmed).select(*key, "field", "rule", "term", "ticker")
-
-    def tickers(self, rows: DataFrame, key: Sequence[str], texts: Sequence[str], forum: str | None) -> DataFrame:
-        """``key`` and the sorted ``submission_tickers`` of every row that names at least one."""
-        found = self.matches(rows, key, texts, forum)
-        return found.groupBy(*key).agg(F.expr("sort_array(collect_set(ticker)) AS submission_tickers"))
+        return broadcast_if_small(self.lines.select("ticker").distinct())
+
+    def with_tickers(
+        self, rows: DataFrame, texts: Sequence[str], forum: str | None = "subreddit", name: str = "submission_tickers"
+    ) -> DataFrame:
+        """Add the sorted, distinct tickers found in the columns ``texts`` and ``forum``; empty if none."""
+        tickers = F.expr(f"sort_array(array_distinct({_in_fields(texts, forum, MATCHES)}.ticker))")
+        return self._with_terms(rows, texts, forum).withColumn(name, once(tickers)).drop("_terms")
+
+    def evidence(self, rows: DataFrame, texts: Sequence[str], forum: str | None = "subreddit") -> DataFrame:
+        """Each row once for every term found in one of its fields, with ``field, rule, term, ticker``."""
+        matches = _in_fields(texts, forum, MATCHES)
+        return self._with_terms(rows, texts, forum).selectExpr("* EXCEPT (_terms)", f"inline({matches})")
+
+    def _with_terms(self, rows: DataFrame, texts: Sequence[str], forum: str | None) -> DataFrame:
+        return self._terms.attach(rows, _in_fields(texts, forum, ANCHORS), "_terms")
 
     @cached_property
-    def _terms(self) -> DataFrame:
-        fragment = f"if(length(lower(name)) < {FORUM_ANCHOR_LENGTH}, '', left(lower(name), {FORUM_ANCHOR_LENGTH}))"
+    def _terms(self) -> WordTable:
+        """Per anchor, its terms with the ``phrase`` that a field must contain."""
+        name_rules = f"""
+            stack(2, 'name', lower(regexp_extract(name, r'{WORD}', 0)), lower({edge_to_edge("name")}),
+                     'forum', regexp_extract(lower(name), '{FORUM_ANCHOR}', 0), lower(name))"""
         by_name = (
             self.lines.where("name != ''")
             .groupBy("name")
             .agg(F.expr("max_by(ticker, line_no) AS ticker"))
-            .selectExpr(
-                "name AS term",
-                "ticker",
-                "lower(name) AS phrase",
-                f"stack(2, 'name', lower(regexp_extract(name, r'{WORD}', 0)), 'forum', {fragment}) AS (rule, anchor)",
-            )
+            .selectExpr("name AS term", "ticker", f"{name_rules} AS (rule, anchor, phrase)")
         )
-        by_symbol = (
-            self.lines.where(rf"ticker RLIKE r'\A[A-Z]{{1,{self.max_symbol_length}}}\z'")
-            .selectExpr("ticker AS term", "ticker", "ticker AS phrase", "'symbol' AS rule", "lower(ticker) AS anchor")
-            .distinct()
+        by_symbol = self.lines.where(rf"ticker RLIKE r'\A[A-Z]{{1,{self.max_symbol_length}}}\z'").selectExpr(
+            "ticker AS term", "ticker", "'symbol'", "lower(ticker)", edge_to_edge("ticker")
         )
-        terms = by_name.union(by_symbol)
-        return self._join_side(terms.withColumns({"in_forum": F.expr("rule = 'forum'"), "pattern": whole_phrase_pattern("phrase")}))
+        terms = F.expr("collect_set(struct(rule, term, ticker, phrase))")
+        return WordTable(by_name.union(by_symbol).groupBy("anchor").agg(terms))
+
 
-    def _join_side(self, derived: DataFrame) -> DataFrame:
-        return F.broadcast(derived) if self._is_small else derived
+def _in_fields(texts: Sequence[str], forum: str | None, search: str) -> str:
+    """SQL for all that ``search`` finds in the text columns, with their word edges marked, and the forum column."""
+    fields = [f"named_struct('name', '{text}', 'is_forum', false, 'text', {mark_word_edges(text)})" for text in texts]
+    if forum:
+        fields.append(f"named_struct('name', '{forum}', 'is_forum', true, 'text', coalesce({forum}, ''))")
+    return f"flatten(transform(array({', '.join(fields)}), field -> {let(search, lowered='lower(field.text)')}))"

@@ -1,25 +1,18 @@
 """Two views of trade records: the price table, with a row per second, and the tape, with every trade."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tapetalk.functions.time import MAX_MILLIS, floor_time
-from tapetalk.operators.delivery import POSITION, WRITE_ORDER, with_position
+from tapetalk.functions.time import HOUR, MAX_MILLIS, floor_time
+from tapetalk.operators.delivery import DELIVERY_ORDER, POSITION, WRITE_ORDER, with_position
 from tapetalk.operators.ranking import first_per_key, last_per_key
 
 HAS_INSTANT = f"t BETWEEN -{MAX_MILLIS} AND {MAX_MILLIS}"
 ON_TAPE = f"p > 0 AND v > 0 AND {HAS_INSTANT}"
-TAPE_ORDER = ("trade_time", "seq")
 
-BAR_MEASURES = (
-    "min_by(price, struct(trade_time, seq)) AS open_price",
-    "max(price) AS high_price",
-    "min(price) AS low_price",
-    "max_by(price, struct(trade_time, seq)) AS close_price",
-    "count(*) AS trades",
-    "sum(volume) AS volume",
-    "sum(price * volume) / sum(volume) AS vwap",
-)
+# Trades have no id, so records that are equal in these columns are one trade.
+TRADE_IDENTITY = ("trade_time", "symbol", "price", "volume")
+TAPE_ORDER = ("trade_time", "seq")
 
 
 def price_writes(records: DataFrame) -> DataFrame:
@@ -63,10 +56,34 @@ def tape_writes(records: DataFrame) -> DataFrame:
 
 
 def tape_rows(records: DataFrame) -> DataFrame:
-    """The tape. Trades have no id, so records equal in symbol, time, price and volume are one trade."""
-    return first_per_key(tape_writes(records), ["trade_time", "symbol", "price", "volume"], ["received_at", "seq"])
+    """The tape: every trade as it was first delivered."""
+    return first_per_key(tape_writes(records), TRADE_IDENTITY, DELIVERY_ORDER)
+
+
+def distinct_trades(records: DataFrame) -> DataFrame:
+    """The time, symbol, price and volume of the tape's trades, which take no sort to find."""
+    return tape_writes(records).select(*TRADE_IDENTITY).distinct()
+
+
+def bar_measures() -> list[Column]:
+    """The aggregates of a bar over trades of the tape: open, high, low, close, trades, volume and vwap."""
+    order = F.struct(*TAPE_ORDER)
+    return [
+        F.min_by("price", order).alias("open_price"),
+        F.max("price").alias("high_price"),
+        F.min("price").alias("low_price"),
+        F.max_by("price", order).alias("close_price"),
+        F.count("*").alias("trades"),
+        F.sum("volume").alias("volume"),
+        F.expr("sum(price * volume) / sum(volume)").alias("vwap"),
+    ]
 
 
 def bars(tape: DataFrame, seconds: int, name: str) -> DataFrame:
-    """Open, high, low, close, trades, volume and vwap per symbol and period; ``name`` holds its start."""
-    return tape.groupBy(floor_time("trade_time", seconds).alias(name), "symbol").agg(*map(F.expr, BAR_MEASURES))
+    """One bar per symbol and period with a trade; the column ``name`` holds the period's start."""
+    return tape.groupBy(floor_time("trade_time", seconds).alias(name), "symbol").agg(*bar_measures())
+
+
+def hourly_bars(tape: DataFrame) -> DataFrame:
+    """One bar per symbol and ``hour``, with its ``hour_return`` from open to close."""
+    return bars(tape, HOUR, "hour").withColumn("hour_return", F.col("close_price") / F.col("open_price") - 1)

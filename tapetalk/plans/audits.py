@@ -2,9 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tapetalk.analytics import attribution, message_log, record_quality, trading
+from tapetalk.analytics import attribution, feeds, message_log, record_quality, trading
 from tapetalk.codecs.json_format import JsonCodec
+from tapetalk.operators.delivery import arrival_span
 from tapetalk.operators.posts import standing
+from tapetalk.operators.trades import distinct_trades
 from tapetalk.sources.capture import Capture
 
 
@@ -42,16 +44,37 @@ def approx_arrival_delay(spark: SparkSession, data_dir: str) -> DataFrame:
 def overwritten_volume_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trades and volume that the price table's one row per second hides."""
     capture = Capture(spark, data_dir)
-    return trading.overwritten_volume(capture.tape(), capture.prices())
+    return trading.overwritten_volume(distinct_trades(capture.table("trade_records")), capture.prices())
 
 
 def dictionary_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listed tickers that never trade or are never discussed, and traded symbols that are not listed."""
     capture = Capture(spark, data_dir)
-    return attribution.dictionary_coverage(capture.table("trade_records"), capture.table("submission_records"), capture.dictionary())
+    trades, submissions, _ = capture.record_tables()
+    return attribution.dictionary_coverage(trades, submissions, capture.dictionary())
 
 
 def ticker_forum_subscriptions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forum subscription that covers each ticker, and what the follow list misses of it."""
     capture = Capture(spark, data_dir)
     return attribution.forum_subscriptions(standing(capture.submission_mentions()), capture.table("followed_forums"))
+
+
+def stale_ticker_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored rows that still count a post for a ticker which its latest version no longer names."""
+    capture = Capture(spark, data_dir)
+    _, submissions, comments = capture.record_tables()
+    return attribution.stale_rows(submissions, comments, capture.dictionary())
+
+
+def frame_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the trade producer makes of every raw market frame and of every element in it."""
+    capture = Capture(spark, data_dir)
+    return feeds.frame_accounting(capture.table("trade_feed"), capture.dictionary())
+
+
+def poll_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the post producer, started at the first poll, makes of every poll."""
+    capture = Capture(spark, data_dir)
+    polls = capture.table("forum_polls")
+    return feeds.poll_accounting(polls, capture.table("followed_forums"), arrival_span(polls).first)

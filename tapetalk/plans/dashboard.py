@@ -9,36 +9,34 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapetalk.dashboard import board, panels
-from tapetalk.functions.time import arrival_span
+from tapetalk.functions.time import MILLIS, unix_second
+from tapetalk.operators.delivery import arrival_span
 from tapetalk.operators.posts import comment_mentions, standing
 from tapetalk.operators.trades import price_rows
-from tapetalk.plans.ingestion import load_comments, load_prices
 from tapetalk.session import run_concurrently
 from tapetalk.sources.capture import Capture
 from tapetalk.storage.store import Store
+from tapetalk.streaming.loaders import load_comments, load_prices
 from tapetalk.workspace import new_folder
 
 
 def panel_sentiment_gauge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every ticker's newest comment score and its trailing means."""
-    capture = Capture(spark, data_dir)
-    records, now = _live_records(capture, "comment_records")
-    return panels.sentiment_gauge(capture.analyzer().comment_rows(records), now)
+    return panels.sentiment_gauge(*_live_comments(Capture(spark, data_dir)))
 
 
 def oldest_comment_per_ticker(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every ticker's first retained comment."""
-    capture = Capture(spark, data_dir)
-    records, now = _live_records(capture, "comment_records")
-    return panels.oldest_comment(capture.analyzer().comment_rows(records), now)
+    return panels.oldest_comment(*_live_comments(Capture(spark, data_dir)))
 
 
 def panel_comment_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every ticker's scored comments of the last three hours, coloured by forum."""
     capture = Capture(spark, data_dir)
     records, now = _live_records(capture, "comment_records")
-    recent = records.where(F.col("created_utc") >= _unix_second(now - panels.COMMENT_SPAN))
-    return panels.comment_sentiment(capture.analyzer().comment_rows(recent), now, capture.table("forum_colours"))
+    recent = records.where(F.col("created_utc") >= unix_second(now - panels.COMMENT_SPAN))
+    comments = standing(capture.analyzer().comment_writes(recent))
+    return panels.comment_sentiment(comments, now, capture.table("forum_colours"))
 
 
 def panel_comment_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,7 +77,7 @@ def panel_volume_series(spark: SparkSession, data_dir: str) -> DataFrame:
 def dashboard_selected_ticker(spark: SparkSession, data_dir: str, ticker: str = "ZORV") -> DataFrame:
     """Write the price and comment tables, and refresh all seven panels for one ticker from them."""
     capture, store = Capture(spark, data_dir), Store(spark, new_folder(spark, "board"))
-    (_, prices_now), (_, comments_now), *_ = run_concurrently(
+    trading, talk, *_ = run_concurrently(
         spark,
         lambda: arrival_span(capture.table("trade_records")),
         lambda: arrival_span(capture.table("comment_records")),
@@ -87,19 +85,21 @@ def dashboard_selected_ticker(spark: SparkSession, data_dir: str, ticker: str =
         lambda: load_comments(capture, store.root),
     )
     store.register_views("board_")
-    return board.ticker_board(spark.table("board_prices"), spark.table("board_comments"), ticker, prices_now, comments_now)
+    prices, comments = spark.table("board_prices"), spark.table("board_comments")
+    return board.ticker_board(prices, comments, ticker, trading.last, talk.last)
 
 
 def _live_records(capture: Capture, table: str) -> tuple[DataFrame, datetime]:
     records = capture.table(table)
-    _, now = arrival_span(records)
+    now = arrival_span(records).last
     return panels.live(records, now, written="received_at"), now
 
 
-def _recent_prices(capture: Capture) -> tuple[DataFrame, datetime]:
-    records, now = _live_records(capture, "trade_records")
-    return price_rows(records.where(F.col("t") >= 1000 * _unix_second(now - panels.SERIES_SPAN))), now
+def _live_comments(capture: Capture) -> tuple[DataFrame, datetime]:
+    records, now = _live_records(capture, "comment_records")
+    return standing(capture.analyzer().comment_writes(records)), now
 
 
-def _unix_second(time: datetime) -> int:
-    return int(time.replace(microsecond=0).timestamp())
+def _recent_prices(capture: Capture) -> tuple[DataFrame, datetime]:
+    records, now = _live_records(capture, "trade_records")
+    return price_rows(records.where(F.col("t") >= MILLIS * unix_second(now - panels.SERIES_SPAN))), now

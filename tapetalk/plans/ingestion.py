@@ -1,24 +1,24 @@
 """Getting data in: the producers, the processor and the stored tables."""
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tapetalk.analytics.feeds import reconcile_archive
 from tapetalk.codecs.avro_format import AvroCodec
 from tapetalk.codecs.json_format import JsonCodec
 from tapetalk.codecs.messages import Codec
 from tapetalk.codecs.records import COMMENT, RECORD_TYPES, SUBMISSION, TRADE, RecordType
-from tapetalk.functions.time import arrival_span
-from tapetalk.operators.delivery import POSITION
+from tapetalk.dashboard.overview import ticker_overview
+from tapetalk.operators.delivery import POSITION, arrival_span
 from tapetalk.session import run_concurrently
 from tapetalk.sources.capture import Capture
 from tapetalk.sources.topics import FolderTopics
-from tapetalk.storage.keyed_table import KeyedTable
-from tapetalk.storage.store import COMMENTS, PRICES, SUBMISSIONS, Store
-from tapetalk.streaming.application import Application
-from tapetalk.streaming.loaders import PostLoader, PriceLoader, TapeLoader
+from tapetalk.storage.store import Store
+from tapetalk.streaming.application import run_application
+from tapetalk.streaming.loaders import load_comments, load_prices, load_submissions, load_tape
 from tapetalk.streaming.post_producer import PostProducer
 from tapetalk.streaming.processor import MessageValidator, TopicProcessor
 from tapetalk.streaming.republisher import RecordPublisher
@@ -28,26 +28,29 @@ from tapetalk.workspace import new_folder
 
 def publish_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the trade producer over the market feed, and decode what it published."""
-    capture, root, codec = Capture(spark, data_dir), new_folder(spark, "trades"), AvroCodec()
-    topics = FolderTopics(spark, f"{root}/topics")
-    producer = TradeProducer(spark, root, topics, f"{root}/archive", capture.dictionary(), codec)
-    producer.run(capture.stream("trade_feed"), f"{root}/progress")
-    published = codec.decode(topics.read(TRADE.topic))
+    published, _ = _produce_trades(Capture(spark, data_dir))
     return published.selectExpr("msg_partition AS seq", "msg_offset AS item", "topic", "msg_key", "trade.*")
 
 
+def archive_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the trade producer, and compare its archive with its topic trade by trade."""
+    published, archived = _produce_trades(Capture(spark, data_dir))
+    return reconcile_archive(published.select("trade.*"), archived)
+
+
 def publish_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the post producer from the moment of the first poll, and decode what it published."""
     capture, root, codec = Capture(spark, data_dir), new_folder(spark, "posts"), AvroCodec()
     topics = FolderTopics(spark, f"{root}/topics")
-    since, _ = arrival_span(capture.table("forum_polls"))
+    since = arrival_span(capture.table("forum_polls")).first
     producer = PostProducer(spark, root, topics, capture.table("followed_forums"), since, codec)
-    producer.run(capture.stream("forum_polls"), f"{root}/progress")
+    producer.run(capture.stream("forum_polls", in_order=True), f"{root}/progress")
+    common = ("id", "subreddit", "score", "created_utc")
     return codec.decode(topics.read(SUBMISSION.topic).union(topics.read(COMMENT.topic))).selectExpr(
         "msg_partition AS seq",
         "topic",
         "msg_key",
-        *(f"coalesce(submission.{name}, comment.{name}) AS {name}" for name in ("id", "subreddit", "score", "created_utc")),
+        *(f"coalesce(submission.{name}, comment.{name}) AS {name}" for name in common),
         "coalesce(submission.title, comment.submissiontitle) AS title",
         "coalesce(submission.selftext, comment.submissionselftext) AS selftext",
         "comment.body",
@@ -61,7 +64,8 @@ def encode_avro_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     topics = FolderTopics(spark, f"{root}/topics")
 
     def republish(record: RecordType) -> DataFrame:
-        RecordPublisher(spark, root, topics, record, AvroCodec()).write_batch(capture.table(f"{record.name}_records"), "all")
+        publisher = RecordPublisher(spark, root, topics, record, AvroCodec())
+        publisher.write_batch(capture.table(f"{record.name}_records"), "all")
         return topics.read(record.topic)
 
     published = run_concurrently(spark, *(partial(republish, record) for record in RECORD_TYPES.values()))
@@ -73,7 +77,7 @@ def quarantine_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     root = new_folder(spark, "validate")
     validator = MessageValidator(spark, root, JsonCodec())
     validator.run(Capture(spark, data_dir).stream("broker_log"), f"{root}/progress")
-    return validator.rejected.read().withColumn("msg_partition", F.expr("int(msg_partition)")).drop("msg_key")
+    return validator.rejected.read().withColumn("msg_partition", F.col("msg_partition").cast("int")).drop("msg_key")
 
 
 def process_topics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,13 +93,13 @@ def process_avro_topics(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_skip_backlog(spark: SparkSession, data_dir: str, running_for: timedelta = timedelta(hours=24)) -> DataFrame:
     """Start the processor a day before the log ends, and summarise what it stores per table and ticker."""
     capture = Capture(spark, data_dir)
-    _, end = arrival_span(capture.table("broker_log"))
-    store = _process(capture, "broker_log", JsonCodec(), after=end - running_for)
-    return store.listing().groupBy("store", "ticker").agg(
-        F.expr("count(*) AS stored_rows"),
-        F.expr("min(event_time) AS first_event"),
-        F.expr("max(event_time) AS last_event"),
-        F.expr("min(written_at) AS first_write"),
+    start = arrival_span(capture.table("broker_log")).last - running_for
+    stored = _process(capture, "broker_log", JsonCodec(), start).listing()
+    return stored.groupBy("store", "ticker").agg(
+        F.count("*").alias("stored_rows"),
+        F.min("event_time").alias("first_event"),
+        F.max("event_time").alias("last_event"),
+        F.min("written_at").alias("first_write"),
     )
 
 
@@ -116,47 +120,28 @@ def store_comments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def store_trade_tape(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the trade records into the tape, and return it."""
-    root = new_folder(spark, "tape")
-    loader = TapeLoader(spark, root)
-    loader.run(Capture(spark, data_dir).stream("trade_records"), f"{root}/progress")
-    return loader.table.read()
+    return load_tape(Capture(spark, data_dir), new_folder(spark, "tape")).read()
 
 
 def feeds_to_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole application over both raw feeds, and return the overview at their end."""
     capture = Capture(spark, data_dir)
     polls, frames = capture.table("forum_polls"), capture.table("trade_feed")
-    (since, _), (_, now) = run_concurrently(spark, lambda: arrival_span(polls), lambda: arrival_span(polls, frames))
-    followed = capture.table("followed_forums")
-    application = Application(spark, new_folder(spark, "application"), capture.analyzer(), followed, since, AvroCodec())
-    application.run(capture.stream("trade_feed"), capture.stream("forum_polls"))
-    return application.overview(now)
-
+    polling, both = run_concurrently(spark, lambda: arrival_span(polls), lambda: arrival_span(polls, frames))
+    store = run_application(capture, new_folder(spark, "application"), polling.first, AvroCodec())
+    return ticker_overview(*(table.read() for table in store.tables), both.last)
 
-def load_prices(capture: Capture, root: str) -> KeyedTable:
-    """Bring the price table under ``root`` up to date with the capture's trade records."""
-    table = KeyedTable(capture.spark, root, PRICES)
-    PriceLoader(table).run(capture.stream("trade_records"), f"{root}/progress/prices")
-    return table
 
-
-def load_submissions(capture: Capture, root: str) -> KeyedTable:
-    """Bring the submission table under ``root`` up to date with the capture's submission records."""
-    table = KeyedTable(capture.spark, root, SUBMISSIONS)
-    loader = PostLoader(table, capture.analyzer().submission_writes)
-    loader.run(capture.stream("submission_records"), f"{root}/progress/submissions")
-    return table
-
-
-def load_comments(capture: Capture, root: str) -> KeyedTable:
-    """Bring the comment table under ``root`` up to date with the capture's comment records."""
-    table = KeyedTable(capture.spark, root, COMMENTS)
-    loader = PostLoader(table, capture.analyzer().comment_writes)
-    loader.run(capture.stream("comment_records"), f"{root}/progress/comments")
-    return table
+def _produce_trades(capture: Capture) -> tuple[DataFrame, DataFrame]:
+    """The decoded messages that the trade producer publishes, and the trades that it archives."""
+    root, codec = new_folder(capture.spark, "trades"), AvroCodec()
+    topics = FolderTopics(capture.spark, f"{root}/topics")
+    producer = TradeProducer(capture.spark, root, topics, f"{root}/archive", capture.dictionary(), codec)
+    producer.run(capture.stream("trade_feed"), f"{root}/progress")
+    return codec.decode(topics.read(TRADE.topic)), producer.archive.read()
 
 
-def _process(capture: Capture, log: str, codec: Codec, **options) -> Store:
+def _process(capture: Capture, log: str, codec: Codec, after: datetime | None = None) -> Store:
     store = Store(capture.spark, new_folder(capture.spark, "store"))
-    TopicProcessor(store, capture.analyzer(), codec, **options).run(capture.stream(log), f"{store.root}/progress")
+    TopicProcessor(store, capture.analyzer(), codec, after=after).run(capture.stream(log), f"{store.root}/progress")
     return store

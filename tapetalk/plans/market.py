@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tapetalk.analytics import impact, network, trading
-from tapetalk.operators.posts import POST_KEY
+from tapetalk.analytics import impact, network, signals, trading
+from tapetalk.operators.posts import POST_KEY, standing
+from tapetalk.operators.trades import distinct_trades
 from tapetalk.sources.capture import Capture
 from tapetalk.storage.keyed_table import KeyedTable
 from tapetalk.workspace import new_folder
@@ -54,20 +55,36 @@ def comment_price_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 def submission_volume_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """A ticker's trading in the half hour before and after each submission about it."""
     capture = Capture(spark, data_dir)
-    return impact.volume_impact(capture.submissions().select(*POST_KEY, "title_sentiment_score"), capture.tape())
+    submissions = capture.scorer().with_scores(standing(capture.submission_mentions()), ["title"])
+    trades = distinct_trades(capture.table("trade_records"))
+    return impact.volume_impact(submissions.select(*POST_KEY, "title_sentiment_score"), trades)
 
 
 def sentiment_return_lead_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each ticker's hourly sentiment leads its returns or follows them."""
     capture = Capture(spark, data_dir)
-    return impact.lead_lag(impact.hourly_facts(capture.tape(), capture.comments()))
+    return signals.lead_lag(impact.hourly_facts(capture.tape(), capture.comments()))
 
 
 def returns_by_sentiment_decile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The returns that followed comments, by decile of their sentiment."""
     capture = Capture(spark, data_dir)
     comments = capture.comments().select("ticker", "created_utc", "body_sentiment_score")
-    return impact.returns_by_decile(impact.price_impact(comments, capture.tape(), minutes=(30,)))
+    return signals.returns_by_decile(impact.price_impact(comments, capture.tape(), minutes=(30,)))
+
+
+def forum_hit_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each forum's comments called the direction of the next half hour."""
+    capture = Capture(spark, data_dir)
+    comments = capture.comments().where("body_sentiment_score != 0")
+    calls = comments.select("ticker", "created_utc", "subreddit", "body_sentiment_score")
+    return signals.forum_hit_rates(impact.price_impact(calls, capture.tape(), minutes=(30,)))
+
+
+def overnight_sentiment_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each ticker's opening gaps beside the sentiment that built up while the market was closed."""
+    capture = Capture(spark, data_dir)
+    return signals.overnight_gaps(capture.tape(), capture.comments())
 
 
 def co_mention_return_correlation(spark: SparkSession, data_dir: str) -> DataFrame:

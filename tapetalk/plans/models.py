@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tapetalk.analytics.impact import hourly_facts, price_impact
 from tapetalk.learning import hourly_models, lexicons, themes, trading_profiles, votes
 from tapetalk.operators.posts import standing
+from tapetalk.operators.trades import distinct_trades
 from tapetalk.sources.capture import Capture
 
 
@@ -18,7 +19,8 @@ def learn_market_lexicon(spark: SparkSession, data_dir: str) -> DataFrame:
     """A weight per word, from the price moves that followed the comments using it."""
     capture = Capture(spark, data_dir)
     comments = standing(capture.comment_mentions()).selectExpr("ticker", "created_utc", "source_offset AS seq")
-    return lexicons.market_lexicon(price_impact(comments, capture.tape(), minutes=(30,)), capture.table("comment_records"))
+    impact = price_impact(comments, capture.tape(), minutes=(30,))
+    return lexicons.market_lexicon(impact, capture.table("comment_records"))
 
 
 def learn_sentiment_beta(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,11 +43,12 @@ def learn_comment_votes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cluster_trading_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Four groups of symbols by the time of day at which they trade."""
-    return trading_profiles.cluster_profiles(trading_profiles.hourly_profiles(Capture(spark, data_dir).tape()))
+    trades = distinct_trades(Capture(spark, data_dir).table("trade_records"))
+    return trading_profiles.cluster_profiles(trading_profiles.hourly_profiles(trades))
 
 
 def discussion_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ticker's mix of themes and their sentiment."""
     capture = Capture(spark, data_dir)
-    posts = themes.scored_posts(capture.table("submission_records"), capture.table("comment_records"), capture.analyzer())
-    return themes.ticker_themes(posts)
+    _, submissions, comments = capture.record_tables()
+    return themes.ticker_themes(themes.scored_posts(submissions, comments, capture.analyzer()))

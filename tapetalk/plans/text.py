@@ -1,11 +1,11 @@
 """Reading posts: the companies that they name and the sentiment that they carry."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tapetalk.analytics import attribution, vocabulary
-from tapetalk.operators.posts import SUBMISSION_TEXTS, standing
+from tapetalk.operators.distribution import spread
+from tapetalk.operators.posts import COMMENT_TEXTS, SUBMISSION_TEXTS, standing, with_comment_scores
 from tapetalk.operators.sentiment import score_column
 from tapetalk.sources.capture import Capture
 
@@ -13,13 +13,15 @@ from tapetalk.sources.capture import Capture
 def extract_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The companies of every submission record, by symbol, company name or forum name."""
     capture = Capture(spark, data_dir)
-    return attribution.submission_tickers(capture.table("submission_records"), capture.dictionary())
+    named = capture.dictionary().with_tickers(spread(capture.table("submission_records")), SUBMISSION_TEXTS)
+    return named.select("seq", "id", "submission_tickers")
 
 
 def ticker_match_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Why each submission record got each of its tickers."""
+    """Why each submission record got each of its tickers: the term, the field and the rule."""
     capture = Capture(spark, data_dir)
-    return attribution.match_evidence(capture.table("submission_records"), capture.dictionary())
+    found = capture.dictionary().evidence(spread(capture.table("submission_records")), SUBMISSION_TEXTS)
+    return found.select("seq", "field", "rule", "term", "ticker", "id")
 
 
 def comment_own_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,42 +33,46 @@ def comment_own_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
 def unknown_symbol_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dollar-tagged symbols that the dictionary should perhaps learn."""
     capture = Capture(spark, data_dir)
-    return attribution.unknown_symbols(capture.table("submission_records"), capture.table("comment_records"), capture.dictionary())
+    _, submissions, comments = capture.record_tables()
+    return attribution.unknown_symbols(submissions, comments, capture.dictionary())
 
 
 def score_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The plain score of every comment record, with its number of lexicon words."""
     capture = Capture(spark, data_dir)
-    scored = capture.scorer().with_scores(capture.table("comment_records"), ["seq"], ["body"])
-    return scored.selectExpr("seq", "id", "matched_words", "body_sentiment_score AS sentiment_score")
+    counted = capture.scorer().with_word_counts(spread(capture.table("comment_records")), "body")
+    return counted.select("seq", "id", "matched_words", "sentiment_score")
 
 
 def score_sentiment_context(spark: SparkSession, data_dir: str) -> DataFrame:
     """The score of every comment record with capitals, boosters, negation, "but" and exclamation marks."""
-    capture = Capture(spark, data_dir)
-    scored = capture.scorer("context").with_scores(capture.table("comment_records"), ["seq"], ["body"])
+    capture = Capture(spark, data_dir, rules="context")
+    scored = capture.scorer().with_scores(spread(capture.table("comment_records")), ["body"])
     return scored.selectExpr("seq", "id", "body_sentiment_score AS sentiment_score")
 
 
 def score_sentiment_full_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``source, seq, id, field, sentiment_score`` for every title, self text and body, by the complete rules."""
-    capture = Capture(spark, data_dir)
-    scorer = capture.scorer("full")
+    """The score of every text of every post record by the model's complete rules.
+
+    Rows are ``source, seq, id, field, sentiment_score``: two per submission and three per comment.
+    """
+    capture = Capture(spark, data_dir, rules="full")
+    scorer = capture.scorer()
 
-    def scores(source: str, table: str, fields: tuple[str, ...]) -> DataFrame:
-        pairs = ", ".join(f"'{field}', {score_column(field)}" for field in fields)
-        return scorer.with_scores(capture.table(table), ["seq"], fields).selectExpr(
-            f"'{source}' AS source", "seq", "id", f"stack({len(fields)}, {pairs}) AS (field, sentiment_score)"
-        )
+    def per_field(scored: DataFrame, source: str, fields: tuple[str, ...]) -> DataFrame:
+        scores = [F.col(score_column(field)).alias(field) for field in fields]
+        return scored.unpivot([F.lit(source).alias("source"), "seq", "id"], scores, "field", "sentiment_score")
 
-    posts = [("submissions", "submission_records", SUBMISSION_TEXTS), ("comments", "comment_records", ("body",))]
-    return reduce(DataFrame.union, (scores(*kind) for kind in posts))
+    submissions = scorer.with_scores(spread(capture.table("submission_records")), SUBMISSION_TEXTS)
+    comments = with_comment_scores(capture.table("comment_records"), scorer)
+    threads = per_field(submissions, "submissions", SUBMISSION_TEXTS)
+    return threads.union(per_field(comments, "comments", COMMENT_TEXTS))
 
 
 def sentiment_word_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten words that move each ticker's comment sentiment most."""
     capture = Capture(spark, data_dir)
-    return vocabulary.moving_words(standing(capture.comment_mentions()), capture.scorer())
+    return vocabulary.moving_words(standing(capture.comment_mentions()), capture.table("lexicon"))
 
 
 def ticker_distinctive_words(spark: SparkSession, data_dir: str) -> DataFrame:

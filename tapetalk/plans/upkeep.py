@@ -4,14 +4,14 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tapetalk.functions.time import arrival_span
+from tapetalk.operators.delivery import arrival_span
 from tapetalk.operators.trades import price_writes
-from tapetalk.plans.ingestion import load_comments, load_prices, load_submissions
 from tapetalk.session import run_concurrently
 from tapetalk.sources.capture import Capture
 from tapetalk.storage import upkeep
 from tapetalk.storage.keyed_table import KeyedTable
 from tapetalk.storage.store import PRICES, Store
+from tapetalk.streaming.loaders import load_comments, load_prices, load_submissions
 from tapetalk.workspace import new_folder
 
 
@@ -19,8 +19,8 @@ def expire_stores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the three tables, and expire them as of the last record's arrival."""
     capture, store = Capture(spark, data_dir), Store(spark, new_folder(spark, "expire"))
     loads = (partial(load, capture, store.root) for load in (load_prices, load_submissions, load_comments))
-    (_, now), *_ = run_concurrently(spark, lambda: arrival_span(*capture.record_tables()), *loads)
-    return upkeep.expire(store, now)
+    arrivals, *_ = run_concurrently(spark, lambda: arrival_span(*capture.record_tables()), *loads)
+    return upkeep.expire(store, arrivals.last)
 
 
 def compact_price_store(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,5 +32,5 @@ def compact_price_store(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rescore_comment_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the comment table with the plain scorer, and move it to the context scorer."""
-    capture = Capture(spark, data_dir)
-    return upkeep.rescore_comments(load_comments(capture, new_folder(spark, "rescore")), capture.scorer("context"))
+    table = load_comments(Capture(spark, data_dir), new_folder(spark, "rescore"))
+    return upkeep.rescore_comments(table, Capture(spark, data_dir, rules="context").scorer())

@@ -1,35 +1,58 @@
 """A capture: one folder with a ``<name>.parquet`` file or folder for each input table."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tapetalk.operators.posts import PostAnalyzer, comment_mentions, submission_mentions
-from tapetalk.operators.sentiment import ContextScorer, LexiconScorer
+from tapetalk.operators.posts import PostAnalyzer, comment_mentions, standing, submission_mentions
+from tapetalk.operators.sentiment import LexiconScorer
+from tapetalk.operators.sentiment_context import ContextScorer
 from tapetalk.operators.sentiment_rules import FullRuleScorer
 from tapetalk.operators.tickers import TickerDictionary
 from tapetalk.operators.trades import price_rows, tape_rows
 from tapetalk.sources.tables import SCHEMAS, read_table, stream_table
+from tapetalk.sources.ticker_csv import read_ticker_csv
 
-FILES_PER_BATCH = "spark.tapetalk.filesPerBatch"
+BATCH_BYTES = "spark.tapetalk.batchBytes"
+BATCH_BYTES_PER_CORE = 512 << 20
 RULE_SCORERS = {"context": ContextScorer, "full": FullRuleScorer}
 
 
 @dataclass(frozen=True)
 class Capture:
-    """Reads the tables of a capture, and derives from its records what the stored tables would hold."""
+    """Reads the tables of a capture, and derives from its records what the stored tables would hold.
+
+    ``paths`` names tables that lie elsewhere. ``rules`` chooses the scorer: ``plain``, ``context`` or
+    ``full``. With ``tolerate_loss``, streams pass over files that vanish before they are read.
+    """
 
     spark: SparkSession
-    folder: str
+    folder: str | None
+    paths: dict[str, str] = field(default_factory=dict)
+    rules: str = "plain"
+    tolerate_loss: bool = False
+
+    def path(self, name: str) -> str:
+        """Where an input table lies."""
+        if name not in self.paths and self.folder is None:
+            raise ValueError(f"no location is given for the table {name}")
+        return self.paths.get(name) or f"{self.folder}/{name}.parquet"
 
     def table(self, name: str) -> DataFrame:
-        """An input table under its declared schema."""
-        return read_table(self.spark, f"{self.folder}/{name}.parquet", SCHEMAS[name])
+        """An input table under its declared schema. The dictionary may also be a CSV file."""
+        if name == "tickers" and self.path(name).lower().endswith(".csv"):
+            return read_ticker_csv(self.spark, self.path(name))
+        return read_table(self.spark, self.path(name), SCHEMAS[name])
+
+    def stream(self, name: str, in_order: bool = False) -> DataFrame:
+        """An input table as a stream, in batches of at most ``spark.tapetalk.batchBytes``.
 
-    def stream(self, name: str) -> DataFrame:
-        """An input table as a stream. The setting ``spark.tapetalk.filesPerBatch`` bounds its batches."""
-        files = int(self.spark.conf.get(FILES_PER_BATCH, "0"))
-        return stream_table(self.spark, f"{self.folder}/{name}.parquet", SCHEMAS[name], files)
+        Files that are there together need not be in delivery order. For a job that needs its batches
+        ``in_order`` they therefore form a single batch.
+        """
+        default = self.spark.sparkContext.defaultParallelism * BATCH_BYTES_PER_CORE
+        bound = None if in_order else int(self.spark.conf.get(BATCH_BYTES, str(default)))
+        return stream_table(self.spark, self.path(name), SCHEMAS[name], bound, self.tolerate_loss)
 
     def record_tables(self) -> list[DataFrame]:
         """The trade, submission and comment records."""
@@ -39,14 +62,14 @@ class Capture:
         """The company dictionary."""
         return TickerDictionary(self.table("tickers"))
 
-    def scorer(self, rules: str = "plain") -> LexiconScorer:
-        """The ``plain``, ``context`` or ``full`` scorer."""
-        if rules == "plain":
+    def scorer(self) -> LexiconScorer:
+        """The sentiment scorer."""
+        if self.rules == "plain":
             return LexiconScorer(self.table("lexicon"))
-        return RULE_SCORERS[rules](self.table("lexicon"), self.table("word_modifiers"))
+        return RULE_SCORERS[self.rules](self.table("lexicon"), self.table("word_modifiers"))
 
     def analyzer(self) -> PostAnalyzer:
-        """The dictionary with the plain scorer."""
+        """The dictionary with the scorer."""
         return PostAnalyzer(self.dictionary(), self.scorer())
 
     def prices(self) -> DataFrame:
@@ -59,11 +82,11 @@ class Capture:
 
     def submissions(self) -> DataFrame:
         """The rows of the submission table."""
-        return self.analyzer().submission_rows(self.table("submission_records"))
+        return standing(self.analyzer().submission_writes(self.table("submission_records")))
 
     def comments(self) -> DataFrame:
-        """The rows of the comment table, with the score of their body."""
-        return self.analyzer().comment_rows(self.table("comment_records"))
+        """The rows of the comment table."""
+        return standing(self.analyzer().comment_writes(self.table("comment_records")))
 
     def submission_mentions(self) -> DataFrame:
         """One unscored row per submission record and ticker."""

@@ -31,15 +31,16 @@ def read_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 
 def stream_table(
-    spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None, tolerate_loss: bool = False
+    spark: SparkSession, path: str, schema: str, batch_bytes: int | None = None, tolerate_loss: bool = False
 ) -> DataFrame:
     """A Parquet file or growing folder as a stream.
 
-    With ``tolerate_loss``, files that vanish between being listed and being read are passed over.
+    A batch takes files up to ``batch_bytes``, and at least one; without a bound, all that are new. With
+    ``tolerate_loss``, files that vanish between being listed and being read are passed over.
     """
     reader = spark.readStream.schema(schema).options(ignoreMissingFiles=tolerate_loss, recursiveFileLookup=True)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    if batch_bytes:
+        reader = reader.option("maxBytesPerTrigger", batch_bytes)
     # The file source insists that a plain path is a folder; a pattern may match a single file too.
     parent, separator, name = path.rstrip("/").rpartition("/")
     return reader.parquet(f"{parent}{separator}{{{name}}}")

@@ -7,6 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tapetalk.codecs.records import RECORD_TYPES
 from tapetalk.storage.batch_folder import BatchFolder
 
+KAFKA_SCHEME = "kafka://"
+BATCH_MESSAGES_PER_CORE = 1_000_000
+
 PUBLISHED = {
     "topic": "string",
     "seq": "bigint",
@@ -58,13 +61,15 @@ class KafkaTopics(Topics):
     """
 
     def __init__(self, spark: SparkSession, servers: str, starting_offsets: str = "latest"):
+        cores = spark.sparkContext.defaultParallelism
         self._spark = spark
         self._connection = {"kafka.bootstrap.servers": servers}
         self.read_options = self._connection | {
             "subscribe": ",".join(RECORD_TYPES),
             "startingOffsets": starting_offsets,
             "failOnDataLoss": "false",
-            "minPartitions": str(spark.sparkContext.defaultParallelism),
+            "minPartitions": str(cores),
+            "maxOffsetsPerTrigger": str(cores * BATCH_MESSAGES_PER_CORE),
         }
 
     def publish(self, messages: DataFrame, topic: str, batch: str) -> None:
@@ -74,6 +79,13 @@ class KafkaTopics(Topics):
         return from_kafka(self._spark.readStream.format("kafka").options(**self.read_options).load())
 
 
+def open_topics(spark: SparkSession, location: str, starting_offsets: str = "latest") -> Topics:
+    """The topics at ``kafka://host:port,host:port``, or else in the folder ``location``."""
+    if location.startswith(KAFKA_SCHEME):
+        return KafkaTopics(spark, location.removeprefix(KAFKA_SCHEME), starting_offsets)
+    return FolderTopics(spark, location)
+
+
 def to_kafka(messages: DataFrame) -> DataFrame:
     """Published messages as the rows of Spark's Kafka sink, each task sending in delivery order."""
     in_order = messages.sortWithinPartitions("received_at", "seq", "item")

@@ -52,5 +52,11 @@ class Folder:
             stream.close()
         return self.publish(staged, name)
 
+    def first_text(self, name: str, text: str) -> str:
+        """The content of a file, which is created with ``text`` if it is absent."""
+        if not self.exists(name) and self.publish_text(name, text):
+            return text
+        return self.read_text(name)
+
     def _locate(self, name: str):
         return self._hadoop_path(self / name)

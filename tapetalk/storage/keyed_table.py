@@ -15,12 +15,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapetalk.functions.time import DAY, period_number
+from tapetalk.operators.distribution import join_lookup
 from tapetalk.operators.ranking import first_per_key
 from tapetalk.session import session_setting
 from tapetalk.storage.files import Folder
 from tapetalk.storage.manifest import Manifests, Part
 
 PARTS_PER_MERGE = 8
+MAX_LISTED_KEYS = 1_000
 
 
 @dataclass(frozen=True)
@@ -39,6 +41,11 @@ class TableSpec:
     version: tuple[str, ...] = ()
     first_wins: bool = False
 
+    @property
+    def owner(self) -> str:
+        """The first key column: the company or thread that a row belongs to."""
+        return self.key[0]
+
 
 class KeyedTable:
     """The table ``spec.name`` below ``root``. Opening it creates it if absent and keeps existing rows."""
@@ -48,8 +55,7 @@ class KeyedTable:
         self._folder = Folder(spark, f"{root}/{spec.name}")
         self._manifests = Manifests(self._folder)
         definition = json.dumps(asdict(spec), indent=1)
-        created = not self._folder.exists("table.json") and self._folder.publish_text("table.json", definition)
-        if not created and self._folder.read_text("table.json") != definition:
+        if self._folder.first_text("table.json", definition) != definition:
             raise ValueError(f"{self._folder.path} holds a table with another definition")
 
     def parts(self, days: Container[int] | None = None) -> list[Part]:
@@ -64,9 +70,22 @@ class KeyedTable:
         """One row per key. Filters and semi-joins on key columns reach the files."""
         return self._standing(self.parts(days)).drop("_write")
 
-    def read_versions(self, days: Container[int] | None = None) -> DataFrame:
+    def read_versions(self) -> DataFrame:
         """All rows in the files, superseded ones included, without a shuffle."""
-        return self._scan(self.parts(days)).drop("_write")
+        return self._scan(self.parts()).drop("_write")
+
+    def read_for(self, owners: DataFrame) -> DataFrame:
+        """The rows whose first key column has a value that ``owners`` has in its column of that name.
+
+        A few values become a filter, for which Parquet skips most of the files; more are joined.
+        """
+        if self.is_empty():
+            return self.read()
+        wanted = owners.select(self.spec.owner).dropna().distinct()
+        listed = [value for (value,) in wanted.take(MAX_LISTED_KEYS + 1)]
+        if len(listed) <= MAX_LISTED_KEYS:
+            return self.read().where(F.col(self.spec.owner).isin(listed))
+        return join_lookup(self.read(), wanted, [self.spec.owner], "left_semi")
 
     def upsert(self, rows: DataFrame) -> DataFrame:
         """Write ``rows`` by column name, and return what was written, read from the new files."""
@@ -81,8 +100,7 @@ class KeyedTable:
 
     def compact(self) -> None:
         """Rewrite every day that needs merging as one part with one row per key."""
-        parts = _overlapping(self.parts())
-        if parts:
+        if parts := _overlapping(self.parts()):
             self._write(self._standing(parts), replacing=parts)
 
     def rewrite(self, change: Callable[[DataFrame], DataFrame], days: Container[int] | None = None) -> None:
@@ -101,7 +119,7 @@ class KeyedTable:
         if days := self._days_of(keys):
             self.rewrite(change, days)
 
-    def delete_where(self, condition: Column) -> None:
+    def delete_versions(self, condition: Column) -> None:
         """Remove the versions that meet ``condition``, rewriting only the days that have any."""
         if parts := self.parts(self._days_of(self.read_versions().where(condition))):
             self._write(self._standing(parts, ~F.coalesce(condition, F.lit(False))), replacing=parts)
@@ -109,8 +127,7 @@ class KeyedTable:
     def unused_folders(self) -> list[str]:
         """Data folders that the table no longer uses, to be removed when no job is running on it."""
         used = {part.path for part in self.parts()}
-        writes = (f"data/{write}" for write in self._folder.names("data"))
-        present = (f"{write}/{name}" for write in writes for name in self._folder.names(write) if "=" in name)
+        present = (path for write in self._folder.names("data") for path in self._day_folders(f"data/{write}"))
         return [self._folder / path for path in present if path not in used]
 
     def _day(self) -> Column:
@@ -119,6 +136,9 @@ class KeyedTable:
     def _days_of(self, rows: DataFrame) -> set[int]:
         return {day for (day,) in rows.select(self._day()).distinct().collect()}
 
+    def _day_folders(self, write: str) -> list[str]:
+        return [f"{write}/{name}" for name in self._folder.names(write) if name.startswith("epoch_day=")]
+
     def _stamped(self, rows: DataFrame, write: int | None = None) -> DataFrame:
         write = self._manifests.current()[0] + 1 if write is None else write
         columns = (f"cast(`{name}` AS {kind}) AS `{name}`" for name, kind in self.spec.columns.items())
@@ -131,6 +151,7 @@ class KeyedTable:
 
     def _resolve(self, rows: DataFrame) -> DataFrame:
         by_version = map(F.asc if self.spec.first_wins else F.desc, self.spec.version)
+        # Spark sorts fastest when the leading column tells most rows apart.
         time_first = sorted(self.spec.key, key=lambda column: column != self.spec.time)
         return first_per_key(rows, time_first, [*by_version, F.desc("_write")])
 
@@ -144,14 +165,16 @@ class KeyedTable:
         layout = ["epoch_day", *self.spec.key]
         if unique:
             # Ranges of the whole key keep a symbol's day together, yet split a hot symbol evenly.
-            dealt = rows.repartitionByRange(*layout) if self.spec.time else rows.hint("rebalance", self.spec.key[0])
+            dealt = rows.repartitionByRange(*layout) if self.spec.time else rows.hint("rebalance", *self.spec.key)
             rows = dealt.sortWithinPartitions(*layout)
         target = f"data/{uuid.uuid4().hex}"
         # Spark's default timestamp encoding has no statistics, so time filters could skip nothing.
         with session_setting(rows.sparkSession, "spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS"):
             rows.write.partitionBy("epoch_day").parquet(self._folder / target)
-        paths = [f"{target}/{name}" for name in self._folder.names(target) if name.startswith("epoch_day=")]
-        written = [Part(path, int(path.rpartition("=")[2]), self._folder.size(path), unique) for path in paths]
+        written = [
+            Part(path, int(path.rpartition("=")[2]), self._folder.size(path), unique)
+            for path in self._day_folders(target)
+        ]
         if written or replacing:
             self._manifests.commit(written, replacing)
         return written
@@ -161,8 +184,7 @@ class KeyedTable:
         tiers = defaultdict(list)
         for part in self.parts():
             tiers[part.day, int(math.log(part.size, PARTS_PER_MERGE))].append(part)
-        crowded = [part for tier in tiers.values() if len(tier) >= PARTS_PER_MERGE for part in tier]
-        if crowded:
+        if crowded := [part for tier in tiers.values() if len(tier) >= PARTS_PER_MERGE for part in tier]:
             self._write(self._standing(crowded), replacing=crowded)
 
 

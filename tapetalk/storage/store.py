@@ -95,12 +95,21 @@ class Store:
 
     def listing(self) -> DataFrame:
         """The keys, write times and measures of all three tables in one list; null where none applies."""
+        post = ("ticker", "created_utc AS event_time", "id", "written_at")
         prices = self.prices.read().selectExpr(
-            "'prices' AS store", "symbol AS ticker", "timestamp AS event_time", "'' AS id", "written_at", "price", "volume"
+            "'prices' AS store",
+            "symbol AS ticker",
+            "timestamp AS event_time",
+            "'' AS id",
+            "written_at",
+            "price",
+            "volume",
         )
-        post = ("ticker", "created_utc AS event_time", "id", "written_at")
         submissions = self.submissions.read().selectExpr(
-            "'submissions' AS store", *post, "title_sentiment_score AS title_score", "selftext_sentiment_score AS selftext_score"
+            "'submissions' AS store",
+            *post,
+            "title_sentiment_score AS title_score",
+            "selftext_sentiment_score AS selftext_score",
         )
         comments = self.comments.read().selectExpr(
             "'comments' AS store",

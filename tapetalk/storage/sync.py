@@ -1,19 +1,20 @@
 """Bring some rows of a table to a wanted state, touching only the rows that differ."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tapetalk.storage.keyed_table import KeyedTable
 from tapetalk.workspace import cached
 
 
 def differences(stored: DataFrame, wanted: DataFrame, key: tuple[str, ...]) -> DataFrame:
-    """``key``, ``action`` (insert, update or delete) and the structs ``old`` and ``new`` of the other columns."""
-    values = f"struct({', '.join(column for column in wanted.columns if column not in key)})"
+    """``key``, the structs ``old`` and ``new`` of the other columns, and ``action``: insert, update or delete."""
+    values = F.struct(*(column for column in wanted.columns if column not in key))
     return (
-        stored.selectExpr(*key, f"{values} AS old")
-        .join(wanted.selectExpr(*key, f"{values} AS new"), list(key), "full")
+        stored.select(*key, values.alias("old"))
+        .join(wanted.select(*key, values.alias("new")), list(key), "full")
         .where("NOT old <=> new")
-        .selectExpr("*", "CASE WHEN old IS NULL THEN 'insert' WHEN new IS NULL THEN 'delete' ELSE 'update' END AS action")
+        .withColumn("action", F.when(F.isnull("old"), "insert").when(F.isnull("new"), "delete").otherwise("update"))
     )
 
 

@@ -13,38 +13,33 @@ from pyspark.sql import functions as F
 from tapetalk.functions.time import DAY, period_number, utc_day
 from tapetalk.operators.delivery import POSITION, with_position
 from tapetalk.operators.posts import (
+    COMMENT_TEXTS,
     POST_KEY,
-    THREAD_TEXTS,
     PostAnalyzer,
     comment_mentions,
     standing,
-    with_thread_digest,
-    with_thread_scores,
+    with_comment_scores,
 )
-from tapetalk.operators.sentiment import LexiconScorer, score_column
+from tapetalk.operators.sentiment import Scorer, score_column
 from tapetalk.session import run_concurrently
 from tapetalk.storage.keyed_table import KeyedTable
 from tapetalk.storage.store import RETENTION, Store
 from tapetalk.storage.sync import differences
 from tapetalk.workspace import materialize
 
-COMMENT_SCORES = tuple(map(score_column, ("body", *THREAD_TEXTS)))
+COMMENT_SCORES = tuple(map(score_column, COMMENT_TEXTS))
 
 
 def expire(store: Store, now: datetime, retention: timedelta = RETENTION) -> DataFrame:
     """Remove the rows last written ``retention`` or more before ``now``; report per table and ticker."""
 
     def sizes() -> DataFrame:
-        rows = (
-            table.read().selectExpr(f"'{table.spec.name}' AS store", f"{table.spec.key[0]} AS ticker", "written_at")
-            for table in store.tables
-        )
-        totals = [F.expr("count(*) AS kept_rows"), F.expr("min(written_at) AS oldest_kept_write")]
-        return reduce(DataFrame.union, rows).groupBy("store", "ticker").agg(*totals)
+        per_ticker = store.listing().groupBy("store", "ticker")
+        return per_ticker.agg(F.count("*").alias("kept_rows"), F.min("written_at").alias("oldest_kept_write"))
 
     before = sizes().selectExpr("store", "ticker", "kept_rows AS all_rows")
     is_expired = F.col("written_at") <= now - retention
-    run_concurrently(store.spark, *(partial(table.delete_where, is_expired) for table in store.tables))
+    run_concurrently(store.spark, *(partial(table.delete_versions, is_expired) for table in store.tables))
     return (
         before.join(sizes(), ["store", "ticker"], "left")
         .fillna(0, "kept_rows")
@@ -54,61 +49,84 @@ def expire(store: Store, now: datetime, retention: timedelta = RETENTION) -> Dat
 
 def append_daily(table: KeyedTable, writes: DataFrame) -> None:
     """Load history without any shuffle: one append per UTC day of writing, to be compacted afterwards."""
+
+    def append(day: int) -> None:
+        start, end = (F.timestamp_seconds(F.lit(edge * DAY)) for edge in (day, day + 1))
+        table.append(writes.where((F.col("written_at") >= start) & (F.col("written_at") < end)))
+
     days = writes.select(period_number("written_at", DAY)).distinct().collect()
-    spans = (f"written_at >= timestamp_seconds({day * DAY}) AND written_at < timestamp_seconds({(day + 1) * DAY})" for (day,) in days)
-    run_concurrently(table.spark, *(partial(table.append, writes.where(span)) for span in spans))
+    run_concurrently(table.spark, *(partial(append, day) for (day,) in days))
 
 
 def compact_prices(table: KeyedTable) -> DataFrame:
     """Leave one row per symbol and second, in symbol and time order; report per symbol and day."""
     group = ["symbol", utc_day("timestamp").alias("day")]
-    before = table.read_versions().groupBy(*group).agg(F.expr("count(*) AS appended_rows"))
+    before = table.read_versions().groupBy(*group).agg(F.count("*").alias("appended_rows"))
     table.compact()
-    after = table.read_versions().groupBy(*group).agg(
-        F.expr("count(*) AS kept_rows"),
-        F.expr("min(timestamp) AS first_time"),
-        F.expr("max(timestamp) AS last_time"),
-        F.expr("sum(volume) AS kept_volume"),
+    after = table.read_versions().groupBy(*group)
+    kept = after.agg(
+        F.count("*").alias("kept_rows"),
+        F.min("timestamp").alias("first_time"),
+        F.max("timestamp").alias("last_time"),
+        F.sum("volume").alias("kept_volume"),
     )
-    return before.join(after, ["symbol", "day"])
+    return before.join(kept, ["symbol", "day"])
+
+
+def compact(store: Store) -> DataFrame:
+    """Compact all three tables; report per table the rows in its files before and after."""
+
+    def compact_one(table: KeyedTable) -> DataFrame:
+        before = table.read_versions().select(F.lit(False).alias("kept"))
+        table.compact()
+        return before.union(table.read_versions().select(F.lit(True))).select(
+            F.lit(table.spec.name).alias("store"),
+            F.count_if(~F.col("kept")).alias("rows_before"),
+            F.count_if("kept").alias("rows_after"),
+        )
+
+    reports = run_concurrently(store.spark, *(partial(compact_one, table) for table in store.tables))
+    return reduce(DataFrame.union, reports)
 
 
 def backfill_tickers(table: KeyedTable, records: DataFrame, analyzer: PostAnalyzer) -> DataFrame:
     """Bring the comment table in line with a changed dictionary; report each row that changes.
 
     ``records`` must be all that the table is to hold, since comments without a ticker were never
-    stored. The comparison needs no bodies; only the records behind changed rows are scored.
+    stored. Rows are first compared by their tickers and by the record that wrote them, which needs no
+    bodies. Only where these differ are records scored and whole rows compared.
     """
-    compared = [*POST_KEY, *POSITION, "submission_tickers"]
-    wanted = standing(comment_mentions(records, analyzer.dictionary)).select(*compared)
-    changes = materialize(differences(table.read().select(*compared), wanted, POST_KEY))
-    winners = changes.where("action != 'delete'").select("ticker", *(f"new.{column}" for column in POSITION))
+    origin = [*POST_KEY, *POSITION, "submission_tickers"]
+    stored, wanted = table.read(), standing(comment_mentions(records, analyzer.dictionary))
+    suspects = materialize(differences(stored.select(*origin), wanted.select(*origin), POST_KEY))
+    keys = suspects.select(*POST_KEY)
+    winners = suspects.where("action != 'delete'").select("ticker", *(f"new.{column}" for column in POSITION))
     writes = analyzer.comment_writes(with_position(records).join(winners, list(POSITION), "left_semi"))
-    table.replace_keys(changes.select(*POST_KEY), writes.join(winners, winners.columns, "left_semi"))
-    return changes.selectExpr(*POST_KEY, "action", "old.submission_tickers AS old_tickers", "new.submission_tickers AS new_tickers")
+    table.replace_keys(keys, writes.join(winners, winners.columns, "left_semi"))
 
+    before, after = (rows.drop(*POSITION).join(keys, list(POST_KEY), "left_semi") for rows in (stored, table.read()))
+    return differences(before, after, POST_KEY).selectExpr(
+        *POST_KEY, "action", "old.submission_tickers AS old_tickers", "new.submission_tickers AS new_tickers"
+    )
 
-def rescore_comments(table: KeyedTable, scorer: LexiconScorer) -> DataFrame:
-    """Replace the three scores of every stored comment; report per ticker and day how they shift."""
 
-    def rescored(rows: DataFrame) -> DataFrame:
-        bodies = rows.select(*POSITION, "created_utc", "id", "body").dropDuplicates([*POSITION, "created_utc", "id"])
-        with_body = scorer.with_scores(rows.drop(*COMMENT_SCORES), [*POSITION, "created_utc", "id"], ["body"], bodies)
-        return with_thread_scores(with_thread_digest(with_body), scorer, rows)
+def rescore_comments(table: KeyedTable, scorer: Scorer) -> DataFrame:
+    """Replace the three scores of every stored comment; report per ticker and day how they shift."""
 
     def scores(name: str) -> DataFrame:
         return table.read().select(*POST_KEY, F.struct(*COMMENT_SCORES).alias(name))
 
     before = scores("old")
-    table.rewrite(rescored)
+    table.rewrite(lambda rows: with_comment_scores(rows.drop(*COMMENT_SCORES), scorer))
+    old_body, new_body = F.col("old.body_sentiment_score"), F.col("new.body_sentiment_score")
     return (
         before.join(scores("new"), list(POST_KEY))
         .groupBy("ticker", utc_day("created_utc").alias("day"))
         .agg(
-            F.expr("count(*) AS comments"),
-            F.expr("count_if(old != new) AS changed_rows"),
-            F.expr("count_if(old.body_sentiment_score * new.body_sentiment_score < 0) AS flipped_rows"),
-            F.expr("avg(old.body_sentiment_score) AS old_mean"),
-            F.expr("avg(new.body_sentiment_score) AS new_mean"),
+            F.count("*").alias("comments"),
+            F.count_if(F.col("old") != F.col("new")).alias("changed_rows"),
+            F.count_if(old_body * new_body < 0).alias("flipped_rows"),
+            F.avg(old_body).alias("old_mean"),
+            F.avg(new_body).alias("new_mean"),
         )
     )

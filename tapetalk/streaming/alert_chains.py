@@ -66,15 +66,16 @@ def link_slices(summaries: Iterator[pa.RecordBatch], share: float) -> Iterator[p
     symbol = anchor = None
     for batch in summaries:
         entering, leaving = [], []
-        for name, saved, extremes, exits in zip(*batch.select(["symbol", "saved_anchor", "extremes", "exits"]).columns):
+        columns = batch.select(["symbol", "saved_anchor", "extremes", "exits"]).columns
+        for name, saved, extremes, exits in zip(*columns, strict=True):
             if name.as_py() != symbol:
                 symbol, anchor = name.as_py(), (saved if saved.is_valid else extremes[0]).as_py()
             entering.append(anchor)
             first = first_alert(extremes.values.to_numpy(), anchor, share)
             anchor = exits[first].as_py() if first < len(exits) else anchor
             leaving.append(anchor)
-        links = batch.select(["symbol", "slice", "t"])
-        yield links.append_column("entering", pa.array(entering, "double")).append_column("leaving", pa.array(leaving, "double"))
+        links = batch.select(["symbol", "slice", "t"]).append_column("entering", pa.array(entering, "double"))
+        yield links.append_column("leaving", pa.array(leaving, "double"))
 
 
 def slice_alerts(trades: pa.Table, share: float) -> pa.Table:

@@ -4,8 +4,9 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tapetalk.operators.delivery import DELIVERY_ORDER
 from tapetalk.operators.distribution import broadcast_if_small
-from tapetalk.operators.ordered import SLICE_ROWS, running_max, with_preceding, with_slices
+from tapetalk.operators.ordered import running_max, with_preceding, with_slices
 from tapetalk.operators.trades import HAS_INSTANT
 from tapetalk.storage.keyed_table import KeyedTable, TableSpec
 from tapetalk.streaming import alert_chains
@@ -47,41 +48,50 @@ class PriceMoveAlerts(LiveView):
     Batches must come in delivery order; within a batch any order will do.
     """
 
-    def __init__(self, spark: SparkSession, root: str, share: float = ALERT_SHARE, slice_rows: int = SLICE_ROWS):
-        self.share, self.slice_rows = share, slice_rows
+    input_columns = (*DELIVERY_ORDER, "s", "t", "p")
+
+    def __init__(self, spark: SparkSession, root: str, share: float = ALERT_SHARE):
+        self.share = share
         self.anchors = KeyedTable(spark, root, ANCHORS)
         self.table = KeyedTable(spark, root, ALERTS)
 
     def write_batch(self, rows: DataFrame, batch: str) -> None:
-        share = self.share
-        with cached(self._advancing_trades(rows)) as trades:
-            linked = (
-                trades.groupBy("symbol", "slice")
-                .applyInArrow(lambda part: alert_chains.summarise_slice(part, share), SUMMARY)
-                .repartition("symbol")
-                .sortWithinPartitions("symbol", "slice")
-                .mapInArrow(lambda summaries: alert_chains.link_slices(summaries, share), LINK)
-            )
-            with cached(linked) as links:
-                alerts = (
-                    trades.join(links.select("symbol", "slice", "entering"), ["symbol", "slice"])
-                    .groupBy("symbol", "slice")
-                    .applyInArrow(lambda part: alert_chains.slice_alerts(part, share), ALERT)
-                    .selectExpr("*", "timestamp_millis(t) AS trade_time", "if(price > anchor_price, 'up', 'down') AS direction")
-                )
-                # Anchors move last: until then a redone batch finds the same alerts, and after it none.
-                self.table.upsert(alerts)
-                self.anchors.upsert(
-                    links.groupBy("symbol").agg(F.expr("max_by(leaving, t) AS saved_anchor"), F.expr("max(t) AS saved_t"))
-                )
+        with cached(self._advancing_trades(rows)) as trades, cached(_slice_anchors(trades, self.share)) as links:
+            self.table.upsert(_alerts(trades, links, self.share))
+            # Anchors move last: until then a redone batch finds the same alerts, and after it none.
+            saved = (F.max_by("leaving", "t").alias("saved_anchor"), F.max("t").alias("saved_t"))
+            self.anchors.upsert(links.groupBy("symbol").agg(*saved))
 
     def _advancing_trades(self, records: DataFrame) -> DataFrame:
         """The sliced trades that are newer than every trade of their symbol delivered before."""
-        trades = records.where(f"p > 0 AND {HAS_INSTANT}").selectExpr("s AS symbol", "received_at", "seq", "t", "p AS price")
-        sliced = with_slices(trades, ["symbol", "received_at", "seq"], self.slice_rows)
-        unseen = sliced.join(broadcast_if_small(self.anchors.read()), "symbol", "left").where("saved_t IS NULL OR t > saved_t")
+        trades = records.where(f"p > 0 AND {HAS_INSTANT}").selectExpr("s AS symbol", *DELIVERY_ORDER, "t", "p AS price")
+        unseen = (
+            with_slices(trades, ["symbol", *DELIVERY_ORDER])
+            .join(broadcast_if_small(self.anchors.read()), "symbol", "left")
+            .where("saved_t IS NULL OR t > saved_t")
+        )
         return (
-            with_preceding(unseen, ["symbol"], ["received_at", "seq"], {"newest_t": running_max("t")})
+            with_preceding(unseen, ["symbol"], DELIVERY_ORDER, {"newest_t": running_max("t")})
             .where("newest_t IS NULL OR t > newest_t")
             .select("symbol", "slice", "seq", "t", "price", "saved_anchor")
         )
+
+
+def _slice_anchors(trades: DataFrame, share: float) -> DataFrame:
+    """The anchor ``entering`` and ``leaving`` each slice."""
+    return (
+        trades.groupBy("symbol", "slice")
+        .applyInArrow(lambda part: alert_chains.summarise_slice(part, share), SUMMARY)
+        .repartition("symbol")
+        .sortWithinPartitions("symbol", "slice")
+        .mapInArrow(lambda summaries: alert_chains.link_slices(summaries, share), LINK)
+    )
+
+
+def _alerts(trades: DataFrame, links: DataFrame, share: float) -> DataFrame:
+    return (
+        trades.join(links.select("symbol", "slice", "entering"), ["symbol", "slice"])
+        .groupBy("symbol", "slice")
+        .applyInArrow(lambda part: alert_chains.slice_alerts(part, share), ALERT)
+        .selectExpr("*", "timestamp_millis(t) AS trade_time", "if(price > anchor_price, 'up', 'down') AS direction")
+    )

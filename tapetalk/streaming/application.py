@@ -2,12 +2,10 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tapetalk.codecs.messages import Codec
-from tapetalk.dashboard.overview import ticker_overview
-from tapetalk.operators.posts import PostAnalyzer
+from tapetalk.sources.capture import Capture
 from tapetalk.sources.topics import FolderTopics, Topics
 from tapetalk.storage.store import Store
 from tapetalk.streaming.post_producer import PostProducer
@@ -17,43 +15,31 @@ from tapetalk.streaming.trade_producer import TradeProducer
 WATCH_SECONDS = 1
 
 
-class Application:
-    """Keeps ``tables``, ``archive`` and ``progress`` under ``root``, and ``topics`` unless others are given."""
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        root: str,
-        analyzer: PostAnalyzer,
-        followed_forums: DataFrame,
-        since: datetime,
-        codec: Codec,
-        topics: Topics | None = None,
-    ):
-        self.root = root
-        self.topics = topics or FolderTopics(spark, f"{root}/topics")
-        self.store = Store(spark, f"{root}/tables")
-        self.trades = TradeProducer(spark, self.store.root, self.topics, f"{root}/archive", analyzer.dictionary, codec)
-        self.posts = PostProducer(spark, self.store.root, self.topics, followed_forums, since, codec)
-        self.processor = TopicProcessor(self.store, analyzer, codec)
-
-    def run(self, frames: DataFrame, polls: DataFrame, live: bool = False) -> None:
-        """Carry both feeds through to the tables. If one of the three jobs fails, all stop."""
-        queries = []
-        try:
-            queries.append(self.trades.start(frames, f"{self.root}/progress/trades", live))
-            queries.append(self.posts.start(polls, f"{self.root}/progress/posts", live))
-            if not live:
-                _await_all(queries)
-            queries.append(self.processor.start(self.topics.stream(), f"{self.root}/progress/processor", live))
+def run_application(
+    capture: Capture, root: str, since: datetime, codec: Codec, topics: Topics | None = None, live: bool = False
+) -> Store:
+    """Carry the capture's two raw feeds through the topics to the tables, and return these.
+
+    The tables, ``archive`` and ``progress`` lie under ``root``, and so do the ``topics`` unless others
+    are given. Posts created before ``since`` are backlog. If one of the three jobs fails, all stop.
+    """
+    spark, analyzer = capture.spark, capture.analyzer()
+    store, topics = Store(spark, root), topics or FolderTopics(spark, f"{root}/topics")
+    trades = TradeProducer(spark, root, topics, f"{root}/archive", analyzer.dictionary, codec)
+    posts = PostProducer(spark, root, topics, capture.table("followed_forums"), since, codec)
+    processor = TopicProcessor(store, analyzer, codec)
+    queries = []
+    try:
+        queries.append(trades.start(capture.stream("trade_feed"), f"{root}/progress/publish-trades", live))
+        queries.append(posts.start(capture.stream("forum_polls", in_order=True), f"{root}/progress/publish-posts", live))
+        if not live:
             _await_all(queries)
-        finally:
-            for query in queries:
-                query.stop()
-
-    def overview(self, now: datetime) -> DataFrame:
-        """One row per ticker, from the stored tables."""
-        return ticker_overview(*(table.read() for table in self.store.tables), now)
+        queries.append(processor.start(topics.stream(), f"{root}/progress/process", live))
+        _await_all(queries)
+    finally:
+        for query in queries:
+            query.stop()
+    return store
 
 
 def _await_all(queries: list[StreamingQuery]) -> None:

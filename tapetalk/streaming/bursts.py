@@ -1,31 +1,56 @@
-"""Bursts of activity in each thread: runs of comments without a long pause."""
+"""Bursts of activity in each thread: runs of comments without a long pause.
+
+No pause fits inside a period of its own length, so comments are summed per thread and such period.
+Bursts are formed from these sums, of which a thread has at most 48 a day however busy it is.
+"""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tapetalk.functions.time import MINUTE, period_number
-from tapetalk.operators.delivery import latest_posts
-from tapetalk.operators.distribution import join_lookup
-from tapetalk.operators.sentiment import LexiconScorer
+from tapetalk.functions.time import MINUTE, floor_time
+from tapetalk.operators.delivery import DELIVERY_ORDER
+from tapetalk.operators.distribution import join_lookup, spread
+from tapetalk.operators.ranking import last_per_key
+from tapetalk.operators.sentiment import Scorer
 from tapetalk.storage.keyed_table import KeyedTable, TableSpec
 from tapetalk.storage.sync import synchronise
+from tapetalk.streaming.incremental import upsert_touching
 from tapetalk.streaming.job import LiveView
 
 PAUSE_SECONDS = 30 * MINUTE
 
-# A comment has a row in every thread that it was ever delivered in, so that a move is noticed.
-THREAD_COMMENTS = TableSpec(
-    name="thread_comments",
+# A comment has a row for every thread and time that it was delivered with; only the last one counts.
+COMMENT_PLACES = TableSpec(
+    name="comment_places",
     columns={
-        "submissionid": "string",
         "id": "string",
+        "submissionid": "string",
         "created_utc": "timestamp",
         "body_sentiment_score": "double",
         "received_at": "timestamp",
         "seq": "bigint",
     },
-    key=("submissionid", "id"),
-    version=("received_at", "seq"),
+    key=("id", "submissionid", "created_utc"),
+)
+
+THREAD_COMMENTS = TableSpec(
+    name="thread_comments",
+    columns={"submissionid": "string", "created_utc": "timestamp", "id": "string", "counted_score": "double"},
+    key=("submissionid", "created_utc", "id"),
+    time="created_utc",
+)
+
+THREAD_PERIODS = TableSpec(
+    name="thread_periods",
+    columns={
+        "submissionid": "string",
+        "period": "timestamp",
+        "first_at": "timestamp",
+        "last_at": "timestamp",
+        "comments": "bigint",
+        "total": "decimal(30, 12)",
+    },
+    key=("submissionid", "period"),
 )
 
 BURSTS = TableSpec(
@@ -42,55 +67,61 @@ BURSTS = TableSpec(
 )
 
 
-def bursts_of(comments: DataFrame, pause_seconds: int = PAUSE_SECONDS) -> DataFrame:
-    """One row per burst of scored comments.
-
-    No pause fits inside a period of its own length, so comments are summed per such period first.
-    The window over a thread then sees at most 48 rows a day, however busy the thread is.
-    """
-    periods = comments.groupBy("submissionid", period_number("created_utc", pause_seconds)).agg(
-        F.expr("min(created_utc) AS first_at"),
-        F.expr("max(created_utc) AS last_at"),
-        F.expr("count(*) AS comments"),
-        F.expr("sum(cast(body_sentiment_score AS decimal(5, 4))) AS total"),
+def thread_periods(comments: DataFrame) -> DataFrame:
+    """Per thread and period, the span, number and total score of the comments with a ``counted_score``."""
+    counted_at = F.when(F.isnotnull("counted_score"), F.col("created_utc"))
+    return comments.groupBy("submissionid", floor_time("created_utc", PAUSE_SECONDS).alias("period")).agg(
+        F.min(counted_at).alias("first_at"),
+        F.max(counted_at).alias("last_at"),
+        F.count("counted_score").alias("comments"),
+        F.sum(F.col("counted_score").cast("decimal(20, 12)")).alias("total"),
     )
-    in_thread = Window.partitionBy("submissionid").orderBy("first_at")
-    pause = F.unix_seconds("first_at") - F.unix_seconds(F.lag("last_at").over(in_thread))
+
+
+def bursts_of(periods: DataFrame) -> DataFrame:
+    """One row per run of a thread's periods without a pause between them."""
+    in_thread = Window.partitionBy("submissionid").orderBy("period")
     return (
-        periods.withColumn("pause", pause)
-        .withColumn("burst", F.expr(f"count_if(pause > {pause_seconds})").over(in_thread))
+        periods.where("comments > 0")
+        .withColumn("pause", F.unix_seconds("first_at") - F.unix_seconds(F.lag("last_at").over(in_thread)))
+        .withColumn("burst", F.count_if(F.col("pause") > PAUSE_SECONDS).over(in_thread))
         .groupBy("submissionid", "burst")
         .agg(
-            F.expr("min(first_at) AS burst_start"),
-            F.expr("max(last_at) AS burst_end"),
-            F.expr("sum(comments) AS comments"),
-            F.expr("double(sum(total)) / sum(comments) AS mean_sentiment"),
+            F.min("first_at").alias("burst_start"),
+            F.max("last_at").alias("burst_end"),
+            F.sum("comments").alias("comments"),
+            (F.sum("total").cast("double") / F.sum("comments")).alias("mean_sentiment"),
         )
         .drop("burst")
     )
 
 
 class DiscussionBursts(LiveView):
-    """Regroups the threads that a batch touches. A late or edited comment can join or split bursts."""
+    """Sums the periods that a batch touches again, and regroups their threads.
+
+    A late comment can join two bursts, and one that is delivered again at another place can split one.
+    """
 
-    def __init__(self, spark: SparkSession, root: str, scorer: LexiconScorer):
+    input_columns = (*DELIVERY_ORDER, "id", "submissionid", "created_utc", "body")
+
+    def __init__(self, spark: SparkSession, root: str, scorer: Scorer):
         self.scorer = scorer
+        self.places = KeyedTable(spark, root, COMMENT_PLACES)
         self.comments = KeyedTable(spark, root, THREAD_COMMENTS)
+        self.periods = KeyedTable(spark, root, THREAD_PERIODS)
         self.table = KeyedTable(spark, root, BURSTS)
 
     def write_batch(self, rows: DataFrame, batch: str) -> None:
-        is_first = self.comments.is_empty()
-        scored = self.scorer.with_scores(rows.dropDuplicates(["seq"]), ["seq"], ["body"])
-        written = self.comments.upsert(scored.withColumn("created_utc", F.timestamp_seconds("created_utc")))
-        versions, stored = self.comments.read_versions(), self.table.read()
-        if is_first:
-            comments = latest_posts(versions)
-        else:
-            threads = versions.join(written.select("id"), "id", "left_semi").select("submissionid").distinct()
-
-            def in_threads(some: DataFrame) -> DataFrame:
-                return join_lookup(some, threads, ["submissionid"], "left_semi")
-
-            comments = in_threads(latest_posts(versions.join(in_threads(versions).select("id"), "id", "left_semi")))
-            stored = in_threads(stored)
-        synchronise(self.table, stored, bursts_of(comments))
+        scored = self.scorer.with_scores(spread(rows), ["body"])
+        delivered = scored.withColumn("created_utc", F.timestamp_seconds("created_utc")).select(*COMMENT_PLACES.columns)
+        versions = delivered.union(self.places.read_for(rows))
+        places = self.places.upsert(last_per_key(versions, COMMENT_PLACES.key, DELIVERY_ORDER))
+
+        last = last_per_key(places, ["id"], DELIVERY_ORDER).select("id", F.col("seq").alias("last_seq"))
+        counted = F.when(F.col("seq") == F.col("last_seq"), F.col("body_sentiment_score"))
+        comments = join_lookup(places, last, ["id"]).withColumn("counted_score", counted)
+        touched = upsert_touching({self.comments: comments}, PAUSE_SECONDS)
+
+        changed = self.periods.upsert(thread_periods(touched.rows_of(self.comments)))
+        periods = changed if touched.listed is None else self.periods.read_for(changed)
+        synchronise(self.table, self.table.read_for(changed), bursts_of(periods))

@@ -1,7 +1,7 @@
 """Keep aggregates exact under repeats, edits and any lateness.
 
 A watermark would drop late rows, and streaming aggregates cannot take back an edited row. So a job
-upserts its rows into a table, and recomputes only the (company, period) cells that the batch touched.
+upserts its rows into a table, and recomputes only the (owner, period) cells that the batch touched.
 """
 
 from dataclasses import dataclass
@@ -10,14 +10,16 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tapetalk.functions.time import DAY, period_number
+from tapetalk.functions.time import DAY, HOUR, period_number
 from tapetalk.session import run_concurrently
 from tapetalk.storage.keyed_table import KeyedTable, TableSpec
 
+MAX_TIME_RANGES = 64
+
 
 @dataclass(frozen=True)
 class Cells:
-    """Periods of ``seconds``, a divisor of a day, as ``(cell_owner, cell)`` rows; None means all."""
+    """Periods of ``seconds``, a divisor of an hour, as ``(cell_owner, cell)`` rows; None means all."""
 
     seconds: int
     listed: DataFrame | None
@@ -26,34 +28,33 @@ class Cells:
         """These cells with their neighbours in time."""
         if self.listed is None:
             return self
-        neighbours = f"explode(sequence(cell - {before}, cell + {after})) AS cell"
-        return Cells(self.seconds, self.listed.selectExpr("cell_owner", neighbours).distinct())
+        neighbours = F.explode(F.sequence(F.col("cell") - before, F.col("cell") + after))
+        return Cells(self.seconds, self.listed.withColumn("cell", neighbours).distinct())
 
     def select(self, rows: DataFrame, spec: TableSpec) -> DataFrame:
         """The rows, shaped as in ``spec``, that lie in these cells."""
         if self.listed is None:
             return rows
-        same_cell = [F.expr(f"{spec.key[0]} = cell_owner"), period_number(spec.time, self.seconds) == F.col("cell")]
+        same_cell = [F.col(spec.owner) == F.col("cell_owner"), period_number(spec.time, self.seconds) == F.col("cell")]
         return rows.join(self.listed.hint("rebalance"), same_cell, "left_semi")
 
     def rows_of(self, table: KeyedTable) -> DataFrame:
-        """The table's rows in these cells; other days and times of day are not read."""
+        """The table's rows in these cells. Other days are not read, and if few hours are touched, no others."""
         if self.listed is None:
             return table.read()
-        day = period_number(f"timestamp_seconds(cell * {self.seconds})", DAY)
-        spans = self.listed.groupBy(day).agg(F.min("cell"), F.max("cell")).collect()
-        time = table.spec.time
-        ranges = [
-            f"{time} >= timestamp_seconds({first * self.seconds}) AND {time} < timestamp_seconds({(last + 1) * self.seconds})"
-            for _, first, last in spans
-        ]
-        return self.select(table.read({day for day, _, _ in spans}).where(" OR ".join(ranges) or "false"), table.spec)
+        start = F.col("cell") * self.seconds
+        spans = self.listed.groupBy(F.floor(start / HOUR)).agg(F.min(start), F.max(start) + self.seconds).collect()
+        rows, time = table.read({first // DAY for _, first, _ in spans}), table.spec.time
+        if 0 < len(spans) <= MAX_TIME_RANGES:
+            inside = f"{time} >= timestamp_seconds({{}}) AND {time} < timestamp_seconds({{}})"
+            rows = rows.where(" OR ".join(inside.format(first, end) for _, first, end in spans))
+        return self.select(rows, table.spec)
 
 
 def cells_of(rows: DataFrame, spec: TableSpec, seconds: int) -> Cells:
     """The cells in which the rows lie."""
     cell = period_number(spec.time, seconds).alias("cell")
-    return Cells(seconds, rows.select(F.expr(f"{spec.key[0]} AS cell_owner"), cell).distinct())
+    return Cells(seconds, rows.select(F.col(spec.owner).alias("cell_owner"), cell).distinct())
 
 
 def upsert_touching(writes: dict[KeyedTable, DataFrame], seconds: int) -> Cells:
@@ -63,5 +64,5 @@ def upsert_touching(writes: dict[KeyedTable, DataFrame], seconds: int) -> Cells:
     written = run_concurrently(tables[0].spark, *(partial(table.upsert, rows) for table, rows in writes.items()))
     if were_empty:
         return Cells(seconds, None)
-    touched = (cells_of(rows, table.spec, seconds).listed for table, rows in zip(tables, written))
+    touched = (cells_of(rows, table.spec, seconds).listed for table, rows in zip(tables, written, strict=True))
     return Cells(seconds, reduce(DataFrame.union, touched))

@@ -1,14 +1,20 @@
 """What all streaming jobs have in common: triggers, saved progress and named batches."""
 
+import logging
+import time
 from abc import ABC, abstractmethod
+from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tapetalk.storage.files import Folder
 from tapetalk.storage.keyed_table import KeyedTable
 
 LIVE_INTERVAL = "5 seconds"
 
+logger = logging.getLogger(__name__)
+
 
 class StreamJob(ABC):
     """A stream that is written batch by batch.
@@ -18,10 +24,12 @@ class StreamJob(ABC):
     """
 
     output_mode = "append"
+    # Spark does not prune a stream's columns by what a batch uses, so a job that needs few names them.
+    input_columns: tuple[str, ...] = ("*",)
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
+    def prepare(self, stream: DataFrame, progress: str) -> DataFrame:
         """The part of the job that runs in the streaming query itself."""
-        return stream
+        return stream.select(*self.input_columns)
 
     @abstractmethod
     def write_batch(self, rows: DataFrame, batch: str) -> None:
@@ -31,7 +39,7 @@ class StreamJob(ABC):
         """Resume from the ``progress`` folder. A live job never ends; others end when they catch up."""
         trigger = {"processingTime": LIVE_INTERVAL} if live else {"availableNow": True}
         return (
-            self.prepare(stream)
+            self.prepare(stream, progress)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", progress)
             .trigger(**trigger)
@@ -44,11 +52,12 @@ class StreamJob(ABC):
         self.start(stream, progress, live).awaitTermination()
 
     def _on_batch(self, rows: DataFrame, number: int) -> None:
-        spark = rows.sparkSession
+        spark, started = rows.sparkSession, time.monotonic()
         # The session is the stream's own copy. Small batches are then cached in few partitions.
         spark.conf.set("spark.sql.optimizer.canChangeCachedPlanOutputPartitioning", "true")
         stream_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         self.write_batch(rows, f"{stream_id}-{number:010d}")
+        logger.info("%s wrote batch %d in %.1f s", type(self).__name__, number, time.monotonic() - started)
 
 
 class LiveView(StreamJob):
@@ -59,3 +68,9 @@ class LiveView(StreamJob):
     def result(self) -> DataFrame:
         """The view as of the last finished batch."""
         return self.table.read()
+
+
+def first_start(spark: SparkSession, progress: str, start: datetime | None) -> datetime | None:
+    """The start position that a job was first run with, so that a restart never skips anything more."""
+    saved = Folder(spark, progress).first_text("start.txt", start.isoformat() if start else "")
+    return datetime.fromisoformat(saved) if saved else None

@@ -36,16 +36,16 @@ class TradeLateness(LiveView):
     def __init__(self, spark: SparkSession, root: str):
         self.table = KeyedTable(spark, root, LATENESS)
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
+    def prepare(self, stream: DataFrame, progress: str) -> DataFrame:
+        delay = F.unix_millis("received_at") - F.col("t")
         return (
             stream.where(HAS_INSTANT)
-            .selectExpr("s AS symbol", "t", "unix_millis(received_at) - t AS delay")
-            .groupBy("symbol", floor_time("timestamp_millis(t)", HOUR).alias("hour"))
+            .groupBy(F.col("s").alias("symbol"), floor_time(F.timestamp_millis("t"), HOUR).alias("hour"))
             .agg(
-                F.expr("count(*) AS records"),
-                F.expr(f"count_if(delay > {REFRESH_MILLIS}) AS late_records"),
-                F.expr(f"count_if(delay > {CHART_MILLIS}) AS missed_chart"),
-                F.expr("max(delay) AS max_delay_ms"),
+                F.count("*").alias("records"),
+                F.count_if(delay > REFRESH_MILLIS).alias("late_records"),
+                F.count_if(delay > CHART_MILLIS).alias("missed_chart"),
+                F.max(delay).alias("max_delay_ms"),
             )
         )
 

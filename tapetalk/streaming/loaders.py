@@ -3,10 +3,14 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tapetalk.operators.delivery import DELIVERY_ORDER
 from tapetalk.operators.trades import HAS_INSTANT, ON_TAPE, price_writes, tape_writes
 from tapetalk.session import run_concurrently
+from tapetalk.sources.capture import Capture
 from tapetalk.storage.keyed_table import KeyedTable, TableSpec
+from tapetalk.storage.store import COMMENTS, PRICES, SUBMISSIONS
 from tapetalk.streaming.job import StreamJob
 
 TAPE = TableSpec(
@@ -22,7 +26,7 @@ TAPE = TableSpec(
     },
     key=("symbol", "trade_time", "price", "volume"),
     time="trade_time",
-    version=("received_at", "seq"),
+    version=DELIVERY_ORDER,
     first_wins=True,
 )
 
@@ -43,18 +47,8 @@ OFF_TAPE = TableSpec(
 )
 
 
-class PriceLoader(StreamJob):
-    """Upserts trade records into the price table: per symbol and second, the last delivered stands."""
-
-    def __init__(self, table: KeyedTable):
-        self.table = table
-
-    def write_batch(self, rows: DataFrame, batch: str) -> None:
-        self.table.upsert(price_writes(rows))
-
-
-class PostLoader(StreamJob):
-    """Upserts submission or comment records, turned into writes by a method of ``PostAnalyzer``."""
+class TableLoader(StreamJob):
+    """Upserts each batch of records, turned into writes by ``writes_of``: per key, the last delivered stands."""
 
     def __init__(self, table: KeyedTable, writes_of: Callable[[DataFrame], DataFrame]):
         self.table, self.writes_of = table, writes_of
@@ -71,7 +65,40 @@ class TapeLoader(StreamJob):
         self.rejected = KeyedTable(spark, root, OFF_TAPE)
 
     def write_batch(self, rows: DataFrame, batch: str) -> None:
-        refused = rows.where(f"NOT ({ON_TAPE})").selectExpr("*", f"if({HAS_INSTANT}, 'not_positive', 'bad_time') AS reason")
+        reason = F.when(F.expr(HAS_INSTANT), "not_positive").otherwise("bad_time")
         run_concurrently(
-            rows.sparkSession, lambda: self.table.upsert(tape_writes(rows)), lambda: self.rejected.upsert(refused)
+            rows.sparkSession,
+            lambda: self.table.upsert(tape_writes(rows)),
+            lambda: self.rejected.upsert(rows.where(f"NOT ({ON_TAPE})").withColumn("reason", reason)),
         )
+
+
+def load_prices(capture: Capture, root: str, live: bool = False) -> KeyedTable:
+    """Bring the price table under ``root`` up to date with the capture's trade records."""
+    loader = TableLoader(KeyedTable(capture.spark, root, PRICES), price_writes)
+    return _load(loader, capture.stream("trade_records"), root, live)
+
+
+def load_submissions(capture: Capture, root: str, live: bool = False) -> KeyedTable:
+    """Bring the submission table under ``root`` up to date with the capture's submission records."""
+    loader = TableLoader(KeyedTable(capture.spark, root, SUBMISSIONS), capture.analyzer().submission_writes)
+    return _load(loader, capture.stream("submission_records"), root, live)
+
+
+def load_comments(capture: Capture, root: str, live: bool = False) -> KeyedTable:
+    """Bring the comment table under ``root`` up to date with the capture's comment records."""
+    loader = TableLoader(KeyedTable(capture.spark, root, COMMENTS), capture.analyzer().comment_writes)
+    return _load(loader, capture.stream("comment_records"), root, live)
+
+
+def load_tape(capture: Capture, root: str, live: bool = False) -> KeyedTable:
+    """Bring the tape under ``root`` up to date with the capture's trade records."""
+    return _load(TapeLoader(capture.spark, root), capture.stream("trade_records"), root, live)
+
+
+LOADERS = {"prices": load_prices, "submissions": load_submissions, "comments": load_comments, "tape": load_tape}
+
+
+def _load(loader: TableLoader | TapeLoader, stream: DataFrame, root: str, live: bool) -> KeyedTable:
+    loader.run(stream, f"{root}/progress/{loader.table.spec.name}", live)
+    return loader.table

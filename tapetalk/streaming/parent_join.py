@@ -3,13 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapetalk.functions.time import DAY, HOUR, WEEK, arrival_span, shift_time
+from tapetalk.functions.time import DAY, HOUR, WEEK, shift_time, unix_second
+from tapetalk.operators.delivery import DELIVERY_ORDER, arrival_span
 from tapetalk.operators.distribution import join_lookup
 from tapetalk.operators.ordered import asof_join
+from tapetalk.operators.polls import thread_polls
 from tapetalk.session import run_concurrently
 from tapetalk.storage.keyed_table import KeyedTable, TableSpec
 from tapetalk.streaming.job import LiveView
-from tapetalk.streaming.post_producer import THREAD_POLLS, thread_polls
+from tapetalk.streaming.post_producer import THREAD_POLLS
 
 LOOK_BACK_SECONDS = WEEK
 WAIT_SECONDS = HOUR
@@ -24,7 +26,7 @@ JOINED_COMMENTS = TableSpec(
         "submissionid": "string",
         "parent": "struct<received_at: timestamp, seq: bigint, title: string, selftext: string>",
     },
-    key=("received_at", "seq"),
+    key=DELIVERY_ORDER,
     time="received_at",
 )
 
@@ -33,11 +35,11 @@ def with_parent(comments: DataFrame, threads: DataFrame) -> DataFrame:
     """Add ``parent``: the thread's first poll from a week before the comment to an hour after it."""
     probes = comments.select(
         "submissionid",
-        F.expr("struct(received_at, seq, id) AS comment"),
+        F.struct(*DELIVERY_ORDER, "id").alias("comment"),
         shift_time("received_at", -LOOK_BACK_SECONDS).alias("received_at"),
         F.lit(LEAST_SEQ).alias("seq"),
     )
-    joined = asof_join(probes, threads, ["submissionid"], ["received_at", "seq"], "parent", forward=True)
+    joined = asof_join(probes, threads, ["submissionid"], DELIVERY_ORDER, "parent", forward=True)
     in_time = F.col("parent.received_at") <= shift_time("comment.received_at", WAIT_SECONDS)
     return joined.select("comment.*", "submissionid", F.when(in_time, F.col("parent")).alias("parent"))
 
@@ -55,12 +57,11 @@ class CommentParentJoin(LiveView):
         self.table = KeyedTable(spark, root, JOINED_COMMENTS)
 
     def write_batch(self, rows: DataFrame, batch: str) -> None:
-        comments = rows.where("feed = 'comment' AND id IS NOT NULL").select("received_at", "seq", "id", "submissionid")
-        threads = new_threads = thread_polls(rows)
+        comments = rows.where("feed = 'comment' AND id IS NOT NULL").select(*DELIVERY_ORDER, "id", "submissionid")
+        new_threads = thread_polls(rows)
         if not self.table.is_empty():
             comments = comments.union(self._reopened(new_threads).select(*comments.columns)).distinct()
-        if not self.threads.is_empty():
-            threads = threads.unionByName(self.threads.read_versions().join(comments, "submissionid", "left_semi"))
+        threads = new_threads.unionByName(self.threads.read_for(comments))
         run_concurrently(
             rows.sparkSession,
             lambda: self.table.upsert(with_parent(comments, threads)),
@@ -80,10 +81,10 @@ class CommentParentJoin(LiveView):
 
     def _reopened(self, new_threads: DataFrame) -> DataFrame:
         """The stored comments for which one of the new polls may be a first or an earlier parent."""
-        first, last = (int(time.timestamp()) for time in arrival_span(new_threads))
-        since = first - WAIT_SECONDS - 1
-        nearby = self.table.read(range(since // DAY, (last + LOOK_BACK_SECONDS) // DAY + 1))
-        earliest = new_threads.groupBy("submissionid").agg(F.expr("min(received_at) AS earliest_new"))
-        return join_lookup(nearby.where(f"received_at >= timestamp_seconds({since})"), earliest, ["submissionid"]).where(
-            "parent IS NULL OR earliest_new <= parent.received_at"
-        )
+        first, last = map(unix_second, arrival_span(new_threads))
+        since, until = first - WAIT_SECONDS, last + LOOK_BACK_SECONDS
+        days = self.table.read(range(since // DAY, until // DAY + 1))
+        nearby = days.where(F.col("received_at") >= F.timestamp_seconds(F.lit(since)))
+        earliest = new_threads.groupBy("submissionid").agg(F.min("received_at").alias("earliest_new"))
+        affected = join_lookup(nearby, earliest, ["submissionid"])
+        return affected.where("parent IS NULL OR earliest_new <= parent.received_at")

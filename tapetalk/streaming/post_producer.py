@@ -7,121 +7,93 @@ from pyspark.sql import functions as F
 
 from tapetalk.codecs.messages import Codec
 from tapetalk.codecs.records import COMMENT, SUBMISSION, RecordType
-from tapetalk.operators.distribution import broadcast_if_small, join_lookup
-from tapetalk.operators.ordered import asof_join
-from tapetalk.operators.ranking import first_per_key
+from tapetalk.operators.delivery import DELIVERY_ORDER
+from tapetalk.operators.polls import HAS_THREAD_TEXT, UNWANTED, screen_polls, thread_polls, with_thread_text
 from tapetalk.session import run_concurrently
 from tapetalk.sources.topics import Topics
 from tapetalk.storage.keyed_table import KeyedTable, TableSpec
-from tapetalk.streaming.job import StreamJob
+from tapetalk.streaming.job import StreamJob, first_start
 from tapetalk.workspace import cached
 
-INT_LIMIT = 2**31
-
 THREAD_POLLS = TableSpec(
     name="thread_polls",
-    columns={"submissionid": "string", "received_at": "timestamp", "seq": "bigint", "title": "string", "selftext": "string"},
-    key=("submissionid", "received_at", "seq"),
-)
-
-REJECTED_POSTS = TableSpec(
-    name="rejected_posts",
     columns={
-        "seq": "bigint",
+        "submissionid": "string",
         "received_at": "timestamp",
-        "feed": "string",
-        "id": "string",
-        "subreddit": "string",
-        "created_utc": "double",
-        "score": "int",
-        "name": "string",
+        "seq": "bigint",
         "title": "string",
         "selftext": "string",
-        "upvote_ratio": "double",
-        "num_comments": "int",
-        "body": "string",
-        "submissionid": "string",
-        "reason": "string",
     },
-    key=("received_at", "seq"),
-    time="received_at",
+    key=("submissionid", *DELIVERY_ORDER),
 )
 
-FAULT = f"""
-    CASE WHEN feed NOT IN ('submission', 'comment') THEN 'unknown_feed'
-         WHEN subreddit IS NULL OR created_utc IS NULL OR score IS NULL THEN 'missing_field'
-         WHEN feed = 'submission' AND NOT ({SUBMISSION.is_complete}) THEN 'missing_field'
-         WHEN feed = 'comment' AND (body IS NULL OR submissionid IS NULL) THEN 'missing_field'
-         WHEN created_utc >= {INT_LIMIT} OR created_utc <= -{INT_LIMIT + 1} THEN 'bad_time' END"""
-
-
-def thread_polls(polls: DataFrame) -> DataFrame:
-    """The submission polls, as versions of their thread's text."""
-    submissions = polls.where("feed = 'submission' AND id IS NOT NULL")
-    return submissions.selectExpr("id AS submissionid", "received_at", "seq", "title", "selftext")
-
-
-def with_thread_text(comments: DataFrame, threads: DataFrame) -> DataFrame:
-    """Add the text of the thread as last seen before each comment, or else as first seen after it."""
-    delivery = ["received_at", "seq"]
-    first_seen = first_per_key(threads, ["submissionid"], delivery)
-    first_seen = first_seen.selectExpr("submissionid", "struct(title, selftext) AS first_seen")
-    last_seen = asof_join(comments, threads, ["submissionid"], delivery, "last_seen")
-    return join_lookup(last_seen, first_seen, ["submissionid"], "left").selectExpr(
-        *comments.columns,
-        "coalesce(last_seen.title, first_seen.title) AS submissiontitle",
-        "coalesce(last_seen.selftext, first_seen.selftext) AS submissionselftext",
-    )
+SCREENED_POLL = {
+    "seq": "bigint",
+    "received_at": "timestamp",
+    "feed": "string",
+    "id": "string",
+    "subreddit": "string",
+    "created_utc": "double",
+    "score": "int",
+    "name": "string",
+    "title": "string",
+    "selftext": "string",
+    "upvote_ratio": "double",
+    "num_comments": "int",
+    "body": "string",
+    "submissionid": "string",
+    "reason": "string",
+}
+
+REJECTED_POSTS = TableSpec(name="rejected_posts", columns=SCREENED_POLL, key=("seq",))
+
+ORPHANED_COMMENTS = TableSpec(
+    name="orphaned_comments", columns=SCREENED_POLL, key=("submissionid", *DELIVERY_ORDER), time="received_at"
+)
 
 
 class PostProducer(StreamJob):
-    """Publishes the posts of followed forums that were created at or after ``since``.
+    """Publishes the posts of followed forums that were created at or after the first start's ``since``.
 
-    Posts with a missing field go to the table ``rejected_posts`` under ``root``. So do comments whose
-    thread is unknown; when it turns up, they are published and leave that table.
+    Posts with a missing field go to the table ``rejected_posts`` under ``root``. Comments whose thread
+    is unknown go to ``orphaned_comments``; when it turns up, they are published and leave that table.
+    Batches must come in delivery order; within a batch any order will do.
     """
 
     def __init__(
         self, spark: SparkSession, root: str, topics: Topics, followed_forums: DataFrame, since: datetime, codec: Codec
     ):
-        self.topics, self.since, self.codec = topics, since, codec
-        self.followed = broadcast_if_small(followed_forums.selectExpr("lower(subreddit) AS followed").distinct())
+        self.topics, self.followed_forums, self.since, self.codec = topics, followed_forums, since, codec
         self.threads = KeyedTable(spark, root, THREAD_POLLS)
         self.rejected = KeyedTable(spark, root, REJECTED_POSTS)
+        self.orphans = KeyedTable(spark, root, ORPHANED_COMMENTS)
+
+    def prepare(self, stream: DataFrame, progress: str) -> DataFrame:
+        self.since = first_start(stream.sparkSession, progress, self.since)
+        return stream
 
     def write_batch(self, rows: DataFrame, batch: str) -> None:
-        posts = self._new_posts(rows).withColumn("reason", F.expr(FAULT))
-        new_threads = thread_polls(rows).where("title IS NOT NULL AND selftext IS NOT NULL")
-        comments, threads = posts.where("feed = 'comment' AND reason IS NULL"), new_threads
-        released = None
-        if not self.rejected.is_empty():
-            waiting = self.rejected.read().where("reason = 'missing_parent'")
-            released = waiting.join(new_threads, "submissionid", "left_semi")
-            comments = comments.unionByName(released)
-        if not self.threads.is_empty():
-            threads = threads.unionByName(self.threads.read_versions().join(comments, "submissionid", "left_semi"))
+        polls = screen_polls(rows, self.followed_forums, self.since)
+        posts = polls.where("reason IS NULL")
+        new_threads = thread_polls(rows).where(HAS_THREAD_TEXT)
+        had_orphans, released = not self.orphans.is_empty(), self.orphans.read_for(new_threads)
+        comments = posts.where("feed = 'comment'").unionByName(released)
+        threads = new_threads.unionByName(self.threads.read_for(comments))
 
         with cached(with_thread_text(comments, threads)) as resolved:
             orphans = resolved.where("submissiontitle IS NULL").withColumn("reason", F.lit("missing_parent"))
             run_concurrently(
                 rows.sparkSession,
-                lambda: self._publish(posts.where("feed = 'submission' AND reason IS NULL"), SUBMISSION, batch),
+                lambda: self._publish(posts.where("feed = 'submission'"), SUBMISSION, batch),
                 lambda: self._publish(resolved.where("submissiontitle IS NOT NULL"), COMMENT, batch),
                 lambda: self.threads.upsert(new_threads),
-                lambda: self.rejected.upsert(posts.where("reason IS NOT NULL").union(orphans.select(*posts.columns))),
+                lambda: self.orphans.upsert(orphans),
+                lambda: self.rejected.upsert(polls.where(~F.col("reason").isin(*UNWANTED))),
             )
-        if released is not None:
-            self.rejected.replace_keys(released)
-
-    def _new_posts(self, polls: DataFrame) -> DataFrame:
-        """Leaves out empty polls, the backlog and other forums."""
-        return (
-            polls.where(f"id IS NOT NULL AND (created_utc IS NULL OR created_utc >= {self.since.timestamp()!r}D)")
-            .join(self.followed, F.expr("lower(subreddit) = followed"), "left")
-            .where("subreddit IS NULL OR followed IS NOT NULL")
-            .drop("followed")
-        )
+        # Orphans leave last, so that a batch that fails before here finds them again.
+        if had_orphans:
+            self.orphans.replace_keys(released)
 
     def _publish(self, posts: DataFrame, record: RecordType, batch: str) -> None:
-        records = posts.withColumns({"created_utc": F.expr("int(created_utc)"), "item": F.lit(0)})
+        records = posts.withColumns({"created_utc": F.col("created_utc").cast("int"), "item": F.lit(0)})
         self.topics.publish(self.codec.encode(records, record), record.topic, batch)

@@ -17,7 +17,13 @@ WINDOW_SECONDS = 5 * MINUTE
 
 COMMENT_SCORES = TableSpec(
     name="comment_scores",
-    columns={"ticker": "string", "created_utc": "timestamp", "id": "string", "body_sentiment_score": "double", **WRITE_COLUMNS},
+    columns={
+        "ticker": "string",
+        "created_utc": "timestamp",
+        "id": "string",
+        "body_sentiment_score": "double",
+        **WRITE_COLUMNS,
+    },
     key=POST_KEY,
     time="created_utc",
     version=WRITE_ORDER,
@@ -57,13 +63,13 @@ class PriceSentimentWindows(LiveView):
     def write_batch(self, rows: DataFrame, batch: str) -> None:
         writes = {
             self.tape: tape_writes(rows.where("is_trade")),
-            self.comments: self.analyzer.comment_body_writes(rows.where("NOT is_trade")),
+            self.comments: self.analyzer.comment_writes(rows.where("NOT is_trade")),
         }
         windows = upsert_touching(writes, WINDOW_SECONDS)
         prices = bars(windows.rows_of(self.tape), WINDOW_SECONDS, "window_start").withColumnRenamed("symbol", "ticker")
         moods = (
             windows.rows_of(self.comments)
             .groupBy(floor_time("created_utc", WINDOW_SECONDS).alias("window_start"), "ticker")
-            .agg(F.expr("count(*) AS comments"), F.expr("avg(body_sentiment_score) AS mean_sentiment"))
+            .agg(F.count("*").alias("comments"), F.avg("body_sentiment_score").alias("mean_sentiment"))
         )
         self.table.upsert(prices.join(moods, ["window_start", "ticker"]))

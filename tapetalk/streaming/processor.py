@@ -1,21 +1,25 @@
 """The topic processor: from the messages of all topics to the three stored tables."""
 
+from collections.abc import Callable
 from datetime import datetime
 from functools import partial, reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapetalk.codecs.messages import MESSAGE_ID, Codec, distinct_messages, valid_records
-from tapetalk.codecs.records import COMMENT, SUBMISSION, TRADE
+from tapetalk.codecs.messages import MESSAGE_ID, Codec, distinct_messages, is_topic, valid_records
+from tapetalk.codecs.records import COMMENT, SUBMISSION, TRADE, RecordType
+from tapetalk.operators.distribution import spread
 from tapetalk.operators.posts import PostAnalyzer
-from tapetalk.operators.trades import HAS_INSTANT, price_writes
+from tapetalk.operators.trades import price_writes
 from tapetalk.session import run_concurrently
 from tapetalk.sources.tables import LOG
 from tapetalk.storage.batch_folder import BatchFolder
 from tapetalk.storage.keyed_table import KeyedTable, TableSpec
+from tapetalk.storage.mirror import Mirror
 from tapetalk.storage.store import Store
-from tapetalk.streaming.job import StreamJob
+from tapetalk.streaming.job import StreamJob, first_start
 from tapetalk.workspace import cached
 
 REJECTED_MESSAGES = TableSpec(
@@ -39,60 +43,76 @@ INTAKE = TableSpec(
 )
 
 
-def decode_for_store(log: DataFrame, codec: Codec) -> DataFrame:
-    """Decode the messages, also rejecting trades whose time no timestamp can hold."""
-    decoded = codec.decode(spread(log))
-    return decoded.withColumn("reason", F.expr(f"coalesce(reason, if(NOT trade.{HAS_INSTANT}, 'bad_time', NULL))"))
+class Route(NamedTuple):
+    """The way from one topic's records to their table."""
+
+    record: RecordType
+    writes_of: Callable[[DataFrame], DataFrame]
+    table: KeyedTable
 
 
 class TopicProcessor(StreamJob):
-    """Decodes, scores and attributes each batch, and upserts it into the store.
+    """Decodes, scores and attributes each batch, and upserts it into the store and any ``mirror``.
 
     Bad messages go to ``rejected_messages`` and never cost a good one. ``intake`` records what each
     batch took in, under the label ``run_name``. Messages received at or before ``after`` are backlog
-    and have no effect.
+    and have no effect; a restart keeps the ``after`` of the first start.
     """
 
     def __init__(
-        self, store: Store, analyzer: PostAnalyzer, codec: Codec, after: datetime | None = None, run_name: str = ""
+        self,
+        store: Store,
+        analyzer: PostAnalyzer,
+        codec: Codec,
+        *,
+        after: datetime | None = None,
+        run_name: str = "",
+        mirror: Mirror | None = None,
     ):
-        self.codec, self.after, self.run_name = codec, after, run_name
+        self.codec, self.after, self.run_name, self.mirror = codec, after, run_name, mirror
         self.rejected = KeyedTable(store.spark, store.root, REJECTED_MESSAGES)
         self.intake = KeyedTable(store.spark, store.root, INTAKE)
         self.routes = (
-            (TRADE, price_writes, store.prices),
-            (SUBMISSION, analyzer.submission_writes, store.submissions),
-            (COMMENT, analyzer.comment_writes, store.comments),
+            Route(TRADE, price_writes, store.prices),
+            Route(SUBMISSION, analyzer.submission_writes, store.submissions),
+            Route(COMMENT, analyzer.comment_writes, store.comments),
         )
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream if self.after is None else stream.where(F.col("received_at") > self.after)
+    def prepare(self, stream: DataFrame, progress: str) -> DataFrame:
+        after = first_start(stream.sparkSession, progress, self.after)
+        return stream if after is None else stream.where(F.col("received_at") > after)
 
     def write_batch(self, rows: DataFrame, batch: str) -> None:
-        slim = decode_for_store(rows, self.codec).withColumn("msg_value", F.expr("if(reason IS NULL, NULL, msg_value)"))
-        with cached(slim) as decoded:
-
-            def store(record, writes_of, table) -> None:
-                table.upsert(writes_of(valid_records(decoded, record)))
-
-            tally = decoded.select(*MESSAGE_ID, "reason").distinct().groupBy("topic").agg(F.expr("count(*) AS messages"), F.expr("count(reason) AS rejected"))
+        bytes_if_rejected = F.when(F.isnotnull("reason"), F.col("msg_value"))
+        with cached(self.codec.decode_for_store(spread(rows)).withColumn("msg_value", bytes_if_rejected)) as decoded:
             run_concurrently(
                 rows.sparkSession,
-                lambda: self.intake.upsert(tally.withColumns({"batch": F.lit(batch), "run": F.lit(self.run_name)})),
+                lambda: self._record_intake(decoded, batch),
                 lambda: self.rejected.upsert(distinct_messages(decoded.where("reason IS NOT NULL"))),
-                *(partial(store, *route) for route in self.routes),
+                *(partial(self._store, decoded, route) for route in self.routes),
             )
 
     def run_report(self) -> DataFrame:
         """Per table, the messages that this run took in and rejected, and the rows that it holds now."""
         intake = self.intake.read().where(F.col("run") == self.run_name)
-        facts = []
-        for record, _, table in self.routes:
-            store = f"'{table.spec.name}' AS store"
-            facts.append(intake.where(f"topic = '{record.topic}'").selectExpr(store, "messages", "rejected", "0 AS stored_rows"))
-            facts.append(table.read().selectExpr(store, "0", "0", "count(*)"))
+
+        def facts(route: Route) -> DataFrame:
+            taken = intake.where(is_topic(route.record)).selectExpr("messages", "rejected", "0 AS stored_rows")
+            held = route.table.read().selectExpr("0", "0", "count(*)")
+            return taken.union(held).withColumns({"run": F.lit(self.run_name), "store": F.lit(route.table.spec.name)})
+
         totals = (F.sum(name).alias(name) for name in ("messages", "rejected", "stored_rows"))
-        return reduce(DataFrame.union, facts).groupBy(F.lit(self.run_name).alias("run"), "store").agg(*totals)
+        return reduce(DataFrame.union, map(facts, self.routes)).groupBy("run", "store").agg(*totals)
+
+    def _store(self, decoded: DataFrame, route: Route) -> None:
+        written = route.table.upsert(route.writes_of(valid_records(decoded, route.record)))
+        if self.mirror:
+            self.mirror.write(written, route.table.spec.name, route.record.topic)
+
+    def _record_intake(self, decoded: DataFrame, batch: str) -> None:
+        per_topic = decoded.select(*MESSAGE_ID, "reason").distinct().groupBy("topic")
+        tally = per_topic.agg(F.count("*").alias("messages"), F.count("reason").alias("rejected"))
+        self.intake.upsert(tally.withColumns({"batch": F.lit(batch), "run": F.lit(self.run_name)}))
 
 
 class MessageValidator(StreamJob):
@@ -104,7 +124,7 @@ class MessageValidator(StreamJob):
         self.valid = BatchFolder(spark, f"{root}/valid_messages", LOG)
 
     def write_batch(self, rows: DataFrame, batch: str) -> None:
-        with cached(self.codec.decode(spread(distinct_messages(rows))).select(*rows.columns, "reason")) as checked:
+        with cached(self.codec.decode(distinct_messages(rows)).select(*rows.columns, "reason")) as checked:
             run_concurrently(
                 rows.sparkSession,
                 lambda: self.rejected.upsert(checked.where("reason IS NOT NULL")),

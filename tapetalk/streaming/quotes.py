@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tapetalk.codecs.frames import subscribed_trades, unpack_frames
 from tapetalk.functions.numbers import decimal_difference
+from tapetalk.operators.delivery import WRITE_ORDER
 from tapetalk.operators.distribution import spread
 from tapetalk.operators.ranking import top_per_key
 from tapetalk.operators.tickers import TickerDictionary
@@ -25,13 +26,13 @@ class LatestQuotes(LiveView):
         self.table = KeyedTable(spark, root, QUOTES)
 
     def write_batch(self, rows: DataFrame, batch: str) -> None:
-        trades = subscribed_trades(unpack_frames(spread(rows, ["seq"])), self.dictionary.symbols())
+        trades = subscribed_trades(unpack_frames(spread(rows)), self.dictionary.symbols())
         kept = self.table.read().selectExpr("symbol", "inline(newest)")
         writes = price_writes(trades.withColumnsRenamed({"seq": "source_part", "item": "source_offset"}))
         seconds = standing_prices(kept.union(writes.select(*kept.columns)))
-        quotes = "sort_array(collect_list(struct(timestamp, price, written_at, source_part, source_offset)), false)"
+        quotes = F.sort_array(F.collect_list(F.struct("timestamp", "price", *WRITE_ORDER)), asc=False)
         newest = top_per_key(seconds, ["symbol"], [F.desc("timestamp")], 2)
-        self.table.upsert(newest.groupBy("symbol").agg(F.expr(f"{quotes} AS newest")))
+        self.table.upsert(newest.groupBy("symbol").agg(quotes.alias("newest")))
 
     def result(self) -> DataFrame:
         """The newest and the previous price of each symbol, with their times and difference."""

@@ -21,7 +21,7 @@ class RecordPublisher(StreamJob):
         self.rejected = BatchFolder(spark, f"{root}/incomplete_{record.name}s", f"{DELIVERY}, {record.spark_schema}")
 
     def write_batch(self, rows: DataFrame, batch: str) -> None:
-        complete = spread(rows, ["seq"]).where(self.record.is_complete).withColumn("item", F.lit(0))
+        complete = spread(rows).where(self.record.is_complete).withColumn("item", F.lit(0))
         run_concurrently(
             rows.sparkSession,
             lambda: self.topics.publish(self.codec.encode(complete, self.record), self.record.topic, batch),

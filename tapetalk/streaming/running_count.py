@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapetalk.functions.time import SECOND
-from tapetalk.operators.posts import POST_KEY, comment_mentions
+from tapetalk.operators.delivery import DELIVERY_ORDER
+from tapetalk.operators.posts import POST_KEY, THREAD, comment_mentions
 from tapetalk.operators.tickers import TickerDictionary
 from tapetalk.storage.keyed_table import KeyedTable, TableSpec
 from tapetalk.streaming.incremental import cells_of
@@ -32,6 +33,8 @@ class RunningCount(LiveView):
     counted. So a batch that is redone after a failure at any point raises it exactly once.
     """
 
+    input_columns = (*DELIVERY_ORDER, "id", "created_utc", *THREAD)
+
     def __init__(self, spark: SparkSession, root: str, dictionary: TickerDictionary):
         self.dictionary = dictionary
         self.counted = KeyedTable(spark, root, COUNTED_COMMENTS)
@@ -42,15 +45,19 @@ class RunningCount(LiveView):
             if not self.counted.is_empty():
                 before = cells_of(comments, COUNTED_COMMENTS, SECOND).rows_of(self.counted)
                 comments = comments.join(before, list(POST_KEY), "left_anti")
-            added = comments.groupBy("ticker").agg(F.expr("count(*) AS added"), F.expr("max(created_utc) AS newest"))
-            raised = (
-                added.join(self.table.read(), "ticker", "left")
-                .where(~F.col("batch").eqNullSafe(batch))
-                .selectExpr("ticker", "zeroifnull(cnt) + added AS cnt", "greatest(last_created, newest) AS last_created")
-            )
-            self.table.upsert(raised.withColumn("batch", F.lit(batch)))
+            self.table.upsert(self._raised_by(comments, batch))
             self.counted.upsert(comments)
 
     def result(self) -> DataFrame:
         """One row per ticker, with its count and its newest comment's time."""
         return self.table.read().drop("batch")
+
+    def _raised_by(self, comments: DataFrame, batch: str) -> DataFrame:
+        return (
+            comments.groupBy("ticker")
+            .agg(F.count("*").alias("added"), F.max("created_utc").alias("newest"))
+            .join(self.table.read(), "ticker", "left")
+            .where(~F.col("batch").eqNullSafe(batch))
+            .selectExpr("ticker", "zeroifnull(cnt) + added AS cnt", "greatest(last_created, newest) AS last_created")
+            .withColumn("batch", F.lit(batch))
+        )

@@ -13,7 +13,13 @@ SILENCE_SECONDS = 5 * MINUTE
 
 FEED_ACTIVITY = TableSpec(
     name="feed_activity",
-    columns={"period": "timestamp", "batch": "string", "first_at": "timestamp", "last_at": "timestamp", "frames": "bigint"},
+    columns={
+        "period": "timestamp",
+        "batch": "string",
+        "first_at": "timestamp",
+        "last_at": "timestamp",
+        "frames": "bigint",
+    },
     key=("period", "batch"),
 )
 
@@ -28,9 +34,13 @@ def _per_period(spans: DataFrame) -> DataFrame:
     """Merge spans of activity per period. ``frames`` counts those that arrived exactly at ``first_at``."""
     return (
         spans.groupBy("first_at")
-        .agg(F.expr("max(last_at) AS last_at"), F.expr("sum(frames) AS frames"))
+        .agg(F.max("last_at").alias("last_at"), F.sum("frames").alias("frames"))
         .groupBy(floor_time("first_at", SILENCE_SECONDS).alias("period"))
-        .agg(F.expr("min(first_at) AS first_at"), F.expr("max(last_at) AS last_at"), F.expr("min_by(frames, first_at) AS frames"))
+        .agg(
+            F.min("first_at").alias("first_at"),
+            F.max("last_at").alias("last_at"),
+            F.min_by("frames", "first_at").alias("frames"),
+        )
     )
 
 
@@ -40,6 +50,8 @@ class FeedSilences(LiveView):
     No outage fits inside five minutes, so only the first and last arrival of each such period are kept.
     """
 
+    input_columns = ("received_at",)
+
     def __init__(self, spark: SparkSession, root: str):
         self.activity = KeyedTable(spark, root, FEED_ACTIVITY)
         self.table = KeyedTable(spark, root, OUTAGES)
@@ -54,4 +66,4 @@ class FeedSilences(LiveView):
             f"(unix_micros(first_at) - unix_micros(silent_from)) / {MICROS} AS seconds",
             "frames AS frames_at_return",
         )
-        synchronise(self.table, self.table.read(), gaps.where(f"seconds > {SILENCE_SECONDS}"))
+        synchronise(self.table, self.table.read(), gaps.where(F.col("seconds") > SILENCE_SECONDS))

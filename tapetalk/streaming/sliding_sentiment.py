@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tapetalk.functions.time import MINUTE, ceil_time, shift_time
 from tapetalk.operators.delivery import WRITE_ORDER
-from tapetalk.operators.posts import POST_KEY, PostAnalyzer
+from tapetalk.operators.posts import PostAnalyzer
 from tapetalk.storage.keyed_table import KeyedTable, TableSpec
 from tapetalk.storage.store import WRITE_COLUMNS
 from tapetalk.streaming.incremental import upsert_touching
@@ -24,7 +24,7 @@ PANE_COMMENTS = TableSpec(
         "body_sentiment_score": "double",
         **WRITE_COLUMNS,
     },
-    key=("ticker", "pane", *POST_KEY[1:]),
+    key=("ticker", "pane", "created_utc", "id"),
     time="pane",
     version=WRITE_ORDER,
 )
@@ -58,21 +58,21 @@ class SlidingSentiment(LiveView):
         self.table = KeyedTable(spark, root, SLIDING_SENTIMENT)
 
     def write_batch(self, rows: DataFrame, batch: str) -> None:
-        comments = self.analyzer.comment_body_writes(rows)
+        comments = self.analyzer.comment_writes(rows)
         in_panes = comments.withColumn("pane", ceil_time("created_utc", REFRESH_SECONDS))
         panes = (
             upsert_touching({self.comments: in_panes}, REFRESH_SECONDS)
             .rows_of(self.comments)
             .groupBy("ticker", "pane")
-            .agg(F.expr("count(*) AS comments"), F.expr("sum(body_sentiment_score) AS total"))
+            .agg(F.count("*").alias("comments"), F.sum("body_sentiment_score").alias("total"))
         )
         # A pane reaches ticks up to one window later, and these need panes up to one window earlier.
         changed = upsert_touching({self.panes: panes}, WINDOW_SECONDS)
         ticks = (
             changed.widened(1, 1)
             .rows_of(self.panes)
-            .selectExpr("*", f"explode(sequence(0, {WINDOW_SECONDS - 1}, {REFRESH_SECONDS})) AS age")
-            .groupBy("ticker", shift_time("pane", "age").alias("tick"))
-            .agg(F.expr("sum(comments) AS comments"), F.expr("sum(total) / sum(comments) AS mean_sentiment"))
+            .withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(WINDOW_SECONDS - 1), F.lit(REFRESH_SECONDS))))
+            .groupBy("ticker", shift_time("pane", F.col("age")).alias("tick"))
+            .agg(F.sum("comments").alias("comments"), (F.sum("total") / F.sum("comments")).alias("mean_sentiment"))
         )
         self.table.upsert(changed.widened(0, 1).select(ticks, SLIDING_SENTIMENT))

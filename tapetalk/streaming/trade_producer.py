@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tapetalk.codecs.frames import subscribed_trades, unpack_frames
+from tapetalk.codecs.frames import faulty, subscribed_trades, unpack_frames
 from tapetalk.codecs.messages import Codec
 from tapetalk.codecs.records import TRADE
 from tapetalk.operators.distribution import spread
@@ -37,11 +37,11 @@ class TradeProducer(StreamJob):
         self.rejected = KeyedTable(spark, root, REJECTED_TRADES)
 
     def write_batch(self, rows: DataFrame, batch: str) -> None:
-        with cached(unpack_frames(spread(rows, ["seq"]))) as unpacked:
+        with cached(unpack_frames(spread(rows))) as unpacked:
             trades = subscribed_trades(unpacked, self.dictionary.symbols())
             run_concurrently(
                 rows.sparkSession,
                 lambda: self.topics.publish(self.codec.encode(trades, TRADE), TRADE.topic, batch),
                 lambda: self.archive.append(trades.select(*TRADE.columns), batch, avroSchema=TRADE.avro_schema),
-                lambda: self.rejected.upsert(unpacked.where("reason IS NOT NULL").fillna(WHOLE_FRAME, "item")),
+                lambda: self.rejected.upsert(faulty(unpacked).fillna(WHOLE_FRAME, "item")),
             )

@@ -1,7 +1,5 @@
 """The live views by name, each with the streams that feed it."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 
 from tapetalk.sources.capture import Capture
@@ -17,32 +15,52 @@ from tapetalk.streaming.running_count import RunningCount
 from tapetalk.streaming.silences import FeedSilences
 from tapetalk.streaming.sliding_sentiment import SlidingSentiment
 
-
-def _both_polls(capture: Capture) -> DataFrame:
-    submissions, comments = (capture.stream("forum_polls").where(f"feed = '{feed}'") for feed in ("submission", "comment"))
-    return submissions.union(comments)
-
-
-def _trades_and_comments(capture: Capture) -> DataFrame:
-    return interleave(capture.stream("trade_records"), capture.stream("comment_records"))
+VIEW_NAMES = (
+    "quotes",
+    "outages",
+    "lateness",
+    "minute-bars",
+    "alerts",
+    "sliding-sentiment",
+    "comment-counts",
+    "bursts",
+    "comment-parents",
+    "price-sentiment",
+)
 
 
-VIEWS: dict[str, Callable[[Capture, str], tuple[LiveView, DataFrame]]] = {
-    "quotes": lambda data, root: (LatestQuotes(data.spark, root, data.dictionary()), data.stream("trade_feed")),
-    "outages": lambda data, root: (FeedSilences(data.spark, root), data.stream("trade_feed")),
-    "lateness": lambda data, root: (TradeLateness(data.spark, root), data.stream("trade_records")),
-    "minute-bars": lambda data, root: (MinuteBars(data.spark, root), data.stream("trade_records")),
-    "alerts": lambda data, root: (PriceMoveAlerts(data.spark, root), data.stream("trade_records")),
-    "sliding-sentiment": lambda data, root: (SlidingSentiment(data.spark, root, data.analyzer()), data.stream("comment_records")),
-    "comment-counts": lambda data, root: (RunningCount(data.spark, root, data.dictionary()), data.stream("comment_records")),
-    "bursts": lambda data, root: (DiscussionBursts(data.spark, root, data.scorer()), data.stream("comment_records")),
-    "comment-parents": lambda data, root: (CommentParentJoin(data.spark, root), _both_polls(data)),
-    "price-sentiment": lambda data, root: (PriceSentimentWindows(data.spark, root, data.analyzer()), _trades_and_comments(data)),
-}
+def open_view(name: str, capture: Capture, root: str) -> tuple[LiveView, DataFrame]:
+    """The view with its tables under ``root``, and its input stream."""
+    spark = capture.spark
+    match name:
+        case "quotes":
+            return LatestQuotes(spark, root, capture.dictionary()), capture.stream("trade_feed")
+        case "outages":
+            return FeedSilences(spark, root), capture.stream("trade_feed")
+        case "lateness":
+            return TradeLateness(spark, root), capture.stream("trade_records")
+        case "minute-bars":
+            return MinuteBars(spark, root), capture.stream("trade_records")
+        case "alerts":
+            return PriceMoveAlerts(spark, root), capture.stream("trade_records", in_order=True)
+        case "sliding-sentiment":
+            return SlidingSentiment(spark, root, capture.analyzer()), capture.stream("comment_records")
+        case "comment-counts":
+            return RunningCount(spark, root, capture.dictionary()), capture.stream("comment_records")
+        case "bursts":
+            return DiscussionBursts(spark, root, capture.scorer()), capture.stream("comment_records")
+        case "comment-parents":
+            submissions = capture.stream("forum_polls").where("feed = 'submission'")
+            comments = capture.stream("forum_polls").where("feed = 'comment'")
+            return CommentParentJoin(spark, root), submissions.union(comments)
+        case "price-sentiment":
+            both = interleave(capture.stream("trade_records"), capture.stream("comment_records"))
+            return PriceSentimentWindows(spark, root, capture.analyzer()), both
+    raise ValueError(f"there is no view {name!r}; choose from {', '.join(VIEW_NAMES)}")
 
 
 def run_view(name: str, capture: Capture, root: str, live: bool = False) -> DataFrame:
     """Resume a view whose tables and progress lie under ``root``, and return it once it has caught up."""
-    view, stream = VIEWS[name](capture, root)
+    view, stream = open_view(name, capture, root)
     view.run(stream, f"{root}/progress", live)
     return view.result()

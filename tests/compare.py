@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame
 
 from tapetalk.sources.tables import SCHEMAS
 
+Result = DataFrame | pa.Table | list
+
 
 def run_sql(sql: str, folder: str | Path) -> pa.Table:
     """The result of DuckDB SQL over the tables of a capture."""
@@ -20,20 +22,20 @@ def run_sql(sql: str, folder: str | Path) -> pa.Table:
         return pa.table(connection.sql(sql).arrow())
 
 
-def rows_of(result: DataFrame | pa.Table | list) -> list[tuple]:
+def rows_of(result: Result) -> list[tuple]:
     """A result as tuples; instants become UTC times without a zone."""
-    if isinstance(result, DataFrame):
-        result = result.toArrow()
-    if isinstance(result, pa.Table):
-        result = zip(*(column.to_pylist() for column in result.columns))
-    return [tuple(value.replace(tzinfo=None) if isinstance(value, datetime) else value for value in row) for row in result]
+    if isinstance(result, list):
+        return [tuple(x.replace(tzinfo=None) if isinstance(x, datetime) else x for x in row) for row in result]
+    table = result.toArrow() if isinstance(result, DataFrame) else result
+    columns = (c.cast(pa.timestamp("us")) if pa.types.is_timestamp(c.type) else c for c in table.columns)
+    return list(zip(*(column.to_pylist() for column in columns), strict=True))
 
 
-def assert_same_rows(actual: DataFrame | pa.Table | list, expected: DataFrame | pa.Table | list, tolerance: float = 1e-9) -> None:
+def assert_same_rows(actual: Result, expected: Result, tolerance: float = 1e-9) -> None:
     """Fail unless both hold the same rows, each equally often."""
 
     def order(row: tuple) -> tuple:
-        exact = [repr(value) for value in row if not isinstance(value, float)]
+        exact = repr([value for value in row if not isinstance(value, float)])
         return exact, [round(value, 6) for value in row if isinstance(value, float)]
 
     def same(left: object, right: object) -> bool:
@@ -42,6 +44,6 @@ def assert_same_rows(actual: DataFrame | pa.Table | list, expected: DataFrame |
         return left == right and type(left) is type(right)
 
     found, wanted = sorted(rows_of(actual), key=order), sorted(rows_of(expected), key=order)
-    for left, right in zip(found, wanted):
+    for left, right in zip(found, wanted, strict=False):
         assert len(left) == len(right) and all(map(same, left, right)), f"{left} != {right}"
     assert len(found) == len(wanted), f"{len(found)} rows instead of {len(wanted)}"
