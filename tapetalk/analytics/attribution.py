@@ -9,8 +9,8 @@ from tapetalk.operators.distribution import broadcast_if_small, join_lookup, spr
 from tapetalk.operators.posts import (
     THREAD_TEXTS,
     PostAnalyzer,
+    by_thread,
     comment_mentions,
-    split_threads,
     standing,
     submission_mentions,
 )
@@ -21,15 +21,19 @@ DOLLAR_TAG = rf"\$([A-Z]++)(?!{WORD_CHARACTER})"
 
 def attribution_by_basis(records: DataFrame, analyzer: PostAnalyzer) -> DataFrame:
     """Per ticker, the comments that get it from their ``thread``, their own ``body`` or ``both``."""
-    comments, threads = split_threads(records)
-    bodies = analyzer.dictionary.with_tickers(spread(comments), ["body"], forum=None, name="by_body")
-    threads = analyzer.dictionary.with_tickers(threads, THREAD_TEXTS, name="by_thread")
-    by_body, by_thread = (F.array_contains(name, F.col("ticker")) for name in ("by_body", "by_thread"))
+
+    def read_threads(threads: DataFrame) -> DataFrame:
+        return analyzer.dictionary.with_tickers(threads, THREAD_TEXTS, name="thread_tickers")
+
+    def read_bodies(comments: DataFrame) -> DataFrame:
+        named = analyzer.dictionary.with_tickers(spread(comments), ["body"], forum=None, name="body_tickers")
+        return latest_posts(analyzer.scorer.with_scores(named, ["body"]))
+
+    in_body, in_thread = (F.array_contains(name, F.col("ticker")) for name in ("body_tickers", "thread_tickers"))
     return (
-        latest_posts(analyzer.scorer.with_scores(bodies, ["body"]))
-        .join(threads, "thread")
-        .withColumn("ticker", F.explode(F.array_union("by_thread", "by_body")))
-        .groupBy("ticker", F.when(~by_body, "thread").when(by_thread, "both").otherwise("body").alias("basis"))
+        by_thread(records, read_threads, read_bodies)
+        .withColumn("ticker", F.explode(F.array_union("thread_tickers", "body_tickers")))
+        .groupBy("ticker", F.when(~in_body, "thread").when(in_thread, "both").otherwise("body").alias("basis"))
         .agg(F.count("*").alias("comments"), F.avg("body_sentiment_score").alias("mean_sentiment"))
     )
 

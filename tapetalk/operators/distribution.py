@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 MAX_BROADCAST_BYTES = 16 << 20
+MAX_GATHERED_BYTES = 256 << 10
 MIN_SHARE_BYTES = 64 << 10
 FULL_SHARE_BYTES = 32 << 20
 
@@ -15,9 +16,18 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """Mark a table read from files for broadcast if they are small; a larger one is joined by shuffle."""
-    return F.broadcast(table) if estimated_bytes(table) <= MAX_BROADCAST_BYTES else table
+def broadcast_if_small(table: DataFrame, source: DataFrame | None = None) -> DataFrame:
+    """Mark a table for broadcast if the files that it is read from are small; a larger one is joined by shuffle.
+
+    For a table that was reduced from a ``source``, and so is no larger, the source's size is checked.
+    """
+    is_small = estimated_bytes(table if source is None else source) <= MAX_BROADCAST_BYTES
+    return F.broadcast(table) if is_small else table
+
+
+def gather_if_tiny(table: DataFrame) -> DataFrame:
+    """Keep a table of tiny files in one partition, where grouping needs no shuffle; a larger one stays spread."""
+    return table.coalesce(1) if estimated_bytes(table) <= MAX_GATHERED_BYTES else table
 
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:

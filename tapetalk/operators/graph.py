@@ -9,6 +9,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tapetalk.operators.distribution import gather_if_tiny
 from tapetalk.workspace import materialize
 
 DAMPING = 0.85
@@ -24,7 +25,7 @@ def page_rank(graph: DataFrame, damping: float = DAMPING, tolerance: float = RAN
     less than a third of the plain iterations; their number follows from ``tolerance``.
     """
     is_link = F.col("node") != F.col("other")
-    nodes = materialize(
+    nodes = _saved(
         graph.groupBy("node").agg(
             F.collect_list(F.when(is_link, F.struct("other", "weight"))).alias("links"),
             F.sum(F.when(is_link, F.col("weight")).otherwise(0.0)).alias("strength"),
@@ -44,7 +45,7 @@ def page_rank(graph: DataFrame, damping: float = DAMPING, tolerance: float = RAN
         state = _with_received_rank(state).withColumns(moved)
         reach = 1 / (1 - damping**2 * (2 if step == 1 else reach) / 4)
         if step % STEPS_PER_JOB == 0:
-            state = materialize(state)
+            state = _saved(state)
     return state.select("node", F.size("links").cast("bigint").alias("neighbours"), "rank")
 
 
@@ -69,21 +70,21 @@ def connected_components(graph: DataFrame) -> DataFrame:
     Every node merges into its least neighbour, and the merged nodes go on as one, until no link is
     left. So even a long chain takes a number of steps that grows only with its logarithm.
     """
-    graph = materialize(graph.select("node", "other"))
+    graph = _saved(graph.select("node", "other"))
     labels = graph.where("node = other").withColumnRenamed("other", "component")
     links = graph.where("other < node")
     while not links.isEmpty():
         roots = _roots(links.groupBy("node").agg(F.min("other").alias("root")))
         labels = _moved_to_roots(labels, "component", roots)
         merged = _moved_to_roots(_moved_to_roots(links, "node", roots), "other", roots).where("node != other")
-        links = materialize(merged.selectExpr("greatest(node, other) AS node", "least(node, other) AS other").distinct())
+        links = _saved(merged.selectExpr("greatest(node, other) AS node", "least(node, other) AS other").distinct())
     return labels
 
 
 def _roots(pointers: DataFrame) -> DataFrame:
     """Follow ``node, root`` pointers to their ends; each step doubles the distance covered."""
     while True:
-        jumped = materialize(_moved_to_roots(pointers.withColumn("before", F.col("root")), "root", pointers))
+        jumped = _saved(_moved_to_roots(pointers.withColumn("before", F.col("root")), "root", pointers))
         pointers = jumped.drop("before")
         if jumped.where("root != before").isEmpty():
             return pointers
@@ -92,3 +93,7 @@ def _roots(pointers: DataFrame) -> DataFrame:
 def _moved_to_roots(rows: DataFrame, column: str, roots: DataFrame) -> DataFrame:
     found = rows.join(roots.toDF(column, "moved"), column, "left")
     return found.withColumn(column, F.coalesce("moved", column)).select(*rows.columns)
+
+
+def _saved(rows: DataFrame) -> DataFrame:
+    return gather_if_tiny(materialize(rows))

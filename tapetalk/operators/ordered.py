@@ -10,7 +10,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 SLICE_ROWS = "spark.tapetalk.sliceRows"
 DEFAULT_SLICE_ROWS = 100_000
@@ -26,22 +25,23 @@ def with_slices(rows: DataFrame, sort_key: Sequence[str], like: DataFrame | None
     the same distribution to take the sample from.
     """
     slice_rows = int(rows.sparkSession.conf.get(SLICE_ROWS, str(DEFAULT_SLICE_ROWS)))
-    types = dict(rows.dtypes)
-    place = F.struct(*(F.unix_micros(name).alias(name) if types[name] == "timestamp" else name for name in sort_key))
-    population = (rows if like is None else like).select(place.alias("place"))
+    population = rows if like is None else like
     total = population.count()
+    sliced = rows.withColumn("slice", F.lit(0))
     if total <= slice_rows:
-        return rows.withColumn("slice", F.lit(0))
-
-    sample = population.where(F.xxhash64("place") % max(slice_rows, total // MAX_SLICES) == 0)
-    cuts_json, cut_count = sample.select(F.to_json(F.collect_set("place")), F.count("*")).first()
-    cuts = F.sort_array(F.from_json(F.lit(cuts_json), ArrayType(population.schema["place"].dataType)))
-    strides = F.lit([1 << bit for bit in reversed(range(max(cut_count, 1).bit_length()))])
+        return sliced
 
-    def bisect(passed: Column, stride: Column) -> Column:
-        return F.when(F.get(cuts, passed + stride - 1) <= place, passed + stride).otherwise(passed)
-
-    return rows.withColumn("slice", F.coalesce(F.aggregate(strides, F.lit(0), bisect), F.lit(0)))
+    types = dict(rows.dtypes)
+    place = F.struct(*(F.unix_micros(name).alias(name) if types[name] == "timestamp" else name for name in sort_key))
+    sample = population.where(F.xxhash64(*sort_key) % max(slice_rows, total // MAX_SLICES) == 0)
+    in_order = sample.select(F.sort_array(F.collect_set(place)).alias("cuts"))
+    cuts = in_order.select(F.transform("cuts", lambda cut: F.to_json(cut))).first()[0]
+    # A binary search with one projection per step, so that it stays inside generated code.
+    for bit in reversed(range(len(cuts).bit_length())):
+        midpoints = F.from_json(F.lit(f"[{','.join(cuts[2**bit - 1 :: 2 * 2**bit])}]"), in_order.schema[0].dataType)
+        is_past = F.coalesce(F.get(midpoints, F.col("slice")) <= place, F.lit(False))
+        sliced = sliced.withColumn("slice", 2 * F.col("slice") + is_past.cast("int"))
+    return sliced
 
 
 @dataclass(frozen=True)

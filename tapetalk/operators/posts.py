@@ -4,6 +4,7 @@ A *write* is what one record contributes, and a *mention* is a write without its
 are the writes that stand once the last delivered has won for each key.
 """
 
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tapetalk.functions.text import digest
 from tapetalk.operators.delivery import WRITE_ORDER, with_position
-from tapetalk.operators.distribution import spread
+from tapetalk.operators.distribution import broadcast_if_small, spread
 from tapetalk.operators.ranking import last_per_key
 from tapetalk.operators.sentiment import Scorer
 from tapetalk.operators.tickers import TickerDictionary
@@ -22,16 +23,20 @@ THREAD_TEXTS = ("submissiontitle", "submissionselftext")
 COMMENT_TEXTS = ("body", *THREAD_TEXTS)
 THREAD = (*THREAD_TEXTS, "subreddit")
 
+Step = Callable[[DataFrame], DataFrame]
 
-def split_threads(comments: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The comments without their thread's texts and forum, and each version of these once.
 
-    Both carry the digest ``thread`` to be joined on again. Every comment repeats its thread's text,
-    so this analyses a text once however many comments it drew. Adaptive execution splits a hot thread.
+def by_thread(records: DataFrame, on_threads: Step, on_comments: Step | None = None) -> DataFrame:
+    """Take comment records apart, run a step on each version of a thread and one on the rest, and join them.
+
+    Every comment repeats its thread's texts and forum. Here they are analysed once however many comments
+    the thread drew, and a digest is shuffled in their place. Adaptive execution splits a hot thread.
     """
     thread = F.expr(digest(THREAD))
-    versions = comments.select(*THREAD).distinct()
-    return comments.withColumn("thread", thread).drop(*THREAD), versions.withColumn("thread", thread)
+    comments = records.withColumn("thread", thread).drop(*THREAD)
+    threads = on_threads(spread(records.select(*THREAD).distinct()).withColumn("thread", thread))
+    comments = on_comments(comments) if on_comments else comments
+    return comments.join(broadcast_if_small(threads, source=records), "thread").drop("thread")
 
 
 def per_ticker(posts: DataFrame) -> DataFrame:
@@ -50,15 +55,16 @@ def standing(writes: DataFrame) -> DataFrame:
 
 def with_thread_tickers(records: DataFrame, dictionary: TickerDictionary) -> DataFrame:
     """Add ``submission_tickers`` to comment records: a comment belongs to its thread's companies."""
-    comments, threads = split_threads(records)
-    return comments.join(dictionary.with_tickers(threads, THREAD_TEXTS), "thread").drop("thread")
+    return by_thread(records, lambda threads: dictionary.with_tickers(threads, THREAD_TEXTS))
 
 
 def with_comment_scores(records: DataFrame, scorer: Scorer) -> DataFrame:
     """Add the scores of their body and of their thread's two texts to comments."""
-    comments, threads = split_threads(records)
-    bodies = scorer.with_scores(spread(comments), ["body"])
-    return bodies.join(scorer.with_scores(threads, THREAD_TEXTS), "thread").drop("thread")
+    return by_thread(
+        records,
+        lambda threads: scorer.with_scores(threads, THREAD_TEXTS),
+        lambda comments: scorer.with_scores(spread(comments), ["body"]),
+    )
 
 
 def submission_mentions(records: DataFrame, dictionary: TickerDictionary) -> DataFrame:
@@ -80,14 +86,15 @@ class PostAnalyzer:
 
     def submissions(self, records: DataFrame) -> DataFrame:
         """Every submission record with its ``submission_tickers`` and two scores."""
-        named = self.dictionary.with_tickers(spread(records), SUBMISSION_TEXTS)
-        return self.scorer.with_scores(named, SUBMISSION_TEXTS)
+        return self._named_and_scored(spread(records), SUBMISSION_TEXTS)
 
     def comments(self, records: DataFrame) -> DataFrame:
         """Every comment record with its thread's ``submission_tickers`` and three scores."""
-        comments, threads = split_threads(records)
-        threads = self.scorer.with_scores(self.dictionary.with_tickers(threads, THREAD_TEXTS), THREAD_TEXTS)
-        return self.scorer.with_scores(spread(comments), ["body"]).join(threads, "thread").drop("thread")
+        return by_thread(
+            records,
+            lambda threads: self._named_and_scored(threads, THREAD_TEXTS),
+            lambda comments: self.scorer.with_scores(spread(comments), ["body"]),
+        )
 
     def submission_writes(self, records: DataFrame) -> DataFrame:
         """Writes with every column of the submission table."""
@@ -96,3 +103,6 @@ class PostAnalyzer:
     def comment_writes(self, records: DataFrame) -> DataFrame:
         """Writes with every column of the comment table."""
         return per_ticker(self.comments(records))
+
+    def _named_and_scored(self, threads: DataFrame, texts: Sequence[str]) -> DataFrame:
+        return self.scorer.with_scores(self.dictionary.with_tickers(threads, texts), texts)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tapetalk.functions.sharing import let, once
 from tapetalk.functions.text import WORD, WORD_EDGE, edge_to_edge, find_all, mark_word_edges
-from tapetalk.operators.distribution import MAX_BROADCAST_BYTES, broadcast_if_small, estimated_bytes
+from tapetalk.operators.distribution import broadcast_if_small, gather_if_tiny
 from tapetalk.operators.word_table import WordTable, value_of
 
 MAX_SYMBOL_LENGTH = 4
@@ -46,9 +46,7 @@ class TickerDictionary:
 
     def __init__(self, lines: DataFrame, max_symbol_length: int = MAX_SYMBOL_LENGTH):
         self.max_symbol_length = max_symbol_length
-        # In one partition, a small dictionary is grouped without any shuffle.
-        is_small = estimated_bytes(lines) <= MAX_BROADCAST_BYTES
-        self.lines = (lines.coalesce(1) if is_small else lines).where("ticker != ''")
+        self.lines = gather_if_tiny(lines).where("ticker != ''")
 
     def symbols(self) -> DataFrame:
         """The distinct listed tickers, ready to be joined."""
@@ -58,16 +56,16 @@ class TickerDictionary:
         self, rows: DataFrame, texts: Sequence[str], forum: str | None = "subreddit", name: str = "submission_tickers"
     ) -> DataFrame:
         """Add the sorted, distinct tickers found in the columns ``texts`` and ``forum``; empty if none."""
-        tickers = F.expr(f"sort_array(array_distinct({_in_fields(texts, forum, MATCHES)}.ticker))")
-        return self._with_terms(rows, texts, forum).withColumn(name, once(tickers)).drop("_terms")
+        tickers = F.expr("sort_array(array_distinct(_matches.ticker))")
+        return self._with_matches(rows, texts, forum).withColumn(name, once(tickers)).drop("_matches")
 
     def evidence(self, rows: DataFrame, texts: Sequence[str], forum: str | None = "subreddit") -> DataFrame:
         """Each row once for every term found in one of its fields, with ``field, rule, term, ticker``."""
-        matches = _in_fields(texts, forum, MATCHES)
-        return self._with_terms(rows, texts, forum).selectExpr("* EXCEPT (_terms)", f"inline({matches})")
+        return self._with_matches(rows, texts, forum).selectExpr("* EXCEPT (_matches)", "inline(_matches)")
 
-    def _with_terms(self, rows: DataFrame, texts: Sequence[str], forum: str | None) -> DataFrame:
-        return self._terms.attach(rows, _in_fields(texts, forum, ANCHORS), "_terms")
+    def _with_matches(self, rows: DataFrame, texts: Sequence[str], forum: str | None) -> DataFrame:
+        searchable = self._terms.attach(rows, _in_fields(texts, forum, ANCHORS), "_terms")
+        return searchable.selectExpr("* EXCEPT (_terms)", f"{_in_fields(texts, forum, MATCHES)} AS _matches")
 
     @cached_property
     def _terms(self) -> WordTable:

@@ -42,6 +42,11 @@ def price_rows(records: DataFrame) -> DataFrame:
     return standing_prices(price_writes(records))
 
 
+def newest_price_rows(records: DataFrame) -> DataFrame:
+    """Each symbol's newest row of the price table, for which a task shuffles only one row per symbol."""
+    return last_per_key(price_writes(records), ["symbol"], ["timestamp", *WRITE_ORDER])
+
+
 def tape_writes(records: DataFrame) -> DataFrame:
     """The records with a positive price and volume, under the tape's column names."""
     return records.where(ON_TAPE).selectExpr(

@@ -36,7 +36,10 @@ class WordTable:
         self.entries = entries.toDF("word", "value")
 
     def attach(self, rows: DataFrame, words: str, name: str) -> DataFrame:
-        """Add the working column ``name``, in which :func:`value_of` finds any of a row's array of ``words``."""
+        """Add the working column ``name``, in which :func:`value_of` finds any of a row's array of ``words``.
+
+        Use the column in the next projection and drop it. Any other step would copy it into every row.
+        """
         if self._constant is not None:
             return rows.withColumn(name, self._constant)
         keyed = rows.selectExpr("*", f"array_distinct({words}) AS _words")

@@ -12,7 +12,7 @@ from tapetalk.dashboard import board, panels
 from tapetalk.functions.time import MILLIS, unix_second
 from tapetalk.operators.delivery import arrival_span
 from tapetalk.operators.posts import comment_mentions, standing
-from tapetalk.operators.trades import price_rows
+from tapetalk.operators.trades import newest_price_rows, price_rows
 from tapetalk.session import run_concurrently
 from tapetalk.sources.capture import Capture
 from tapetalk.storage.store import Store
@@ -49,7 +49,7 @@ def panel_comment_count(spark: SparkSession, data_dir: str) -> DataFrame:
 def panel_latest_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every symbol's latest price."""
     records, now = _live_records(Capture(spark, data_dir), "trade_records")
-    return panels.latest_price(price_rows(records), now)
+    return panels.latest_price(newest_price_rows(records), now)
 
 
 def panel_price_change(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,10 +19,10 @@ from tapetalk.sources.topics import FolderTopics
 from tapetalk.storage.store import Store
 from tapetalk.streaming.application import run_application
 from tapetalk.streaming.loaders import load_comments, load_prices, load_submissions, load_tape
-from tapetalk.streaming.post_producer import PostProducer
-from tapetalk.streaming.processor import MessageValidator, TopicProcessor
+from tapetalk.streaming.post_producer import run_post_producer
+from tapetalk.streaming.processor import MessageValidator, run_processor
 from tapetalk.streaming.republisher import RecordPublisher
-from tapetalk.streaming.trade_producer import TradeProducer
+from tapetalk.streaming.trade_producer import run_trade_producer
 from tapetalk.workspace import new_folder
 
 
@@ -41,10 +41,16 @@ def archive_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the post producer from the moment of the first poll, and decode what it published."""
     capture, root, codec = Capture(spark, data_dir), new_folder(spark, "posts"), AvroCodec()
+    run_post_producer(
+        spark,
+        capture.table("followed_forums"),
+        codec,
+        polls=capture.path("forum_polls"),
+        topics=f"{root}/topics",
+        root=root,
+        since=arrival_span(capture.table("forum_polls")).first,
+    )
     topics = FolderTopics(spark, f"{root}/topics")
-    since = arrival_span(capture.table("forum_polls")).first
-    producer = PostProducer(spark, root, topics, capture.table("followed_forums"), since, codec)
-    producer.run(capture.stream("forum_polls", in_order=True), f"{root}/progress")
     common = ("id", "subreddit", "score", "created_utc")
     return codec.decode(topics.read(SUBMISSION.topic).union(topics.read(COMMENT.topic))).selectExpr(
         "msg_partition AS seq",
@@ -134,14 +140,17 @@ def feeds_to_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _produce_trades(capture: Capture) -> tuple[DataFrame, DataFrame]:
     """The decoded messages that the trade producer publishes, and the trades that it archives."""
-    root, codec = new_folder(capture.spark, "trades"), AvroCodec()
-    topics = FolderTopics(capture.spark, f"{root}/topics")
-    producer = TradeProducer(capture.spark, root, topics, f"{root}/archive", capture.dictionary(), codec)
-    producer.run(capture.stream("trade_feed"), f"{root}/progress")
-    return codec.decode(topics.read(TRADE.topic)), producer.archive.read()
+    spark, root, codec = capture.spark, new_folder(capture.spark, "trades"), AvroCodec()
+    feed, topics, archive = capture.path("trade_feed"), f"{root}/topics", f"{root}/archive"
+    producer = run_trade_producer(
+        spark, capture.dictionary(), codec, feed=feed, topics=topics, archive=archive, root=root
+    )
+    return codec.decode(FolderTopics(spark, topics).read(TRADE.topic)), producer.archive.read()
 
 
 def _process(capture: Capture, log: str, codec: Codec, after: datetime | None = None) -> Store:
-    store = Store(capture.spark, new_folder(capture.spark, "store"))
-    TopicProcessor(store, capture.analyzer(), codec, after=after).run(capture.stream(log), f"{store.root}/progress")
-    return store
+    spark, source, root = capture.spark, capture.path(log), new_folder(capture.spark, "store")
+    processor = run_processor(
+        spark, capture.analyzer(), codec, source=source, store=root, progress=f"{root}/progress", after=after
+    )
+    return processor.store

@@ -13,8 +13,6 @@ from tapetalk.operators.trades import price_rows, tape_rows
 from tapetalk.sources.tables import SCHEMAS, read_table, stream_table
 from tapetalk.sources.ticker_csv import read_ticker_csv
 
-BATCH_BYTES = "spark.tapetalk.batchBytes"
-BATCH_BYTES_PER_CORE = 512 << 20
 RULE_SCORERS = {"context": ContextScorer, "full": FullRuleScorer}
 
 
@@ -45,14 +43,8 @@ class Capture:
         return read_table(self.spark, self.path(name), SCHEMAS[name])
 
     def stream(self, name: str, in_order: bool = False) -> DataFrame:
-        """An input table as a stream, in batches of at most ``spark.tapetalk.batchBytes``.
-
-        Files that are there together need not be in delivery order. For a job that needs its batches
-        ``in_order`` they therefore form a single batch.
-        """
-        default = self.spark.sparkContext.defaultParallelism * BATCH_BYTES_PER_CORE
-        bound = None if in_order else int(self.spark.conf.get(BATCH_BYTES, str(default)))
-        return stream_table(self.spark, self.path(name), SCHEMAS[name], bound, self.tolerate_loss)
+        """An input table as a stream; see :func:`stream_table`."""
+        return stream_table(self.spark, self.path(name), SCHEMAS[name], in_order, self.tolerate_loss)
 
     def record_tables(self) -> list[DataFrame]:
         """The trade, submission and comment records."""

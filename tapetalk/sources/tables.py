@@ -4,6 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tapetalk.codecs.records import COMMENT, SUBMISSION, TRADE
 
+BATCH_BYTES = "spark.tapetalk.batchBytes"
+BATCH_BYTES_PER_CORE = 512 << 20
+
 DELIVERY = "seq bigint, received_at timestamp"
 LOG = "topic string, msg_partition int, msg_offset bigint, received_at timestamp, msg_key binary, msg_value binary"
 
@@ -30,17 +33,23 @@ def read_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
+def batch_bytes(spark: SparkSession) -> int:
+    """How many bytes of files a stream takes in one batch, which always holds at least one file."""
+    return int(spark.conf.get(BATCH_BYTES, str(spark.sparkContext.defaultParallelism * BATCH_BYTES_PER_CORE)))
+
+
 def stream_table(
-    spark: SparkSession, path: str, schema: str, batch_bytes: int | None = None, tolerate_loss: bool = False
+    spark: SparkSession, path: str, schema: str, in_order: bool = False, tolerate_loss: bool = False
 ) -> DataFrame:
-    """A Parquet file or growing folder as a stream.
+    """A Parquet file or growing folder as a stream, in batches of at most ``spark.tapetalk.batchBytes``.
 
-    A batch takes files up to ``batch_bytes``, and at least one; without a bound, all that are new. With
-    ``tolerate_loss``, files that vanish between being listed and being read are passed over.
+    Files that are there together need not be in delivery order. For a job that needs its batches
+    ``in_order`` they therefore form a single batch. With ``tolerate_loss``, files that vanish between
+    being listed and being read are passed over.
     """
     reader = spark.readStream.schema(schema).options(ignoreMissingFiles=tolerate_loss, recursiveFileLookup=True)
-    if batch_bytes:
-        reader = reader.option("maxBytesPerTrigger", batch_bytes)
+    if not in_order:
+        reader = reader.option("maxBytesPerTrigger", batch_bytes(spark))
     # The file source insists that a plain path is a folder; a pattern may match a single file too.
     parent, separator, name = path.rstrip("/").rpartition("/")
     return reader.parquet(f"{parent}{separator}{{{name}}}")

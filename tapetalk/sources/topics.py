@@ -5,6 +5,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 
 from tapetalk.codecs.records import RECORD_TYPES
+from tapetalk.sources.tables import LOG, batch_bytes, stream_table
 from tapetalk.storage.batch_folder import BatchFolder
 
 KAFKA_SCHEME = "kafka://"
@@ -43,7 +44,8 @@ class FolderTopics(Topics):
         self._folder(topic).append(messages.select(*PUBLISHED), batch)
 
     def stream(self) -> DataFrame:
-        return _as_log(self._spark.readStream.schema(PUBLISHED_SCHEMA).parquet(f"{self._root}/*/batch-*"))
+        reader = self._spark.readStream.schema(PUBLISHED_SCHEMA).option("maxBytesPerTrigger", batch_bytes(self._spark))
+        return _as_log(reader.parquet(f"{self._root}/*/batch-*"))
 
     def read(self, topic: str) -> DataFrame:
         """What a topic holds now, with the columns of :meth:`stream`."""
@@ -86,6 +88,13 @@ def open_topics(spark: SparkSession, location: str, starting_offsets: str = "lat
     return FolderTopics(spark, location)
 
 
+def stream_messages(spark: SparkSession, location: str, starting_offsets: str = "latest") -> DataFrame:
+    """All messages as one stream: of a captured log whose path ends in ``.parquet``, or else of topics."""
+    if location.rstrip("/").endswith(".parquet"):
+        return stream_table(spark, location, LOG)
+    return open_topics(spark, location, starting_offsets).stream()
+
+
 def to_kafka(messages: DataFrame) -> DataFrame:
     """Published messages as the rows of Spark's Kafka sink, each task sending in delivery order."""
     in_order = messages.sortWithinPartitions("received_at", "seq", "item")

@@ -21,6 +21,7 @@ from tapetalk.session import session_setting
 from tapetalk.storage.files import Folder
 from tapetalk.storage.manifest import Manifests, Part
 
+DEFINITION = "table.json"
 PARTS_PER_MERGE = 8
 MAX_LISTED_KEYS = 1_000
 
@@ -55,7 +56,7 @@ class KeyedTable:
         self._folder = Folder(spark, f"{root}/{spec.name}")
         self._manifests = Manifests(self._folder)
         definition = json.dumps(asdict(spec), indent=1)
-        if self._folder.first_text("table.json", definition) != definition:
+        if self._folder.first_text(DEFINITION, definition) != definition:
             raise ValueError(f"{self._folder.path} holds a table with another definition")
 
     def parts(self, days: Container[int] | None = None) -> list[Part]:
@@ -188,6 +189,14 @@ class KeyedTable:
             self._write(self._standing(crowded), replacing=crowded)
 
 
+def tables_under(spark: SparkSession, root: str) -> list[KeyedTable]:
+    """Every table below ``root``, opened by the definition that it was created with."""
+    folder = Folder(spark, root)
+    definitions = (f"{name}/{DEFINITION}" for name in folder.names())
+    specs = (TableSpec(**json.loads(folder.read_text(path))) for path in definitions if folder.exists(path))
+    return [KeyedTable(spark, root, spec) for spec in specs]
+
+
 def _overlapping(parts: Sequence[Part]) -> list[Part]:
     """The parts in which a key may be superseded by another row."""
     per_day = Counter(part.day for part in parts)

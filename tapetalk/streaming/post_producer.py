@@ -10,7 +10,8 @@ from tapetalk.codecs.records import COMMENT, SUBMISSION, RecordType
 from tapetalk.operators.delivery import DELIVERY_ORDER
 from tapetalk.operators.polls import HAS_THREAD_TEXT, UNWANTED, screen_polls, thread_polls, with_thread_text
 from tapetalk.session import run_concurrently
-from tapetalk.sources.topics import Topics
+from tapetalk.sources.tables import SCHEMAS, stream_table
+from tapetalk.sources.topics import Topics, open_topics
 from tapetalk.storage.keyed_table import KeyedTable, TableSpec
 from tapetalk.streaming.job import StreamJob, first_start
 from tapetalk.workspace import cached
@@ -97,3 +98,21 @@ class PostProducer(StreamJob):
     def _publish(self, posts: DataFrame, record: RecordType, batch: str) -> None:
         records = posts.withColumns({"created_utc": F.col("created_utc").cast("int"), "item": F.lit(0)})
         self.topics.publish(self.codec.encode(records, record), record.topic, batch)
+
+
+def run_post_producer(
+    spark: SparkSession,
+    followed_forums: DataFrame,
+    codec: Codec,
+    *,
+    polls: str,
+    topics: str,
+    root: str,
+    since: datetime,
+    live: bool = False,
+) -> PostProducer:
+    """Publish the posts of both feeds in ``polls`` to ``topics``, resuming from the progress under ``root``."""
+    producer = PostProducer(spark, root, open_topics(spark, topics), followed_forums, since, codec)
+    stream = stream_table(spark, polls, SCHEMAS["forum_polls"], in_order=True)
+    producer.run(stream, f"{root}/progress/publish-posts", live)
+    return producer

@@ -1,7 +1,7 @@
 """The topic processor: from the messages of all topics to the three stored tables."""
 
 from collections.abc import Callable
-from datetime import datetime
+from datetime import UTC, datetime
 from functools import partial, reduce
 from typing import NamedTuple
 
@@ -15,6 +15,7 @@ from tapetalk.operators.posts import PostAnalyzer
 from tapetalk.operators.trades import price_writes
 from tapetalk.session import run_concurrently
 from tapetalk.sources.tables import LOG
+from tapetalk.sources.topics import stream_messages
 from tapetalk.storage.batch_folder import BatchFolder
 from tapetalk.storage.keyed_table import KeyedTable, TableSpec
 from tapetalk.storage.mirror import Mirror
@@ -69,7 +70,7 @@ class TopicProcessor(StreamJob):
         run_name: str = "",
         mirror: Mirror | None = None,
     ):
-        self.codec, self.after, self.run_name, self.mirror = codec, after, run_name, mirror
+        self.store, self.codec, self.after, self.run_name, self.mirror = store, codec, after, run_name, mirror
         self.rejected = KeyedTable(store.spark, store.root, REJECTED_MESSAGES)
         self.intake = KeyedTable(store.spark, store.root, INTAKE)
         self.routes = (
@@ -115,6 +116,29 @@ class TopicProcessor(StreamJob):
         self.intake.upsert(tally.withColumns({"batch": F.lit(batch), "run": F.lit(self.run_name)}))
 
 
+def run_processor(
+    spark: SparkSession,
+    analyzer: PostAnalyzer,
+    codec: Codec,
+    *,
+    source: str,
+    store: str,
+    progress: str,
+    after: datetime | None = None,
+    starting_offsets: str = "latest",
+    mirror: Mirror | None = None,
+    live: bool = False,
+) -> TopicProcessor:
+    """Carry the messages at ``source`` into the tables under ``store``, resuming from ``progress``.
+
+    The run is named after the moment of its start.
+    """
+    started = datetime.now(UTC).isoformat()
+    processor = TopicProcessor(Store(spark, store), analyzer, codec, after=after, run_name=started, mirror=mirror)
+    processor.run(stream_messages(spark, source, starting_offsets), progress, live)
+    return processor
+
+
 class MessageValidator(StreamJob):
     """Splits a log in two without storing its records: ``rejected_messages``, and ``valid_messages``."""
 

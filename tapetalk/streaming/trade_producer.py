@@ -8,7 +8,8 @@ from tapetalk.codecs.records import TRADE
 from tapetalk.operators.distribution import spread
 from tapetalk.operators.tickers import TickerDictionary
 from tapetalk.session import run_concurrently
-from tapetalk.sources.topics import Topics
+from tapetalk.sources.tables import SCHEMAS, stream_table
+from tapetalk.sources.topics import Topics, open_topics
 from tapetalk.storage.batch_folder import AVRO_FILES, BatchFolder
 from tapetalk.storage.keyed_table import KeyedTable, TableSpec
 from tapetalk.streaming.job import StreamJob
@@ -45,3 +46,20 @@ class TradeProducer(StreamJob):
                 lambda: self.archive.append(trades.select(*TRADE.columns), batch, avroSchema=TRADE.avro_schema),
                 lambda: self.rejected.upsert(faulty(unpacked).fillna(WHOLE_FRAME, "item")),
             )
+
+
+def run_trade_producer(
+    spark: SparkSession,
+    dictionary: TickerDictionary,
+    codec: Codec,
+    *,
+    feed: str,
+    topics: str,
+    archive: str,
+    root: str,
+    live: bool = False,
+) -> TradeProducer:
+    """Publish the frames in ``feed`` to ``topics`` and ``archive``, resuming from the progress under ``root``."""
+    producer = TradeProducer(spark, root, open_topics(spark, topics), archive, dictionary, codec)
+    producer.run(stream_table(spark, feed, SCHEMAS["trade_feed"]), f"{root}/progress/publish-trades", live)
+    return producer
