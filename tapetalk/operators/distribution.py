@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_BROADCAST_BYTES = 16 << 20
 MAX_GATHERED_BYTES = 256 << 10
 MIN_SHARE_BYTES = 64 << 10
 FULL_SHARE_BYTES = 32 << 20
@@ -17,12 +16,13 @@ def estimated_bytes(rows: DataFrame) -> int:
 
 
 def broadcast_if_small(table: DataFrame, source: DataFrame | None = None) -> DataFrame:
-    """Mark a table for broadcast if the files that it is read from are small; a larger one is joined by shuffle.
+    """Make a table the side to broadcast if its files are within the session's threshold for that.
 
-    For a table that was reduced from a ``source``, and so is no larger, the source's size is checked.
+    A larger one is joined by shuffle. For a table that was reduced from a ``source``, and so is no larger,
+    the source's size is checked.
     """
-    is_small = estimated_bytes(table if source is None else source) <= MAX_BROADCAST_BYTES
-    return F.broadcast(table) if is_small else table
+    limit = table.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return F.broadcast(table) if estimated_bytes(table if source is None else source) <= limit else table
 
 
 def gather_if_tiny(table: DataFrame) -> DataFrame:

@@ -10,6 +10,10 @@ from pyspark.sql import SparkSession
 
 MAX_CONCURRENT_ACTIONS = 8
 
+# An isolated session, such as the copy that each stream runs in, starts Python workers of its own and
+# compiles all generated code again.
+SESSION_ISOLATION = "spark.sql.artifact.isolation.enabled"
+
 # Results depend on none of these; they only make jobs faster and timestamps print in UTC.
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -17,7 +21,9 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    SESSION_ISOLATION: "false",
 }
 
 _settings_lock = threading.Lock()

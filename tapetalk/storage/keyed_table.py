@@ -24,6 +24,8 @@ from tapetalk.storage.manifest import Manifests, Part
 DEFINITION = "table.json"
 PARTS_PER_MERGE = 8
 MAX_LISTED_KEYS = 1_000
+# A bigint constant would become part of the generated code, which every batch would then compile anew.
+WRITE_NUMBER = "decimal(18, 0)"
 
 
 @dataclass(frozen=True)
@@ -143,10 +145,10 @@ class KeyedTable:
     def _stamped(self, rows: DataFrame, write: int | None = None) -> DataFrame:
         write = self._manifests.current()[0] + 1 if write is None else write
         columns = (f"cast(`{name}` AS {kind}) AS `{name}`" for name, kind in self.spec.columns.items())
-        return rows.selectExpr(*columns, f"{write}L AS _write")
+        return rows.selectExpr(*columns, f"cast({write} AS {WRITE_NUMBER}) AS _write")
 
     def _scan(self, parts: Sequence[Part]) -> DataFrame:
-        schema = ", ".join(f"`{name}` {kind}" for name, kind in (self.spec.columns | {"_write": "bigint"}).items())
+        schema = ", ".join(f"`{name}` {kind}" for name, kind in (self.spec.columns | {"_write": WRITE_NUMBER}).items())
         rows = self.spark.read.schema(schema).parquet(*(self._folder / part.path for part in parts))
         return rows if parts else rows.where("false")
 

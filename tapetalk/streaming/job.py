@@ -8,6 +8,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tapetalk.session import SESSION_ISOLATION, session_setting
 from tapetalk.storage.files import Folder
 from tapetalk.storage.keyed_table import KeyedTable
 
@@ -38,14 +39,15 @@ class StreamJob(ABC):
     def start(self, stream: DataFrame, progress: str, live: bool = False) -> StreamingQuery:
         """Resume from the ``progress`` folder. A live job never ends; others end when they catch up."""
         trigger = {"processingTime": LIVE_INTERVAL} if live else {"availableNow": True}
-        return (
+        writer = (
             self.prepare(stream, progress)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", progress)
             .trigger(**trigger)
             .foreachBatch(self._on_batch)
-            .start()
         )
+        with session_setting(stream.sparkSession, SESSION_ISOLATION, "false"):
+            return writer.start()
 
     def run(self, stream: DataFrame, progress: str, live: bool = False) -> None:
         """Start the job and wait for it, raising the error that stops it."""

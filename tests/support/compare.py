@@ -47,3 +47,11 @@ def assert_same_rows(actual: Result, expected: Result, tolerance: float = 1e-9)
     for left, right in zip(found, wanted, strict=False):
         assert len(left) == len(right) and all(map(same, left, right)), f"{left} != {right}"
     assert len(found) == len(wanted), f"{len(found)} rows instead of {len(wanted)}"
+
+
+def assert_matches_sql(result: DataFrame, sql: str, folder: str | Path) -> int:
+    """Fail unless the result has the columns and rows of the SQL over a capture; return the number of rows."""
+    expected = run_sql(sql, folder)
+    assert sorted(result.columns) == sorted(expected.column_names)
+    assert_same_rows(result, expected.select(result.columns))
+    return expected.num_rows
