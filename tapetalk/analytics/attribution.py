@@ -3,10 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tapetalk.functions.text import WORD_CHARACTER, find_all
+from tapetalk.functions.text import WORD_CHARACTER, find_all, words
 from tapetalk.operators.delivery import latest_posts
 from tapetalk.operators.distribution import broadcast_if_small, join_lookup, spread
 from tapetalk.operators.posts import (
+    SUBMISSION_TEXTS,
     THREAD_TEXTS,
     PostAnalyzer,
     by_thread,
@@ -63,6 +64,34 @@ def unknown_symbols(submissions: DataFrame, comments: DataFrame, dictionary: Tic
     )
 
 
+def ambiguous_symbols(submissions: DataFrame, dictionary: TickerDictionary) -> DataFrame:
+    """Per symbol, the signs that its matches are ordinary words in capitals and do not mean the company.
+
+    Of the ``symbol_threads`` that it matches, the ``unconfirmed_threads`` have neither a dollar tag nor the
+    company's name. ``plain_word_threads`` counts all threads that use the same word in lower case.
+    """
+    posts = spread(submissions).withColumn("text", F.concat_ws(" ", *SUBMISSION_TEXTS))
+    by_symbol = F.col("rule") == "symbol"
+    matched = (
+        dictionary.evidence(posts.withColumn("tags", F.expr(find_all("text", DOLLAR_TAG, 1))), SUBMISSION_TEXTS)
+        .groupBy("id", "ticker")
+        .agg(
+            F.some(by_symbol).alias("by_symbol"),
+            F.every(by_symbol & ~F.array_contains("tags", F.col("ticker"))).alias("unconfirmed"),
+        )
+        .where("by_symbol")
+        .groupBy("ticker")
+        .agg(F.count("*").alias("symbol_threads"), F.count_if("unconfirmed").alias("unconfirmed_threads"))
+    )
+    plain = (
+        posts.selectExpr("id", f"explode(array_distinct({words('text')})) AS word")
+        .join(dictionary.symbols(), F.col("word") == F.lower("ticker"))
+        .groupBy("ticker")
+        .agg(F.count_distinct("id").alias("plain_word_threads"))
+    )
+    return matched.join(plain, "ticker", "left").fillna(0, "plain_word_threads")
+
+
 def dictionary_coverage(trades: DataFrame, submissions: DataFrame, dictionary: TickerDictionary) -> DataFrame:
     """Every listed or traded symbol with its trade records, its threads and a status."""
     mentions = submission_mentions(submissions, dictionary)

@@ -36,7 +36,7 @@ def arrival_delay(trades: DataFrame, submissions: DataFrame, comments: DataFrame
     """Per source and hour of arrival, the greatest delay in milliseconds and estimates of its quantiles."""
 
     def delays(records: DataFrame, source: str, event_millis: str) -> DataFrame:
-        delay = F.unix_millis("received_at") - F.expr(event_millis)
+        delay = F.try_subtract(F.unix_millis("received_at"), F.expr(event_millis))
         return records.select(F.lit(source).alias("source"), "received_at", delay.alias("delay"))
 
     return (

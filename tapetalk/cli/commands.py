@@ -7,18 +7,20 @@ from datetime import UTC, datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tapetalk.analytics import discussion, impact, network, trading, vocabulary
 from tapetalk.codecs.avro_format import AvroCodec
 from tapetalk.codecs.json_format import JsonCodec
 from tapetalk.dashboard import panels
 from tapetalk.dashboard.board import ticker_board
 from tapetalk.dashboard.overview import ticker_overview
+from tapetalk.operators.delivery import POSITION
 from tapetalk.plans.catalog import QUERIES
 from tapetalk.sources.capture import Capture
 from tapetalk.sources.topics import open_topics
 from tapetalk.storage import upkeep
 from tapetalk.storage.keyed_table import KeyedTable, tables_under
 from tapetalk.storage.mirror import Mirror
-from tapetalk.storage.store import COMMENTS, PRICES, RETENTION, Store
+from tapetalk.storage.store import COMMENTS, PRICES, RETENTION, SUBMISSIONS, TAPE, Store
 from tapetalk.streaming.application import run_application
 from tapetalk.streaming.loaders import LOADERS
 from tapetalk.streaming.post_producer import run_post_producer
@@ -40,6 +42,23 @@ PANELS = {
     "volume-series": (PRICES, panels.volume_series),
 }
 
+# Each report with the stored tables that are its arguments.
+REPORTS = {
+    "summary": (discussion.sentiment_summary, SUBMISSIONS, COMMENTS),
+    "trending": (discussion.trending, COMMENTS),
+    "spikes": (discussion.mention_spikes, COMMENTS),
+    "sentiment-index": (discussion.decayed_sentiment, COMMENTS),
+    "extreme-comments": (discussion.extreme_comments, COMMENTS),
+    "distinctive-words": (vocabulary.distinctive_words, COMMENTS),
+    "co-mentions": (network.co_mentions, SUBMISSIONS),
+    "groups": (network.groups, SUBMISSIONS),
+    "change-matrix": (trading.hourly_change_matrix, PRICES),
+    "price-grid": (trading.step_grid, PRICES),
+    "hourly-facts": (impact.hourly_facts, TAPE, COMMENTS),
+    "price-impact": (impact.price_impact, COMMENTS, TAPE),
+    "volume-impact": (impact.volume_impact, SUBMISSIONS, TAPE),
+}
+
 
 def publish_trades(
     capture: Capture, *, feed: str, topics: str, archive: str, root: str, wire_format: str = "avro", live: bool = False
@@ -138,6 +157,12 @@ def show_panel(
     return compute(rows, _or_now(now), *legend)
 
 
+def show_report(capture: Capture, report: str, *, store: str) -> DataFrame:
+    """Analyse the stored tables, whose posts are already scored. Some reports need the tape to be loaded."""
+    compute, *specs = REPORTS[report]
+    return compute(*(KeyedTable(capture.spark, store, spec).read().drop(*POSITION) for spec in specs))
+
+
 def run_sql(capture: Capture, statement: str, *, store: str, bind: Assignments = ()) -> DataFrame:
     """Run SQL over the stored tables."""
     Store(capture.spark, store).register_views()
@@ -172,10 +197,10 @@ def rescore(capture: Capture, *, store: str) -> DataFrame:
     return upkeep.rescore_comments(Store(capture.spark, store).comments, capture.scorer())
 
 
-def list_unused(capture: Capture, *, root: str) -> None:
+def list_unused(capture: Capture, *, root: str, hours: float = 24) -> None:
     """Print the data folders that the tables of a store or a job no longer use."""
     for table in tables_under(capture.spark, root):
-        for folder in table.unused_folders():
+        for folder in table.unused_folders(datetime.now(UTC) - timedelta(hours=hours)):
             print(folder)
 
 
@@ -192,6 +217,7 @@ COMMANDS = {
     "view": keep_view,
     "board": show_board,
     "panel": show_panel,
+    "report": show_report,
     "sql": run_sql,
     "query": run_query,
     "expire": expire,

@@ -6,7 +6,7 @@ import logging
 from collections.abc import Sequence
 from datetime import UTC, datetime
 
-from tapetalk.cli.commands import CODECS, COMMANDS, PANELS
+from tapetalk.cli.commands import CODECS, COMMANDS, PANELS, REPORTS
 from tapetalk.plans.catalog import QUERIES
 from tapetalk.session import build_session
 from tapetalk.sources.capture import RULE_SCORERS, Capture
@@ -46,6 +46,7 @@ PARAMETERS = {
     "table": {"choices": LOADERS},
     "view": {"choices": VIEW_NAMES},
     "panel": {"choices": PANELS},
+    "report": {"choices": REPORTS},
     "statement": {"help": "Spark SQL over the tables prices, submissions and comments"},
     "bind": ASSIGNMENTS | {"help": "the value of a :NAME marker in the statement"},
     "feed": {"help": "Parquet file or folder of raw market frames"},
@@ -67,6 +68,7 @@ PARAMETERS = {
     "ticker": {"help": "the ticker to show"},
     "now": {"type": instant, "help": "the moment to work from (default: the present)"},
     "days": {"type": float, "help": "how long a row is kept after its last write (default: 7)"},
+    "hours": {"type": float, "help": "the longest that a read or write may take (default: 24)"},
 }
 
 

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tapetalk.settings import MAX_BROADCAST_BYTES
+
 MAX_GATHERED_BYTES = 256 << 10
 MIN_SHARE_BYTES = 64 << 10
 FULL_SHARE_BYTES = 32 << 20
@@ -16,13 +18,12 @@ def estimated_bytes(rows: DataFrame) -> int:
 
 
 def broadcast_if_small(table: DataFrame, source: DataFrame | None = None) -> DataFrame:
-    """Make a table the side to broadcast if its files are within the session's threshold for that.
+    """Mark a table for broadcast if the files that it is read from are small; a larger one is joined by shuffle.
 
-    A larger one is joined by shuffle. For a table that was reduced from a ``source``, and so is no larger,
-    the source's size is checked.
+    For a table that was reduced from a ``source``, and so is no larger, the source's size is checked.
     """
-    limit = table.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return F.broadcast(table) if estimated_bytes(table if source is None else source) <= limit else table
+    size = estimated_bytes(table if source is None else source)
+    return F.broadcast(table) if size <= MAX_BROADCAST_BYTES.of(table.sparkSession) else table
 
 
 def gather_if_tiny(table: DataFrame) -> DataFrame:

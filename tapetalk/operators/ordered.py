@@ -11,8 +11,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-SLICE_ROWS = "spark.tapetalk.sliceRows"
-DEFAULT_SLICE_ROWS = 100_000
+from tapetalk.settings import SLICE_ROWS
+
 MAX_SLICES = 32_768
 
 
@@ -24,7 +24,7 @@ def with_slices(rows: DataFrame, sort_key: Sequence[str], like: DataFrame | None
     cuts are constants, so a task that is redone slices as before. ``like`` is a cheaper DataFrame with
     the same distribution to take the sample from.
     """
-    slice_rows = int(rows.sparkSession.conf.get(SLICE_ROWS, str(DEFAULT_SLICE_ROWS)))
+    slice_rows = SLICE_ROWS.of(rows.sparkSession)
     population = rows if like is None else like
     total = population.count()
     sliced = rows.withColumn("slice", F.lit(0))

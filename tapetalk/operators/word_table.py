@@ -9,9 +9,8 @@ from pyspark.sql.types import ArrayType, MapType, StringType
 
 from tapetalk.functions.text import digest
 from tapetalk.operators.distribution import broadcast_if_small, join_lookup
+from tapetalk.settings import MAX_INLINE_WORDS
 
-MAX_INLINE_WORDS = "spark.tapetalk.maxInlineWords"
-DEFAULT_MAX_INLINE_WORDS = 30_000
 MAX_INLINE_BYTES = 4 << 20
 WORDS_PER_MAP = 4
 
@@ -55,7 +54,7 @@ class WordTable:
     @cached_property
     def _constant(self) -> Column | None:
         """The whole table as one value, or None if it has too many words or bytes for that."""
-        limit = int(self.entries.sparkSession.conf.get(MAX_INLINE_WORDS, str(DEFAULT_MAX_INLINE_WORDS)))
+        limit = MAX_INLINE_WORDS.of(self.entries.sparkSession)
         entries = self.entries.selectExpr("hash(word)", "word", "to_json(array(value))").take(limit + 1)
         maps = [{} for _ in range(len(entries) // WORDS_PER_MAP + 1)]
         for code, word, value in entries:

@@ -37,6 +37,12 @@ def unknown_symbol_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     return attribution.unknown_symbols(submissions, comments, capture.dictionary())
 
 
+def ambiguous_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The symbols that are spelled like ordinary words, and so draw threads that are not about their company."""
+    capture = Capture(spark, data_dir)
+    return attribution.ambiguous_symbols(capture.table("submission_records"), capture.dictionary())
+
+
 def score_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The plain score of every comment record, with its number of lexicon words."""
     capture = Capture(spark, data_dir)

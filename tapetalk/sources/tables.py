@@ -3,9 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tapetalk.codecs.records import COMMENT, SUBMISSION, TRADE
-
-BATCH_BYTES = "spark.tapetalk.batchBytes"
-BATCH_BYTES_PER_CORE = 512 << 20
+from tapetalk.settings import BATCH_BYTES_PER_CORE
 
 DELIVERY = "seq bigint, received_at timestamp"
 LOG = "topic string, msg_partition int, msg_offset bigint, received_at timestamp, msg_key binary, msg_value binary"
@@ -35,13 +33,13 @@ def read_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 def batch_bytes(spark: SparkSession) -> int:
     """How many bytes of files a stream takes in one batch, which always holds at least one file."""
-    return int(spark.conf.get(BATCH_BYTES, str(spark.sparkContext.defaultParallelism * BATCH_BYTES_PER_CORE)))
+    return spark.sparkContext.defaultParallelism * BATCH_BYTES_PER_CORE.of(spark)
 
 
 def stream_table(
     spark: SparkSession, path: str, schema: str, in_order: bool = False, tolerate_loss: bool = False
 ) -> DataFrame:
-    """A Parquet file or growing folder as a stream, in batches of at most ``spark.tapetalk.batchBytes``.
+    """A Parquet file or growing folder as a stream, in batches of bounded size.
 
     Files that are there together need not be in delivery order. For a job that needs its batches
     ``in_order`` they therefore form a single batch. With ``tolerate_loss``, files that vanish between

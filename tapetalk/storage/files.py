@@ -1,9 +1,12 @@
 """The few file operations that jobs need, on whichever Hadoop file system a path belongs to."""
 
 import uuid
+from datetime import datetime
 
 from pyspark.sql import SparkSession
 
+from tapetalk.functions.time import MILLIS, from_micros
+
 
 class Folder:
     """A folder on a file system that Spark can reach. Names are relative to it."""
@@ -30,6 +33,10 @@ class Folder:
         """The bytes in a file, or in all files below a folder."""
         return self._files.getContentSummary(self._locate(name)).getLength()
 
+    def modified(self, name: str) -> datetime:
+        """When a file or folder was last changed."""
+        return from_micros(MILLIS * self._files.getFileStatus(self._locate(name)).getModificationTime())
+
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._files.open(self._locate(name))

@@ -10,6 +10,7 @@ import uuid
 from collections import Counter, defaultdict
 from collections.abc import Callable, Container, Sequence
 from dataclasses import asdict, dataclass
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -127,11 +128,11 @@ class KeyedTable:
         if parts := self.parts(self._days_of(self.read_versions().where(condition))):
             self._write(self._standing(parts, ~F.coalesce(condition, F.lit(False))), replacing=parts)
 
-    def unused_folders(self) -> list[str]:
-        """Data folders that the table no longer uses, to be removed when no job is running on it."""
-        used = {part.path for part in self.parts()}
+    def unused_folders(self, since: datetime) -> list[str]:
+        """The data folders that no read or write begun after ``since`` can need, and so may be removed."""
+        used = {part.path for part in self._manifests.used_since(since)}
         present = (path for write in self._folder.names("data") for path in self._day_folders(f"data/{write}"))
-        return [self._folder / path for path in present if path not in used]
+        return [self._folder / path for path in present if path not in used and self._folder.modified(path) < since]
 
     def _day(self) -> Column:
         return period_number(self.spec.time, DAY) if self.spec.time else F.lit(0)

@@ -1,10 +1,10 @@
-"""The three tables behind the dashboard: prices, submissions and comments."""
+"""The three tables behind the dashboard: prices, submissions and comments. The trade tape may lie beside them."""
 
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tapetalk.operators.delivery import POSITION, WRITE_ORDER
+from tapetalk.operators.delivery import DELIVERY_ORDER, POSITION, WRITE_ORDER
 from tapetalk.operators.posts import POST_KEY
 from tapetalk.storage.keyed_table import KeyedTable, TableSpec
 
@@ -73,6 +73,23 @@ COMMENTS = TableSpec(
     version=WRITE_ORDER,
 )
 
+TAPE = TableSpec(
+    name="tape",
+    columns={
+        "seq": "bigint",
+        "symbol": "string",
+        "trade_time": "timestamp",
+        "price": "double",
+        "volume": "double",
+        "conditions": "array<string>",
+        "received_at": "timestamp",
+    },
+    key=("symbol", "trade_time", "price", "volume"),
+    time="trade_time",
+    version=DELIVERY_ORDER,
+    first_wins=True,
+)
+
 
 class Store:
     """The tables below ``root``, created if absent."""

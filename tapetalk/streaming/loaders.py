@@ -5,31 +5,13 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapetalk.operators.delivery import DELIVERY_ORDER
 from tapetalk.operators.trades import HAS_INSTANT, ON_TAPE, price_writes, tape_writes
 from tapetalk.session import run_concurrently
 from tapetalk.sources.capture import Capture
 from tapetalk.storage.keyed_table import KeyedTable, TableSpec
-from tapetalk.storage.store import COMMENTS, PRICES, SUBMISSIONS
+from tapetalk.storage.store import COMMENTS, PRICES, SUBMISSIONS, TAPE
 from tapetalk.streaming.job import StreamJob
 
-TAPE = TableSpec(
-    name="tape",
-    columns={
-        "seq": "bigint",
-        "symbol": "string",
-        "trade_time": "timestamp",
-        "price": "double",
-        "volume": "double",
-        "conditions": "array<string>",
-        "received_at": "timestamp",
-    },
-    key=("symbol", "trade_time", "price", "volume"),
-    time="trade_time",
-    version=DELIVERY_ORDER,
-    first_wins=True,
-)
-
 OFF_TAPE = TableSpec(
     name="off_tape",
     columns={

@@ -5,9 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tapetalk.functions.time import MINUTE
 from tapetalk.operators.trades import bars, tape_writes
 from tapetalk.storage.keyed_table import KeyedTable, TableSpec
+from tapetalk.storage.store import TAPE
 from tapetalk.streaming.incremental import upsert_touching
 from tapetalk.streaming.job import LiveView
-from tapetalk.streaming.loaders import TAPE
 
 MINUTE_BARS = TableSpec(
     name="minute_bars",

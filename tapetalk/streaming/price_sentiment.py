@@ -8,10 +8,9 @@ from tapetalk.operators.delivery import WRITE_ORDER
 from tapetalk.operators.posts import POST_KEY, PostAnalyzer
 from tapetalk.operators.trades import bars, tape_writes
 from tapetalk.storage.keyed_table import KeyedTable, TableSpec
-from tapetalk.storage.store import WRITE_COLUMNS
+from tapetalk.storage.store import TAPE, WRITE_COLUMNS
 from tapetalk.streaming.incremental import upsert_touching
 from tapetalk.streaming.job import LiveView
-from tapetalk.streaming.loaders import TAPE
 
 WINDOW_SECONDS = 5 * MINUTE
 

@@ -7,9 +7,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from tapetalk.operators.ordered import SLICE_ROWS
-from tapetalk.operators.word_table import MAX_INLINE_WORDS
 from tapetalk.session import build_session
+from tapetalk.settings import MAX_BROADCAST_BYTES, MAX_INLINE_WORDS, SLICE_ROWS
 from tapetalk.sources.capture import Capture
 from tests.support.market import TABLES, write_capture
 
@@ -35,7 +34,8 @@ def strained(spark: SparkSession) -> SparkSession:
     session = spark.newSession()
     session.conf.set("spark.sql.session.timeZone", "Asia/Kathmandu")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
-    session.conf.set(SLICE_ROWS, 25)
+    session.conf.set(MAX_BROADCAST_BYTES.name, -1)
+    session.conf.set(SLICE_ROWS.name, 25)
     return session
 
 
@@ -43,7 +43,7 @@ def strained(spark: SparkSession) -> SparkSession:
 def joining(spark: SparkSession) -> SparkSession:
     """A session in which every lexicon and dictionary counts as too large to travel with a query."""
     session = spark.newSession()
-    session.conf.set(MAX_INLINE_WORDS, 0)
+    session.conf.set(MAX_INLINE_WORDS.name, 0)
     return session
 
 

@@ -6,15 +6,32 @@ import uuid
 import pyarrow.parquet as pq
 import pytest
 
-from tapetalk.cli.commands import PANELS
+from tapetalk.cli.commands import PANELS, REPORTS
 from tapetalk.cli.main import main
 from tapetalk.functions.time import DAY
 from tapetalk.plans.statements import statement
+from tapetalk.streaming.loaders import LOADERS
 from tests.support.compare import assert_same_rows, run_sql
 from tests.support.market import TABLES, at
+from tests.support.parallel import side_by_side
 
 FIRST_POLL = TABLES["forum_polls"][0]["received_at"].isoformat()
 END = at(10 * DAY).isoformat()
+REPORT_STATEMENTS = {
+    "summary": "ticker_sentiment_summary",
+    "trending": "trending_tickers",
+    "spikes": "mention_spikes",
+    "sentiment-index": "decayed_sentiment",
+    "extreme-comments": "extreme_comments",
+    "distinctive-words": "ticker_distinctive_words",
+    "co-mentions": "ticker_co_mentions",
+    "groups": "ticker_groups",
+    "change-matrix": "price_change_matrix",
+    "price-grid": "price_step_grid",
+    "hourly-facts": "hourly_ticker_facts",
+    "price-impact": "comment_price_impact",
+    "volume-impact": "submission_volume_impact",
+}
 
 
 @pytest.fixture(scope="module")
@@ -58,6 +75,20 @@ def test_sql_reads_the_tables_by_name(run, store):
     assert_same_rows(run(f"sql '{sql}' --store {store} --bind chosen=ACME"), [("ACME",)])
 
 
+@pytest.fixture(scope="module")
+def loaded(run, tmp_path_factory):
+    root = tmp_path_factory.mktemp("loaded")
+    for table in LOADERS:
+        run(f"load {table} --store {root}")
+    return root
+
+
+@side_by_side(REPORTS)
+def test_a_report_on_the_store_equals_the_query_on_the_records(name, run, loaded, market_dir):
+    expected = run_sql(statement(REPORT_STATEMENTS[name]), market_dir)
+    assert_same_rows(run(f"report {name} --store {loaded}").select(expected.column_names), expected)
+
+
 def test_upkeep_of_a_loaded_store(run, tmp_path, capsys):
     companies, store = tmp_path / "companies.csv", f"--store {tmp_path}/store"
     companies.write_text("name,ticker\nZorvex,ZORV\n")
@@ -66,7 +97,7 @@ def test_upkeep_of_a_loaded_store(run, tmp_path, capsys):
     assert sum(run(f"rescore {store} --rules full")["changed_rows"].to_pylist()) > 0
     stored = sum(run(f"compact {store}")["rows_after"].to_pylist())
     assert sum(run(f"expire {store}")["expired_rows"].to_pylist()) == stored > 0
-    run(f"unused --root {tmp_path}/store")
+    run(f"unused --root {tmp_path}/store --hours 0")
     assert f"{tmp_path}/store/comments/data/" in capsys.readouterr().out
 
 

@@ -4,6 +4,7 @@ import random
 import re
 from collections import Counter
 from datetime import timedelta
+from pathlib import Path
 from statistics import fmean
 
 import numpy as np
@@ -115,6 +116,13 @@ def test_votes_beat_the_mean_on_later_comments(market):
     assert scored.groupby("body", dropna=False).prediction.nunique().max() == 1
 
 
+@pytest.mark.parametrize("size", ["sf0.01", "sf0.1"])
+def test_votes_beat_the_mean_on_the_larger_samples(spark, sample_dir, size):
+    scored = models.learn_comment_votes(spark, str(Path(sample_dir).with_name(size))).toPandas()
+    train, test = (scored[scored.split == split] for split in ("train", "test"))
+    assert np.mean((test.prediction - test.target) ** 2) < 0.95 * np.mean((train.target.mean() - test.target) ** 2)
+
+
 def test_votes_on_odd_rows_are_no_worse_than_the_mean(spark, market_dir):
     scored = models.learn_comment_votes(spark, market_dir).toPandas()
     train = scored[scored.split == "train"]

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tapetalk.dashboard import panels
 from tapetalk.operators.distribution import broadcast_if_small, join_lookup
 from tapetalk.plans import dashboard, text
+from tapetalk.settings import MAX_BROADCAST_BYTES
 from tapetalk.sources.capture import Capture
 from tapetalk.storage.store import Store
 from tapetalk.workspace import materialize, shared_folder
@@ -24,6 +25,7 @@ def touchy(spark):
     """A session that never broadcasts, and counts a partition of a few kilobytes as skewed."""
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set(MAX_BROADCAST_BYTES.name, -1)
     session.conf.set("spark.sql.shuffle.partitions", 32)
     session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionFactor", 2)
     session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "2k")

@@ -1,7 +1,7 @@
 """Keyed tables, batch folders and the jobs that look after the store."""
 
 from dataclasses import replace
-from datetime import timedelta
+from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -114,10 +114,8 @@ def test_synchronising_rewrites_only_the_days_that_differ(table, notes):
 
 def test_compaction_orders_files_by_symbol_and_time(market, store):
     store.prices.append(price_writes(market.table("trade_records")))
-    appended = store.prices.parts()
     store.prices.compact()
     assert_same_rows(store.prices.read_versions(), market.prices())
-    assert len(store.prices.unused_folders()) == len(appended)
     compacted = store.prices.parts()
     for part in compacted:
         files = sorted(Path(store.root, PRICES.name, part.path).glob("*.parquet"))
@@ -127,6 +125,15 @@ def test_compaction_orders_files_by_symbol_and_time(market, store):
     assert store.prices.parts() == compacted
 
 
+def test_replaced_files_count_as_used_while_an_earlier_reader_may_need_them(table, notes, tmp_path):
+    before_writing = datetime.now(UTC)
+    table.append(notes(("a", at(0), 1, "first")))
+    (replaced,), before_compacting = table.parts(), datetime.now(UTC)
+    table.compact()
+    assert table.unused_folders(before_writing) == table.unused_folders(before_compacting) == []
+    assert table.unused_folders(datetime.now(UTC)) == [str(tmp_path / NOTES.name / replaced.path)]
+
+
 def test_expiry_goes_by_the_last_write(spark, store):
     now, tick = at(WEEK), timedelta(microseconds=1)
     arrivals = [("GONE", at(0)), ("KEPT", at(0) + tick), ("RENEWED", at(-DAY)), ("RENEWED", at(DAY))]
