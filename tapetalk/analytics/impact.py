@@ -85,7 +85,8 @@ def volume_impact(submissions: DataFrame, trades: DataFrame) -> DataFrame:
 
     def span(measure: str, first_step: int) -> Column:
         step = F.col("step") - first_step
-        return F.zeroifnull(F.sum(F.when(step == 0, F.col(f"tail_{measure}")).when(step == 1, F.col(f"head_{measure}"))))
+        piece = F.when(step == 0, F.col(f"tail_{measure}")).when(step == 1, F.col(f"head_{measure}"))
+        return F.zeroifnull(F.sum(piece))
 
     submissions = materialize(submissions)
     seconds = trades.groupBy(F.col("symbol").alias("ticker"), F.unix_seconds("trade_time").alias("second")).agg(

@@ -78,8 +78,9 @@ def text_versions(comments: DataFrame, dictionary: TickerDictionary) -> DataFram
     following = running_min(F.struct("passed", "received_at"))
     runs = with_preceding(numbered, thread, DELIVERY_ORDER, {"next": following}, reverse=True)
     sizes = comments.groupBy(*thread).agg(F.count("*").alias("thread_size"))
-    versions = join_lookup(runs, sizes, thread).join(spread(comments.select("seq", *THREAD)), "seq")
-    return dictionary.with_tickers(versions, THREAD_TEXTS).selectExpr(
+    texts = spread(comments.select("seq", *THREAD).join(starts, "seq", "left_semi"))
+    versions = join_lookup(runs, sizes, thread).join(dictionary.with_tickers(texts, THREAD_TEXTS), "seq")
+    return versions.selectExpr(
         "submissionid",
         "int(earlier + 1) AS version",
         "submissiontitle AS title",

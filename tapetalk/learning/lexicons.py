@@ -60,7 +60,9 @@ def market_lexicon(impact: DataFrame, records: DataFrame, penalty: float = RIDGE
         return _solve_ridge(occurrences, frequent, examples, penalty, objective=moves / examples - mean**2)
 
 
-def _solve_ridge(occurrences: DataFrame, words: DataFrame, examples: int, penalty: float, objective: float) -> DataFrame:
+def _solve_ridge(
+    occurrences: DataFrame, words: DataFrame, examples: int, penalty: float, objective: float
+) -> DataFrame:
     """Conjugate gradients from zero weights, where the ``objective`` and each word's ``residual`` are given.
 
     A step is one pass over the occurrences; no two words are ever paired.

@@ -1,5 +1,6 @@
 """The themes of the discussion, learned by latent Dirichlet allocation."""
 
+import numpy as np
 from pyspark.ml.clustering import LDA
 from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import vector_to_array
@@ -7,19 +8,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapetalk.functions.sharing import once
-from tapetalk.functions.text import distinct_lower_words
+from tapetalk.functions.text import WORD_CHARACTER, each_lower, find_all
 from tapetalk.operators.delivery import latest_posts
+from tapetalk.operators.distribution import spread
 from tapetalk.operators.posts import SUBMISSION_TEXTS, PostAnalyzer
 from tapetalk.workspace import materialize
 
+WORD_WITH_LETTER = rf"(?<![\p{{N}}_])[\p{{N}}_]*+\p{{L}}{WORD_CHARACTER}*"
+
 THEMES = 8
 MODEL_WORDS = 20_000
 MIN_POSTS = 3
 # Words in a greater share of the posts belong to every theme, whatever the language.
 MAX_POST_SHARE = 0.06
 LABEL_WORDS = 8
+# The steps add up to one pass over the posts, and to several where posts are few.
 TRAINING_STEPS = 12
-SHARE_PER_STEP = 0.25
+MIN_POSTS_PER_STEP = 4_000
 SEED = 7
 
 THEME_MIX = "ticker string, topic int, top_words array<string>, posts bigint, share double, mean_sentiment double"
@@ -27,14 +32,15 @@ THEME_MIX = "ticker string, topic int, top_words array<string>, posts bigint, sh
 
 def scored_posts(submissions: DataFrame, comments: DataFrame, analyzer: PostAnalyzer) -> DataFrame:
     """``words, submission_tickers, mood`` for the last version of every submission and comment."""
-    openings = analyzer.dictionary.with_tickers(latest_posts(submissions), SUBMISSION_TEXTS)
+    openings = analyzer.dictionary.with_tickers(spread(submissions), SUBMISSION_TEXTS)
     openings = analyzer.scorer.with_scores(openings.withColumn("body", F.concat_ws(" ", *SUBMISSION_TEXTS)), ["body"])
-    columns = (
-        F.filter(F.expr(distinct_lower_words("body")), lambda word: word.rlike(r"\p{L}")).alias("words"),
-        "submission_tickers",
-        F.col("body_sentiment_score").alias("mood"),
-    )
-    return openings.select(*columns).union(latest_posts(analyzer.comments(comments)).select(*columns))
+
+    def described(posts: DataFrame) -> DataFrame:
+        words = F.expr(f"array_distinct({each_lower(find_all('body', WORD_WITH_LETTER))})")
+        latest = latest_posts(posts.withColumn("words", words))
+        return latest.selectExpr("words", "submission_tickers", "body_sentiment_score AS mood")
+
+    return described(openings).union(described(analyzer.comments(comments)))
 
 
 def ticker_themes(posts: DataFrame, themes: int = THEMES, max_post_share: float = MAX_POST_SHARE) -> DataFrame:
@@ -44,8 +50,8 @@ def ticker_themes(posts: DataFrame, themes: int = THEMES, max_post_share: float
     any of the model's words counts equally for every theme and leads none.
     """
     posts = materialize(posts)
-    no_themes = posts.sparkSession.createDataFrame([], THEME_MIX)
-    if (most_posts := max_post_share * posts.count()) < MIN_POSTS:
+    count, no_themes = posts.count(), posts.sparkSession.createDataFrame([], THEME_MIX)
+    if (most_posts := max_post_share * count) < MIN_POSTS:
         return no_themes
     counter = CountVectorizer(
         inputCol="words", outputCol="features", vocabSize=MODEL_WORDS, minDF=MIN_POSTS, maxDF=most_posts
@@ -53,14 +59,21 @@ def ticker_themes(posts: DataFrame, themes: int = THEMES, max_post_share: float
     if not (vocabulary := counter.vocabulary):
         return no_themes
 
-    counted = counter.transform(posts)
-    model = LDA(k=themes, maxIter=TRAINING_STEPS, subsamplingRate=SHARE_PER_STEP, learningOffset=2, seed=SEED).fit(counted)
-    described = sorted(model.describeTopics(LABEL_WORDS).collect())
-    labels = F.lit([[vocabulary[index] for index in theme.termIndices] for theme in described])
+    counted = counter.transform(spread(posts))
+    per_step = min(1.0, max(1 / TRAINING_STEPS, MIN_POSTS_PER_STEP / count))
+    model = LDA(k=themes, maxIter=TRAINING_STEPS, subsamplingRate=per_step, learningOffset=2, seed=SEED).fit(counted)
+    labels = F.lit(_labels(model.topicsMatrix().toArray(), vocabulary))
     mixes = _mix_per_ticker(model.transform(counted.where(F.size("submission_tickers") > 0)), themes)
     return mixes.withColumn("top_words", labels[F.col("topic")]).select(*no_themes.columns)
 
 
+def _labels(weights: np.ndarray, vocabulary: list[str]) -> list[list[str]]:
+    """Per column of word weights, the words that are both frequent in that theme and rare in the others."""
+    in_theme, overall = weights / weights.sum(axis=0), weights.sum(axis=1, keepdims=True) / weights.sum()
+    best = np.argsort(-in_theme * np.log(in_theme / overall), axis=0, kind="stable")[:LABEL_WORDS]
+    return [[vocabulary[index] for index in theme] for theme in best.T]
+
+
 def _mix_per_ticker(posts: DataFrame, themes: int) -> DataFrame:
     return (
         posts.select("submission_tickers", "mood", once(vector_to_array("topicDistribution")).alias("mix"))

@@ -14,7 +14,7 @@ from tapetalk.operators.sentiment_context import (
     stress,
 )
 
-PIECE = r"(?U)\S{2,}"
+NOT_SPACE = r"\P{IsWhite_Space}"
 
 # The model's punctuation that may cling to one side of a word.
 CLINGING_MARKS = (".", "!", "?", ",", ";", ":", "-", "'", '"', "!!", "!!!", "??", "???", "?!?", "!?!", "?!?!", "!?!?")
@@ -53,10 +53,10 @@ class FullRuleScorer(ContextScorer):
         Only a piece that is otherwise free of punctuation loses its mark, so that emoticons and
         contractions stay whole.
         """
-        mark = "(?:" + "|".join(map(re.escape, CLINGING_MARKS)) + ")"
-        plain = r"([^\p{Punct}]{2,}+)"
-        clinging = quoted_pattern(rf"\A(?:{mark}{plain}|{plain}{mark})\z")
-        return f"transform({find_all(text, PIECE)}, piece -> regexp_replace(piece, {clinging}, '$1$2'))"
+        mark = r"(?=\p{Punct})(?:" + "|".join(map(re.escape, CLINGING_MARKS)) + ")"
+        plain = r"([^\p{Punct}\p{IsWhite_Space}]{2,}+)"
+        clinging = quoted_pattern(f"(?<!{NOT_SPACE})(?:{mark}{plain}|{plain}{mark})(?!{NOT_SPACE})")
+        return find_all(f"regexp_replace({text}, {clinging}, '$1$2')", NOT_SPACE + "{2,}")
 
     def _emphasis(self) -> str:
         questions = "regexp_count(text, '[?]')"

@@ -57,15 +57,18 @@ class TickerDictionary:
     ) -> DataFrame:
         """Add the sorted, distinct tickers found in the columns ``texts`` and ``forum``; empty if none."""
         tickers = F.expr("sort_array(array_distinct(_matches.ticker))")
-        return self._with_matches(rows, texts, forum).withColumn(name, once(tickers)).drop("_matches")
+        return self._with_matches(rows, texts, forum).withColumn(name, tickers).drop("_matches")
 
     def evidence(self, rows: DataFrame, texts: Sequence[str], forum: str | None = "subreddit") -> DataFrame:
         """Each row once for every term found in one of its fields, with ``field, rule, term, ticker``."""
         return self._with_matches(rows, texts, forum).selectExpr("* EXCEPT (_matches)", "inline(_matches)")
 
     def _with_matches(self, rows: DataFrame, texts: Sequence[str], forum: str | None) -> DataFrame:
-        searchable = self._terms.attach(rows, _in_fields(texts, forum, ANCHORS), "_terms")
-        return searchable.selectExpr("* EXCEPT (_terms)", f"{_in_fields(texts, forum, MATCHES)} AS _matches")
+        return (
+            self._terms.attach(rows, _in_fields(texts, forum, ANCHORS), "_terms")
+            .selectExpr("* EXCEPT (_terms)", f"{_in_fields(texts, forum, MATCHES)} AS _matches")
+            .withColumn("_matches", once(F.col("_matches")))
+        )
 
     @cached_property
     def _terms(self) -> WordTable:

@@ -105,7 +105,9 @@ class KeyedTable:
     def compact(self) -> None:
         """Rewrite every day that needs merging as one part with one row per key."""
         if parts := _overlapping(self.parts()):
-            self._write(self._standing(parts), replacing=parts)
+            # By default Spark weighs each small file so heavily that the large ones all go to one task.
+            with session_setting(self.spark, "spark.sql.files.openCostInBytes", "128k"):
+                self._write(self._standing(parts), replacing=parts)
 
     def rewrite(self, change: Callable[[DataFrame], DataFrame], days: Container[int] | None = None) -> None:
         """Replace the rows of some days, or all, by ``change(rows)``, which must keep keys unique."""

@@ -57,7 +57,8 @@ class PriceMoveAlerts(LiveView):
 
     def write_batch(self, rows: DataFrame, batch: str) -> None:
         with cached(self._advancing_trades(rows)) as trades, cached(_slice_anchors(trades, self.share)) as links:
-            self.table.upsert(_alerts(trades, links, self.share))
+            with cached(_alerts(trades, links, self.share)) as alerts:
+                self.table.upsert(alerts)
             # Anchors move last: until then a redone batch finds the same alerts, and after it none.
             saved = (F.max_by("leaving", "t").alias("saved_anchor"), F.max("t").alias("saved_t"))
             self.anchors.upsert(links.groupBy("symbol").agg(*saved))

@@ -28,10 +28,11 @@ def run_application(
     trades = TradeProducer(spark, root, topics, f"{root}/archive", analyzer.dictionary, codec)
     posts = PostProducer(spark, root, topics, capture.table("followed_forums"), since, codec)
     processor = TopicProcessor(store, analyzer, codec)
+    frames, polls = capture.stream("trade_feed"), capture.stream("forum_polls", in_order=True)
     queries = []
     try:
-        queries.append(trades.start(capture.stream("trade_feed"), f"{root}/progress/publish-trades", live))
-        queries.append(posts.start(capture.stream("forum_polls", in_order=True), f"{root}/progress/publish-posts", live))
+        queries.append(trades.start(frames, f"{root}/progress/publish-trades", live))
+        queries.append(posts.start(polls, f"{root}/progress/publish-posts", live))
         if not live:
             _await_all(queries)
         queries.append(processor.start(topics.stream(), f"{root}/progress/process", live))

@@ -147,7 +147,8 @@ def test_every_profile_is_nearest_to_its_own_centre(spark, market_dir):
 
 @pytest.mark.parametrize(("hour_of_c", "cluster_of_c"), [(0, "A"), (1, "C")])
 def test_there_are_no_more_clusters_than_distinct_profiles(spark, hour_of_c, cluster_of_c):
-    trades = frame(spark, [("A", at(0)), ("B", at(1)), ("C", at(hour_of_c * HOUR))], "symbol string, trade_time timestamp")
+    rows = [("A", at(0)), ("B", at(1)), ("C", at(hour_of_c * HOUR))]
+    trades = frame(spark, rows, "symbol string, trade_time timestamp")
     found = trading_profiles.cluster_profiles(trading_profiles.hourly_profiles(trades))
     assert_same_rows(found, [("A", 1, "A", 0.0), ("B", 1, "A", 0.0), ("C", 1, cluster_of_c, 0.0)])
 

@@ -51,7 +51,8 @@ def test_asof_join_finds_the_nearest_event(strained, forward):
         in_reach = [event for event in own if (event[1] >= time if forward else event[1] <= time)]
         return (min if forward else max)(in_reach)[2] if in_reach else None
 
-    sides = frame(strained, probes, "key string, time int"), frame(strained, events, "key string, time int, name string")
+    columns = "key string, time int"
+    sides = frame(strained, probes, columns), frame(strained, events, f"{columns}, name string")
     joined = asof_join(*sides, ["key"], ["time"], "nearest", forward=forward)
     assert_same_rows(joined.select("key", "time", "nearest.name"), [(*probe, nearest(*probe)) for probe in probes])
 

@@ -38,6 +38,11 @@ def test_texts_are_analysed_without_shuffle_python_or_a_table_in_each_row(spark,
     assert not re.search(r"Exchange|Python|AS _(terms|lexicon|modifiers)#", plan_of(query(spark, market_dir)))
 
 
+@pytest.mark.parametrize("query", [text.ticker_match_evidence, dashboard.panel_comment_count])
+def test_no_filter_repeats_the_ticker_search(spark, market_dir, query):
+    assert len([line for line in plan_of(query(spark, market_dir)).splitlines() if "regexp_replace" in line]) == 1
+
+
 def test_counting_comments_reads_no_bodies(spark, market_dir):
     assert not re.search(r"ReadSchema: .*body", plan_of(dashboard.panel_comment_count(spark, market_dir)))
 

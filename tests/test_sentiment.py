@@ -43,6 +43,7 @@ SUMS = {
         None: 0,
         "today :)": 2.0,
         "good-ish": 0,
+        "good,😀 a.😀good. !good !good!": 1.9 + 3 * 0.292,
         "it isn't good.": 1.9 * -0.74,
         "VERY good day": 1.9 + 0.293 + 0.733,
         "never so good": (1.9 + 0.293) * 1.5,

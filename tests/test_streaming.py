@@ -76,8 +76,8 @@ def test_view_survives_restarts_and_a_failure_of_each_write(name, strained, mark
 def test_a_late_comment_joins_two_bursts_and_moving_it_parts_them(spark, tmp_path):
     def bursts_after(*comments):
         rows = [
-            {"seq": seq, "received_at": at(seq), "id": name, "created_utc": START + minute * MINUTE, "submissionid": "s"}
-            for seq, name, minute in comments
+            {"seq": seq, "received_at": at(seq), "id": name, "created_utc": START + late * MINUTE, "submissionid": "s"}
+            for seq, name, late in comments
         ]
         capture = Capture(spark, write_capture(tmp_path, {"comment_records": rows, "lexicon": []}))
         return run_view("bursts", capture, str(tmp_path / "view")).select("burst_start", "comments")
