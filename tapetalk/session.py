@@ -27,7 +27,7 @@ RECOMMENDED_SETTINGS = {
 }
 
 _settings_lock = threading.Lock()
-_settings_held: dict[tuple[str, str], tuple[int, str]] = {}
+_settings_held: dict[tuple[str, str], tuple[int, str | None]] = {}
 
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
@@ -41,7 +41,7 @@ def session_setting(spark: SparkSession, name: str, value: str) -> Iterator[None
     """Hold a setting for the length of a block; the last thread to leave puts the old value back."""
     slot = (spark._jsparkSession.sessionUUID(), name)
     with _settings_lock:
-        holders, original = _settings_held.get(slot) or (0, spark.conf.get(name))
+        holders, original = _settings_held.get(slot) or (0, spark.conf.get(name, None))
         _settings_held[slot] = (holders + 1, original)
         spark.conf.set(name, value)
     try:
@@ -51,6 +51,8 @@ def session_setting(spark: SparkSession, name: str, value: str) -> Iterator[None
             holders, original = _settings_held.pop(slot)
             if holders > 1:
                 _settings_held[slot] = (holders - 1, original)
+            elif original is None:
+                spark.conf.unset(name)
             else:
                 spark.conf.set(name, original)
 

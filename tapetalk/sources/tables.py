@@ -45,7 +45,10 @@ def stream_table(
     ``in_order`` they therefore form a single batch. With ``tolerate_loss``, files that vanish between
     being listed and being read are passed over.
     """
-    reader = spark.readStream.schema(schema).options(ignoreMissingFiles=tolerate_loss, recursiveFileLookup=True)
+    # Spark would silently skip a file that is copied in with a modification time of over a week ago.
+    reader = spark.readStream.schema(schema).options(
+        maxFileAge="36500d", ignoreMissingFiles=tolerate_loss, recursiveFileLookup=True
+    )
     if not in_order:
         reader = reader.option("maxBytesPerTrigger", batch_bytes(spark))
     # The file source insists that a plain path is a folder; a pattern may match a single file too.

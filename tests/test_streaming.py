@@ -1,5 +1,8 @@
 """Streaming jobs give the result of one uninterrupted run, however their input is cut and wherever they fail."""
 
+import os
+import time
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import nullcontext
 from unittest.mock import patch
 
@@ -20,7 +23,7 @@ from tapetalk.storage.keyed_table import KeyedTable
 from tapetalk.storage.mirror import Mirror
 from tapetalk.storage.store import PRICES, Store
 from tapetalk.streaming.application import run_application
-from tapetalk.streaming.loaders import OFF_TAPE, TableLoader, load_tape
+from tapetalk.streaming.loaders import OFF_TAPE, TableLoader, load_prices, load_tape
 from tapetalk.streaming.post_producer import run_post_producer
 from tapetalk.streaming.processor import MessageValidator, TopicProcessor, run_processor
 from tapetalk.streaming.views import open_view, run_view
@@ -179,16 +182,29 @@ def test_a_vanished_file_is_passed_over_only_on_request(spark, tmp_path, tolerat
     assert_same_rows(loader.table.read(), price_rows(frame(spark, remaining, "trade_records")))
 
 
-def test_a_live_job_takes_in_files_that_arrive_while_it_runs(market, tmp_path):
-    capture = Capture(market.spark, deliver(tmp_path, 0))
-    loader = TableLoader(KeyedTable(market.spark, str(tmp_path), PRICES), price_writes)
-    query = loader.start(capture.stream("trade_records"), str(tmp_path / "progress"), live=True)
-    try:
-        query.processAllAvailable()
-        for third in (1, 2):
-            deliver(tmp_path, third)
-        query.processAllAvailable()
-        assert query.isActive
-    finally:
-        query.stop()
-    assert_same_rows(loader.table.read(), market.prices())
+def test_a_file_that_is_copied_in_with_an_old_date_is_read(market, tmp_path):
+    capture, root = Capture(market.spark, deliver(tmp_path, 0)), str(tmp_path / "root")
+    load_prices(capture, root)
+    for third in (1, 2):
+        deliver(tmp_path, third)
+    os.utime(tmp_path / "trade_records.parquet" / "part-2.parquet", (START, START))
+    assert_same_rows(load_prices(capture, root).read(), market.prices())
+
+
+def test_the_live_application_follows_its_feeds_and_stops_as_one(market, market_dir, tmp_path):
+    spark, root = market.spark.newSession(), str(tmp_path / "root")
+    capture, since = Capture(spark, deliver(tmp_path, 0, in_order=True)), TABLES["forum_polls"][0]["received_at"]
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(run_application, capture, root, since, JsonCodec(), live=True)
+        try:
+            while len(spark.streams.active) < 3 and not running.done():
+                time.sleep(0.1)
+            for third in (1, 2):
+                deliver(tmp_path, third, in_order=True)
+            for query in 2 * spark.streams.active:
+                query.processAllAvailable()
+        finally:
+            (tmp_path / "trade_feed.parquet" / "broken.parquet").write_text("made-up damage")
+        assert isinstance(running.exception(), StreamingQueryException) and not spark.streams.active
+    overview = ticker_overview(*(table.read() for table in Store(spark, root).tables), at(10 * DAY))
+    assert_matches_sql(overview, statement("feeds_to_dashboard"), market_dir)
