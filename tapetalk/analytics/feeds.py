@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tapetalk.codecs.frames import unpack_frames
 from tapetalk.codecs.records import TRADE
 from tapetalk.functions.time import utc_day
-from tapetalk.operators.distribution import join_lookup, spread
+from tapetalk.operators.distribution import spread
 from tapetalk.operators.polls import HAS_THREAD_TEXT, screen_polls, thread_polls
 from tapetalk.operators.tickers import TickerDictionary
 
@@ -33,10 +33,13 @@ def poll_accounting(polls: DataFrame, followed_forums: DataFrame, since: datetim
     threads = thread_polls(polls).where(HAS_THREAD_TEXT).selectExpr("submissionid", "true AS has_parent").distinct()
     is_orphan = (F.col("feed") == "comment") & F.isnull("has_parent")
     return (
-        join_lookup(screen_polls(polls, followed_forums, since), threads, ["submissionid"], "left")
+        screen_polls(polls, followed_forums, since)
+        .groupBy("submissionid", utc_day("received_at").alias("day"), "feed", "reason")
+        .count()
+        .join(threads, "submissionid", "left")
         .withColumn("outcome", F.coalesce("reason", F.when(is_orphan, "missing_parent").otherwise("published")))
-        .groupBy(utc_day("received_at").alias("day"), "feed", "outcome")
-        .agg(F.count("*").alias("polls"))
+        .groupBy("day", "feed", "outcome")
+        .agg(F.sum("count").alias("polls"))
     )
 
 

@@ -18,7 +18,8 @@ from tapetalk.plans.catalog import QUERIES
 from tapetalk.sources.capture import Capture
 from tapetalk.sources.topics import open_topics
 from tapetalk.storage import upkeep
-from tapetalk.storage.keyed_table import KeyedTable, tables_under
+from tapetalk.storage.files import Folder
+from tapetalk.storage.keyed_table import KeyedTable, TableSpec, tables_under
 from tapetalk.storage.mirror import Mirror
 from tapetalk.storage.store import COMMENTS, PRICES, RETENTION, SUBMISSIONS, TAPE, Store
 from tapetalk.streaming.application import run_application
@@ -138,7 +139,7 @@ def keep_view(capture: Capture, view: str, *, root: str, tolerate_loss: bool = F
 
 def show_board(capture: Capture, *, store: str, ticker: str | None = None, now: datetime | None = None) -> DataFrame:
     """Show all panels for one ticker, or without a ticker one line for each."""
-    prices, submissions, comments = (table.read() for table in Store(capture.spark, store).tables)
+    prices, submissions, comments = (table.read() for table in _existing_store(capture, store).tables)
     now = _or_now(now)
     if ticker is None:
         return ticker_overview(prices, submissions, comments, now)
@@ -150,7 +151,7 @@ def show_panel(
 ) -> DataFrame:
     """Show one panel, for one ticker or for all."""
     spec, compute = PANELS[panel]
-    rows = KeyedTable(capture.spark, store, spec).read()
+    rows = _stored_rows(capture, store, spec)
     if ticker is not None:
         rows = rows.where(F.col(spec.owner) == ticker)
     legend = [capture.table("forum_colours")] if compute is panels.comment_sentiment else []
@@ -160,12 +161,12 @@ def show_panel(
 def show_report(capture: Capture, report: str, *, store: str) -> DataFrame:
     """Analyse the stored tables, whose posts are already scored. Some reports need the tape to be loaded."""
     compute, *specs = REPORTS[report]
-    return compute(*(KeyedTable(capture.spark, store, spec).read().drop(*POSITION) for spec in specs))
+    return compute(*(_stored_rows(capture, store, spec) for spec in specs))
 
 
 def run_sql(capture: Capture, statement: str, *, store: str, bind: Assignments = ()) -> DataFrame:
     """Run SQL over the stored tables."""
-    Store(capture.spark, store).register_views()
+    _existing_store(capture, store).register_views()
     return capture.spark.sql(statement, args=dict(bind))
 
 
@@ -178,23 +179,23 @@ def run_query(capture: Capture, query: str) -> DataFrame:
 
 def expire(capture: Capture, *, store: str, now: datetime | None = None, days: float = RETENTION.days) -> DataFrame:
     """Remove the stored rows whose last write lies too far back."""
-    return upkeep.expire(Store(capture.spark, store), _or_now(now), timedelta(days=days))
+    return upkeep.expire(_existing_store(capture, store), _or_now(now), timedelta(days=days))
 
 
 def compact(capture: Capture, *, store: str) -> DataFrame:
     """Rewrite the stored tables with one row per key, so that reading them needs no shuffle."""
-    return upkeep.compact(Store(capture.spark, store))
+    return upkeep.compact(_existing_store(capture, store))
 
 
 def backfill(capture: Capture, *, store: str) -> DataFrame:
     """Bring the comment table in line with a changed dictionary, from all of its comment records."""
-    comments = Store(capture.spark, store).comments
+    comments = _existing_store(capture, store).comments
     return upkeep.backfill_tickers(comments, capture.table("comment_records"), capture.analyzer())
 
 
 def rescore(capture: Capture, *, store: str) -> DataFrame:
     """Score the stored comments again, with another lexicon or other rules."""
-    return upkeep.rescore_comments(Store(capture.spark, store).comments, capture.scorer())
+    return upkeep.rescore_comments(_existing_store(capture, store).comments, capture.scorer())
 
 
 def list_unused(capture: Capture, *, root: str, hours: float = 24) -> None:
@@ -204,6 +205,16 @@ def list_unused(capture: Capture, *, root: str, hours: float = 24) -> None:
             print(folder)
 
 
+def _existing_store(capture: Capture, store: str) -> Store:
+    Folder(capture.spark, store).require()
+    return Store(capture.spark, store)
+
+
+def _stored_rows(capture: Capture, store: str, spec: TableSpec) -> DataFrame:
+    Folder(capture.spark, f"{store}/{spec.name}").require()
+    return KeyedTable(capture.spark, store, spec).read().drop(*POSITION)
+
+
 def _or_now(time: datetime | None) -> datetime:
     return time or datetime.now(UTC)
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tapetalk.codecs.records import COMMENT, SUBMISSION, TRADE
 from tapetalk.settings import BATCH_BYTES_PER_CORE
+from tapetalk.storage.files import Folder
 
 DELIVERY = "seq bigint, received_at timestamp"
 LOG = "topic string, msg_partition int, msg_offset bigint, received_at timestamp, msg_key binary, msg_value binary"
@@ -45,6 +46,7 @@ def stream_table(
     ``in_order`` they therefore form a single batch. With ``tolerate_loss``, files that vanish between
     being listed and being read are passed over.
     """
+    Folder(spark, path).require()
     # Spark would silently skip a file that is copied in with a modification time of over a week ago.
     reader = spark.readStream.schema(schema).options(
         maxFileAge="36500d", ignoreMissingFiles=tolerate_loss, recursiveFileLookup=True

@@ -1,6 +1,7 @@
 """The few file operations that jobs need, on whichever Hadoop file system a path belongs to."""
 
 import uuid
+from contextlib import closing
 from datetime import datetime
 
 from pyspark.sql import SparkSession
@@ -23,6 +24,11 @@ class Folder:
         """Whether a file or folder is there."""
         return self._files.exists(self._locate(name))
 
+    def require(self) -> None:
+        """Fail unless the path is there, so that a mistyped one is not taken for one without rows."""
+        if not self.exists():
+            raise FileNotFoundError(self.path)
+
     def names(self, name: str = "") -> list[str]:
         """The sorted names inside a folder; none if it is absent."""
         if not self.exists(name):
@@ -39,30 +45,25 @@ class Folder:
 
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
-        stream = self._files.open(self._locate(name))
-        try:
+        with closing(self._files.open(self._locate(name))) as stream:
             return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
 
     def publish(self, staged: str, name: str) -> bool:
-        """Give a finished file or folder its final name in one step; false if the name is taken."""
+        """Give a finished folder its final name in one step; false if the name is taken."""
         return not self.exists(name) and self._files.rename(self._locate(staged), self._locate(name))
 
-    def publish_text(self, name: str, text: str) -> bool:
-        """Create a file that readers see whole or not at all; false if the name is taken."""
-        staged = f"{name}.{uuid.uuid4().hex}.staged"
-        stream = self._files.create(self._locate(staged), False)
-        try:
-            stream.write(text.encode())
-        finally:
-            stream.close()
-        return self.publish(staged, name)
-
     def first_text(self, name: str, text: str) -> str:
-        """The content of a file, which is created with ``text`` if it is absent."""
-        if not self.exists(name) and self.publish_text(name, text):
-            return text
+        """The content of the file ``folder/file``, which is created with ``text`` if its folder is absent.
+
+        Of several jobs that try at once, all get the winner's text. The whole folder is published,
+        because on some file systems renaming a single file would replace the winner's.
+        """
+        folder, _, file = name.rpartition("/")
+        if not self.exists(folder):
+            staged = f"{folder}.{uuid.uuid4().hex}.staged"
+            with closing(self._files.create(self._locate(f"{staged}/{file}"), False)) as stream:
+                stream.write(text.encode())
+            self.publish(staged, folder)
         return self.read_text(name)
 
     def _locate(self, name: str):

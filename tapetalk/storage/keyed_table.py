@@ -22,7 +22,7 @@ from tapetalk.session import session_setting
 from tapetalk.storage.files import Folder
 from tapetalk.storage.manifest import Manifests, Part
 
-DEFINITION = "table.json"
+DEFINITION = "definition/table.json"
 PARTS_PER_MERGE = 8
 MAX_LISTED_KEYS = 1_000
 # A bigint constant would become part of the generated code, which every batch would then compile anew.

@@ -74,5 +74,5 @@ class LiveView(StreamJob):
 
 def first_start(spark: SparkSession, progress: str, start: datetime | None) -> datetime | None:
     """The start position that a job was first run with, so that a restart never skips anything more."""
-    saved = Folder(spark, progress).first_text("start.txt", start.isoformat() if start else "")
+    saved = Folder(spark, progress).first_text("first-start/position.txt", start.isoformat() if start else "")
     return datetime.fromisoformat(saved) if saved else None

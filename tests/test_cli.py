@@ -111,3 +111,10 @@ def test_a_missing_location_is_a_usage_error(capsys):
     with pytest.raises(SystemExit):
         main(["process", "--store", "somewhere"])
     assert "--source, --progress" in capsys.readouterr().err
+
+
+@pytest.mark.parametrize("command", ["board", "panel latest-price", "report trending", "expire"])
+def test_a_mistyped_store_is_not_created(run, tmp_path, command):
+    with pytest.raises(FileNotFoundError):
+        run(f"{command} --store {tmp_path}/typo")
+    assert not list(tmp_path.iterdir())

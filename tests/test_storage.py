@@ -3,6 +3,7 @@
 from dataclasses import replace
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
@@ -14,6 +15,7 @@ from tapetalk.operators.tickers import TickerDictionary
 from tapetalk.operators.trades import price_writes
 from tapetalk.storage import keyed_table, upkeep
 from tapetalk.storage.batch_folder import BatchFolder
+from tapetalk.storage.files import Folder
 from tapetalk.storage.keyed_table import KeyedTable, TableSpec, tables_under
 from tapetalk.storage.manifest import ConcurrentChange
 from tapetalk.storage.store import COMMENTS, PRICES, Store
@@ -104,6 +106,13 @@ def test_of_two_rewrites_at_once_the_second_is_refused(table, notes):
     assert texts(table.read()) == ["first"]
 
 
+def test_the_loser_of_a_race_for_a_name_gets_the_winners_text(spark, tmp_path):
+    folder = Folder(spark, str(tmp_path))
+    assert folder.first_text("claim/text", "winner") == "winner"
+    with patch.object(folder, "exists", return_value=False):
+        assert folder.first_text("claim/text", "a moment too late") == "winner"
+
+
 def test_synchronising_rewrites_only_the_days_that_differ(table, notes):
     table.upsert(notes(("a", at(0), 1, "same"), ("a", at(DAY), 9, "old"), ("b", at(DAY), 1, "gone")))
     first_day = min(table.parts(), key=lambda part: part.day)

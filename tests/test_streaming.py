@@ -182,6 +182,11 @@ def test_a_vanished_file_is_passed_over_only_on_request(spark, tmp_path, tolerat
     assert_same_rows(loader.table.read(), price_rows(frame(spark, remaining, "trade_records")))
 
 
+def test_a_mistyped_input_path_is_an_error_and_not_an_empty_stream(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="trade_records"):
+        load_prices(Capture(spark, str(tmp_path)), str(tmp_path / "root"))
+
+
 def test_a_file_that_is_copied_in_with_an_old_date_is_read(market, tmp_path):
     capture, root = Capture(market.spark, deliver(tmp_path, 0)), str(tmp_path / "root")
     load_prices(capture, root)
