@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tapetalk.functions.time import DAY, HOUR, MINUTE, SECOND, ceil_time, floor_time, period_number, shift_time
 from tapetalk.operators.distribution import join_lookup
 from tapetalk.operators.ordered import asof_join
-from tapetalk.operators.trades import TAPE_ORDER, hourly_bars
+from tapetalk.operators.trades import TAPE_ORDER, edge_trades, hourly_bars
 from tapetalk.session import run_concurrently
 from tapetalk.storage.keyed_table import TableSpec
 from tapetalk.workspace import materialize
@@ -42,6 +42,11 @@ def hourly_facts(tape: DataFrame, comments: DataFrame) -> DataFrame:
     return facts.select(*HOURLY_FACTS.columns)
 
 
+def hourly_moves(records: DataFrame, comments: DataFrame) -> DataFrame:
+    """The hourly facts without trades and volume, which take far less work to find from trade records."""
+    return hourly_facts(edge_trades(records, HOUR), comments).drop("trades", "volume")
+
+
 def price_impact(comments: DataFrame, tape: DataFrame, minutes: tuple[int, ...] = RETURN_MINUTES) -> DataFrame:
     """Add to each comment the ``price`` in force, its ``price_time`` and a ``return_<n>m`` per horizon.
 

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from tapetalk.functions.numbers import approximate_quantiles, decimal_difference
 from tapetalk.functions.sharing import once
-from tapetalk.functions.time import MINUTE, ceil_time, utc_day, utc_hour_of_day
+from tapetalk.functions.time import HOUR, MINUTE, ceil_time, floor_time, utc_day, utc_hour_of_day
+from tapetalk.operators.delivery import WRITE_ORDER
 from tapetalk.operators.ordered import with_slices
 from tapetalk.operators.trades import TAPE_ORDER, bar_measures, tape_rows, tape_writes
 
@@ -118,11 +119,12 @@ def overwritten_volume(trades: DataFrame, prices: DataFrame) -> DataFrame:
 
 def hourly_change_matrix(prices: DataFrame) -> DataFrame:
     """A row per symbol and day with columns ``h00`` to ``h23``: each hour's last price minus its first."""
+    second = F.unix_seconds("timestamp")
     return (
-        prices.groupBy("symbol", utc_day("timestamp").alias("day"), utc_hour_of_day("timestamp").alias("hour"))
-        .agg(F.max_by("price", "timestamp").alias("newest"), F.min_by("price", "timestamp").alias("oldest"))
-        .withColumn("change", decimal_difference("newest", "oldest", 4))
-        .groupBy("symbol", "day")
+        prices.groupBy(floor_time("timestamp", HOUR).alias("start"), "symbol")
+        .agg(_standing_price(second).alias("newest"), _standing_price(-second).alias("oldest"))
+        .withColumns({"change": decimal_difference("newest", "oldest", 4), "hour": utc_hour_of_day("start")})
+        .groupBy("symbol", utc_day("start").alias("day"))
         .pivot("hour", list(HOURS_OF_DAY))
         .agg(F.first("change"))
         .toDF("symbol", "day", *(f"h{hour:02d}" for hour in HOURS_OF_DAY))
@@ -135,7 +137,7 @@ def step_grid(prices: DataFrame, seconds: int = GRID_SECONDS) -> DataFrame:
     next_tick = F.lead("first_tick").over(Window.partitionBy("symbol", "day").orderBy("first_tick"))
     return (
         prices.groupBy(first_tick, "symbol", utc_day("timestamp").alias("day"))
-        .agg(F.unix_seconds(F.max("timestamp")).alias("seen"), F.max_by("price", "timestamp").alias("price"))
+        .agg(F.unix_seconds(F.max("timestamp")).alias("seen"), _standing_price("timestamp").alias("price"))
         .withColumn("held_until", F.coalesce(next_tick - 1, "seen"))
         .where("first_tick <= held_until")
         .withColumn("second", F.explode(F.sequence("first_tick", "held_until", F.lit(seconds))))
@@ -143,6 +145,11 @@ def step_grid(prices: DataFrame, seconds: int = GRID_SECONDS) -> DataFrame:
     )
 
 
+def _standing_price(time: Column | str) -> Column:
+    """An aggregate with the price last written for the greatest ``time``, so overwritten rows need not be removed."""
+    return F.max_by("price", F.struct(time, *WRITE_ORDER))
+
+
 def size_quantiles(records: DataFrame) -> DataFrame:
     """Per symbol, estimates of the median and of large trade sizes, from mergeable sketches."""
     return (

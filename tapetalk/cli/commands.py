@@ -161,7 +161,7 @@ def show_panel(
 def show_report(capture: Capture, report: str, *, store: str) -> DataFrame:
     """Analyse the stored tables, whose posts are already scored. Some reports need the tape to be loaded."""
     compute, *specs = REPORTS[report]
-    return compute(*(_stored_rows(capture, store, spec) for spec in specs))
+    return compute(*(_stored_rows(capture, store, spec) for spec in specs)).drop(*POSITION)
 
 
 def run_sql(capture: Capture, statement: str, *, store: str, bind: Assignments = ()) -> DataFrame:
@@ -212,7 +212,7 @@ def _existing_store(capture: Capture, store: str) -> Store:
 
 def _stored_rows(capture: Capture, store: str, spec: TableSpec) -> DataFrame:
     Folder(capture.spark, f"{store}/{spec.name}").require()
-    return KeyedTable(capture.spark, store, spec).read().drop(*POSITION)
+    return KeyedTable(capture.spark, store, spec).read()
 
 
 def _or_now(time: datetime | None) -> datetime:

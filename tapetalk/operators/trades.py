@@ -3,9 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tapetalk.functions.time import HOUR, MAX_MILLIS, floor_time
+from tapetalk.functions.time import HOUR, MAX_MILLIS, floor_time, period_number
 from tapetalk.operators.delivery import DELIVERY_ORDER, POSITION, WRITE_ORDER, with_position
+from tapetalk.operators.distribution import broadcast_if_small
 from tapetalk.operators.ranking import first_per_key, last_per_key
+from tapetalk.workspace import materialize
 
 HAS_INSTANT = f"t BETWEEN -{MAX_MILLIS} AND {MAX_MILLIS}"
 ON_TAPE = f"p > 0 AND v > 0 AND {HAS_INSTANT}"
@@ -65,6 +67,19 @@ def tape_rows(records: DataFrame) -> DataFrame:
     return first_per_key(tape_writes(records), TRADE_IDENTITY, DELIVERY_ORDER)
 
 
+def edge_trades(records: DataFrame, seconds: int) -> DataFrame:
+    """The tape's trades at the first and the last instant at which a symbol traded in each period.
+
+    Opens and closes depend on no others, and the others are left out before anything is shuffled.
+    """
+    writes = tape_writes(records)
+    periods = writes.groupBy(period_number("trade_time", seconds), "symbol")
+    ends = periods.agg(F.array(F.min("trade_time"), F.max("trade_time")).alias("ends"))
+    instants = materialize(ends.select(F.explode("ends").alias("trade_time"), "symbol"))
+    at_an_edge = writes.join(broadcast_if_small(instants), instants.columns, "left_semi")
+    return first_per_key(at_an_edge, TRADE_IDENTITY, DELIVERY_ORDER)
+
+
 def distinct_trades(records: DataFrame) -> DataFrame:
     """The time, symbol, price and volume of the tape's trades, which take no sort to find."""
     return tape_writes(records).select(*TRADE_IDENTITY).distinct()

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from tapetalk.dashboard import board, panels
 from tapetalk.functions.time import MILLIS, unix_second
-from tapetalk.operators.delivery import arrival_span
+from tapetalk.operators.delivery import WRITE_ORDER, arrival_span
 from tapetalk.operators.posts import comment_mentions, standing
+from tapetalk.operators.ranking import first_per_key
 from tapetalk.operators.trades import newest_price_rows, price_rows
 from tapetalk.session import run_concurrently
 from tapetalk.sources.capture import Capture
@@ -22,12 +23,17 @@ from tapetalk.workspace import new_folder
 
 def panel_sentiment_gauge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every ticker's newest comment score and its trailing means."""
-    return panels.sentiment_gauge(*_live_comments(Capture(spark, data_dir)))
+    capture = Capture(spark, data_dir)
+    records, now = _live_records(capture, "comment_records")
+    return panels.sentiment_gauge(standing(capture.analyzer().comment_writes(records)), now)
 
 
 def oldest_comment_per_ticker(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every ticker's first retained comment."""
-    return panels.oldest_comment(*_live_comments(Capture(spark, data_dir)))
+    """Every ticker's first retained comment. No other comment is scored."""
+    capture = Capture(spark, data_dir)
+    mentions, now = _live_mentions(capture)
+    oldest = first_per_key(mentions, ["ticker"], ["created_utc", "id", *map(F.desc, WRITE_ORDER)])
+    return panels.oldest_comment(capture.scorer().with_scores(oldest, ["body"]), now)
 
 
 def panel_comment_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,9 +47,8 @@ def panel_comment_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def panel_comment_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tickers ranked by their retained comments."""
-    capture = Capture(spark, data_dir)
-    records, now = _live_records(capture, "comment_records")
-    return panels.comment_count(standing(comment_mentions(records, capture.dictionary())), now)
+    mentions, now = _live_mentions(Capture(spark, data_dir))
+    return panels.comment_count(standing(mentions), now)
 
 
 def panel_latest_price(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,9 +100,9 @@ def _live_records(capture: Capture, table: str) -> tuple[DataFrame, datetime]:
     return panels.live(records, now, written="received_at"), now
 
 
-def _live_comments(capture: Capture) -> tuple[DataFrame, datetime]:
+def _live_mentions(capture: Capture) -> tuple[DataFrame, datetime]:
     records, now = _live_records(capture, "comment_records")
-    return standing(capture.analyzer().comment_writes(records)), now
+    return comment_mentions(records, capture.dictionary()), now
 
 
 def _recent_prices(capture: Capture) -> tuple[DataFrame, datetime]:

@@ -1,10 +1,13 @@
 """Trading, on its own and set against the discussion."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tapetalk.analytics import impact, network, signals, trading
+from tapetalk.functions.time import DAY, HOUR
 from tapetalk.operators.posts import POST_KEY, standing
-from tapetalk.operators.trades import distinct_trades
+from tapetalk.operators.trades import distinct_trades, edge_trades, price_writes
 from tapetalk.sources.capture import Capture
 from tapetalk.storage.keyed_table import KeyedTable
 from tapetalk.workspace import new_folder
@@ -27,12 +30,12 @@ def trade_condition_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_change_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly price changes as a matrix: a row per symbol and day, a column per hour."""
-    return trading.hourly_change_matrix(Capture(spark, data_dir).prices())
+    return trading.hourly_change_matrix(price_writes(Capture(spark, data_dir).table("trade_records")))
 
 
 def price_step_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored prices on a five-minute grid, for long-range charts."""
-    return trading.step_grid(Capture(spark, data_dir).prices())
+    return trading.step_grid(price_writes(Capture(spark, data_dir).table("trade_records")))
 
 
 def approx_trade_size_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,7 +66,7 @@ def submission_volume_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 def sentiment_return_lead_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each ticker's hourly sentiment leads its returns or follows them."""
     capture = Capture(spark, data_dir)
-    return signals.lead_lag(impact.hourly_facts(capture.tape(), capture.comments()))
+    return signals.lead_lag(impact.hourly_moves(capture.table("trade_records"), capture.comments()))
 
 
 def returns_by_sentiment_decile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,10 +87,11 @@ def forum_hit_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 def overnight_sentiment_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ticker's opening gaps beside the sentiment that built up while the market was closed."""
     capture = Capture(spark, data_dir)
-    return signals.overnight_gaps(capture.tape(), capture.comments())
+    opens_and_closes = edge_trades(capture.table("trade_records"), math.gcd(DAY, *signals.SESSION))
+    return signals.overnight_gaps(opens_and_closes, capture.comments())
 
 
 def co_mention_return_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether companies that are discussed together move together."""
     capture = Capture(spark, data_dir)
-    return network.return_correlation(capture.tape(), capture.submission_mentions())
+    return network.return_correlation(edge_trades(capture.table("trade_records"), HOUR), capture.submission_mentions())

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tapetalk.analytics.impact import hourly_facts, price_impact
+from tapetalk.analytics.impact import hourly_moves, price_impact
 from tapetalk.learning import hourly_models, lexicons, themes, trading_profiles, votes
 from tapetalk.operators.posts import standing
 from tapetalk.operators.trades import distinct_trades
@@ -26,13 +26,13 @@ def learn_market_lexicon(spark: SparkSession, data_dir: str) -> DataFrame:
 def learn_sentiment_beta(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per ticker, how much an hour's sentiment says about the next hour's return."""
     capture = Capture(spark, data_dir)
-    return hourly_models.sentiment_beta(hourly_facts(capture.tape(), capture.comments()))
+    return hourly_models.sentiment_beta(hourly_moves(capture.table("trade_records"), capture.comments()))
 
 
 def learn_price_direction(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chance that a ticker rises in the next hour, by a model trained on the earlier hours."""
     capture = Capture(spark, data_dir)
-    return hourly_models.price_direction(hourly_facts(capture.tape(), capture.comments()))
+    return hourly_models.price_direction(hourly_moves(capture.table("trade_records"), capture.comments()))
 
 
 def learn_comment_votes(spark: SparkSession, data_dir: str) -> DataFrame:

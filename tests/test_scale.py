@@ -7,12 +7,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from tapetalk.dashboard import panels
+from tapetalk.functions.time import DAY
 from tapetalk.operators.distribution import broadcast_if_small, join_lookup
+from tapetalk.operators.trades import bars, edge_trades
 from tapetalk.plans import dashboard, text
 from tapetalk.settings import MAX_BROADCAST_BYTES
 from tapetalk.sources.capture import Capture
 from tapetalk.storage.store import Store
 from tapetalk.workspace import materialize, shared_folder
+from tests.support.compare import assert_same_rows
 from tests.support.market import at, write_capture
 
 
@@ -51,6 +54,12 @@ def test_copies_are_dropped_before_the_shuffle(market):
     assert "row_number(), 1, Partial" in plan_of(market.tape())
 
 
+def test_opens_and_closes_need_only_a_fraction_of_the_tape(market):
+    edges, kept = edge_trades(market.table("trade_records"), DAY), ("symbol", "day", "open_price", "close_price")
+    assert_same_rows(bars(edges, DAY, "day").select(*kept), bars(market.tape(), DAY, "day").select(*kept))
+    assert edges.count() < market.tape().count() / 10
+
+
 def test_a_panel_filters_in_the_files_of_the_store(market, tmp_path):
     table = Store(market.spark, str(tmp_path)).prices
     table.upsert(market.prices())
