@@ -20,6 +20,10 @@ class Folder:
     def __truediv__(self, name: str) -> str:
         return f"{self.path}/{name}"
 
+    def qualified(self, name: str) -> str:
+        """The full URI of a file or folder, for readers that would resolve a relative path in another way."""
+        return self._files.makeQualified(self._locate(name)).toString()
+
     def exists(self, name: str = "") -> bool:
         """Whether a file or folder is there."""
         return self._files.exists(self._locate(name))
