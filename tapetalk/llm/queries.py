@@ -1,17 +1,53 @@
 """Complete runs of the operators over a folder of Parquet tables: ``documents``, ``labels`` and others."""
 
+import warnings
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tapetalk.llm.boilerplate_lines import remove_boilerplate_lines
 from tapetalk.llm.decontamination import mark_contaminated
 from tapetalk.llm.exact_copies import group_exact_copies
+from tapetalk.llm.html_text import extract_main_text
 from tapetalk.llm.near_copies import group_near_copies
 from tapetalk.llm.packing import pack_documents
+from tapetalk.llm.pseudonyms import pseudonymize
 from tapetalk.llm.repeated_spans import remove_repeated_spans
 from tapetalk.llm.tokens import Vocabulary
 from tapetalk.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity
 
 FOLDS, HELD_OUT_FOLD = 4, 2
+# Spark hides the value of a setting with "secret" in its name from its logs.
+PSEUDONYM_SETTING, TRIAL_KEY = "spark.tapetalk.pseudonymSecret", "for trials only"
+
+# What two of the queries compute, stated independently in DuckDB SQL.
+EXACT_COPIES_SQL = r"""
+WITH compared AS (
+    SELECT doc_id, length(coalesce(text, '')) AS size,
+           regexp_replace(coalesce(text, ''), '[\x20\x09-\x0D]', '', 'g') AS bare
+    FROM documents
+)
+SELECT doc_id, first(doc_id) OVER preferred AS keep_id, count(*) OVER (PARTITION BY bare) AS group_size,
+       row_number() OVER preferred = 1 AS kept, sha256(bare) AS text_sha256
+FROM compared
+WINDOW preferred AS (PARTITION BY bare ORDER BY size DESC, doc_id NULLS LAST)
+"""
+CROSS_SITE_LINES_SQL = r"""
+WITH numbered AS (
+    SELECT doc_id, source, row_number() OVER () AS doc, string_split(coalesce(text, ''), chr(10)) AS lines
+    FROM documents
+), lines AS (
+    SELECT doc_id, source, doc, unnest(lines) AS line, generate_subscripts(lines, 1) AS number FROM numbered
+), judged AS (
+    SELECT *, regexp_replace(line, '^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$', '', 'g') AS bare,
+           bare != '' AND count(DISTINCT [source]) OVER (PARTITION BY bare) >= 10 AS goes
+    FROM lines
+)
+SELECT doc_id, if(max(line) = '' AND count(*) = 1, 0, count(*)) AS n_lines, count(*) FILTER (goes) AS n_removed,
+       coalesce(string_agg(line, chr(10) ORDER BY number) FILTER (NOT goes), '') AS text
+FROM judged
+GROUP BY doc, doc_id
+"""
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -52,6 +88,20 @@ def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     return group_exact_copies(read_table(spark, folder, "documents"))
 
 
+def cross_site_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the lines that ten or more sources share."""
+    return remove_boilerplate_lines(read_table(spark, folder, "documents"))
+
+
+def pseudonymized_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with pseudonyms for its personal data, under the key in ``spark.tapetalk.pseudonymSecret``."""
+    key = spark.conf.get(PSEUDONYM_SETTING, TRIAL_KEY)
+    if key == TRIAL_KEY:
+        warnings.warn(f"{PSEUDONYM_SETTING} is not set, so anyone can undo these pseudonyms", stacklevel=2)
+    rewritten = pseudonymize(read_table(spark, folder, "documents"), key.encode())
+    return rewritten.select("doc_id", F.size("replaced").cast("bigint").alias("n_replaced"), "text", "replaced")
+
+
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, the items of ``benchmark`` that it contains."""
     return mark_contaminated(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
@@ -68,3 +118,9 @@ def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, its SimHash fingerprint and the first document of its group of near copies."""
     groups = group_near_copies(read_table(spark, folder, "documents"))
     return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The article of every page in ``pages``, and its length in code points."""
+    texts = extract_main_text(read_table(spark, folder, "pages"))
+    return texts.withColumn("n_chars", F.length("text").cast("bigint"))
