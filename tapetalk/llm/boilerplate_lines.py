@@ -77,8 +77,8 @@ def _widespread(lines: DataFrame, min_sites: int) -> DataFrame:
     low, high = math.floor(min_sites * (1 - MARGIN)), math.ceil(min_sites * (1 + MARGIN))
     estimates = _sketches(lines).select("line_hash", F.hll_sketch_estimate("sketch").alias("sites"))
     plausible = saved(estimates.where(F.col("sites") >= low))
-    near = broadcast_if_small(plausible.where(F.col("sites") <= high))
-    counted = lines.join(near, "line_hash", "left_semi").groupBy("line_hash").agg(F.countDistinct("site").alias("sites"))
+    near = lines.join(broadcast_if_small(plausible.where(F.col("sites") <= high)), "line_hash", "left_semi")
+    counted = near.groupBy("line_hash").agg(F.countDistinct("site").alias("sites"))
     return (
         counted.where(F.col("sites") >= min_sites)
         .withColumn("is_exact", F.lit(True))
