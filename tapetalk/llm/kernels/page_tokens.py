@@ -18,6 +18,7 @@ FURNITURE_TAGS = set("nav menu aside header footer form dialog".split())
 WIDGET_TAGS = set("button select label noscript template iframe object svg canvas video audio".split())
 BREAK_TAGS = set("br hr html head body".split())
 VOID_TAGS = set("area base col embed img input link meta param source track wbr".split())
+LAYOUT_TAGS = set("div section table tbody tr td".split())
 BLOCK_TAGS = FLOW_TAGS | CONTAINER_TAGS | FURNITURE_TAGS
 # The open elements that a start tag ends, beside a paragraph.
 IMPLIED_ENDS = {"li": {"li"}, "tr": {"tr", "td", "th"}} | {
@@ -60,7 +61,7 @@ class PageReader:
             names.pop()
             label, children = open_terms.pop()
             if label:
-                open_terms[-1][1].append(Term(label, folded(children)))
+                open_terms[-1][1].append(_element(label, folded(children)))
 
         parts = MARKUP.split(page)
         for piece, markup in zip(parts[::2], [*parts[1::2], "</p>"], strict=True):
@@ -120,6 +121,14 @@ def _label(name: str, attributes: dict[str, str]) -> str | None:
     return f"{name}.{kind}{suffix}" if kind else name + suffix
 
 
+def _element(label: str, children: tuple[Term, ...]) -> Term:
+    """A box without a class is known by how it begins, so that unlike neighbours are not taken for repeats."""
+    if label in LAYOUT_TAGS and children:
+        first = children[0]
+        label = f"{label}.[{first.label}{'+' * first.repeated}{'@' * (2 * first.link_chars > first.chars)}]"
+    return Term(label, children)
+
+
 def _ended_elements(names: list[str], name: str, is_end: bool) -> int:
     """How many of the open elements a tag ends. An end tag without a start tag ends none."""
     innermost = names[: -MAX_DEPTH - 1 : -1]

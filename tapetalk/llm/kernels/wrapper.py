@@ -108,7 +108,8 @@ def _gathered(terms: Sequence[Term], stretches: set[tuple[str, ...]]) -> Sequenc
         width = next((width for width in widths if labels[at : at + width] in stretches), 0)
         stretch, found = labels[at : at + width], []
         while width and labels[at : at + width] == stretch:
-            found.append(Term(f"{GROUP}{' '.join(stretch)})", tuple(terms[at : at + width])) if width > 1 else terms[at])
+            occurrence = tuple(terms[at : at + width])
+            found.append(Term(f"{GROUP}{' '.join(stretch)})", occurrence) if width > 1 else occurrence[0])
             at += width
         result.append(_repeated(found) if found else terms[at])
         at += not found
