@@ -1,30 +1,27 @@
 """The themes of the discussion, learned by latent Dirichlet allocation."""
 
-import numpy as np
 from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import IDF, ElementwiseProduct, HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tapetalk.functions.sharing import once
 from tapetalk.functions.text import WORD_CHARACTER, each_lower, find_all
 from tapetalk.operators.delivery import latest_posts
 from tapetalk.operators.distribution import spread
 from tapetalk.operators.posts import SUBMISSION_TEXTS, PostAnalyzer
+from tapetalk.operators.ranking import top_per_key
 from tapetalk.workspace import materialize
 
 WORD_WITH_LETTER = rf"(?<![\p{{N}}_])[\p{{N}}_]*+\p{{L}}{WORD_CHARACTER}*"
 
 THEMES = 8
-MODEL_WORDS = 20_000
-MIN_POSTS = 3
-# Words in a greater share of the posts belong to every theme, whatever the language.
-MAX_POST_SHARE = 0.06
+# Words are hashed, so the model has a fixed size and yet every word takes part.
+WORD_BUCKETS = 1 << 15
+# A word counts by how rare it is. One that is in every post still counts this much.
+LEAST_WEIGHT = 0.05
 LABEL_WORDS = 8
-# The steps add up to one pass over the posts, and to several where posts are few.
-TRAINING_STEPS = 12
-MIN_POSTS_PER_STEP = 4_000
+TRAINING_PASSES = 10
 SEED = 7
 
 THEME_MIX = "ticker string, topic int, top_words array<string>, posts bigint, share double, mean_sentiment double"
@@ -43,41 +40,43 @@ def scored_posts(submissions: DataFrame, comments: DataFrame, analyzer: PostAnal
     return described(openings).union(described(analyzer.comments(comments)))
 
 
-def ticker_themes(posts: DataFrame, themes: int = THEMES, max_post_share: float = MAX_POST_SHARE) -> DataFrame:
+def ticker_themes(posts: DataFrame, themes: int = THEMES, word_buckets: int = WORD_BUCKETS) -> DataFrame:
     """Per ticker and theme: its top words, the posts it leads, its share and their weighted mean score.
 
-    All posts teach the model, with or without a ticker. A ticker's shares add up to 1; a post without
-    any of the model's words counts equally for every theme and leads none.
+    Every word of every post teaches the model in every pass, with or without a ticker, and every ticker
+    with a post gets its rows. Its shares add up to 1; a post without words counts equally for every theme
+    and leads none.
     """
     posts = materialize(posts)
-    count, no_themes = posts.count(), posts.sparkSession.createDataFrame([], THEME_MIX)
-    if (most_posts := max_post_share * count) < MIN_POSTS:
+    no_themes = posts.sparkSession.createDataFrame([], THEME_MIX)
+    if posts.isEmpty():
         return no_themes
-    counter = CountVectorizer(
-        inputCol="words", outputCol="features", vocabSize=MODEL_WORDS, minDF=MIN_POSTS, maxDF=most_posts
-    ).fit(posts)
-    if not (vocabulary := counter.vocabulary):
-        return no_themes
-
-    counted = counter.transform(spread(posts))
-    per_step = min(1.0, max(1 / TRAINING_STEPS, MIN_POSTS_PER_STEP / count))
-    model = LDA(k=themes, maxIter=TRAINING_STEPS, subsamplingRate=per_step, learningOffset=2, seed=SEED).fit(counted)
-    labels = F.lit(_labels(model.topicsMatrix().toArray(), vocabulary))
-    mixes = _mix_per_ticker(model.transform(counted.where(F.size("submission_tickers") > 0)), themes)
-    return mixes.withColumn("top_words", labels[F.col("topic")]).select(*no_themes.columns)
-
-
-def _labels(weights: np.ndarray, vocabulary: list[str]) -> list[list[str]]:
-    """Per column of word weights, the words that are both frequent in that theme and rare in the others."""
-    in_theme, overall = weights / weights.sum(axis=0), weights.sum(axis=1, keepdims=True) / weights.sum()
-    best = np.argsort(-in_theme * np.log(in_theme / overall), axis=0, kind="stable")[:LABEL_WORDS]
-    return [[vocabulary[index] for index in theme] for theme in best.T]
+    hashed = HashingTF(numFeatures=word_buckets, inputCol="words", outputCol="present").transform(spread(posts))
+    rarity = IDF(inputCol="present", outputCol="features").fit(hashed).idf + LEAST_WEIGHT
+    weighted = ElementwiseProduct(scalingVec=rarity, inputCol="present", outputCol="features").transform(hashed)
+    learner = LDA(k=themes, maxIter=TRAINING_PASSES, subsamplingRate=1.0, learningOffset=0.01, seed=SEED)
+    mixed = learner.fit(weighted).transform(weighted)
+    mixed = materialize(mixed.select(*posts.columns, vector_to_array("topicDistribution").alias("mix")))
+    labels = F.lit(_labels(mixed, themes)).cast("array<array<string>>")
+    return _mix_per_ticker(mixed, themes).withColumn("top_words", labels[F.col("topic")]).select(*no_themes.columns)
+
+
+def _labels(posts: DataFrame, themes: int) -> list[list[str]]:
+    """For each theme, the words that are both frequent in its posts and rare in the others."""
+    parts = F.array(*(F.sum(F.col("mix")[theme]) for theme in range(themes))).alias("parts")
+    words = materialize(posts.select(F.explode("words").alias("word"), "mix").groupBy("word").agg(parts, F.count("*")))
+    totals = words.select(*(F.zeroifnull(F.sum(F.col("parts")[theme])) for theme in range(themes))).first()
+    in_theme = F.try_divide("part", F.lit(list(totals))[F.col("topic")])
+    overall = F.try_divide("posts", F.lit(sum(totals)))
+    per_theme = words.toDF("word", "parts", "posts").select("*", F.posexplode("parts").alias("topic", "part"))
+    telling = per_theme.select("topic", "word", (in_theme * F.log(in_theme / overall)).alias("weight"))
+    best = top_per_key(telling, ["topic"], [F.desc("weight"), "word"], LABEL_WORDS).orderBy("place").collect()
+    return [[row.word for row in best if row.topic == theme] for theme in range(themes)]
 
 
 def _mix_per_ticker(posts: DataFrame, themes: int) -> DataFrame:
     return (
-        posts.select("submission_tickers", "mood", once(vector_to_array("topicDistribution")).alias("mix"))
-        .select("*", F.array_max("mix").alias("top"), F.posexplode("mix").alias("topic", "part"))
+        posts.select("*", F.array_max("mix").alias("top"), F.posexplode("mix").alias("topic", "part"))
         .withColumn("weight", F.when(F.col("top") > 0, F.col("part")).otherwise(1 / themes))
         .withColumn("ticker", F.explode("submission_tickers"))
         .groupBy("ticker", "topic")

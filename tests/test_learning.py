@@ -153,19 +153,29 @@ def test_there_are_no_more_clusters_than_distinct_profiles(spark, hour_of_c, clu
     assert_same_rows(found, [("A", 1, "A", 0.0), ("B", 1, "A", 0.0), ("C", 1, cluster_of_c, 0.0)])
 
 
-def test_planted_themes_are_found(spark):
-    chance = random.Random(6)
+POSTS = "words array<string>, submission_tickers array<string>, mood double"
+
+
+@pytest.mark.parametrize("options", [{}, {"themes": 2}])
+def test_planted_themes_are_found(spark, options):
+    chance, count = random.Random(6), options.get("themes", 8)
     planted = {"AIR": (0.5, [f"wing{n}" for n in range(12)]), "BANK": (-0.5, [f"loan{n}" for n in range(12)])}
-    rows = [(["the", *chance.sample(words, 5)], [name], mood) for name, (mood, words) in 150 * [*planted.items()]]
+    rows = [(["the", *chance.sample(words, 5)], [name], mood) for name, (mood, words) in 500 * [*planted.items()]]
     rows += [([], ["MUTE"], 0.0), (["wing1"], [], 0.0)]
-    posts = frame(spark, rows, "words array<string>, submission_tickers array<string>, mood double")
-    mixes = themes.ticker_themes(posts, themes=2, max_post_share=0.5).toPandas()
+    mixes = themes.ticker_themes(frame(spark, rows, POSTS), **options).toPandas()
     assert np.allclose(mixes.groupby("ticker").share.sum(), 1)
-    assert mixes[mixes.ticker == "MUTE"].share.tolist() == [0.5, 0.5]
+    assert mixes[mixes.ticker == "MUTE"].share.tolist() == count * [1 / count]
     for ticker, (mood, words) in planted.items():
-        main = mixes.loc[mixes[mixes.ticker == ticker].share.idxmax()]
-        assert main.share > 0.8 and main.posts == 150 and set(main.top_words) <= set(words)
-        assert main.mean_sentiment == pytest.approx(mood)
+        own = mixes[(mixes.ticker == ticker) & mixes.top_words.map(set(words).issuperset)]
+        assert own.share.sum() > 0.8 and own.posts.sum() == 500
+        assert np.allclose(own.mean_sentiment, mood)
+
+
+@pytest.mark.parametrize("words", [lambda n: ["zorv", f"once{n}"], lambda n: []])
+def test_a_ticker_with_few_posts_gets_its_themes(spark, words):
+    mixes = themes.ticker_themes(frame(spark, [(words(n), ["ZORV"], 0.25) for n in range(49)], POSTS)).toPandas()
+    assert len(mixes) == 8 and mixes.share.sum() == pytest.approx(1)
+    assert any(word.startswith("once") for label in mixes.top_words for word in label) == bool(words(0))
 
 
 def test_every_discussed_ticker_has_a_whole_mix_of_themes(spark, market_dir):
