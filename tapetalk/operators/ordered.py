@@ -5,43 +5,65 @@ neighbouring rows: windows run inside a slice, and one summary row per slice car
 A slice is any column named ``slice`` that never decreases along a key's order.
 """
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tapetalk.operators.distribution import broadcast_if_small
 from tapetalk.settings import SLICE_ROWS
+from tapetalk.workspace import materialize
 
-MAX_SLICES = 32_768
+MAX_INLINE_CUTS = 32_768
 
 
-def with_slices(rows: DataFrame, sort_key: Sequence[str], like: DataFrame | None = None) -> DataFrame:
+def with_slices(
+    rows: DataFrame, sort_key: Sequence[str], like: DataFrame | None = None, slice_rows: int | None = None
+) -> DataFrame:
     """Add ``slice``: the number of the range of ``sort_key`` that a row falls in.
 
-    The ranges are cut at sampled rows, so they hold about ``spark.tapetalk.sliceRows`` rows however the
-    rows crowd on one key or one instant, provided that ``sort_key`` as a whole tells rows apart. The
-    cuts are constants, so a task that is redone slices as before. ``like`` is a cheaper DataFrame with
-    the same distribution to take the sample from.
+    The ranges are cut at sampled rows, so they hold about ``slice_rows`` rows, by default
+    ``spark.tapetalk.sliceRows``, however the rows crowd on one key or one instant, provided that
+    ``sort_key`` as a whole tells rows apart. The cuts are fixed, so a task that is redone slices as before.
+    If they are too many to travel with the query, some do, and those between them are joined from a
+    table. ``like`` is a cheaper DataFrame with the same distribution to take the sample from.
     """
-    slice_rows = SLICE_ROWS.of(rows.sparkSession)
+    slice_rows = slice_rows or SLICE_ROWS.of(rows.sparkSession)
     population = rows if like is None else like
     total = population.count()
-    sliced = rows.withColumn("slice", F.lit(0))
     if total <= slice_rows:
-        return sliced
+        return rows.withColumn("slice", F.lit(0))
 
     types = dict(rows.dtypes)
     place = F.struct(*(F.unix_micros(name).alias(name) if types[name] == "timestamp" else name for name in sort_key))
-    sample = population.where(F.xxhash64(*sort_key) % max(slice_rows, total // MAX_SLICES) == 0)
-    in_order = sample.select(F.sort_array(F.collect_set(place)).alias("cuts"))
-    cuts = in_order.select(F.transform("cuts", lambda cut: F.to_json(cut))).first()[0]
-    # A binary search with one projection per step, so that it stays inside generated code.
-    for bit in reversed(range(len(cuts).bit_length())):
-        midpoints = F.from_json(F.lit(f"[{','.join(cuts[2**bit - 1 :: 2 * 2**bit])}]"), in_order.schema[0].dataType)
-        is_past = F.coalesce(F.get(midpoints, F.col("slice")) <= place, F.lit(False))
-        sliced = sliced.withColumn("slice", 2 * F.col("slice") + is_past.cast("int"))
-    return sliced
+    in_order, lot = F.sort_array(F.collect_set(place)).alias("cuts"), F.xxhash64(*sort_key)
+    sample, thinning = population.where(lot % slice_rows == 0), math.ceil(total / slice_rows / MAX_INLINE_CUTS)
+    inline = sample.where(lot % (slice_rows * thinning) == 0).select(in_order)
+    cuts = inline.select(F.transform("cuts", lambda cut: F.to_json(cut))).first()[0]
+
+    def by_inline_cuts(table: DataFrame) -> DataFrame:
+        """A binary search with one projection per step, so that it stays inside generated code."""
+        table = table.withColumn("slice", F.lit(0))
+        for bit in reversed(range(len(cuts).bit_length())):
+            midpoints = F.from_json(F.lit(f"[{','.join(cuts[2**bit - 1 :: 2 * 2**bit])}]"), inline.schema[0].dataType)
+            table = table.withColumn("slice", 2 * F.col("slice") + _is_past(F.get(midpoints, F.col("slice")), place))
+        return table
+
+    if thinning == 1:
+        return by_inline_cuts(rows)
+    between = materialize(by_inline_cuts(sample).groupBy("slice").agg(in_order))
+    bits = between.select(F.zeroifnull(F.max(F.size("cuts")))).first()[0].bit_length()
+    sliced = by_inline_cuts(rows).join(broadcast_if_small(between), "slice", "left").withColumn("passed", F.lit(0))
+    for bit in reversed(range(bits)):
+        midpoint = F.get("cuts", F.col("passed") + 2**bit - 1)
+        sliced = sliced.withColumn("passed", F.col("passed") + 2**bit * _is_past(midpoint, place))
+    return sliced.select(*rows.drop("slice").columns, (F.col("slice") * 2**bits + F.col("passed")).alias("slice"))
+
+
+def _is_past(cut: Column, place: Column) -> Column:
+    return F.coalesce(cut <= place, F.lit(False)).cast("int")
 
 
 @dataclass(frozen=True)

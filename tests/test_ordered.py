@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from tapetalk.operators import ordered
 from tapetalk.operators.ordered import asof_join, running_max, running_sum, with_preceding, with_slices
 from tapetalk.streaming.alerts import PriceMoveAlerts
 from tests.support.compare import assert_same_rows
@@ -23,11 +24,14 @@ def crowded(strained):
     return frame(strained, rows, "key string, time timestamp, seq bigint, value int")
 
 
-def test_slices_follow_the_order_and_split_a_crowded_instant(crowded):
+@pytest.mark.parametrize("inline_cuts", [ordered.MAX_INLINE_CUTS, 4])
+def test_slices_follow_the_order_and_split_a_crowded_instant(crowded, monkeypatch, inline_cuts):
+    monkeypatch.setattr(ordered, "MAX_INLINE_CUTS", inline_cuts)
     sliced = with_slices(crowded, ["key", *ORDER])
     slices = [row.slice for row in sliced.orderBy("key", *ORDER).select("slice").collect()]
     assert slices == sorted(slices)
     assert max(map(slices.count, set(slices))) < len(slices) / 10
+    assert 20 < len(slices) / len(set(slices)) < 33
 
 
 @pytest.mark.parametrize("reverse", [False, True])
