@@ -28,7 +28,7 @@ def propagate_valences(records: DataFrame, lexicon: DataFrame) -> DataFrame:
             .selectExpr("word", "comments", "valence IS NOT NULL AS known", "double(zeroifnull(valence)) AS valence")
         )
         for _ in range(PROPAGATION_PASSES):
-            means = through_documents(occurrences, values, F.avg("valence"), F.avg("held"))
+            means = through_documents(occurrences, values, "comments", F.avg("valence"), F.avg("held"))
             values = materialize(means.selectExpr("word", "comments", "known", "if(known, valence, passed) AS valence"))
     return values.where(~F.col("known") & (F.col("comments") >= MIN_COMMENTS)).drop("known")
 
@@ -73,7 +73,7 @@ def _solve_ridge(
     per_word = F.expr("sum(copies * held)") / examples
     # The objective exceeds its minimum by at most the squared residual over the penalty.
     while unsolved / penalty > OBJECTIVE_TOLERANCE * objective:
-        passed = through_documents(occurrences, state, F.sum(direction), per_word)
+        passed = through_documents(occurrences, state, "examples", F.sum(direction), per_word)
         state = materialize(passed.withColumn("image", F.col("passed") + penalty * direction).drop("passed"))
         curvature, overlap, norm = state.select(*(F.sum(side * image) for side in (direction, residual, image))).first()
         step = unsolved / curvature

@@ -7,8 +7,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapetalk.functions.text import distinct_lower_words
-from tapetalk.operators.distribution import broadcast_if_small
-from tapetalk.workspace import cached
+from tapetalk.operators.distribution import estimated_bytes
+from tapetalk.settings import MAX_BROADCAST_BYTES, MAX_INLINE_WORDS
+from tapetalk.workspace import cached, materialize
+
+MAX_WORD_BYTES = 256
 
 
 @contextmanager
@@ -22,15 +25,26 @@ def word_occurrences(documents: DataFrame) -> Iterator[DataFrame]:
         yield occurrences
 
 
-def through_documents(occurrences: DataFrame, values: DataFrame, per_document: Column, per_word: Column) -> DataFrame:
+def through_documents(
+    occurrences: DataFrame, values: DataFrame, frequency: str, per_document: Column, per_word: Column
+) -> DataFrame:
     """Pass values from words to documents and back; the result is ``values`` with the column ``passed``.
 
     ``per_document`` aggregates the words of a document to ``held``, and ``per_word`` aggregates that
     over the documents of a word. Words absent from ``values`` take no part.
+
+    If the values are too many to broadcast, those of the words with the greatest ``frequency`` still are.
+    Only occurrences of the rarer words are then shuffled, and none of those words can crowd a task.
     """
-    return (
-        occurrences.join(broadcast_if_small(values), "word")
-        .withColumn("held", per_document.over(Window.partitionBy("document")))
-        .groupBy(*values.columns)
-        .agg(per_word.alias("passed"))
-    )
+    spark = values.sparkSession
+    if estimated_bytes(values) <= MAX_BROADCAST_BYTES.of(spark):
+        valued = occurrences.join(F.broadcast(values), "word")
+        held = valued.withColumn("held", per_document.over(Window.partitionBy("document")))
+        return held.groupBy(*values.columns).agg(per_word.alias("passed"))
+
+    short = values.where(F.octet_length("word") <= MAX_WORD_BYTES)
+    frequent = F.broadcast(materialize(short.orderBy(F.desc(frequency), "word").limit(MAX_INLINE_WORDS.of(spark))))
+    links = occurrences.select("document", "word")
+    valued = links.join(frequent, "word").unionByName(links.join(frequent, "word", "left_anti").join(values, "word"))
+    held = occurrences.join(valued.groupBy("document").agg(per_document.alias("held")), "document")
+    return values.join(held.groupBy("word").agg(per_word.alias("passed")), "word")
