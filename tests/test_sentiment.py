@@ -2,6 +2,7 @@
 
 import math
 import string
+from decimal import Decimal
 
 import pandas as pd
 import pytest
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tapetalk.operators.posts import PostAnalyzer
 from tapetalk.operators.sentiment import FunctionScorer
-from tapetalk.operators.sentiment_rules import CLINGING_MARKS, HEDGES, IDIOMS
+from tapetalk.operators.sentiment_rules import CLINGING_MARKS, HEDGES, IDIOMS, FullRuleScorer
 from tapetalk.plans.text import score_sentiment_full_rules
 from tapetalk.sources.capture import Capture
 from tests.support.compare import assert_same_rows
@@ -69,6 +70,35 @@ def test_scores_by_hand(spark, market_dir, rules):
     assert dict(scored.collect()) == {text: normalised(total) for text, total in SUMS[rules].items()}
 
 
+# An idiom replaces the valence of a word in or just after it that has three tokens before it.
+IDIOM_SUMS = {
+    "this one is the shit": 3.0,
+    "this one is the bomb": 3.0,
+    "this one is bad ass": 1.5,
+    "oh well, yeah right": -2.0,
+    "they will cut the mustard": 2.0,
+    "it was the kiss of death": -1.5,
+    "they live from hand to mouth": -2.0,
+    "the bomb": -2.2,
+    "this one is The Bomb": -2.2,
+}
+# Each occurrence of a word is judged by its own neighbours.
+REPEATED_WORD_SUMS = {
+    "bad day, really not bad": -2.5 + 2.5 * 0.74,
+    "not bad at all, then again bad": 2.5 * 0.74 - 2.5,
+    "bad and then very bad": -2.5 - 2.5 - 0.293,
+}
+
+
+def test_every_idiom_and_repeated_words_by_hand(spark, market):
+    valences = {"shit": -2.6, "bomb": -2.2, "bad": -2.5, "right": 0.7, "mustard": 0.1, "death": -2.9, "hand": 2.2}
+    lexicon = frame(spark, [(word, Decimal(str(valence))) for word, valence in valences.items()], "lexicon")
+    sums = IDIOM_SUMS | REPEATED_WORD_SUMS
+    texts = frame(spark, [(text,) for text in sums], "body string")
+    scored = FullRuleScorer(lexicon, market.table("word_modifiers")).with_scores(texts, ["body"])
+    assert dict(scored.collect()) == {text: normalised(total) for text, total in sums.items()}
+
+
 def bare(piece):
     candidates = (cut(piece, mark) for mark in CLINGING_MARKS for cut in (str.removeprefix, str.removesuffix))
     return next((word for word in candidates if len(word) > 1 and not set(word) & set(string.punctuation)), piece)
