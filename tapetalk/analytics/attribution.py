@@ -1,12 +1,15 @@
 """How posts come by their tickers, and what the dictionary and the follow list miss."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapetalk.functions.text import WORD_CHARACTER, find_all, words
-from tapetalk.operators.delivery import latest_posts
-from tapetalk.operators.distribution import broadcast_if_small, join_lookup, spread
+from tapetalk.operators.delivery import WRITE_ORDER, latest_posts
+from tapetalk.operators.distribution import broadcast_if_small, spread
 from tapetalk.operators.posts import (
+    POST_KEY,
     SUBMISSION_TEXTS,
     THREAD_TEXTS,
     PostAnalyzer,
@@ -16,6 +19,7 @@ from tapetalk.operators.posts import (
     submission_mentions,
 )
 from tapetalk.operators.tickers import TickerDictionary
+from tapetalk.workspace import materialize
 
 DOLLAR_TAG = rf"\$([A-Z]++)(?!{WORD_CHARACTER})"
 
@@ -135,17 +139,19 @@ def forum_subscriptions(submissions: DataFrame, followed_forums: DataFrame) -> D
 
 
 def stale_rows(submissions: DataFrame, comments: DataFrame, dictionary: TickerDictionary) -> DataFrame:
-    """Per table and ticker, the stored rows that an outdated version of their post left behind.
+    """Per table and ticker, the stored rows whose ticker the latest version of their post no longer names.
 
     An upsert never removes a key. When an edit takes a company out of a thread, the rows under its
     ticker stay, and the panels go on counting them until they expire.
     """
 
-    def report(store: str, records: DataFrame, mentions: DataFrame) -> DataFrame:
-        newest = latest_posts(records).select("id", F.col("seq").alias("newest_seq"))
-        is_stale = F.col("seq") != F.col("newest_seq")
+    def report(store: str, records: DataFrame, mentions_of: Callable[..., DataFrame]) -> DataFrame:
+        mentions = materialize(mentions_of(records, dictionary).select(*POST_KEY, *WRITE_ORDER, "seq"))
+        newest = mentions.join(latest_posts(records).select("seq"), "seq")
+        is_stale = F.isnull("newest_seq")
         return (
-            join_lookup(standing(mentions), newest, ["id"])
+            standing(mentions)
+            .join(newest.selectExpr("id", "ticker", "seq AS newest_seq"), ["id", "ticker"], "left")
             .groupBy(F.lit(store).alias("store"), "ticker")
             .agg(
                 F.count("*").alias("stored_rows"),
@@ -154,5 +160,5 @@ def stale_rows(submissions: DataFrame, comments: DataFrame, dictionary: TickerDi
             )
         )
 
-    threads = report("submissions", submissions, submission_mentions(submissions, dictionary))
-    return threads.union(report("comments", comments, comment_mentions(comments, dictionary)))
+    threads = report("submissions", submissions, submission_mentions)
+    return threads.union(report("comments", comments, comment_mentions))

@@ -1,11 +1,15 @@
 """Does the discussion say anything about prices? Four ways to ask."""
 
+from calendar import SATURDAY
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapetalk.functions.numbers import all_vary
 from tapetalk.functions.time import DAY, HOUR, MINUTE, period_number, shift_time, utc_day, utc_second_of_day
+from tapetalk.operators.delivery import WRITE_ORDER
 from tapetalk.operators.ordered import running_sum, with_preceding, with_slices
+from tapetalk.operators.ranking import last_per_key
 from tapetalk.operators.trades import bar_measures
 from tapetalk.workspace import materialize
 
@@ -72,42 +76,55 @@ def returns_by_decile(impact: DataFrame) -> DataFrame:
 
 
 def forum_hit_rates(impact: DataFrame) -> DataFrame:
-    """Per forum, how often a comment's sentiment pointed the way that the price went in the next 30 minutes.
+    """Forums ranked by how often a comment's sentiment pointed the way that prices went in the next 30 minutes.
 
-    A *call* is a comment with a non-zero score and a non-zero return. ``lower_bound`` is the low end of
+    A comment is one *call*, however many tickers it has: that of its last written version, judged by the
+    mean return of its tickers, if neither is zero. ``place`` goes by ``lower_bound``, the low end of
     Wilson's interval for the rate, so that a small forum's lucky streak does not put it on top.
     """
-    agreement = F.signum("body_sentiment_score") * F.signum("return_30m")
+    versions = impact.groupBy("id", *WRITE_ORDER, F.lower("subreddit").alias("forum"), "body_sentiment_score")
+    comments = last_per_key(versions.agg(F.avg("return_30m").alias("move")), ["id"], WRITE_ORDER)
+    agreement = F.signum("body_sentiment_score") * F.signum(F.round("move", 12))
     calls, hits, z_squared = F.col("calls"), F.col("hits"), CONFIDENCE_Z**2
     margin = CONFIDENCE_Z * F.sqrt(hits * (1 - hits / calls) + z_squared / 4)
     return (
-        impact.where(agreement != 0)
-        .groupBy(F.lower("subreddit").alias("forum"))
+        comments.where(agreement != 0)
+        .groupBy("forum")
         .agg(F.count("*").alias("calls"), F.count_if(agreement > 0).alias("hits"))
         .withColumns({"hit_rate": hits / calls, "lower_bound": (hits + z_squared / 2 - margin) / (calls + z_squared)})
+        .withColumn("place", F.rank().over(Window.orderBy(F.round("lower_bound", 12).desc())))
+        .orderBy("place", "forum")
     )
 
 
 def overnight_gaps(tape: DataFrame, comments: DataFrame, session: tuple[int, int] = SESSION) -> DataFrame:
     """Per ticker and session after its first, the opening gap beside the talk while the market was closed.
 
-    The gap is the session's first price over the last price of the ticker's session before, minus 1. A
-    comment outside session hours counts for the ticker's next session, so a weekend counts for Monday.
+    A ticker has a session on each day from Monday to Friday on which it trades in session hours. The gap is
+    a session's first price over the last price of the one before, minus 1. Every comment between the two
+    counts, so a weekend or a holiday counts in full for the day after.
     """
     opens, closes = session
+
+    def in_hours(time: str) -> Column:
+        return utc_second_of_day(time).between(opens, closes - 1)
+
     sessions = (
-        tape.where(utc_second_of_day("trade_time").between(opens, closes - 1))
+        tape.where(in_hours("trade_time") & (F.weekday(utc_day("trade_time")) < int(SATURDAY)))
         .groupBy(F.col("symbol").alias("ticker"), utc_day("trade_time").alias("day"))
         .agg(*bar_measures())
     )
-    nights = (
-        comments.where(~utc_second_of_day("created_utc").between(opens, closes - 1))
-        .groupBy("ticker", utc_day(shift_time("created_utc", DAY - closes)).alias("day"))
-        .agg(F.count("*").alias("comments"), F.sum("body_sentiment_score").alias("mood"))
+    score = F.col("body_sentiment_score")
+    at_night = F.when(~in_hours("created_utc"), score)
+    talk = comments.groupBy("ticker", utc_day(shift_time("created_utc", DAY - closes)).alias("day")).agg(
+        F.struct(F.count(score).alias("comments"), F.sum(score).alias("mood")).alias("all_day"),
+        F.struct(F.count(at_night).alias("comments"), F.sum(at_night).alias("mood")).alias("night"),
     )
     earlier = Window.partitionBy("ticker").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
     return (
-        sessions.join(nights, ["ticker", "day"], "full")
+        sessions.join(talk, ["ticker", "day"], "full")
+        .withColumn("closed", F.when(F.isnull("open_price"), F.col("all_day")).otherwise(F.col("night")))
+        .select("*", "closed.*")
         .withColumn("sessions_before", F.count("close_price").over(earlier))
         .withColumn("previous_close", F.last("close_price", ignorenulls=True).over(earlier))
         .groupBy("ticker", "sessions_before")

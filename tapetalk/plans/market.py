@@ -4,10 +4,12 @@ import math
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tapetalk.analytics import impact, network, signals, trading
+from tapetalk.analytics import backtest, impact, network, signals, trading
 from tapetalk.functions.time import DAY, HOUR
-from tapetalk.operators.posts import POST_KEY, standing
-from tapetalk.operators.trades import distinct_trades, edge_trades, price_writes
+from tapetalk.operators.delivery import DELIVERY_ORDER, WRITE_ORDER
+from tapetalk.operators.posts import POST_KEY, per_ticker, standing
+from tapetalk.operators.ranking import first_per_key
+from tapetalk.operators.trades import distinct_trades, edge_trades, hourly_bars, price_writes
 from tapetalk.sources.capture import Capture
 from tapetalk.storage.keyed_table import KeyedTable
 from tapetalk.workspace import new_folder
@@ -77,10 +79,9 @@ def returns_by_sentiment_decile(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def forum_hit_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often each forum's comments called the direction of the next half hour."""
+    """The forums ranked by how often their comments called the direction of the next half hour."""
     capture = Capture(spark, data_dir)
-    comments = capture.comments().where("body_sentiment_score != 0")
-    calls = comments.select("ticker", "created_utc", "subreddit", "body_sentiment_score")
+    calls = capture.comments().select(*POST_KEY, *WRITE_ORDER, "subreddit", "body_sentiment_score")
     return signals.forum_hit_rates(impact.price_impact(calls, capture.tape(), minutes=(30,)))
 
 
@@ -91,6 +92,14 @@ def overnight_sentiment_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     return signals.overnight_gaps(opens_and_closes, capture.comments())
 
 
+def backtest_sentiment_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hourly returns of a long-short portfolio that follows the comments delivered in the hour before."""
+    capture = Capture(spark, data_dir)
+    comments = first_per_key(capture.analyzer().comments(capture.table("comment_records")), ["id"], DELIVERY_ORDER)
+    bars = hourly_bars(edge_trades(capture.table("trade_records"), HOUR))
+    return backtest.sentiment_portfolio(per_ticker(comments), bars)
+
+
 def co_mention_return_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether companies that are discussed together move together."""
     capture = Capture(spark, data_dir)

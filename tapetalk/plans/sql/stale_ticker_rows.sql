@@ -8,8 +8,9 @@ WITH writes AS (
            seq IN (SELECT last(seq ORDER BY received_at, seq) FROM comment_records GROUP BY id)
     FROM comment_writes
 )
-SELECT store, ticker, count(*) AS stored_rows, count(*) FILTER (is_stale) AS stale_rows,
+SELECT store, ticker, sum(n)::BIGINT AS stored_rows, sum(if(is_stale, n, 0))::BIGINT AS stale_rows,
        max(written_at) FILTER (is_stale) AS last_stale_write
-FROM (SELECT store, ticker, max(received_at) AS written_at, NOT bool_or(is_newest) AS is_stale
-      FROM writes GROUP BY store, ticker, created_utc, id)
+FROM (SELECT store, ticker, count(DISTINCT created_utc) AS n, max(received_at) AS written_at,
+             NOT bool_or(is_newest) AS is_stale
+      FROM writes GROUP BY store, ticker, id)
 GROUP BY store, ticker
