@@ -64,7 +64,8 @@ def lost_offset_ranges(log: DataFrame) -> DataFrame:
 def message_accounting(log: DataFrame, codec: Codec, dictionary: TickerDictionary) -> DataFrame:
     """Per topic and day, the messages that the processor rejects, finds no ticker for, overwrites or stores.
 
-    Every message leaves one mark for what it is, and one more for each row that it wins.
+    Every message leaves one mark for what it is, and one more for each row that it wins. A valid trade
+    whose time fits no timestamp wins none, and so counts as overwritten.
     """
 
     def marks(rows: DataFrame, topic: str, mark: str) -> DataFrame:
@@ -75,7 +76,7 @@ def message_accounting(log: DataFrame, codec: Codec, dictionary: TickerDictionar
     def has(mark: str) -> Column:
         return F.bool_or(F.col("mark") == mark)
 
-    decoded = materialize(codec.decode_for_store(distinct_messages(log)).drop("msg_key", "msg_value"))
+    decoded = materialize(codec.decode(distinct_messages(log)).drop("msg_key", "msg_value"))
     found = [
         decoded.selectExpr(*MESSAGE_ID, "received_at", "nvl2(reason, 'rejected', 'valid') AS mark"),
         marks(price_rows(valid_records(decoded, TRADE)), TRADE.topic, "stored"),

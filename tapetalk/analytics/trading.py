@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tapetalk.functions.numbers import approximate_quantiles, decimal_difference
 from tapetalk.functions.sharing import once
-from tapetalk.functions.time import HOUR, MINUTE, ceil_time, floor_time, utc_day, utc_hour_of_day
+from tapetalk.functions.time import MINUTE, utc_day, utc_hour_of_day
 from tapetalk.operators.delivery import WRITE_ORDER
 from tapetalk.operators.ordered import with_slices
 from tapetalk.operators.trades import TAPE_ORDER, bar_measures, tape_rows, tape_writes
@@ -121,10 +121,10 @@ def hourly_change_matrix(prices: DataFrame) -> DataFrame:
     """A row per symbol and day with columns ``h00`` to ``h23``: each hour's last price minus its first."""
     second = F.unix_seconds("timestamp")
     return (
-        prices.groupBy(floor_time("timestamp", HOUR).alias("start"), "symbol")
+        prices.groupBy(utc_day("timestamp").alias("day"), utc_hour_of_day("timestamp").alias("hour"), "symbol")
         .agg(_standing_price(second).alias("newest"), _standing_price(-second).alias("oldest"))
-        .withColumns({"change": decimal_difference("newest", "oldest", 4), "hour": utc_hour_of_day("start")})
-        .groupBy("symbol", utc_day("start").alias("day"))
+        .withColumn("change", decimal_difference("newest", "oldest", 4))
+        .groupBy("symbol", "day")
         .pivot("hour", list(HOURS_OF_DAY))
         .agg(F.first("change"))
         .toDF("symbol", "day", *(f"h{hour:02d}" for hour in HOURS_OF_DAY))
@@ -133,7 +133,7 @@ def hourly_change_matrix(prices: DataFrame) -> DataFrame:
 
 def step_grid(prices: DataFrame, seconds: int = GRID_SECONDS) -> DataFrame:
     """Prices held until the next one, at every tick from a symbol's first to its last price of a day."""
-    first_tick = F.unix_seconds(ceil_time("timestamp", seconds)).alias("first_tick")
+    first_tick = (F.ceil(F.unix_seconds("timestamp") / seconds) * seconds).alias("first_tick")
     next_tick = F.lead("first_tick").over(Window.partitionBy("symbol", "day").orderBy("first_tick"))
     return (
         prices.groupBy(first_tick, "symbol", utc_day("timestamp").alias("day"))

@@ -7,9 +7,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapetalk.codecs.records import RECORD_TYPES, RecordType
-from tapetalk.functions.time import MAX_MILLIS
+from tapetalk.functions.time import second_fits
 
 MESSAGE_ID = ("topic", "msg_partition", "msg_offset")
+# The reason for setting aside a valid trade that no table can hold.
+BAD_TIME = "bad_time"
 
 
 class Codec(ABC):
@@ -30,7 +32,7 @@ class Codec(ABC):
 
     def decode_for_store(self, messages: DataFrame) -> DataFrame:
         """Decode the messages, also rejecting as ``bad_time`` trades whose time no timestamp can hold."""
-        bad_time = F.when(~F.col("trade.t").between(-MAX_MILLIS, MAX_MILLIS), "bad_time")
+        bad_time = F.when(~second_fits("trade.t"), BAD_TIME)
         return self.decode(messages).withColumn("reason", F.coalesce("reason", bad_time))
 
 

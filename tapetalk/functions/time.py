@@ -15,10 +15,18 @@ MICROS = 1_000_000
 
 EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 
-# Beyond this many milliseconds from 1970 a time no longer fits Spark's 64-bit microseconds.
+# Beyond this many seconds from 1970 a time no longer fits Spark's 64-bit microseconds.
+MAX_SECONDS = 9_223_372_036_854
+# Within this many milliseconds, the start and end of any window around a time fit as well.
 MAX_MILLIS = 9_223_000_000_000_000
 
 
+def second_fits(millis: Column | str) -> Column:
+    """Whether a timestamp can hold the whole second in which a time in Unix milliseconds lies."""
+    millis = F.col(millis) if isinstance(millis, str) else millis
+    return millis.between(-MAX_SECONDS * MILLIS, (MAX_SECONDS + 1) * MILLIS - 1)
+
+
 def period_number(time: Column | str, seconds: int) -> Column:
     """The number of whole periods from 1970 to ``time``, rounded down also before 1970."""
     return F.floor(F.unix_seconds(time) / seconds)

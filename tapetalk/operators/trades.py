@@ -1,9 +1,9 @@
 """Two views of trade records: the price table, with a row per second, and the tape, with every trade."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tapetalk.functions.time import HOUR, MAX_MILLIS, floor_time, period_number
+from tapetalk.functions.time import HOUR, MAX_MILLIS, floor_time, period_number, second_fits
 from tapetalk.operators.delivery import DELIVERY_ORDER, POSITION, WRITE_ORDER, with_position
 from tapetalk.operators.distribution import broadcast_if_small
 from tapetalk.operators.ranking import first_per_key, last_per_key
@@ -21,7 +21,7 @@ def price_writes(records: DataFrame) -> DataFrame:
     """What each record writes to the price table; its time is cut to the whole second."""
     return (
         with_position(records)
-        .where(HAS_INSTANT)
+        .where(second_fits("t"))
         .selectExpr(
             "s AS symbol",
             "timestamp_millis(t - pmod(t, 1000)) AS timestamp",
@@ -44,9 +44,12 @@ def price_rows(records: DataFrame) -> DataFrame:
     return standing_prices(price_writes(records))
 
 
-def newest_price_rows(records: DataFrame) -> DataFrame:
-    """Each symbol's newest row of the price table, for which a task shuffles only one row per symbol."""
-    return last_per_key(price_writes(records), ["symbol"], ["timestamp", *WRITE_ORDER])
+def newest_price_rows(records: DataFrame, count: int = 1) -> DataFrame:
+    """Each symbol's ``count`` newest rows of the price table; a task shuffles only its writes to so many seconds."""
+    if count == 1:
+        return last_per_key(price_writes(records), ["symbol"], ["timestamp", *WRITE_ORDER])
+    age = F.dense_rank().over(Window.partitionBy("symbol").orderBy(F.desc("timestamp")))
+    return standing_prices(price_writes(records).withColumn("age", age).where(F.col("age") <= count).drop("age"))
 
 
 def tape_writes(records: DataFrame) -> DataFrame:
