@@ -52,6 +52,10 @@ class Folder:
         with closing(self._files.open(self._locate(name))) as stream:
             return bytes(stream.readAllBytes()).decode()
 
+    def remove(self, name: str) -> None:
+        """Delete a folder below this one. It is for folders that the caller has made itself."""
+        self._files.delete(self._locate(name), True)
+
     def publish(self, staged: str, name: str) -> bool:
         """Give a finished folder its final name in one step; false if the name is taken."""
         return not self.exists(name) and self._files.rename(self._locate(staged), self._locate(name))

@@ -19,12 +19,15 @@ from tapetalk.functions.time import DAY, period_number
 from tapetalk.operators.distribution import join_lookup
 from tapetalk.operators.ranking import first_per_key
 from tapetalk.session import session_setting
+from tapetalk.settings import SLICE_ROWS
 from tapetalk.storage.files import Folder
 from tapetalk.storage.manifest import Manifests, Part
+from tapetalk.workspace import cached
 
 DEFINITION = "definition/table.json"
 PARTS_PER_MERGE = 8
 MAX_LISTED_KEYS = 1_000
+SAMPLES_PER_CROWD = 20
 # A bigint constant would become part of the generated code, which every batch would then compile anew.
 WRITE_NUMBER = "decimal(18, 0)"
 
@@ -54,10 +57,11 @@ class TableSpec:
 class KeyedTable:
     """The table ``spec.name`` below ``root``. Opening it creates it if absent and keeps existing rows."""
 
-    def __init__(self, spark: SparkSession, root: str, spec: TableSpec):
-        self.spark, self.spec = spark, spec
+    def __init__(self, spark: SparkSession, root: str, spec: TableSpec, parquet_options: dict | None = None):
+        self.spark, self.spec, self._parquet_options = spark, spec, parquet_options or {}
         self._folder = Folder(spark, f"{root}/{spec.name}")
         self._manifests = Manifests(self._folder)
+        self._own_folders: set[str] = set()
         definition = json.dumps(asdict(spec), indent=1)
         if self._folder.first_text(DEFINITION, definition) != definition:
             raise ValueError(f"{self._folder.path} holds a table with another definition")
@@ -94,7 +98,11 @@ class KeyedTable:
     def upsert(self, rows: DataFrame) -> DataFrame:
         """Write ``rows`` by column name, and return what was written, read from the new files."""
         rows = self._stamped(rows)
-        written = self._write(self._resolve(rows) if self.spec.version else rows)
+        if self.spec.version and self.spec.time:
+            with cached(rows):
+                written = self._write(self._resolve(rows) if self._has_crowded_key(rows) else rows, resolving=True)
+        else:
+            written = self._write(self._resolve(rows) if self.spec.version else rows)
         self._merge_similar_parts()
         return self._scan(written).drop("_write")
 
@@ -102,12 +110,14 @@ class KeyedTable:
         """Add ``rows`` by column name as they are, leaving repeated keys to reads and compaction."""
         self._write(self._stamped(rows), unique=False)
 
-    def compact(self) -> None:
-        """Rewrite every day that needs merging as one part with one row per key."""
-        if parts := _overlapping(self.parts()):
-            # By default Spark weighs each small file so heavily that the large ones all go to one task.
-            with session_setting(self.spark, "spark.sql.files.openCostInBytes", "128k"):
-                self._write(self._standing(parts), replacing=parts)
+    def compact(self, dropping: Column | None = None) -> None:
+        """Rewrite every day that needs merging as one part with one row per key, less the versions ``dropping``."""
+        days = {part.day for part in _overlapping(self.parts())}
+        if dropping is not None:
+            days |= self.days_of(self.read_versions().where(dropping))
+        # By default Spark weighs each small file so heavily that the large ones all go to one task.
+        with session_setting(self.spark, "spark.sql.files.openCostInBytes", "128k"):
+            self._merge(self.parts(days), dropping)
 
     def rewrite(self, change: Callable[[DataFrame], DataFrame], days: Container[int] | None = None) -> None:
         """Replace the rows of some days, or all, by ``change(rows)``, which must keep keys unique."""
@@ -122,13 +132,26 @@ class KeyedTable:
             kept = stored.join(keys, list(self.spec.key), "left_anti")
             return kept if rows is None else kept.unionByName(rows.select(*self.spec.columns))
 
-        if days := self._days_of(keys):
+        if days := self.days_of(keys):
             self.rewrite(change, days)
 
     def delete_versions(self, condition: Column) -> None:
         """Remove the versions that meet ``condition``, rewriting only the days that have any."""
-        if parts := self.parts(self._days_of(self.read_versions().where(condition))):
-            self._write(self._standing(parts, ~F.coalesce(condition, F.lit(False))), replacing=parts)
+        self._merge(self.parts(self.days_of(self.read_versions().where(condition))), condition)
+
+    def days_of(self, rows: DataFrame) -> set[int]:
+        """The days in which rows with this table's time column belong."""
+        return {day for (day,) in rows.select(self._day()).distinct().collect()}
+
+    def replaced_folders(self) -> set[str]:
+        """The data folders that this object wrote and that the table no longer uses."""
+        return self._own_folders.copy() - {part.path for part in self.parts()}
+
+    def free(self, folders: set[str]) -> None:
+        """Delete those of ``replaced_folders`` that are among ``folders``. Reads that still need them will fail."""
+        for path in self.replaced_folders() & folders:
+            self._folder.remove(path)
+            self._own_folders.remove(path)
 
     def unused_folders(self, since: datetime) -> list[str]:
         """The data folders that no read or write begun after ``since`` can need, and so may be removed."""
@@ -139,9 +162,6 @@ class KeyedTable:
     def _day(self) -> Column:
         return period_number(self.spec.time, DAY) if self.spec.time else F.lit(0)
 
-    def _days_of(self, rows: DataFrame) -> set[int]:
-        return {day for (day,) in rows.select(self._day()).distinct().collect()}
-
     def _day_folders(self, write: str) -> list[str]:
         return [f"{write}/{name}" for name in self._folder.names(write) if name.startswith("epoch_day=")]
 
@@ -155,34 +175,53 @@ class KeyedTable:
         rows = self.spark.read.schema(schema).parquet(*(self._folder / part.path for part in parts))
         return rows if parts else rows.where("false")
 
+    def _precedence(self) -> list[Column]:
+        return [*map(F.asc if self.spec.first_wins else F.desc, self.spec.version), F.desc("_write")]
+
     def _resolve(self, rows: DataFrame) -> DataFrame:
-        by_version = map(F.asc if self.spec.first_wins else F.desc, self.spec.version)
         # Spark sorts fastest when the leading column tells most rows apart.
         time_first = sorted(self.spec.key, key=lambda column: column != self.spec.time)
-        return first_per_key(rows, time_first, [*by_version, F.desc("_write")])
+        return first_per_key(rows, time_first, self._precedence())
+
+    def _has_crowded_key(self, rows: DataFrame) -> bool:
+        """Whether a sample shows a key with too many versions for one task; those must go before any shuffle."""
+        sample = rows.sample(min(SAMPLES_PER_CROWD / SLICE_ROWS.of(self.spark), 1.0), seed=0)
+        return not sample.groupBy(*self.spec.key).count().where(F.col("count") >= SAMPLES_PER_CROWD).isEmpty()
 
     def _standing(self, parts: Sequence[Part], keep: Column | str = "true") -> DataFrame:
         overlapping = _overlapping(parts)
         settled = self._scan([part for part in parts if part not in overlapping]).where(keep)
         return settled.union(self._resolve(self._scan(overlapping).where(keep))) if overlapping else settled
 
-    def _write(self, rows: DataFrame, replacing: Sequence[Part] = (), unique: bool = True) -> list[Part]:
+    def _merge(self, parts: Sequence[Part], dropping: Column | None = None) -> None:
+        keep = F.lit(True) if dropping is None else ~F.coalesce(dropping, F.lit(False))
+        if parts and self.spec.time and all(part.unique for part in parts):
+            self._write(self._scan(parts).where(keep), replacing=parts, resolving=True)
+        elif parts:
+            self._write(self._standing(parts, keep), replacing=parts)
+
+    def _write(
+        self, rows: DataFrame, replacing: Sequence[Part] = (), unique: bool = True, resolving: bool = False
+    ) -> list[Part]:
+        """With ``resolving``, the shuffle that lays out the files also serves to pick each key's standing row."""
         rows = rows.withColumn("epoch_day", self._day())
         layout = ["epoch_day", *self.spec.key]
         if unique:
             # Ranges of the whole key keep a symbol's day together, yet split a hot symbol evenly.
             dealt = rows.repartitionByRange(*layout) if self.spec.time else rows.hint("rebalance", *self.spec.key)
+            dealt = first_per_key(dealt, layout, self._precedence()) if resolving else dealt
             rows = dealt.sortWithinPartitions(*layout)
         target = f"data/{uuid.uuid4().hex}"
         # Spark's default timestamp encoding has no statistics, so time filters could skip nothing.
         with session_setting(rows.sparkSession, "spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS"):
-            rows.write.partitionBy("epoch_day").parquet(self._folder / target)
+            rows.write.options(**self._parquet_options).partitionBy("epoch_day").parquet(self._folder / target)
         written = [
             Part(path, int(path.rpartition("=")[2]), self._folder.size(path), unique)
             for path in self._day_folders(target)
         ]
         if written or replacing:
             self._manifests.commit(written, replacing)
+        self._own_folders.update(part.path for part in written)
         return written
 
     def _merge_similar_parts(self) -> None:
@@ -190,8 +229,7 @@ class KeyedTable:
         tiers = defaultdict(list)
         for part in self.parts():
             tiers[part.day, int(math.log(part.size, PARTS_PER_MERGE))].append(part)
-        if crowded := [part for tier in tiers.values() if len(tier) >= PARTS_PER_MERGE for part in tier]:
-            self._write(self._standing(crowded), replacing=crowded)
+        self._merge([part for tier in tiers.values() if len(tier) >= PARTS_PER_MERGE for part in tier])
 
 
 def tables_under(spark: SparkSession, root: str) -> list[KeyedTable]:

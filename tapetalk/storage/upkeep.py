@@ -22,10 +22,11 @@ from tapetalk.operators.posts import (
 )
 from tapetalk.operators.sentiment import Scorer, score_column
 from tapetalk.session import run_concurrently
+from tapetalk.storage.files import Folder
 from tapetalk.storage.keyed_table import KeyedTable
 from tapetalk.storage.store import RETENTION, Store
 from tapetalk.storage.sync import differences
-from tapetalk.workspace import materialize
+from tapetalk.workspace import materialize, new_folder
 
 COMMENT_SCORES = tuple(map(score_column, COMMENT_TEXTS))
 
@@ -48,14 +49,14 @@ def expire(store: Store, now: datetime, retention: timedelta = RETENTION) -> Dat
 
 
 def append_daily(table: KeyedTable, writes: DataFrame) -> None:
-    """Load history without any shuffle: one append per UTC day of writing, to be compacted afterwards."""
+    """Load history without any shuffle: one append per UTC day of writing, to be compacted afterwards.
 
-    def append(day: int) -> None:
-        start, end = (F.timestamp_seconds(F.lit(edge * DAY)) for edge in (day, day + 1))
-        table.append(writes.where((F.col("written_at") >= start) & (F.col("written_at") < end)))
-
-    days = writes.select(period_number("written_at", DAY)).distinct().collect()
-    run_concurrently(table.spark, *(partial(append, day) for (day,) in days))
+    ``writes`` is scanned once and set down by day, so that each append reads only its own rows.
+    """
+    staged = Folder(table.spark, new_folder(table.spark, "days"))
+    writes.withColumn("day", period_number("written_at", DAY)).write.partitionBy("day").parquet(staged.path)
+    days = (table.spark.read.schema(writes.schema).parquet(staged / name) for name in staged.names() if "=" in name)
+    run_concurrently(table.spark, *(partial(table.append, day) for day in days))
 
 
 def compact_prices(table: KeyedTable) -> DataFrame:
