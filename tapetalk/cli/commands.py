@@ -21,7 +21,9 @@ from tapetalk.storage import upkeep
 from tapetalk.storage.files import Folder
 from tapetalk.storage.keyed_table import KeyedTable, TableSpec, tables_under
 from tapetalk.storage.mirror import Mirror
+from tapetalk.storage.purge import purge_withdrawn
 from tapetalk.storage.store import COMMENTS, PRICES, RETENTION, SUBMISSIONS, TAPE, Store
+from tapetalk.storage.sweeper import Retention
 from tapetalk.streaming.application import run_application
 from tapetalk.streaming.loaders import LOADERS
 from tapetalk.streaming.post_producer import run_post_producer
@@ -94,6 +96,8 @@ def process(
     starting_offsets: str = "latest",
     mirror: str | None = None,
     mirror_option: Assignments = (),
+    sweep_hours: float | None = None,
+    days: float = RETENTION.days,
     wire_format: str = "avro",
     live: bool = False,
 ) -> DataFrame:
@@ -108,6 +112,7 @@ def process(
         after=after,
         starting_offsets=starting_offsets,
         mirror=Mirror(mirror, dict(mirror_option)) if mirror else None,
+        retention=Retention(timedelta(days=days), timedelta(hours=sweep_hours)) if sweep_hours else None,
         live=live,
     )
     return processor.run_report()
@@ -198,6 +203,12 @@ def rescore(capture: Capture, *, store: str) -> DataFrame:
     return upkeep.rescore_comments(_existing_store(capture, store).comments, capture.scorer())
 
 
+def purge(capture: Capture, *, store: str) -> DataFrame:
+    """Erase the texts that the records show to be withdrawn. Then remove the folders that `unused` lists."""
+    _, submissions, comments = _existing_store(capture, store).tables
+    return purge_withdrawn(submissions, comments, capture.table("submission_records"), capture.table("comment_records"))
+
+
 def list_unused(capture: Capture, *, root: str, hours: float = 24) -> None:
     """Print the data folders that the tables of a store or a job no longer use."""
     for table in tables_under(capture.spark, root):
@@ -235,5 +246,6 @@ COMMANDS = {
     "compact": compact,
     "backfill": backfill,
     "rescore": rescore,
+    "purge": purge,
     "unused": list_unused,
 }

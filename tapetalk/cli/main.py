@@ -68,6 +68,7 @@ PARAMETERS = {
     "ticker": {"help": "the ticker to show"},
     "now": {"type": instant, "help": "the moment to work from (default: the present)"},
     "days": {"type": float, "help": "how long a row is kept after its last write (default: 7)"},
+    "sweep_hours": {"type": float, "help": "enforce retention within the job, once in so many hours of arrivals"},
     "hours": {"type": float, "help": "the longest that a read or write may take (default: 24)"},
 }
 

@@ -1,12 +1,20 @@
-"""One line per ticker over all three tables."""
+"""The stored tables in one line per ticker."""
 
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tapetalk.dashboard import panels
 from tapetalk.dashboard.panels import GAUGE_MINUTES, live, quotes, trailing_mean
 
+BOARD_READINGS = {
+    **dict.fromkeys(("price", "price_change", *panels.GAUGE_READINGS), "double"),
+    **dict.fromkeys(("cnt", "listed_comments", "series_points"), "bigint"),
+    **dict.fromkeys(("series_high", "peak_volume"), "double"),
+}
+
 
 def ticker_overview(prices: DataFrame, submissions: DataFrame, comments: DataFrame, now: datetime) -> DataFrame:
     """The quote, the numbers of posts and the longest trailing mean of every ticker with a live row."""
@@ -20,3 +28,27 @@ def ticker_overview(prices: DataFrame, submissions: DataFrame, comments: DataFra
         .join(talk, "ticker", "full")
         .fillna(0, ["submissions", "comments"])
     )
+
+
+def board_readings(prices: DataFrame, comments: DataFrame, now: datetime) -> DataFrame:
+    """What the seven panels show for every ticker with a live row; a list or a chart by its size and peak."""
+    in_series = F.col("timestamp") >= now - panels.SERIES_SPAN
+    series = live(prices, now).where(in_series).groupBy(F.col("symbol").alias("ticker"))
+    parts = (
+        quotes(prices, now).selectExpr("symbol AS ticker", "round(price, 2) AS price", "price_change"),
+        series.agg(
+            F.count("*").alias("series_points"),
+            F.max("price").alias("series_high"),
+            F.max("volume").alias("peak_volume"),
+        ),
+        live(comments, now)
+        .groupBy("ticker")
+        .agg(
+            *panels.gauge_readings(now),
+            F.count("*").alias("cnt"),
+            F.count_if(F.col("created_utc") >= now - panels.COMMENT_SPAN).alias("listed_comments"),
+        ),
+    )
+    stacked = reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), parts)
+    counts = [name for name, kind in BOARD_READINGS.items() if kind == "bigint"]
+    return stacked.groupBy("ticker").agg(*(F.max(name).alias(name) for name in BOARD_READINGS)).fillna(0, counts)

@@ -37,10 +37,15 @@ def trailing_mean(now: datetime, minutes: int) -> Column:
     return F.avg(F.when(is_recent, F.col("body_sentiment_score"))).alias(f"avg_{minutes}m")
 
 
+def gauge_readings(now: datetime) -> list[Column]:
+    """The aggregates of a ticker's gauge: its newest comment's score and the trailing means."""
+    newest = F.max_by("body_sentiment_score", F.struct("created_utc", "id")).alias("most_recent")
+    return [newest, *(trailing_mean(now, span) for span in GAUGE_MINUTES)]
+
+
 def sentiment_gauge(comments: DataFrame, now: datetime) -> DataFrame:
     """Per ticker, the newest comment's score with its band, and the trailing means, in one pass."""
-    newest = F.max_by("body_sentiment_score", F.struct("created_utc", "id")).alias("most_recent")
-    gauges = live(comments, now).groupBy("ticker").agg(newest, *(trailing_mean(now, span) for span in GAUGE_MINUTES))
+    gauges = live(comments, now).groupBy("ticker").agg(*gauge_readings(now))
     return gauges.withColumn("band", GAUGE_BANDS.of("most_recent"))
 
 

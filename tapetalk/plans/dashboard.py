@@ -17,7 +17,9 @@ from tapetalk.operators.trades import newest_price_rows, price_rows
 from tapetalk.session import run_concurrently
 from tapetalk.sources.capture import Capture
 from tapetalk.storage.store import Store
+from tapetalk.streaming.live_board import LiveBoard
 from tapetalk.streaming.loaders import load_comments, load_prices
+from tapetalk.streaming.price_sentiment import interleave
 from tapetalk.workspace import new_folder
 
 
@@ -60,13 +62,13 @@ def panel_latest_price(spark: SparkSession, data_dir: str) -> DataFrame:
 def panel_price_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """The change between every symbol's two newest prices."""
     records, now = _live_records(Capture(spark, data_dir), "trade_records")
-    return panels.price_change(price_rows(records), now)
+    return panels.price_change(newest_price_rows(records, 2), now)
 
 
 def price_stat_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """The two price panels as the text that is displayed."""
     records, now = _live_records(Capture(spark, data_dir), "trade_records")
-    return board.price_stat_fields(price_rows(records), now)
+    return board.price_stat_fields(newest_price_rows(records, 2), now)
 
 
 def panel_price_series(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,6 +96,17 @@ def dashboard_selected_ticker(spark: SparkSession, data_dir: str, ticker: str =
     return board.ticker_board(prices, comments, ticker, trading.last, talk.last)
 
 
+def stream_dashboard_refresh(spark: SparkSession, data_dir: str, refreshes: int = 20) -> DataFrame:
+    """Stream trades and comments into their tables, and refresh every ticker's panels at even intervals meanwhile."""
+    capture, names = Capture(spark, data_dir), ("trade_records", "comment_records")
+    first, last = arrival_span(*map(capture.table, names))
+    moments = [first + (last - first) * number // refreshes for number in range(1, refreshes + 1)]
+    root = new_folder(spark, "live-board")
+    job = LiveBoard(spark, root, capture.analyzer(), moments)
+    job.run(interleave(*(capture.stream(name, in_order=True) for name in names)), f"{root}/progress")
+    return job.boards.read()
+
+
 def _live_records(capture: Capture, table: str) -> tuple[DataFrame, datetime]:
     records = capture.table(table)
     now = arrival_span(records).last

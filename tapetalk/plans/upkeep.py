@@ -4,14 +4,19 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tapetalk.codecs.json_format import JsonCodec
+from tapetalk.functions.time import utc_day
 from tapetalk.operators.delivery import arrival_span
 from tapetalk.operators.trades import price_writes
 from tapetalk.session import run_concurrently
 from tapetalk.sources.capture import Capture
 from tapetalk.storage import upkeep
 from tapetalk.storage.keyed_table import KeyedTable
+from tapetalk.storage.purge import purge_withdrawn
 from tapetalk.storage.store import PRICES, Store
+from tapetalk.storage.sweeper import Retention
 from tapetalk.streaming.loaders import load_comments, load_prices, load_submissions
+from tapetalk.streaming.processor import run_processor
 from tapetalk.workspace import new_folder
 
 
@@ -23,6 +28,21 @@ def expire_stores(spark: SparkSession, data_dir: str) -> DataFrame:
     return upkeep.expire(store, arrivals.last)
 
 
+def stream_retention(spark: SparkSession, data_dir: str, retention: Retention = Retention()) -> DataFrame:
+    """Run the processor over the JSON log with a daily sweep of expired rows, and report every sweep."""
+    capture, root = Capture(spark, data_dir), new_folder(spark, "retention")
+    places = {"source": capture.path("broker_log"), "store": root, "progress": f"{root}/progress"}
+    processor = run_processor(spark, capture.analyzer(), JsonCodec(), retention=retention, **places)
+    return processor.sweeper.log.read().select(utc_day("swept_at").alias("day"), "*")
+
+
+def purge_deleted_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the submission and comment tables, erase the texts withdrawn on the forum, and report each."""
+    capture, root = Capture(spark, data_dir), new_folder(spark, "purge")
+    tables = run_concurrently(spark, *(partial(load, capture, root) for load in (load_submissions, load_comments)))
+    return purge_withdrawn(*tables, capture.table("submission_records"), capture.table("comment_records"))
+
+
 def compact_price_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the trade records to a price table day by day, without merging, and then compact it."""
     table = KeyedTable(spark, new_folder(spark, "compact"), PRICES)

@@ -43,8 +43,8 @@ def stream_table(
     """A Parquet file or growing folder as a stream, in batches of bounded size.
 
     Files that are there together need not be in delivery order. For a job that needs its batches
-    ``in_order`` they therefore form a single batch. With ``tolerate_loss``, files that vanish between
-    being listed and being read are passed over.
+    ``in_order`` they are therefore handed over at once, and an ``OrderedJob`` divides them by time. With
+    ``tolerate_loss``, files that vanish between being listed and being read are passed over.
     """
     Folder(spark, path).require()
     # Spark would silently skip a file that is copied in with a modification time of over a week ago.

@@ -88,10 +88,12 @@ def open_topics(spark: SparkSession, location: str, starting_offsets: str = "lat
     return FolderTopics(spark, location)
 
 
-def stream_messages(spark: SparkSession, location: str, starting_offsets: str = "latest") -> DataFrame:
+def stream_messages(
+    spark: SparkSession, location: str, starting_offsets: str = "latest", in_order: bool = False
+) -> DataFrame:
     """All messages as one stream: of a captured log whose path ends in ``.parquet``, or else of topics."""
     if location.rstrip("/").endswith(".parquet"):
-        return stream_table(spark, location, LOG)
+        return stream_table(spark, location, LOG, in_order)
     return open_topics(spark, location, starting_offsets).stream()
 
 

@@ -1,5 +1,8 @@
 """An alert whenever a symbol's price has moved by a share of its price at the last alert."""
 
+from dataclasses import replace
+from functools import partial
+
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +14,8 @@ from tapetalk.operators.trades import HAS_INSTANT
 from tapetalk.storage.keyed_table import KeyedTable, TableSpec
 from tapetalk.streaming import alert_chains
 from tapetalk.streaming.job import LiveView
+from tapetalk.streaming.loaders import UNTIMED_TRADES, set_aside_untimed
+from tapetalk.streaming.ordered_job import OrderedJob
 from tapetalk.workspace import cached
 
 cloudpickle.register_pickle_by_value(alert_chains)
@@ -40,12 +45,13 @@ LINK = "symbol string, slice int, t bigint, entering double, leaving double"
 ALERT = "seq bigint, symbol string, t bigint, price double, anchor_price double"
 
 
-class PriceMoveAlerts(LiveView):
+class PriceMoveAlerts(OrderedJob, LiveView):
     """Takes trade records in delivery order; repeats, late trades and non-positive prices never alert.
 
     Each alert depends on the one before, yet no task walks a whole symbol: its slices are summarised
     in parallel, the anchor is passed along the summaries, and then the slices emit in parallel.
-    Batches must come in delivery order; within a batch any order will do.
+    Batches must come in delivery order; within a batch any order will do. Records whose time fits no
+    timestamp go to ``untimed_trades``.
     """
 
     input_columns = (*DELIVERY_ORDER, "s", "t", "p")
@@ -54,8 +60,11 @@ class PriceMoveAlerts(LiveView):
         self.share = share
         self.anchors = KeyedTable(spark, root, ANCHORS)
         self.table = KeyedTable(spark, root, ALERTS)
+        known = {name: UNTIMED_TRADES.columns[name] for name in (*self.input_columns, "reason")}
+        self._set_aside = partial(set_aside_untimed, KeyedTable(spark, root, replace(UNTIMED_TRADES, columns=known)))
 
     def write_batch(self, rows: DataFrame, batch: str) -> None:
+        self._set_aside(rows.where(f"NOT ({HAS_INSTANT})"))
         with cached(self._advancing_trades(rows)) as trades, cached(_slice_anchors(trades, self.share)) as links:
             with cached(_alerts(trades, links, self.share)) as alerts:
                 self.table.upsert(alerts)

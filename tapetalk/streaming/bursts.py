@@ -7,32 +7,17 @@ Bursts are formed from these sums, of which a thread has at most 48 a day howeve
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tapetalk.functions.time import MINUTE, floor_time
+from tapetalk.functions.time import MINUTE, floor_time, period_number
 from tapetalk.operators.delivery import DELIVERY_ORDER
-from tapetalk.operators.distribution import join_lookup, spread
-from tapetalk.operators.ranking import last_per_key
 from tapetalk.operators.sentiment import Scorer
 from tapetalk.storage.keyed_table import KeyedTable, TableSpec
-from tapetalk.storage.sync import synchronise
-from tapetalk.streaming.incremental import upsert_touching
+from tapetalk.streaming.incremental import Cells, CellTable, upsert_touching
 from tapetalk.streaming.job import LiveView
+from tapetalk.workspace import cached
 
 PAUSE_SECONDS = 30 * MINUTE
 
-# A comment has a row for every thread and time that it was delivered with; only the last one counts.
-COMMENT_PLACES = TableSpec(
-    name="comment_places",
-    columns={
-        "id": "string",
-        "submissionid": "string",
-        "created_utc": "timestamp",
-        "body_sentiment_score": "double",
-        "received_at": "timestamp",
-        "seq": "bigint",
-    },
-    key=("id", "submissionid", "created_utc"),
-)
-
+# A comment has a row for every thread and time that it was delivered with; only the last one has a score.
 THREAD_COMMENTS = TableSpec(
     name="thread_comments",
     columns={"submissionid": "string", "created_utc": "timestamp", "id": "string", "counted_score": "double"},
@@ -49,10 +34,14 @@ THREAD_PERIODS = TableSpec(
         "last_at": "timestamp",
         "comments": "bigint",
         "total": "decimal(30, 12)",
+        "burst_start": "timestamp",
+        "burst_end": "timestamp",
     },
     key=("submissionid", "period"),
+    time="period",
 )
 
+# A burst that no longer starts where it did is overwritten by one without comments.
 BURSTS = TableSpec(
     name="bursts",
     columns={
@@ -78,50 +67,79 @@ def thread_periods(comments: DataFrame) -> DataFrame:
     )
 
 
-def bursts_of(periods: DataFrame) -> DataFrame:
-    """One row per run of a thread's periods without a pause between them."""
-    in_thread = Window.partitionBy("submissionid").orderBy("period")
+def with_bursts(periods: DataFrame) -> DataFrame:
+    """Add to each period the span of its run of periods without a pause between them; null if it is empty."""
+    is_empty = F.col("comments") == 0
+    in_thread = Window.partitionBy("submissionid", is_empty).orderBy("period")
+    in_burst = Window.partitionBy("submissionid", is_empty, "burst")
     return (
-        periods.where("comments > 0")
+        periods.repartition("submissionid")
         .withColumn("pause", F.unix_seconds("first_at") - F.unix_seconds(F.lag("last_at").over(in_thread)))
         .withColumn("burst", F.count_if(F.col("pause") > PAUSE_SECONDS).over(in_thread))
-        .groupBy("submissionid", "burst")
+        .withColumns({"burst_start": F.min("first_at").over(in_burst), "burst_end": F.max("last_at").over(in_burst)})
+    )
+
+
+def bursts_of(periods: DataFrame) -> DataFrame:
+    """One row for each burst that periods belong to."""
+    return (
+        periods.where("comments > 0")
+        .groupBy("submissionid", "burst_start", "burst_end")
         .agg(
-            F.min("first_at").alias("burst_start"),
-            F.max("last_at").alias("burst_end"),
             F.sum("comments").alias("comments"),
             (F.sum("total").cast("double") / F.sum("comments")).alias("mean_sentiment"),
         )
-        .drop("burst")
     )
 
 
 class DiscussionBursts(LiveView):
-    """Sums the periods that a batch touches again, and regroups their threads.
+    """Sums the periods that a batch touches again, and regroups the bursts next to them.
 
     A late comment can join two bursts, and one that is delivered again at another place can split one.
+    Where a comment has been before is kept by its id in Spark's state, so no table is searched for ids.
     """
 
-    input_columns = (*DELIVERY_ORDER, "id", "submissionid", "created_utc", "body")
+    output_mode = "update"
+    default_settings = {
+        "spark.sql.streaming.stateStore.providerClass": (
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+        ),
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    }
 
     def __init__(self, spark: SparkSession, root: str, scorer: Scorer):
         self.scorer = scorer
-        self.places = KeyedTable(spark, root, COMMENT_PLACES)
-        self.comments = KeyedTable(spark, root, THREAD_COMMENTS)
-        self.periods = KeyedTable(spark, root, THREAD_PERIODS)
+        self.comments = CellTable(spark, root, THREAD_COMMENTS, PAUSE_SECONDS)
+        self.periods = CellTable(spark, root, THREAD_PERIODS, PAUSE_SECONDS)
         self.table = KeyedTable(spark, root, BURSTS)
 
+    def prepare(self, stream: DataFrame, progress: str) -> DataFrame:
+        place = F.struct("submissionid", F.timestamp_seconds("created_utc").alias("created_utc"))
+        last = F.max(F.struct(*DELIVERY_ORDER, place.alias("last_place"), "body"))
+        return stream.groupBy("id").agg(F.collect_set(place).alias("places"), last.alias("last"))
+
     def write_batch(self, rows: DataFrame, batch: str) -> None:
-        scored = self.scorer.with_scores(spread(rows), ["body"])
-        delivered = scored.withColumn("created_utc", F.timestamp_seconds("created_utc")).select(*COMMENT_PLACES.columns)
-        versions = delivered.union(self.places.read_for(rows))
-        places = self.places.upsert(last_per_key(versions, COMMENT_PLACES.key, DELIVERY_ORDER))
-
-        last = last_per_key(places, ["id"], DELIVERY_ORDER).select("id", F.col("seq").alias("last_seq"))
-        counted = F.when(F.col("seq") == F.col("last_seq"), F.col("body_sentiment_score"))
-        comments = join_lookup(places, last, ["id"]).withColumn("counted_score", counted)
-        touched = upsert_touching({self.comments: comments}, PAUSE_SECONDS)
-
-        changed = self.periods.upsert(thread_periods(touched.rows_of(self.comments)))
-        periods = changed if touched.listed is None else self.periods.read_for(changed)
-        synchronise(self.table, self.table.read_for(changed), bursts_of(periods))
+        with cached(rows.select("id", "places", "last.last_place", "last.body")) as delivered:
+            placed = self.scorer.with_scores(delivered, ["body"]).withColumn("at", F.explode("places"))
+            counted = F.when(F.col("at") == F.col("last_place"), F.col("body_sentiment_score"))
+            touched = upsert_touching({self.comments: placed.select("id", "at.*", counted.alias("counted_score"))})
+
+        summed = thread_periods(self.comments.read_cells(touched))
+        with cached(self._periods_of_bursts_around(touched)) as before:
+            unchanged = before.join(summed, list(THREAD_PERIODS.key), "left_anti").select(*summed.columns)
+            with cached(with_bursts(summed.union(unchanged))) as periods:
+                bursts, key = bursts_of(periods), list(BURSTS.key)
+                gone = before.select(*key).dropna().distinct().join(bursts, key, "left_anti")
+                self.table.upsert(bursts.unionByName(gone, allowMissingColumns=True))
+                # Periods change last: until then a batch that is redone finds the same former bursts.
+                self.periods.upsert(periods)
+
+    def result(self) -> DataFrame:
+        """One row per burst."""
+        return self.table.read().where("comments IS NOT NULL")
+
+    def _periods_of_bursts_around(self, touched: Cells) -> DataFrame:
+        nearby = self.periods.read_cells(touched.widened(1, 1))
+        bursts = nearby.select(F.col("submissionid").alias("cell_owner"), "burst_start", "burst_end").distinct()
+        span = F.sequence(period_number("burst_start", PAUSE_SECONDS), period_number("burst_end", PAUSE_SECONDS))
+        return self.periods.read_cells(Cells(PAUSE_SECONDS, bursts.select("cell_owner", F.explode(span).alias("cell"))))

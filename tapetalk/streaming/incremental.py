@@ -2,26 +2,69 @@
 
 A watermark would drop late rows, and streaming aggregates cannot take back an edited row. So a job
 upserts its rows into a table, and recomputes only the (owner, period) cells that the batch touched.
+
+Such a table is sorted by cell and written in small Parquet pages. A filter that lists cells then reads
+only their pages, so a late row costs a page and not its day, however long the history is.
 """
 
-from dataclasses import dataclass
+import itertools
+import math
+from collections.abc import Container, Sequence
+from dataclasses import dataclass, replace
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapetalk.functions.time import DAY, HOUR, period_number
 from tapetalk.session import run_concurrently
 from tapetalk.storage.keyed_table import KeyedTable, TableSpec
 
+MAX_LISTED_CELLS = 2_048
 MAX_TIME_RANGES = 64
+OWNER_BITS = 24
+SMALL_PAGES = {"parquet.page.row.count.limit": 64, "parquet.enable.dictionary#slot": False}
+# Parquet skips pages value by value only for lists up to this long; the jobs run under this setting.
+LIST_LENGTH = 256
+LIST_PUSHDOWN = ("spark.sql.parquet.pushdown.inFilterThreshold", str(LIST_LENGTH))
+
+Span = tuple[int, int]
+
+
+class CellTable(KeyedTable):
+    """A job's own table of ``rows``, divided into cells of ``seconds``; without those, an owner is one cell."""
+
+    def __init__(self, spark: SparkSession, root: str, rows: TableSpec, seconds: int | None = None):
+        self.rows, self.seconds = rows, seconds
+        slotted = replace(rows, columns=rows.columns | {"slot": "bigint"}, key=("slot", *rows.key))
+        super().__init__(spark, root, slotted, SMALL_PAGES)
+
+    def upsert(self, rows: DataFrame) -> DataFrame:
+        slot = _slot(F.col(self.rows.owner), _cell(self.rows, self.seconds))
+        return super().upsert(rows.withColumn("slot", slot)).drop("slot")
+
+    def cells_of(self, rows: DataFrame) -> "Cells":
+        """The cells in which rows with this table's owner and time columns lie."""
+        owner, cell = F.col(self.rows.owner).alias("cell_owner"), _cell(self.rows, self.seconds).alias("cell")
+        return Cells(self.seconds, rows.select(owner, cell).distinct())
+
+    def read_cells(self, cells: "Cells", days: Container[int] | None = None) -> DataFrame:
+        """The rows in some cells. Hours in which a batch touches many cells are read whole."""
+        if cells.listed is None or self.is_empty():
+            return self.read(days).drop("slot")
+        slots, spans = _locate(cells)
+        if self.seconds:
+            day_of = [[(end >> OWNER_BITS) * self.seconds // DAY for end in span] for span in spans]
+            days = {part.day for part in self.parts() if any(first <= part.day <= last for first, last in day_of)}
+            days |= {(slot >> OWNER_BITS) * self.seconds // DAY for slot in slots}
+        return cells.select(self.read(days).where(_is_among(slots, spans)), self.rows).drop("slot")
 
 
 @dataclass(frozen=True)
 class Cells:
     """Periods of ``seconds``, a divisor of an hour, as ``(cell_owner, cell)`` rows; None means all."""
 
-    seconds: int
+    seconds: int | None
     listed: DataFrame | None
 
     def widened(self, before: int, after: int) -> "Cells":
@@ -35,34 +78,48 @@ class Cells:
         """The rows, shaped as in ``spec``, that lie in these cells."""
         if self.listed is None:
             return rows
-        same_cell = [F.col(spec.owner) == F.col("cell_owner"), period_number(spec.time, self.seconds) == F.col("cell")]
+        same_cell = [F.col(spec.owner) == F.col("cell_owner"), _cell(spec, self.seconds) == F.col("cell")]
         return rows.join(self.listed.hint("rebalance"), same_cell, "left_semi")
 
-    def rows_of(self, table: KeyedTable) -> DataFrame:
-        """The table's rows in these cells. Other days are not read, and if few hours are touched, no others."""
-        if self.listed is None:
-            return table.read()
-        start = F.col("cell") * self.seconds
-        spans = self.listed.groupBy(F.floor(start / HOUR)).agg(F.min(start), F.max(start) + self.seconds).collect()
-        rows, time = table.read({first // DAY for _, first, _ in spans}), table.spec.time
-        if 0 < len(spans) <= MAX_TIME_RANGES:
-            inside = f"{time} >= timestamp_seconds({{}}) AND {time} < timestamp_seconds({{}})"
-            rows = rows.where(" OR ".join(inside.format(first, end) for _, first, end in spans))
-        return self.select(rows, table.spec)
-
-
-def cells_of(rows: DataFrame, spec: TableSpec, seconds: int) -> Cells:
-    """The cells in which the rows lie."""
-    cell = period_number(spec.time, seconds).alias("cell")
-    return Cells(seconds, rows.select(F.col(spec.owner).alias("cell_owner"), cell).distinct())
-
 
-def upsert_touching(writes: dict[KeyedTable, DataFrame], seconds: int) -> Cells:
-    """Upsert rows into their tables and return the cells that changed: all, if the tables were empty."""
+def upsert_touching(writes: dict[CellTable, DataFrame]) -> Cells:
+    """Upsert rows into tables with equal cells, and return those that changed: all, if the tables were empty."""
     tables = list(writes)
     were_empty = all(table.is_empty() for table in tables)
     written = run_concurrently(tables[0].spark, *(partial(table.upsert, rows) for table, rows in writes.items()))
-    if were_empty:
-        return Cells(seconds, None)
-    touched = (cells_of(rows, table.spec, seconds).listed for table, rows in zip(tables, written, strict=True))
-    return Cells(seconds, reduce(DataFrame.union, touched))
+    touched = (table.cells_of(rows).listed for table, rows in zip(tables, written, strict=True))
+    return Cells(tables[0].seconds, None if were_empty else reduce(DataFrame.union, touched))
+
+
+def _cell(spec: TableSpec, seconds: int | None) -> Column:
+    return period_number(spec.time, seconds) if seconds else F.lit(0).cast("bigint")
+
+
+def _slot(owner: Column, cell: Column) -> Column:
+    """One number that orders cells by time. Owners may share it, so it only narrows a search."""
+    return F.shiftleft(cell, OWNER_BITS) + F.pmod(F.xxhash64(owner), F.lit(1 << OWNER_BITS))
+
+
+def _locate(cells: Cells) -> tuple[list[int], list[Span]]:
+    """A bounded number of single slots and of spans of slots, which together hold all the cells."""
+    slots = cells.listed.select(_slot(F.col("cell_owner"), F.col("cell")).alias("slot")).distinct()
+    listed = slots.orderBy("slot").limit(MAX_LISTED_CELLS + 1).collect()
+    if len(listed) <= MAX_LISTED_CELLS:
+        return [slot for (slot,) in listed], []
+
+    hour = F.floor(F.shiftright("slot", OWNER_BITS) * (cells.seconds or 0) / HOUR).alias("hour")
+    hours = sorted(slots.groupBy(hour).agg(F.count("*"), F.min("slot"), F.max("slot")).drop("hour").collect())
+    totals = itertools.accumulate(count for count, _, _ in hours)
+    busy = sorted(row[1:] for row, total in zip(hours, totals, strict=True) if total > MAX_LISTED_CELLS)
+    spans = [(lot[0][0], lot[-1][1]) for lot in _lots(busy, math.ceil(len(busy) / MAX_TIME_RANGES))]
+    return sorted(slot for (slot,) in slots.where(~_is_among([], spans)).collect()), spans
+
+
+def _is_among(slots: Sequence[int], spans: Sequence[Span]) -> Column:
+    lists = (f"slot IN ({', '.join(f'{slot}L' for slot in lot)})" for lot in _lots(slots, LIST_LENGTH))
+    ranges = (f"slot >= {first}L AND slot <= {last}L" for first, last in spans)
+    return F.expr(" OR ".join(["false", *ranges, *lists]))
+
+
+def _lots(values: Sequence, size: int) -> list[Sequence]:
+    return [values[first : first + size] for first in range(0, len(values), size)]

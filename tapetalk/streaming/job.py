@@ -3,7 +3,9 @@
 import logging
 import time
 from abc import ABC, abstractmethod
+from contextlib import ExitStack
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -11,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tapetalk.session import SESSION_ISOLATION, session_setting
 from tapetalk.storage.files import Folder
 from tapetalk.storage.keyed_table import KeyedTable
+from tapetalk.streaming.incremental import LIST_PUSHDOWN
 
 LIVE_INTERVAL = "5 seconds"
 
@@ -27,6 +30,8 @@ class StreamJob(ABC):
     output_mode = "append"
     # Spark does not prune a stream's columns by what a batch uses, so a job that needs few names them.
     input_columns: tuple[str, ...] = ("*",)
+    # Spark settings under which the stream starts, unless the session has its own values for them.
+    default_settings: dict[str, str] = {}
 
     def prepare(self, stream: DataFrame, progress: str) -> DataFrame:
         """The part of the job that runs in the streaming query itself."""
@@ -36,29 +41,37 @@ class StreamJob(ABC):
     def write_batch(self, rows: DataFrame, batch: str) -> None:
         """Write one batch. Its name stays the same when it is redone, and no other batch has it."""
 
+    def write_input(self, rows: DataFrame, batch: str, progress: str) -> None:
+        """Write what the stream hands over at once; by default that is one batch."""
+        self.write_batch(rows, batch)
+
     def start(self, stream: DataFrame, progress: str, live: bool = False) -> StreamingQuery:
         """Resume from the ``progress`` folder. A live job never ends; others end when they catch up."""
+        spark = stream.sparkSession
         trigger = {"processingTime": LIVE_INTERVAL} if live else {"availableNow": True}
         writer = (
             self.prepare(stream, progress)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", progress)
             .trigger(**trigger)
-            .foreachBatch(self._on_batch)
+            .foreachBatch(partial(self._on_batch, spark, progress))
         )
-        with session_setting(stream.sparkSession, SESSION_ISOLATION, "false"):
+        with session_setting(spark, SESSION_ISOLATION, "false"), ExitStack() as held:
+            for name, value in self.default_settings.items():
+                held.enter_context(session_setting(spark, name, spark.conf.get(name, value)))
             return writer.start()
 
     def run(self, stream: DataFrame, progress: str, live: bool = False) -> None:
         """Start the job and wait for it, raising the error that stops it."""
         self.start(stream, progress, live).awaitTermination()
 
-    def _on_batch(self, rows: DataFrame, number: int) -> None:
+    def _on_batch(self, origin: SparkSession, progress: str, rows: DataFrame, number: int) -> None:
         spark, started = rows.sparkSession, time.monotonic()
         # The session is the stream's own copy. Small batches are then cached in few partitions.
         spark.conf.set("spark.sql.optimizer.canChangeCachedPlanOutputPartitioning", "true")
         stream_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        self.write_batch(rows, f"{stream_id}-{number:010d}")
+        with session_setting(origin, *LIST_PUSHDOWN):
+            self.write_input(rows, f"{stream_id}-{number:010d}", progress)
         logger.info("%s wrote batch %d in %.1f s", type(self).__name__, number, time.monotonic() - started)
 
 

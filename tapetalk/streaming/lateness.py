@@ -29,6 +29,7 @@ class TradeLateness(LiveView):
     """Counts the records that missed a dashboard refresh, and those that missed the whole chart.
 
     The aggregate has no watermark, so no record is dropped; its state is one row per symbol and hour.
+    Records whose time fits no timestamp belong to no hour, and are counted by :meth:`untimed`.
     """
 
     output_mode = "update"
@@ -39,7 +40,7 @@ class TradeLateness(LiveView):
     def prepare(self, stream: DataFrame, progress: str) -> DataFrame:
         delay = F.unix_millis("received_at") - F.col("t")
         return (
-            stream.where(HAS_INSTANT)
+            stream.withColumn("t", F.when(F.expr(HAS_INSTANT), F.col("t")))
             .groupBy(F.col("s").alias("symbol"), floor_time(F.timestamp_millis("t"), HOUR).alias("hour"))
             .agg(
                 F.count("*").alias("records"),
@@ -51,3 +52,11 @@ class TradeLateness(LiveView):
 
     def write_batch(self, rows: DataFrame, batch: str) -> None:
         self.table.upsert(rows)
+
+    def result(self) -> DataFrame:
+        """One row per symbol and hour."""
+        return self.table.read().where("hour IS NOT NULL")
+
+    def untimed(self) -> DataFrame:
+        """Per symbol, the ``records`` whose time fits no timestamp."""
+        return self.table.read().where("hour IS NULL").select("symbol", "records")

@@ -1,10 +1,13 @@
 """Keep a single table from a stream of records that are already decoded."""
 
 from collections.abc import Callable
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tapetalk.codecs.messages import BAD_TIME
+from tapetalk.functions.time import second_fits
 from tapetalk.operators.trades import HAS_INSTANT, ON_TAPE, price_writes, tape_writes
 from tapetalk.session import run_concurrently
 from tapetalk.sources.capture import Capture
@@ -27,6 +30,13 @@ OFF_TAPE = TableSpec(
     key=("seq",),
     version=("received_at",),
 )
+UNTIMED_TRADES = replace(OFF_TAPE, name="untimed_trades")
+
+
+def set_aside_untimed(table: KeyedTable, records: DataFrame) -> None:
+    """Write trade records whose time cannot be used, which few batches have, to ``untimed_trades``."""
+    if records.count():
+        table.upsert(records.withColumn("reason", F.lit(BAD_TIME)))
 
 
 class TableLoader(StreamJob):
@@ -39,6 +49,21 @@ class TableLoader(StreamJob):
         self.table.upsert(self.writes_of(rows))
 
 
+class PriceLoader(TableLoader):
+    """Upserts trade records into ``prices``; those whose time fits no timestamp go to ``untimed_trades``."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        super().__init__(KeyedTable(spark, root, PRICES), price_writes)
+        self.rejected = KeyedTable(spark, root, UNTIMED_TRADES)
+
+    def write_batch(self, rows: DataFrame, batch: str) -> None:
+        run_concurrently(
+            rows.sparkSession,
+            lambda: self.table.upsert(self.writes_of(rows)),
+            lambda: set_aside_untimed(self.rejected, rows.where(~second_fits("t"))),
+        )
+
+
 class TapeLoader(StreamJob):
     """Merges trade records into ``tape``; those without a positive price and volume go to ``off_tape``."""
 
@@ -47,7 +72,7 @@ class TapeLoader(StreamJob):
         self.rejected = KeyedTable(spark, root, OFF_TAPE)
 
     def write_batch(self, rows: DataFrame, batch: str) -> None:
-        reason = F.when(F.expr(HAS_INSTANT), "not_positive").otherwise("bad_time")
+        reason = F.when(F.expr(HAS_INSTANT), "not_positive").otherwise(BAD_TIME)
         run_concurrently(
             rows.sparkSession,
             lambda: self.table.upsert(tape_writes(rows)),
@@ -57,8 +82,7 @@ class TapeLoader(StreamJob):
 
 def load_prices(capture: Capture, root: str, live: bool = False) -> KeyedTable:
     """Bring the price table under ``root`` up to date with the capture's trade records."""
-    loader = TableLoader(KeyedTable(capture.spark, root, PRICES), price_writes)
-    return _load(loader, capture.stream("trade_records"), root, live)
+    return _load(PriceLoader(capture.spark, root), capture.stream("trade_records"), root, live)
 
 
 def load_submissions(capture: Capture, root: str, live: bool = False) -> KeyedTable:

@@ -6,7 +6,7 @@ from tapetalk.functions.time import MINUTE
 from tapetalk.operators.trades import bars, tape_writes
 from tapetalk.storage.keyed_table import KeyedTable, TableSpec
 from tapetalk.storage.store import TAPE
-from tapetalk.streaming.incremental import upsert_touching
+from tapetalk.streaming.incremental import CellTable, upsert_touching
 from tapetalk.streaming.job import LiveView
 
 MINUTE_BARS = TableSpec(
@@ -31,9 +31,9 @@ class MinuteBars(LiveView):
     """Merges trade records into a tape, and upserts the bars of the minutes that they fall in."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self.tape = KeyedTable(spark, root, TAPE)
+        self.tape = CellTable(spark, root, TAPE, MINUTE)
         self.table = KeyedTable(spark, root, MINUTE_BARS)
 
     def write_batch(self, rows: DataFrame, batch: str) -> None:
-        minutes = upsert_touching({self.tape: tape_writes(rows)}, MINUTE)
-        self.table.upsert(bars(minutes.rows_of(self.tape), MINUTE, "minute"))
+        minutes = upsert_touching({self.tape: tape_writes(rows)})
+        self.table.upsert(bars(self.tape.read_cells(minutes), MINUTE, "minute"))

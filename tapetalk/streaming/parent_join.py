@@ -1,5 +1,7 @@
 """Put its thread's text on each polled comment, also when the submission is polled later."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,8 +12,10 @@ from tapetalk.operators.ordered import asof_join
 from tapetalk.operators.polls import thread_polls
 from tapetalk.session import run_concurrently
 from tapetalk.storage.keyed_table import KeyedTable, TableSpec
+from tapetalk.streaming.incremental import SMALL_PAGES, CellTable
 from tapetalk.streaming.job import LiveView
 from tapetalk.streaming.post_producer import THREAD_POLLS
+from tapetalk.workspace import cached
 
 LOOK_BACK_SECONDS = WEEK
 WAIT_SECONDS = HOUR
@@ -53,20 +57,20 @@ class CommentParentJoin(LiveView):
     """
 
     def __init__(self, spark: SparkSession, root: str):
-        self.threads = KeyedTable(spark, root, THREAD_POLLS)
-        self.table = KeyedTable(spark, root, JOINED_COMMENTS)
+        self.threads = CellTable(spark, root, replace(THREAD_POLLS, time="received_at"))
+        self.table = KeyedTable(spark, root, JOINED_COMMENTS, SMALL_PAGES)
 
     def write_batch(self, rows: DataFrame, batch: str) -> None:
         comments = rows.where("feed = 'comment' AND id IS NOT NULL").select(*DELIVERY_ORDER, "id", "submissionid")
         new_threads = thread_polls(rows)
         if not self.table.is_empty():
             comments = comments.union(self._reopened(new_threads).select(*comments.columns)).distinct()
-        threads = new_threads.unionByName(self.threads.read_for(comments))
-        run_concurrently(
-            rows.sparkSession,
-            lambda: self.table.upsert(with_parent(comments, threads)),
-            lambda: self.threads.upsert(new_threads),
-        )
+        with cached(comments), cached(new_threads.unionByName(self._stored_threads(comments, rows))) as threads:
+            run_concurrently(
+                rows.sparkSession,
+                lambda: self.table.upsert(with_parent(comments, threads)),
+                lambda: self.threads.upsert(new_threads),
+            )
 
     def result(self) -> DataFrame:
         """One row per comment poll; the parent's columns are null while it has none."""
@@ -79,6 +83,15 @@ class CommentParentJoin(LiveView):
             "parent.selftext AS submissionselftext",
         )
 
+    def _stored_threads(self, comments: DataFrame, polls: DataFrame) -> DataFrame:
+        """The earlier polls of the comments' threads, from the days that a batch of ``polls`` can reach."""
+        days = None
+        if not self.threads.is_empty():
+            first, last = (unix_second(time) // DAY for time in arrival_span(polls))
+            reach = 1 + (LOOK_BACK_SECONDS + WAIT_SECONDS) // DAY
+            days = range(first - reach, last + reach + 1)
+        return self.threads.read_cells(self.threads.cells_of(comments), days)
+
     def _reopened(self, new_threads: DataFrame) -> DataFrame:
         """The stored comments for which one of the new polls may be a first or an earlier parent."""
         first, last = map(unix_second, arrival_span(new_threads))

@@ -13,7 +13,9 @@ from tapetalk.session import run_concurrently
 from tapetalk.sources.tables import SCHEMAS, stream_table
 from tapetalk.sources.topics import Topics, open_topics
 from tapetalk.storage.keyed_table import KeyedTable, TableSpec
-from tapetalk.streaming.job import StreamJob, first_start
+from tapetalk.streaming.incremental import CellTable
+from tapetalk.streaming.job import first_start
+from tapetalk.streaming.ordered_job import OrderedJob
 from tapetalk.workspace import cached
 
 THREAD_POLLS = TableSpec(
@@ -53,7 +55,7 @@ ORPHANED_COMMENTS = TableSpec(
 )
 
 
-class PostProducer(StreamJob):
+class PostProducer(OrderedJob):
     """Publishes the posts of followed forums that were created at or after the first start's ``since``.
 
     Posts with a missing field go to the table ``rejected_posts`` under ``root``. Comments whose thread
@@ -65,7 +67,7 @@ class PostProducer(StreamJob):
         self, spark: SparkSession, root: str, topics: Topics, followed_forums: DataFrame, since: datetime, codec: Codec
     ):
         self.topics, self.followed_forums, self.since, self.codec = topics, followed_forums, since, codec
-        self.threads = KeyedTable(spark, root, THREAD_POLLS)
+        self.threads = CellTable(spark, root, THREAD_POLLS)
         self.rejected = KeyedTable(spark, root, REJECTED_POSTS)
         self.orphans = KeyedTable(spark, root, ORPHANED_COMMENTS)
 
@@ -79,7 +81,7 @@ class PostProducer(StreamJob):
         new_threads = thread_polls(rows).where(HAS_THREAD_TEXT)
         had_orphans, released = not self.orphans.is_empty(), self.orphans.read_for(new_threads)
         comments = posts.where("feed = 'comment'").unionByName(released)
-        threads = new_threads.unionByName(self.threads.read_for(comments))
+        threads = new_threads.unionByName(self.threads.read_cells(self.threads.cells_of(comments)))
 
         with cached(with_thread_text(comments, threads)) as resolved:
             orphans = resolved.where("submissiontitle IS NULL").withColumn("reason", F.lit("missing_parent"))

@@ -9,7 +9,7 @@ from tapetalk.operators.posts import POST_KEY, PostAnalyzer
 from tapetalk.operators.trades import bars, tape_writes
 from tapetalk.storage.keyed_table import KeyedTable, TableSpec
 from tapetalk.storage.store import TAPE, WRITE_COLUMNS
-from tapetalk.streaming.incremental import upsert_touching
+from tapetalk.streaming.incremental import CellTable, upsert_touching
 from tapetalk.streaming.job import LiveView
 
 WINDOW_SECONDS = 5 * MINUTE
@@ -55,8 +55,8 @@ class PriceSentimentWindows(LiveView):
 
     def __init__(self, spark: SparkSession, root: str, analyzer: PostAnalyzer):
         self.analyzer = analyzer
-        self.tape = KeyedTable(spark, root, TAPE)
-        self.comments = KeyedTable(spark, root, COMMENT_SCORES)
+        self.tape = CellTable(spark, root, TAPE, WINDOW_SECONDS)
+        self.comments = CellTable(spark, root, COMMENT_SCORES, WINDOW_SECONDS)
         self.table = KeyedTable(spark, root, PRICE_SENTIMENT)
 
     def write_batch(self, rows: DataFrame, batch: str) -> None:
@@ -64,11 +64,11 @@ class PriceSentimentWindows(LiveView):
             self.tape: tape_writes(rows.where("is_trade")),
             self.comments: self.analyzer.comment_writes(rows.where("NOT is_trade")),
         }
-        windows = upsert_touching(writes, WINDOW_SECONDS)
-        prices = bars(windows.rows_of(self.tape), WINDOW_SECONDS, "window_start").withColumnRenamed("symbol", "ticker")
+        windows = upsert_touching(writes)
+        prices = bars(self.tape.read_cells(windows), WINDOW_SECONDS, "window_start")
         moods = (
-            windows.rows_of(self.comments)
+            self.comments.read_cells(windows)
             .groupBy(floor_time("created_utc", WINDOW_SECONDS).alias("window_start"), "ticker")
             .agg(F.count("*").alias("comments"), F.avg("body_sentiment_score").alias("mean_sentiment"))
         )
-        self.table.upsert(prices.join(moods, ["window_start", "ticker"]))
+        self.table.upsert(prices.withColumnRenamed("symbol", "ticker").join(moods, ["window_start", "ticker"]))

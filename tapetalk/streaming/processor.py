@@ -1,15 +1,17 @@
 """The topic processor: from the messages of all topics to the three stored tables."""
 
 from collections.abc import Callable
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 from functools import partial, reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapetalk.codecs.messages import MESSAGE_ID, Codec, distinct_messages, is_topic, valid_records
+from tapetalk.codecs.messages import BAD_TIME, MESSAGE_ID, Codec, distinct_messages, is_topic, valid_records
 from tapetalk.codecs.records import COMMENT, SUBMISSION, TRADE, RecordType
+from tapetalk.functions.time import period_number, unix_second
+from tapetalk.operators.delivery import arrival_span
 from tapetalk.operators.distribution import spread
 from tapetalk.operators.posts import PostAnalyzer
 from tapetalk.operators.trades import price_writes
@@ -20,7 +22,9 @@ from tapetalk.storage.batch_folder import BatchFolder
 from tapetalk.storage.keyed_table import KeyedTable, TableSpec
 from tapetalk.storage.mirror import Mirror
 from tapetalk.storage.store import Store
+from tapetalk.storage.sweeper import Retention, Sweeper
 from tapetalk.streaming.job import StreamJob, first_start
+from tapetalk.streaming.ordered_job import OrderedJob
 from tapetalk.workspace import cached
 
 REJECTED_MESSAGES = TableSpec(
@@ -37,11 +41,22 @@ REJECTED_MESSAGES = TableSpec(
     key=MESSAGE_ID,
 )
 
+# The messages that a batch took in, as one bit each in blocks of 64 neighbouring offsets.
 INTAKE = TableSpec(
-    name="intake",
-    columns={"batch": "string", "topic": "string", "run": "string", "messages": "bigint", "rejected": "bigint"},
-    key=("batch", "topic"),
+    name="intake_offsets",
+    columns={
+        "run": "string",
+        "batch": "string",
+        "topic": "string",
+        "msg_partition": "bigint",
+        "block": "bigint",
+        "messages": "bigint",
+        "rejected": "bigint",
+        "received_at": "timestamp",
+    },
+    key=("batch", "topic", "msg_partition", "block"),
 )
+BLOCK_BITS = 6
 
 
 class Route(NamedTuple):
@@ -55,9 +70,9 @@ class Route(NamedTuple):
 class TopicProcessor(StreamJob):
     """Decodes, scores and attributes each batch, and upserts it into the store and any ``mirror``.
 
-    Bad messages go to ``rejected_messages`` and never cost a good one. ``intake`` records what each
-    batch took in, under the label ``run_name``. Messages received at or before ``after`` are backlog
-    and have no effect; a restart keeps the ``after`` of the first start.
+    Bad messages go to ``rejected_messages`` and never cost a good one. ``intake_offsets`` records which
+    messages each batch took in, under the label ``run_name``. Messages received at or before ``after``
+    are backlog and have no effect; a restart keeps the ``after`` of the first start.
     """
 
     def __init__(
@@ -94,8 +109,12 @@ class TopicProcessor(StreamJob):
             )
 
     def run_report(self) -> DataFrame:
-        """Per table, the messages that this run took in and rejected, and the rows that it holds now."""
-        intake = self.intake.read().where(F.col("run") == self.run_name)
+        """Per table, the messages that this run took in and found invalid, and the rows that it holds now.
+
+        A message counts once, however many of the run's batches it came in.
+        """
+        blocks = self.intake.read().where(F.col("run") == self.run_name).groupBy("topic", "msg_partition", "block")
+        intake = blocks.agg(*(F.bit_count(F.bit_or(name)).alias(name) for name in ("messages", "rejected")))
 
         def facts(route: Route) -> DataFrame:
             taken = intake.where(is_topic(route.record)).selectExpr("messages", "rejected", "0 AS stored_rows")
@@ -111,9 +130,46 @@ class TopicProcessor(StreamJob):
             self.mirror.write(written, route.table.spec.name, route.record.topic)
 
     def _record_intake(self, decoded: DataFrame, batch: str) -> None:
-        per_topic = decoded.select(*MESSAGE_ID, "reason").distinct().groupBy("topic")
-        tally = per_topic.agg(F.count("*").alias("messages"), F.count("reason").alias("rejected"))
-        self.intake.upsert(tally.withColumns({"batch": F.lit(batch), "run": F.lit(self.run_name)}))
+        bit = F.expr(f"shiftleft(1L, int(pmod(msg_offset, {1 << BLOCK_BITS})))")
+        blocks = decoded.groupBy("topic", "msg_partition", F.shiftright("msg_offset", BLOCK_BITS).alias("block")).agg(
+            F.bit_or(bit).alias("messages"),
+            F.bit_or(F.when(F.col("reason") != BAD_TIME, bit).otherwise(0)).alias("rejected"),
+            F.max("received_at").alias("received_at"),
+        )
+        self.intake.upsert(blocks.withColumns({"batch": F.lit(batch), "run": F.lit(self.run_name)}))
+
+
+class RetainingProcessor(OrderedJob, TopicProcessor):
+    """A processor that enforces ``retention`` by itself. Its clock is the latest arrival that it has taken in.
+
+    It sweeps before the first message of a new interval, and when it ends. A backlog is taken interval
+    by interval, so the tables never hold much more than the retention period.
+    """
+
+    order = ("received_at", *MESSAGE_ID)
+
+    def __init__(self, store: Store, analyzer: PostAnalyzer, codec: Codec, *, retention: Retention, **options):
+        super().__init__(store, analyzer, codec, **options)
+        self.sweeper, self._seconds = Sweeper(store, retention.period), retention.interval // timedelta(seconds=1)
+        self._now = None if self.intake.is_empty() else arrival_span(self.intake.read_versions()).last
+
+    def step(self) -> Column:
+        return period_number("received_at", self._seconds)
+
+    def write_batch(self, rows: DataFrame, batch: str) -> None:
+        if rows.isEmpty():
+            return
+        newest = arrival_span(rows).last
+        if self._now and unix_second(newest) // self._seconds > unix_second(self._now) // self._seconds:
+            self.sweeper.sweep(self._now)
+        super().write_batch(rows, batch)
+        self._now = max(newest, self._now or newest)
+
+    def run(self, stream: DataFrame, progress: str, live: bool = False) -> None:
+        super().run(stream, progress, live)
+        if self._now:
+            self.sweeper.sweep(self._now)
+        self.sweeper.close()
 
 
 def run_processor(
@@ -127,15 +183,18 @@ def run_processor(
     after: datetime | None = None,
     starting_offsets: str = "latest",
     mirror: Mirror | None = None,
+    retention: Retention | None = None,
+    run_name: str | None = None,
     live: bool = False,
 ) -> TopicProcessor:
     """Carry the messages at ``source`` into the tables under ``store``, resuming from ``progress``.
 
-    The run is named after the moment of its start.
+    Without a ``run_name``, the run is named after the moment of its start.
     """
-    started = datetime.now(UTC).isoformat()
-    processor = TopicProcessor(Store(spark, store), analyzer, codec, after=after, run_name=started, mirror=mirror)
-    processor.run(stream_messages(spark, source, starting_offsets), progress, live)
+    kind = partial(RetainingProcessor, retention=retention) if retention else TopicProcessor
+    run_name = run_name or datetime.now(UTC).isoformat()
+    processor = kind(Store(spark, store), analyzer, codec, after=after, run_name=run_name, mirror=mirror)
+    processor.run(stream_messages(spark, source, starting_offsets, in_order=bool(retention)), progress, live)
     return processor
 
 

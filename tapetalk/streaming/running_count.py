@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapetalk.functions.time import SECOND
+from tapetalk.functions.time import MINUTE
 from tapetalk.operators.delivery import DELIVERY_ORDER
 from tapetalk.operators.posts import POST_KEY, THREAD, comment_mentions
 from tapetalk.operators.tickers import TickerDictionary
 from tapetalk.storage.keyed_table import KeyedTable, TableSpec
-from tapetalk.streaming.incremental import cells_of
+from tapetalk.streaming.incremental import CellTable
 from tapetalk.streaming.job import LiveView
 from tapetalk.workspace import cached
 
@@ -37,13 +37,13 @@ class RunningCount(LiveView):
 
     def __init__(self, spark: SparkSession, root: str, dictionary: TickerDictionary):
         self.dictionary = dictionary
-        self.counted = KeyedTable(spark, root, COUNTED_COMMENTS)
+        self.counted = CellTable(spark, root, COUNTED_COMMENTS, MINUTE)
         self.table = KeyedTable(spark, root, COMMENT_COUNTS)
 
     def write_batch(self, rows: DataFrame, batch: str) -> None:
         with cached(comment_mentions(rows, self.dictionary).select(*POST_KEY).distinct()) as comments:
             if not self.counted.is_empty():
-                before = cells_of(comments, COUNTED_COMMENTS, SECOND).rows_of(self.counted)
+                before = self.counted.read_cells(self.counted.cells_of(comments))
                 comments = comments.join(before, list(POST_KEY), "left_anti")
             self.table.upsert(self._raised_by(comments, batch))
             self.counted.upsert(comments)

@@ -8,7 +8,7 @@ from tapetalk.operators.delivery import WRITE_ORDER
 from tapetalk.operators.posts import PostAnalyzer
 from tapetalk.storage.keyed_table import KeyedTable, TableSpec
 from tapetalk.storage.store import WRITE_COLUMNS
-from tapetalk.streaming.incremental import upsert_touching
+from tapetalk.streaming.incremental import CellTable, upsert_touching
 from tapetalk.streaming.job import LiveView
 
 REFRESH_SECONDS = 30
@@ -53,24 +53,22 @@ class SlidingSentiment(LiveView):
 
     def __init__(self, spark: SparkSession, root: str, analyzer: PostAnalyzer):
         self.analyzer = analyzer
-        self.comments = KeyedTable(spark, root, PANE_COMMENTS)
-        self.panes = KeyedTable(spark, root, PANES)
+        self.comments = CellTable(spark, root, PANE_COMMENTS, REFRESH_SECONDS)
+        self.panes = CellTable(spark, root, PANES, WINDOW_SECONDS)
         self.table = KeyedTable(spark, root, SLIDING_SENTIMENT)
 
     def write_batch(self, rows: DataFrame, batch: str) -> None:
         comments = self.analyzer.comment_writes(rows)
         in_panes = comments.withColumn("pane", ceil_time("created_utc", REFRESH_SECONDS))
         panes = (
-            upsert_touching({self.comments: in_panes}, REFRESH_SECONDS)
-            .rows_of(self.comments)
+            self.comments.read_cells(upsert_touching({self.comments: in_panes}))
             .groupBy("ticker", "pane")
             .agg(F.count("*").alias("comments"), F.sum("body_sentiment_score").alias("total"))
         )
         # A pane reaches ticks up to one window later, and these need panes up to one window earlier.
-        changed = upsert_touching({self.panes: panes}, WINDOW_SECONDS)
+        changed = upsert_touching({self.panes: panes})
         ticks = (
-            changed.widened(1, 1)
-            .rows_of(self.panes)
+            self.panes.read_cells(changed.widened(1, 1))
             .withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(WINDOW_SECONDS - 1), F.lit(REFRESH_SECONDS))))
             .groupBy("ticker", shift_time("pane", F.col("age")).alias("tick"))
             .agg(F.sum("comments").alias("comments"), (F.sum("total") / F.sum("comments")).alias("mean_sentiment"))
