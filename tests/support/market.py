@@ -220,12 +220,19 @@ def _logs(count: int) -> tuple[list[dict], list[dict]]:
     return [in_json for in_json, _ in pairs], [in_avro for _, in_avro in pairs]
 
 
+def _with_withdrawals(rows: list[dict], text: str, marker: str) -> list[dict]:
+    """Deliver some posts once more with a marker for their text, just before the delivery that has the text."""
+    withdrawn = [row | {"seq": -1 - row["seq"], text: marker} for row in rows[::15]]
+    return sorted(rows + withdrawn, key=lambda row: (row["received_at"], row["seq"]))
+
+
 def _tables() -> dict[str, list[dict]]:
     submissions, (broker_log, avro_log) = _submissions(60), _logs(200)
+    trades, comments = _trades(1200), _comments(400, submissions)
     return {
-        "trade_records": _trades(1200),
-        "submission_records": submissions,
-        "comment_records": _comments(400, submissions),
+        "trade_records": trades,
+        "submission_records": _with_withdrawals(submissions, "selftext", "[removed]"),
+        "comment_records": _with_withdrawals(comments, "body", "[deleted]"),
         "trade_feed": _frames(150),
         "forum_polls": _polls(160),
         "broker_log": broker_log,

@@ -8,15 +8,19 @@ from pyspark.sql import functions as F
 
 from tapetalk.dashboard import panels
 from tapetalk.functions.time import DAY
+from tapetalk.learning.lexicons import propagate_valences
+from tapetalk.learning.word_graph import through_documents, word_occurrences
 from tapetalk.operators.distribution import broadcast_if_small, join_lookup
-from tapetalk.operators.trades import bars, edge_trades
+from tapetalk.operators.trades import bars, edge_trades, price_writes
 from tapetalk.plans import dashboard, text
-from tapetalk.settings import MAX_BROADCAST_BYTES
+from tapetalk.settings import MAX_BROADCAST_BYTES, MAX_INLINE_WORDS
 from tapetalk.sources.capture import Capture
 from tapetalk.storage.store import Store
+from tapetalk.storage.upkeep import append_daily
 from tapetalk.workspace import materialize, shared_folder
 from tests.support.compare import assert_same_rows
-from tests.support.market import at, write_capture
+from tests.support.events import recorded_work
+from tests.support.market import TABLES, at, frame, write_capture
 
 
 def plan_of(rows):
@@ -91,6 +95,51 @@ def test_a_hot_thread_is_split_when_it_gets_its_tickers(touchy, market_dir, tmp_
     assert "skew=true" in plan_of(mentions)
 
 
+@pytest.mark.parametrize("query", [dashboard.panel_price_change, dashboard.price_stat_fields])
+def test_only_the_two_newest_seconds_of_a_symbol_are_shuffled(spark, market_dir, query):
+    operators = re.split(r"\n\(\d+\) Exchange", plan_of(query(spark, market_dir)))
+    assert len(operators) == 2 and re.search(r"dense_rank\(.*\), 2, Partial", operators[0])
+
+
+def test_history_is_scanned_once_to_append_it_by_day(market, tmp_path):
+    table = Store(market.spark, str(tmp_path)).prices
+    with recorded_work(market.spark, tmp_path) as work:
+        append_daily(table, price_writes(market.table("trade_records")))
+    assert work.rows_read == 2 * len(TABLES["trade_records"]) and work.rows_shuffled == 0
+
+
+def test_an_upsert_shuffles_its_rows_once_and_a_crowd_of_versions_not_at_all(spark, strained, tmp_path):
+    def rows_shuffled(session, name, millis):
+        records = frame(session, [(n, at(n), None, 1.0, "A", millis(n), 1.0) for n in range(3000)], "trade_records")
+        table = Store(session, str(tmp_path / name)).prices
+        with recorded_work(session, tmp_path) as work:
+            table.upsert(price_writes(records))
+        assert table.read().count() == len(set(map(millis, range(3000))))
+        return work.rows_shuffled
+
+    assert 3000 <= rows_shuffled(spark, "even", lambda n: n // 2 * 1000) < 3050
+    assert rows_shuffled(strained, "crowded", lambda n: 0) < 50
+
+
+def test_a_word_of_every_comment_is_not_shuffled_when_the_vocabulary_is_large(spark, touchy, market_dir, tmp_path):
+    touchy.conf.set(MAX_INLINE_WORDS.name, 3)
+    touchy.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    bodies = [f"the {'good' if n % 7 else 'bad'} rare{n % 500} word{n % 131}" for n in range(3000)]
+    with word_occurrences(frame(touchy, list(enumerate(bodies)), "document bigint, body string")) as occurrences:
+        values = materialize(occurrences.groupBy("word").agg(F.count("*").alias("uses")))
+        with recorded_work(touchy, tmp_path) as work:
+            through_documents(occurrences, values, "uses", F.sum("uses"), F.sum("held")).collect()
+    assert work.most_shuffled_to_a_task < len(bodies) / 3
+
+    touchy.conf.set("spark.sql.shuffle.partitions", 2)
+    records = [{"seq": n, "id": str(n), "body": body} for n, body in enumerate(bodies)]
+    split, whole = (
+        propagate_valences(frame(session, records, "comment_records"), Capture(session, market_dir).table("lexicon"))
+        for session in (touchy, spark)
+    )
+    assert_same_rows(split, whole)
+
+
 def test_lineage_is_cut_in_the_shared_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in file for file in materialize(spark.range(3)).inputFiles())
 
