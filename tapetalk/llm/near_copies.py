@@ -27,6 +27,7 @@ SHINGLES_AT_ONCE = 2**16 - 1
 CELL_ROWS = 10_000
 # More blocks of bits make a key as soon as this many fingerprints would share one by chance.
 CHANCE_GROUP_ROWS = 512
+MAX_MASKS = 512
 
 
 def simhash(text: Column, shingle_words: int = SHINGLE_WORDS) -> Column:
@@ -101,7 +102,7 @@ def block_masks(count: int, max_distance: int) -> list[int]:
     """Signed bit masks such that any two fingerprints within ``max_distance`` agree under at least one."""
     blocks = max_distance + 1
     while count > CHANCE_GROUP_ROWS * 2 ** (BITS * (1 - max_distance / blocks)) and blocks < BITS:
-        if math.comb(blocks + 1, max_distance) > CHANCE_GROUP_ROWS:
+        if math.comb(blocks + 1, max_distance) > MAX_MASKS:
             break
         blocks += 1
     edges = [1 << (BITS * block // blocks) for block in range(blocks + 1)]
