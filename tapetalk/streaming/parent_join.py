@@ -5,7 +5,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapetalk.functions.time import DAY, HOUR, WEEK, shift_time, unix_second
+from tapetalk.functions.time import DAY, HOUR, WEEK, floor_time, shift_time, unix_second
 from tapetalk.operators.delivery import DELIVERY_ORDER, arrival_span
 from tapetalk.operators.distribution import join_lookup
 from tapetalk.operators.ordered import asof_join
@@ -21,6 +21,11 @@ LOOK_BACK_SECONDS = WEEK
 WAIT_SECONDS = HOUR
 LEAST_SEQ = -(2**63)
 
+# Divided by week, so that looking up a thread opens the files of two or three weeks and not of every day.
+WEEKLY_POLLS = replace(
+    THREAD_POLLS, columns=THREAD_POLLS.columns | {"week": "timestamp"}, key=(*THREAD_POLLS.key, "week"), time="week"
+)
+
 JOINED_COMMENTS = TableSpec(
     name="joined_comments",
     columns={
@@ -57,7 +62,7 @@ class CommentParentJoin(LiveView):
     """
 
     def __init__(self, spark: SparkSession, root: str):
-        self.threads = CellTable(spark, root, replace(THREAD_POLLS, time="received_at"))
+        self.threads = CellTable(spark, root, WEEKLY_POLLS)
         self.table = KeyedTable(spark, root, JOINED_COMMENTS, SMALL_PAGES)
 
     def write_batch(self, rows: DataFrame, batch: str) -> None:
@@ -69,7 +74,7 @@ class CommentParentJoin(LiveView):
             run_concurrently(
                 rows.sparkSession,
                 lambda: self.table.upsert(with_parent(comments, threads)),
-                lambda: self.threads.upsert(new_threads),
+                lambda: self.threads.upsert(new_threads.withColumn("week", floor_time("received_at", WEEK))),
             )
 
     def result(self) -> DataFrame:
@@ -84,12 +89,12 @@ class CommentParentJoin(LiveView):
         )
 
     def _stored_threads(self, comments: DataFrame, polls: DataFrame) -> DataFrame:
-        """The earlier polls of the comments' threads, from the days that a batch of ``polls`` can reach."""
+        """The earlier polls of the comments' threads, from the weeks that a batch of ``polls`` can reach."""
         days = None
         if not self.threads.is_empty():
-            first, last = (unix_second(time) // DAY for time in arrival_span(polls))
-            reach = 1 + (LOOK_BACK_SECONDS + WAIT_SECONDS) // DAY
-            days = range(first - reach, last + reach + 1)
+            first, last = map(unix_second, arrival_span(polls))
+            reach = LOOK_BACK_SECONDS + WAIT_SECONDS
+            days = range((first - reach - WEEK) // DAY, (last + reach) // DAY + 1)
         return self.threads.read_cells(self.threads.cells_of(comments), days)
 
     def _reopened(self, new_threads: DataFrame) -> DataFrame:
