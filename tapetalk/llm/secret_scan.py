@@ -86,7 +86,10 @@ def train_secret_forest(
         return SecretForest(("0" if most == 0 else "1",), tuple(dictionary))
 
     names = examples.columns[1:]
-    learner = RandomForestClassifier(labelCol="is_secret", numTrees=trees, maxDepth=depth, seed=0)
+    # One feature, such as the path, often decides alone, so each split is offered half of them.
+    learner = RandomForestClassifier(
+        labelCol="is_secret", numTrees=trees, maxDepth=depth, featureSubsetStrategy="0.5", seed=0
+    )
     forest = learner.fit(VectorAssembler(inputCols=names, outputCol="features").transform(examples))
     outlines = (iter(tree.toDebugString.splitlines()[1:]) for tree in forest.trees)
     return SecretForest(tuple(_as_sql(outline, names) for outline in outlines), tuple(dictionary))
