@@ -95,7 +95,7 @@ class CommentParentJoin(LiveView):
             first, last = map(unix_second, arrival_span(polls))
             reach = LOOK_BACK_SECONDS + WAIT_SECONDS
             days = range((first - reach - WEEK) // DAY, (last + reach) // DAY + 1)
-        return self.threads.read_cells(self.threads.cells_of(comments), days)
+        return self.threads.read_cells(self.threads.cells_of(comments), days).drop("week")
 
     def _reopened(self, new_threads: DataFrame) -> DataFrame:
         """The stored comments for which one of the new polls may be a first or an earlier parent."""
