@@ -4,22 +4,30 @@ A byte-level BPE tokenizer never merges across the pieces into which it first sp
 be cut wherever such a piece is certain to begin, and the ids of the parts are the ids of the whole.
 """
 
+import codecs
 import json
 import string
 from collections.abc import Iterator
-from itertools import chain
+from itertools import chain, pairwise
+from operator import attrgetter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from tapetalk.llm.kernels.arrays import binary_array, flat_bytes, offsets_of, portions, ranges
 
 # Every white-space character beyond ASCII starts with one of these bytes in UTF-8.
 WHITE_SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
+# Latin, Greek or Cyrillic letters after at most one space are a single piece.
+ONE_PIECE = r"^ ?[^\PL\x{530}-\x{10FFFF}]+$"
+# The character that stands for each byte in a byte-level vocabulary: its own if visible, else the next from U+0100.
+HIDDEN_BYTES = [*range(33), *range(127, 161), 173]
+BYTE_CHARACTERS = "".join(chr(256 + HIDDEN_BYTES.index(byte) if byte in HIDDEN_BYTES else byte) for byte in range(256))
 CUT_BEFORE, CUT_BETWEEN = 1, 2
 SCAN_BYTES = 1 << 18
-ENCODE_BYTES = 1 << 16
+ENCODE_BYTES = 1 << 12
 OUTPUT_BYTES = 1 << 20
 
 
@@ -42,33 +50,50 @@ class WordEncoder:
         data, offsets = flat_bytes(texts)
         cuts = self._cuts(data, offsets)
         words = binary_array(data, cuts).dictionary_encode()
-        ids, id_offsets = self._encode_distinct(words.dictionary)
-        numbers, first_words, sizes = words.indices.to_numpy(), np.searchsorted(cuts, offsets), np.diff(id_offsets)
+        ids, starts, sizes = self._encode_distinct(words.dictionary.cast(pa.string()))
+        numbers, first_words = words.indices.to_numpy(), np.searchsorted(cuts, offsets)
         for rows in portions(offsets, OUTPUT_BYTES):
             firsts = first_words[rows.start : rows.stop + 1]
             own = numbers[firsts[0] : firsts[-1]]
-            yield rows, ids[ranges(id_offsets[own], sizes[own])], offsets_of(sizes[own])[firsts - firsts[0]]
+            lengths = sizes[own]
+            yield rows, ids[ranges(starts[own], lengths)], offsets_of(lengths)[firsts - firsts[0]]
 
     def _cuts(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         is_cut = np.zeros(len(data) + 1, bool)
         for first in range(0, len(data), SCAN_BYTES):
             stretch = data[first : first + SCAN_BYTES + 1]
             rule = self.cut_rules.ravel()[(stretch[:-1].astype(np.uint16) << 8) | stretch[1:]]
-            is_cut[first : first + len(rule)] |= rule == CUT_BEFORE
-            is_cut[first + 1 : first + 1 + len(rule)] |= rule == CUT_BETWEEN
+            is_cut[first : first + len(rule)] |= rule & CUT_BEFORE > 0
+            is_cut[first + 1 : first + 1 + len(rule)] |= rule & CUT_BETWEEN > 0
         # The byte after a text's last one belongs to the next text, and so says nothing.
         is_cut[offsets - 1] = False
         is_cut[offsets] = True
         return np.flatnonzero(is_cut).astype(np.int32)
 
-    def _encode_distinct(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def _encode_distinct(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The ids of all words, where those of each start, and how many they are."""
+        is_piece = pc.match_substring_regex(words, ONE_PIECE).to_numpy(zero_copy_only=False) & self.cut_rules.any()
         ids, sizes = [np.zeros(0, self.dtype)], []
-        for rows in portions(flat_bytes(words)[1], ENCODE_BYTES):
-            lot = words[rows].cast(pa.string()).to_pylist()
-            encoded = [word.ids for word in self.tokenizer.encode_batch_fast(lot, add_special_tokens=False)]
-            ids.append(np.fromiter(chain.from_iterable(encoded), self.dtype))
-            sizes += map(len, encoded)
-        return np.concatenate(ids), offsets_of(sizes)
+        for encode, chosen in ((self._encode_texts, ~is_piece), (self._encode_pieces, is_piece)):
+            lot = words.filter(chosen)
+            for rows in portions(flat_bytes(lot)[1], ENCODE_BYTES):
+                encoded, lengths = encode(lot[rows])
+                ids.append(np.fromiter(encoded, self.dtype))
+                sizes += lengths
+        place = np.argsort(np.argsort(is_piece, kind="stable"))
+        return np.concatenate(ids), offsets_of(sizes)[place].astype(np.int32), np.array(sizes, np.int32)[place]
+
+    def _encode_texts(self, texts: pa.Array) -> tuple[Iterator[int], Iterator[int]]:
+        encoded = [text.ids for text in self.tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)]
+        return chain.from_iterable(encoded), map(len, encoded)
+
+    def _encode_pieces(self, pieces: pa.Array) -> tuple[Iterator[int], Iterator[int]]:
+        """What needs no splitting goes straight to the tokenizer's model, in less than half the time."""
+        data, offsets = flat_bytes(pieces)
+        spelled, _ = codecs.charmap_decode(data, "strict", BYTE_CHARACTERS)
+        tokenize = self.tokenizer.model.tokenize
+        encoded = [tokenize(spelled[start:end]) for start, end in pairwise(offsets.tolist())]
+        return map(attrgetter("id"), chain.from_iterable(encoded)), map(len, encoded)
 
 
 def _cut_rules(settings: dict) -> np.ndarray:
@@ -77,10 +102,11 @@ def _cut_rules(settings: dict) -> np.ndarray:
     added = settings.get("added_tokens") or []
     is_byte_level = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
     looks_around = any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in added)
-    if not is_byte_level or splitter["add_prefix_space"] or settings.get("normalizer") or looks_around:
+    is_in_words = any(token["content"] == " " or token["content"].removeprefix(" ").isalpha() for token in added)
+    if not is_byte_level or splitter["add_prefix_space"] or settings.get("normalizer") or looks_around or is_in_words:
         return rules
     visible = [byte for byte in range(ord("!"), 256) if byte not in WHITE_SPACE_LEADS]
-    rules[np.ix_(list(b" \n"), visible)] = CUT_BEFORE
+    rules[ord(" "), visible], rules[ord("\n"), visible] = CUT_BEFORE, CUT_BEFORE | CUT_BETWEEN
     rules[np.ix_(list(string.ascii_letters.encode()), list(string.punctuation.encode()))] = CUT_BETWEEN
     for token in added:
         content = np.frombuffer(token["content"].encode(), np.uint8)
