@@ -5,6 +5,7 @@ and compares neighbours. A splitter may fall among suffixes that begin alike, wh
 countless documents is shared among tasks; what such buckets leave undecided is compared across them.
 """
 
+import itertools
 from collections.abc import Iterator
 from functools import partial
 
@@ -67,8 +68,10 @@ def remove_repeated_spans(
         .groupBy(*KEY)
         .agg(F.collect_list(F.shiftleft(F.col("start").cast("bigint"), 32) + F.col("end")).alias("covered"))
     )
-    marked = corpus.beside(covered, matches).select("doc_id", F.col("text").cast("binary").alias("text"), "covered")
-    return marked.mapInArrow(_cut, RESULT)
+    # Texts cross the shuffle at half the size that its own codec would leave.
+    packed = F.arrow_udf(_compressed, "binary")(F.col("text").cast("binary")).alias("packed")
+    rows = corpus.rows.select("doc_id", *KEY, F.octet_length("text").cast("bigint").alias("n_bytes"), packed)
+    return rows.join(covered, KEY, "left").mapInArrow(_cut, RESULT)
 
 
 def _sample_splitters(texts: DataFrame, windows: Windows, bucket_suffixes: int) -> DataFrame:
@@ -166,18 +169,21 @@ def _compare_suffixes(
     yield matches(rows, distances, distances, content)
 
 
+def _compressed(texts: pa.Array) -> pa.Array:
+    codec = pa.Codec("zstd")
+    return pa.array([codec.compress(text.as_buffer(), asbytes=True) for text in texts], pa.binary())
+
+
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    codec = pa.Codec("zstd")
     for batch in batches:
-        data, offsets = flat_bytes(batch["text"])
-        is_kept, sizes = np.ones(len(data), bool), np.diff(offsets)
-        spans, removed = [], np.zeros(len(offsets), np.int64)
-        for row, covered in enumerate(batch["covered"]):
+        spans, kept = [], []
+        for packed, size, covered in zip(batch["packed"], batch["n_bytes"].to_pylist(), batch["covered"], strict=True):
+            text = codec.decompress(packed.as_buffer(), size, asbytes=True)
             spans.append(_maximal_runs(covered.values.to_numpy()) if covered.is_valid else [])
-            for start, end in spans[-1]:
-                is_kept[offsets[row] + start : offsets[row] + end] = False
-                removed[row + 1] += end - start
-        kept = binary_array(data[is_kept], offsets - np.cumsum(removed))
-        columns = [batch["doc_id"], sizes, pa.array(spans, SPANS), kept]
+            edges = [0, *itertools.chain.from_iterable(spans[-1]), size]
+            kept.append(b"".join(text[start:end] for start, end in zip(edges[::2], edges[1::2], strict=True)))
+        columns = [batch["doc_id"], batch["n_bytes"], pa.array(spans, SPANS), pa.array(kept, pa.binary())]
         yield pa.record_batch(columns, ["doc_id", "n_bytes", "spans", "kept"])
 
 
