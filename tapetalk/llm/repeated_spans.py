@@ -68,10 +68,11 @@ def remove_repeated_spans(
         .groupBy(*KEY)
         .agg(F.collect_list(F.shiftleft(F.col("start").cast("bigint"), 32) + F.col("end")).alias("covered"))
     )
-    # Texts cross the shuffle at half the size that its own codec would leave.
+    # Texts cross the shuffle at three fifths of the size that its own codec would leave.
     packed = F.arrow_udf(_compressed, "binary")(F.col("text").cast("binary")).alias("packed")
     rows = corpus.rows.select("doc_id", *KEY, F.octet_length("text").cast("bigint").alias("n_bytes"), packed)
-    return rows.join(covered, KEY, "left").mapInArrow(_cut, RESULT)
+    # A broadcast would put both Python steps in one task, and so double the workers that an executor keeps.
+    return rows.join(covered.hint("merge"), KEY, "left").mapInArrow(_cut, RESULT)
 
 
 def _sample_splitters(texts: DataFrame, windows: Windows, bucket_suffixes: int) -> DataFrame:
