@@ -78,8 +78,10 @@ def train_secret_forest(
     """
     columns = ["candidate", "before", "after", "path"]
     labelled = findings.select(*(text_of(name).alias(name) for name in columns), F.col("is_secret").cast("int"))
-    labelled = labelled.where("candidate != '' AND is_secret IS NOT NULL")
-    chosen = labelled.orderBy(F.xxhash64(*labelled.columns)).limit(max_examples)
+    labelled = saved(labelled).where("candidate != '' AND is_secret IS NOT NULL")
+    # Thinning first keeps every task from sending ``max_examples`` rows to the one that picks them.
+    lot, thinning = F.xxhash64(*labelled.columns), max(labelled.count() // max_examples, 1)
+    chosen = labelled.where(lot % thinning == 0).orderBy(lot).limit(max_examples)
     examples = saved(chosen.select("is_secret", *_features(dictionary)))
     least, most = examples.agg(F.min("is_secret"), F.max("is_secret")).first()
     if least == most:
