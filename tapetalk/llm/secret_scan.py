@@ -33,9 +33,10 @@ CANDIDATE = f"{QUOTED_VALUE}|{LONG_TOKEN}"
 # Words that announce a credential, and words that announce a harmless identifier.
 SECRET_WORDS = "token secret password passwd pwd key apikey auth authorization bearer credential credentials".split()
 HARMLESS_WORDS = "commit revision sha md checksum hash digest integrity etag uuid id order example sample dummy".split()
-# Parts of paths that hold samples, generated files and settings.
+# Parts of paths that hold samples, documentation, generated files and settings.
 PATH_WORDS = {
-    "sample_path": "test tests spec fixture fixtures example examples sample samples doc docs readme".split(),
+    "sample_path": "test tests spec fixture fixtures example examples sample samples".split(),
+    "documentation_path": "doc docs readme".split(),
     "generated_path": "lock sum min map vendor dist changelog".split(),
     "settings_path": "env config settings secrets credentials deploy yml yaml ini properties".split(),
 }
