@@ -9,6 +9,7 @@ import math
 import uuid
 from collections import Counter, defaultdict
 from collections.abc import Callable, Container, Sequence
+from contextlib import nullcontext
 from dataclasses import asdict, dataclass
 from datetime import datetime
 
@@ -95,11 +96,15 @@ class KeyedTable:
             return self.read().where(F.col(self.spec.owner).isin(listed))
         return join_lookup(self.read(), wanted, [self.spec.owner], "left_semi")
 
-    def upsert(self, rows: DataFrame) -> DataFrame:
-        """Write ``rows`` by column name, and return what was written, read from the new files."""
+    def upsert(self, rows: DataFrame, cache: bool = True) -> DataFrame:
+        """Write ``rows`` by column name, and return what was written, read from the new files.
+
+        Rows with versions and a time are sampled before they are written. Turn ``cache`` off for those
+        that come straight from files, which are read again faster than they are cached.
+        """
         rows = self._stamped(rows)
         if self.spec.version and self.spec.time:
-            with cached(rows):
+            with cached(rows) if cache else nullcontext():
                 written = self._write(self._resolve(rows) if self._has_crowded_key(rows) else rows, resolving=True)
         else:
             written = self._write(self._resolve(rows) if self.spec.version else rows)

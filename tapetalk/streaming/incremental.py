@@ -39,9 +39,9 @@ class CellTable(KeyedTable):
         slotted = replace(rows, columns=rows.columns | {"slot": "bigint"}, key=("slot", *rows.key))
         super().__init__(spark, root, slotted, SMALL_PAGES)
 
-    def upsert(self, rows: DataFrame) -> DataFrame:
+    def upsert(self, rows: DataFrame, cache: bool = True) -> DataFrame:
         slot = _slot(F.col(self.rows.owner), _cell(self.rows, self.seconds))
-        return super().upsert(rows.withColumn("slot", slot)).drop("slot")
+        return super().upsert(rows.withColumn("slot", slot), cache).drop("slot")
 
     def cells_of(self, rows: DataFrame) -> "Cells":
         """The cells in which rows with this table's owner and time columns lie."""
@@ -82,11 +82,12 @@ class Cells:
         return rows.join(self.listed.hint("rebalance"), same_cell, "left_semi")
 
 
-def upsert_touching(writes: dict[CellTable, DataFrame]) -> Cells:
+def upsert_touching(writes: dict[CellTable, DataFrame], cache: bool = True) -> Cells:
     """Upsert rows into tables with equal cells, and return those that changed: all, if the tables were empty."""
     tables = list(writes)
     were_empty = all(table.is_empty() for table in tables)
-    written = run_concurrently(tables[0].spark, *(partial(table.upsert, rows) for table, rows in writes.items()))
+    upserts = (partial(table.upsert, rows, cache) for table, rows in writes.items())
+    written = run_concurrently(tables[0].spark, *upserts)
     touched = (table.cells_of(rows).listed for table, rows in zip(tables, written, strict=True))
     return Cells(tables[0].seconds, None if were_empty else reduce(DataFrame.union, touched))
 

@@ -59,7 +59,7 @@ class PriceLoader(TableLoader):
     def write_batch(self, rows: DataFrame, batch: str) -> None:
         run_concurrently(
             rows.sparkSession,
-            lambda: self.table.upsert(self.writes_of(rows)),
+            lambda: self.table.upsert(self.writes_of(rows), cache=False),
             lambda: set_aside_untimed(self.rejected, rows.where(~second_fits("t"))),
         )
 
@@ -75,7 +75,7 @@ class TapeLoader(StreamJob):
         reason = F.when(F.expr(HAS_INSTANT), "not_positive").otherwise(BAD_TIME)
         run_concurrently(
             rows.sparkSession,
-            lambda: self.table.upsert(tape_writes(rows)),
+            lambda: self.table.upsert(tape_writes(rows), cache=False),
             lambda: self.rejected.upsert(rows.where(f"NOT ({ON_TAPE})").withColumn("reason", reason)),
         )
 

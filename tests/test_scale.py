@@ -108,12 +108,13 @@ def test_history_is_scanned_once_to_append_it_by_day(market, tmp_path):
     assert work.rows_read == 2 * len(TABLES["trade_records"]) and work.rows_shuffled == 0
 
 
-def test_an_upsert_shuffles_its_rows_once_and_a_crowd_of_versions_not_at_all(spark, strained, tmp_path):
+@pytest.mark.parametrize("cache", [True, False])
+def test_an_upsert_shuffles_its_rows_once_and_a_crowd_of_versions_not_at_all(spark, strained, tmp_path, cache):
     def rows_shuffled(session, name, millis):
         records = frame(session, [(n, at(n), None, 1.0, "A", millis(n), 1.0) for n in range(3000)], "trade_records")
         table = Store(session, str(tmp_path / name)).prices
         with recorded_work(session, tmp_path) as work:
-            table.upsert(price_writes(records))
+            table.upsert(price_writes(records), cache)
         assert table.read().count() == len(set(map(millis, range(3000))))
         return work.rows_shuffled
 
