@@ -31,7 +31,7 @@ MIN_LOG_RATIO, MIN_EVIDENCE = math.log(2), 10.83
 PRIOR_COUNT = 2.0
 # Keeps the scale of a very short text's features in bounds.
 LENGTH_OFFSET, TYPICAL_LENGTH = 300, 2000
-FIT_BYTES_PER_TASK = 4 << 20
+MIN_FIT_BYTES, MAX_FIT_BYTES = 4 << 20, 32 << 20
 
 EXAMPLES = StructType([StructField("label", IntegerType()), StructField("features", VectorUDT())])
 
@@ -92,7 +92,7 @@ def train_toxicity(
 
     vectors = saved(examples.mapInArrow(lambda batches: (_sparse_vectors(features, b) for b in batches), EXAMPLES))
     regression = LogisticRegression(regParam=penalty / count, standardization=False, maxIter=iterations, tol=1e-4)
-    fitted = regression.fit(vectors.coalesce(1 + estimated_bytes(vectors) // FIT_BYTES_PER_TASK))
+    fitted = regression.fit(_in_few_parts(vectors))
     return ToxicityModel(features, fitted.coefficients.toArray(), fitted.intercept)
 
 
@@ -132,6 +132,12 @@ def _telling_features(examples: DataFrame, limit: int) -> Features | None:
     return Features(chosen["hash"].to_numpy(), chosen["ratio"].to_numpy()) if len(chosen) else None
 
 
+def _in_few_parts(vectors: DataFrame) -> DataFrame:
+    """Every part sends a dense gradient in every pass, so a core gets a second one only when its first is full."""
+    size, cores = estimated_bytes(vectors), vectors.sparkSession.sparkContext.defaultParallelism
+    return vectors.coalesce(max(min(1 + size // MIN_FIT_BYTES, cores), math.ceil(size / MAX_FIT_BYTES)))
+
+
 def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """In how many of a task's clean and toxic texts each n-gram occurs."""
     counts = np.zeros((2, 1 << HASH_BITS), np.int32)
