@@ -20,7 +20,7 @@ from tapetalk.llm.corpus import saved, shared_out, text_of
 from tapetalk.llm.kernels.arrays import flat_bytes, portions
 from tapetalk.llm.kernels.main_slots import Extractor
 from tapetalk.llm.kernels.page_tokens import PageReader
-from tapetalk.llm.kernels.wrapper import Term, align, from_lists, notation, terms_of
+from tapetalk.llm.kernels.wrapper import Term, align, align_all, from_lists, notation
 from tapetalk.operators.distribution import broadcast_if_small
 
 LANES = (4096, 64, 1)
@@ -37,8 +37,8 @@ EXPRESSIONS_DDL = "host string, shape long, wrapper binary"
 def infer_wrappers(pages: DataFrame, max_terms: int = MAX_TERMS) -> DataFrame:
     """``host, wrapper`` from the ``url`` and ``html`` of all pages; ``describe_wrapper`` makes one readable.
 
-    A wrapper does not grow beyond ``max_terms`` terms or its first page. Pages that it leaves unmatched
-    are aligned with it when their text is extracted.
+    A wrapper holds the counts of all its host's pages and grows as far as their markup needs. ``max_terms``
+    only divides the work: a larger wrapper is built in parts of about that size, which are then aligned.
     """
     expressions = _by_host(pages).select("host", "html").mapInArrow(_page_expressions, EXPRESSIONS_DDL)
     for lanes in LANES:
@@ -87,14 +87,9 @@ def _page_expressions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
 def _align_lanes(batches: Iterator[pa.RecordBatch], max_terms: int) -> Iterator[pa.RecordBatch]:
     """One expression for each host and lane of sorted rows; the lane becomes its shape."""
 
-    def generalised(wrapper: Term, sample: Term) -> Term:
-        both = align(wrapper, sample)
-        size = len(terms_of(both))
-        return both if size <= max_terms or size <= len(terms_of(wrapper)) else wrapper
-
     def of_lane(rows: Iterator[dict]) -> Term:
         shapes = itertools.groupby(rows, lambda row: row["shape"])
-        return reduce(generalised, (reduce(align, (_unpacked(row["wrapper"]) for row in same)) for _, same in shapes))
+        return align_all((reduce(align, (_unpacked(row["wrapper"]) for row in same)) for _, same in shapes), max_terms)
 
     rows = (row for batch in batches for row in batch.to_pylist())
     lanes = itertools.groupby(rows, lambda row: (row["host"], row["lane"]))

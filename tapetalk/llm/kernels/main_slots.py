@@ -6,7 +6,7 @@ from collections.abc import Iterator
 from tapetalk.llm.kernels.page_tokens import FLOW_TAGS, FURNITURE, MAIN
 from tapetalk.llm.kernels.wrapper import GROUP, TEXT, Term, align, notation, terms_of
 
-# A text belongs to the template if it never differs and at least this share of the pages has it.
+# A text belongs to the template if it never differs and at least this share of the template's pages has it.
 TEMPLATE_SHARE = 1 / 3
 MAX_LINK_SHARE = 0.5
 # A repeated record that opens with a text this short, such as a name or a date, is a comment or a teaser.
@@ -48,8 +48,10 @@ def _numbered(term: Term, numbers: Iterator[int], counted: bool) -> Term:
 
 def _article(wrapper: Term) -> list[int]:
     """The marks of the texts in the marked element with the most prose, and of the headline before it."""
+    # Pages that have none of this page's outermost elements follow another template of the host.
+    pages = min(wrapper.count, max((term.count for term in wrapper.children if term.marks), default=0))
     # On a host whose pages all carry the same article, nothing tells it from the template.
-    for template_count in (max(2, TEMPLATE_SHARE * wrapper.count), float("inf")):
+    for template_count in (max(2, TEMPLATE_SHARE * pages), float("inf")):
         if (prose := _prose(wrapper, template_count)) and prose.chars:
             break
     else:

@@ -5,7 +5,8 @@ text that differs becomes a slot, a stretch that follows itself becomes a repeat
 that only one side has becomes optional.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from functools import reduce
 from typing import NamedTuple
 
 TEXT = "#"
@@ -94,6 +95,23 @@ def align(wrapper: Term, sample: Term, repeated: bool = False) -> Term:
     )
 
 
+def align_all(samples: Iterable[Term], part_terms: int) -> Term:
+    """The expression that matches what any of the samples matches, with the counts of them all.
+
+    A part takes samples until it has ``part_terms`` terms, and the parts are then aligned in pairs. So a
+    large expression is not walked once for every sample.
+    """
+    parts: list[Term] = []
+    for sample in samples:
+        if parts and len(terms_of(parts[-1])) < part_terms:
+            parts[-1] = align(parts[-1], sample)
+        else:
+            parts.append(sample)
+    while len(parts) > 1:
+        parts = [reduce(align, parts[at : at + 2]) for at in range(0, len(parts), 2)]
+    return parts[0]
+
+
 def _groups(terms: Sequence[Term]) -> set[tuple[str, ...]]:
     return {tuple(child.label for child in term.children) for term in terms if term.tag == GROUP}
 

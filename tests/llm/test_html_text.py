@@ -75,6 +75,24 @@ def test_pages_beyond_the_size_of_a_wrapper_are_aligned_when_they_are_read(spark
     assert_same_rows(found, [(n, url, article) for n, url, _, article in site])
 
 
+@side_by_side(["boxes", "one_box", "grid"])
+def test_a_wrapper_built_in_parts_gives_the_same_articles(name, spark):
+    site = [page for page in SITES if f"//{name}." in page[1]]
+    found = extract_main_text(pages_table(spark, [page[:3] for page in site]), max_terms=1)
+    assert_same_rows(found, [(n, url, article) for n, url, _, article in site])
+
+
+def test_every_large_template_of_a_host_is_recognised(spark):
+    pages, expected = [], []
+    for n, kind in enumerate("aaaaaabbbccc"):
+        url, title, body = f"http://large.test/{n}", plain.prose(n, 5), plain.prose(100 + n, 40)
+        frame = "".join(f"<div class='{kind}{box // 26}{chr(97 + box % 26)}'>fixed</div>" for box in range(550))
+        story = f"<div class='{kind}'><h1>{title}</h1><p>{body}</p><div class='e'>Tell your friends!</div></div>"
+        pages.append((n, url, frame + story))
+        expected.append((n, url, f"{title} {body}"))
+    assert_same_rows(extract_main_text(pages_table(spark, pages)), expected)
+
+
 def test_mismatches_become_slots_options_and_repeats(spark):
     pages = [
         (1, "http://Shop.test:80/a", "<h1>Books</h1><h2>Ann</h2><dl><dt>One<dd>1</dl>"),
