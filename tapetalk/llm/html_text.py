@@ -1,8 +1,9 @@
 """Extract the article from web pages, with a wrapper that is inferred from all pages of each host.
 
-Tasks align the pages of one shape that they read. The expressions of a host are then aligned with each
-other in a tree of lanes, so even the largest host is spread over many tasks and only expressions are
-shuffled. The order of alignments is fixed by the pages' shapes, not by the way the table is partitioned.
+Every page becomes an expression, and copies of a page count once. Tasks align the expressions of one shape,
+and those of a host are then aligned with each other in a tree of lanes, so even the largest host is spread
+over many tasks and only expressions are shuffled. The order of alignments is fixed by the pages' shapes,
+not by the way the table is partitioned.
 """
 
 import itertools
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tapetalk.llm.corpus import saved, shared_out, text_of
 from tapetalk.llm.kernels.arrays import flat_bytes, portions
-from tapetalk.llm.kernels.main_slots import Extractor
+from tapetalk.llm.kernels.main_slots import Extractor, content_marks
 from tapetalk.llm.kernels.page_tokens import PageReader
 from tapetalk.llm.kernels.wrapper import Term, align, align_all, from_lists, notation
 from tapetalk.operators.distribution import broadcast_if_small
@@ -32,6 +33,8 @@ HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*://|//)?(?:[^/?#@]*@)?([^/?#:]*)"
 
 EXPRESSIONS = pa.schema([("host", pa.string()), ("shape", pa.int64()), ("wrapper", pa.binary())])
 EXPRESSIONS_DDL = "host string, shape long, wrapper binary"
+SAMPLES = EXPRESSIONS.insert(2, pa.field("digest", pa.binary()))
+SAMPLES_DDL = "host string, shape long, digest binary, wrapper binary"
 
 
 def infer_wrappers(pages: DataFrame, max_terms: int = MAX_TERMS) -> DataFrame:
@@ -39,8 +42,11 @@ def infer_wrappers(pages: DataFrame, max_terms: int = MAX_TERMS) -> DataFrame:
 
     A wrapper holds the counts of all its host's pages and grows as far as their markup needs. ``max_terms``
     only divides the work: a larger wrapper is built in parts of about that size, which are then aligned.
+    Pages of one shape whose texts differ at most in furniture, such as adverts, are copies and count once.
     """
-    expressions = _by_host(pages).select("host", "html").mapInArrow(_page_expressions, EXPRESSIONS_DDL)
+    samples = _by_host(pages).select("host", "html").mapInArrow(_page_expressions, SAMPLES_DDL)
+    distinct = samples.groupBy("host", "shape", "digest").agg(F.min("wrapper").alias("wrapper"))
+    expressions = distinct.sortWithinPartitions("host", "shape").mapInArrow(_align_shapes, EXPRESSIONS_DDL)
     for lanes in LANES:
         dealt = expressions.withColumn("lane", F.pmod("shape", F.lit(lanes))).repartition("host", "lane")
         in_order = dealt.sortWithinPartitions("host", "lane", "shape")
@@ -75,25 +81,32 @@ def _by_host(pages: DataFrame) -> DataFrame:
 
 def _page_expressions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     reader = PageReader()
+
+    def sample(host: str, html: pa.Scalar) -> tuple[tuple, Term]:
+        page, texts = reader.read(html.as_py(), marked=True)
+        shape = xxhash.xxh64_intdigest(notation(page, slots=False).encode()) >> 1
+        content = "\n".join(texts[mark] for mark in sorted(content_marks(page)))
+        return (host, shape, xxhash.xxh3_128_digest(content.encode())), page
+
     for batch in batches:
-        found: dict[tuple[str, int], Term] = {}
-        for host, html in zip(batch["host"].to_pylist(), batch["html"], strict=True):
-            page, _ = reader.read(html.as_py())
-            key = host, xxhash.xxh64_intdigest(notation(page, slots=False).encode()) >> 1
-            found[key] = align(found[key], page) if key in found else page
-        yield from _as_batches(iter(found.items()))
+        yield from _as_batches(map(sample, batch["host"].to_pylist(), batch["html"]), SAMPLES)
 
 
-def _align_lanes(batches: Iterator[pa.RecordBatch], max_terms: int) -> Iterator[pa.RecordBatch]:
-    """One expression for each host and lane of sorted rows; the lane becomes its shape."""
+def _align_shapes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return _as_batches(_per_shape(row for batch in batches for row in batch.to_pylist()))
 
-    def of_lane(rows: Iterator[dict]) -> Term:
-        shapes = itertools.groupby(rows, lambda row: row["shape"])
-        return align_all((reduce(align, (_unpacked(row["wrapper"]) for row in same)) for _, same in shapes), max_terms)
 
+def _per_shape(rows: Iterator[dict]) -> Iterator[tuple[tuple, Term]]:
+    """One expression for each host and shape of sorted rows."""
+    for key, same in itertools.groupby(rows, lambda row: (row["host"], row["shape"])):
+        yield key, reduce(align, (_unpacked(row["wrapper"]) for row in same))
+
+
+def _align_lanes(batches: Iterator[pa.RecordBatch], max_terms: int) -> Iterator[pa.RecordBatch]:
+    """One expression for each host and lane of sorted rows; the lane becomes its shape."""
     rows = (row for batch in batches for row in batch.to_pylist())
     lanes = itertools.groupby(rows, lambda row: (row["host"], row["lane"]))
-    return _as_batches((key, of_lane(lane)) for key, lane in lanes)
+    return _as_batches((key, align_all((term for _, term in _per_shape(lane)), max_terms)) for key, lane in lanes)
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -110,10 +123,10 @@ def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pages.select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string()))
 
 
-def _as_batches(expressions: Iterator[tuple[tuple[str, int], Term]]) -> Iterator[pa.RecordBatch]:
+def _as_batches(expressions: Iterator[tuple[tuple, Term]], schema: pa.Schema = EXPRESSIONS) -> Iterator[pa.RecordBatch]:
     rows = ((*key, zlib.compress(json.dumps(term).encode(), 1)) for key, term in expressions)
     while lot := list(itertools.islice(rows, ROWS_AT_ONCE)):
-        yield pa.record_batch(list(map(list, zip(*lot, strict=True))), schema=EXPRESSIONS)
+        yield pa.record_batch(list(map(list, zip(*lot, strict=True))), schema=schema)
 
 
 def _unpacked(wrapper: bytes) -> Term:

@@ -40,6 +40,13 @@ class Extractor:
         return " ".join(texts[text] for text in sorted(text for number in chosen for text in terms[number].marks))
 
 
+def content_marks(term: Term) -> list[int]:
+    """The marks of a page's texts outside its furniture."""
+    if _is_furniture(term):
+        return []
+    return [*term.marks, *(mark for child in term.children for mark in content_marks(child))]
+
+
 def _numbered(term: Term, numbers: Iterator[int], counted: bool) -> Term:
     """Mark every term with its number in page order. Unless ``counted``, it adds nothing to a wrapper's counts."""
     term = term._replace(marks=(next(numbers),), **({} if counted else {"count": 0, "chars": 0, "link_chars": 0}))
@@ -52,9 +59,9 @@ def _article(wrapper: Term) -> list[int]:
     pages = min(wrapper.count, max((term.count for term in wrapper.children if term.marks), default=0))
     # On a host whose pages all carry the same article, nothing tells it from the template.
     for template_count in (max(2, TEMPLATE_SHARE * pages), float("inf")):
-        if (prose := _prose(wrapper, template_count)) and prose.chars:
+        if (prose := _prose(wrapper, template_count)) and _has_body(prose):
             break
-    else:
+    if not (prose and prose.chars):
         return []
     best = max(_containers(prose, in_main=False), key=lambda scored: scored[0])[1]
     chosen = terms_of(best)
@@ -68,9 +75,7 @@ def _prose(term: Term, template_count: float) -> Term | None:
     """A term without furniture, template texts, link lists and records; ``chars`` sums up what is left in it."""
     if term.label == TEXT:
         return None if term.value is not None and term.count >= template_count else term
-    if term.label.endswith(FURNITURE) and (term.tag in ("nav", "aside", "footer") or not _has_landmark(term)):
-        return None
-    if _is_record(term):
+    if _is_furniture(term) or _is_record(term):
         return None
     template_count = float("inf") if term.tag == "h1" else template_count
     children = tuple(filter(None, (_prose(child, template_count) for child in term.children)))
@@ -81,6 +86,15 @@ def _prose(term: Term, template_count: float) -> Term | None:
     return term._replace(children=children, chars=chars, link_chars=link_chars)
 
 
+def _has_body(term: Term) -> bool:
+    """Whether a term has any text beside its headlines."""
+    return term.label == TEXT or (term.tag != "h1" and any(map(_has_body, term.children)))
+
+
+def _is_furniture(term: Term) -> bool:
+    return term.label.endswith(FURNITURE) and (term.tag in ("nav", "aside", "footer") or not _has_landmark(term))
+
+
 def _has_landmark(term: Term) -> bool:
     return any(inner.tag in ("h1", "main") for inner in terms_of(term))
 

@@ -133,6 +133,21 @@ def test_odd_rows_each_get_a_text(spark):
     assert extract_main_text(pages_table(spark, [])).collect() == []
 
 
+def test_copies_of_a_page_keep_their_whole_article(spark):
+    story = "<article><h1>{}</h1><p>{}</p>{}</article>"
+    quoted = story.format("Title", "Body", "<blockquote>Quote</blockquote>")
+    others = [(story.format(f"Title {n}", f"Body {n}", ""), f"Title {n} Body {n}") for n in range(4)]
+    hosts = {
+        "copies": 3 * [(story.format("Title", "Body", ""), "Title Body")],
+        "crowded": others + [(f"<!-- {n} -->{quoted}", "Title Body Quote") for n in range(8)],
+        "adverts": others + [(f"<div class='ad'>Offer {n}</div>{quoted}", "Title Body Quote") for n in range(8)],
+        "retitled": [(story.format(f"Title {n}", "Body", ""), f"Title {n} Body") for n in range(3)],
+    }
+    pages = sorted((n, f"http://{host}.test/{n}", *page) for host in hosts for n, page in enumerate(hosts[host]))
+    found = extract_main_text(pages_table(spark, [page[:3] for page in pages]))
+    assert_same_rows(found, [(n, url, article) for n, url, _, article in pages])
+
+
 def test_the_query_returns_the_articles_of_the_sample(spark, sample_dir):
     def article(page):
         return " ".join(html.unescape(re.sub("<.*?>", " ", re.search("(?s)<article>(.*)</article>", page)[1])).split())
