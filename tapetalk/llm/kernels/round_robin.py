@@ -10,6 +10,8 @@ import numpy as np
 
 from tapetalk.llm.kernels.arrays import ranges
 
+TURNS_AT_ONCE = 1 << 20
+
 
 class RoundRobin:
     """The turns of queues with these ``tokens`` and positive ``weights``, at ``window`` tokens a round."""
@@ -37,8 +39,7 @@ class RoundRobin:
 
         Returns each piece's document, its start there, its length and its position in the packed stream.
         """
-        first, last = self._round_of(queues, offsets), self._round_of(queues, offsets + sizes - 1)
-        doc, rounds = np.repeat(np.arange(len(sizes)), last - first + 1), ranges(first, last - first + 1)
+        doc, rounds = self._turns(queues, offsets, sizes)
         queue = queues[doc]
         before = self.sent(rounds, queue)
         start = np.maximum(before, offsets[doc])
@@ -57,6 +58,18 @@ class RoundRobin:
         end = np.minimum(window_start + self.window, (position + length)[turn])
         return doc[turn], (start - offsets[doc] - position)[turn] + begin, end - begin, begin
 
+    def _turns(self, queues: np.ndarray, offsets: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each document with the rounds in which it may send, which are at most as many as its tokens."""
+        first = self._round_of(queues, offsets)
+        spans = self._round_of(queues, offsets + sizes - 1) - first + 1
+        counts = np.minimum(spans, sizes)
+        doc, rounds = np.repeat(np.arange(len(sizes)), counts), ranges(first, counts)
+        # A queue with a quantum below one token skips rounds, so its rounds are found token by token.
+        skips = (spans > sizes)[doc]
+        rounds[skips] = self._round_of(queues[doc[skips]], rounds[skips] + (offsets - first)[doc[skips]])
+        is_new = np.append(True, (doc[1:] != doc[:-1]) | (rounds[1:] != rounds[:-1]))
+        return doc[is_new], rounds[is_new]
+
     def _round_of(self, queues: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """The rounds, from 0, in which the tokens at ``offsets`` are sent."""
         rounds = np.zeros(len(offsets), np.int64)
@@ -66,6 +79,11 @@ class RoundRobin:
 
     def _turn_starts(self, rounds: np.ndarray, queues: np.ndarray) -> np.ndarray:
         distinct, number = np.unique(rounds, return_inverse=True)
-        before = self.sent(distinct[:, None])
-        turns = self.sent(distinct[:, None] + 1) - before
-        return (before.sum(axis=1, keepdims=True) + turns.cumsum(axis=1) - turns)[number, queues]
+        starts, step = np.empty(len(rounds), np.int64), max(TURNS_AT_ONCE // len(self.tokens), 1)
+        for at in range(0, len(distinct), step):
+            lot, asked = distinct[at : at + step, None], (at <= number) & (number < at + step)
+            before = self.sent(lot)
+            turns = self.sent(lot + 1) - before
+            table = before.sum(axis=1, keepdims=True) + turns.cumsum(axis=1) - turns
+            starts[asked] = table[number[asked] - at, queues[asked]]
+        return starts

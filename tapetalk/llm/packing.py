@@ -10,17 +10,17 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapetalk.llm.corpus import Corpus, saved
 from tapetalk.llm.kernels.arrays import binary_array, flat_bytes, offsets_of, portions
 from tapetalk.llm.kernels.round_robin import RoundRobin
 from tapetalk.llm.tokens import Vocabulary
+from tapetalk.operators.distribution import broadcast_if_small
 from tapetalk.operators.ordered import running_sum, with_preceding
 
 SEQUENCE_TOKENS = 2048
-MAX_QUEUES = 64
 SLICE_TOKENS = 1 << 18
 PORTION_TOKENS = 1 << 19
 
@@ -34,7 +34,7 @@ def pack_documents(
     sequence_tokens: int = SEQUENCE_TOKENS,
     targets: Mapping[str, float] | None = None,
     source: str = "source",
-    max_queues: int = MAX_QUEUES,
+    max_queues: int | None = None,
 ) -> DataFrame:
     """``doc_id, source, start, length, doc_tokens, sequence_id, offset, ids`` for each piece of a document.
 
@@ -44,8 +44,9 @@ def pack_documents(
 
     ``targets`` gives sources their share of each sequence; the others divide what is left by their sizes.
     Without targets every sequence mirrors the corpus. Nothing is repeated or left out, so once a source
-    is used up the others keep their ratios to each other. A sequence has room for only so many sources:
-    the targeted and the ``max_queues`` largest get a queue each, and the rest share one.
+    is used up the others keep their ratios to each other. Every source has its own queue and deficit, so
+    pieces get shorter as sources get more. A caller who prefers long pieces can set ``max_queues``: only the
+    targeted and that many of the largest sources are then mixed, and the rest lie end to end in one queue.
 
     A null source is the source ``""``. A null or empty text is the end id alone, a long one spans as many
     sequences as it needs, and repeated rows are packed once each. Other odd rows are treated as
@@ -53,14 +54,13 @@ def pack_documents(
     """
     origin = F.coalesce(F.col("original")[source].cast("string"), F.lit(""))
     encoded = saved(vocabulary.encode(Corpus(docs).texts.select("doc_id", origin.alias("source"), "text")))
-    queue, tokens, weights = _queues(encoded, targets or {}, max_queues)
+    queued, tokens, weights = _queues(encoded, targets or {}, max_queues)
     if not len(tokens):
         return docs.sparkSession.createDataFrame([], PIECES)
 
-    slices = F.lit((1 + tokens // SLICE_TOKENS).tolist())[F.col("queue")]
-    queued = encoded.withColumns({"queue": queue, "turn": F.xxhash64("doc_id", "doc_tokens")})
+    queued = queued.withColumn("turn", F.xxhash64("doc_id", "doc_tokens"))
     placed = with_preceding(
-        queued.withColumn("slice", F.pmod("turn", slices)),
+        queued.withColumn("slice", F.pmod("turn", "slices")).drop("slices"),
         ["queue"],
         ["turn", "source", "ids"],
         {"queue_offset": running_sum("doc_tokens")},
@@ -85,13 +85,17 @@ def assemble_sequences(pieces: DataFrame, sequence_tokens: int = SEQUENCE_TOKENS
     )
 
 
-def _queues(encoded: DataFrame, targets: Mapping[str, float], limit: int) -> tuple[Column, np.ndarray, np.ndarray]:
-    """The number of a row's queue, and the tokens and weight of every queue."""
+def _queues(
+    encoded: DataFrame, targets: Mapping[str, float], limit: int | None
+) -> tuple[DataFrame, np.ndarray, np.ndarray]:
+    """The rows with their ``queue`` and its number of ``slices``, and the tokens and weight of every queue."""
     sizes = encoded.groupBy("source").agg(F.sum("doc_tokens").alias("tokens"))
     ranked = sizes.orderBy(F.col("source").isin(list(targets)).desc(), F.desc("tokens"), "source")
-    tokens = dict(ranked.limit(len(targets) + limit).collect())
-    position = F.array_position(F.lit(list(tokens)).cast("array<string>"), F.col("source"))
-    queue = F.pmod(position - 1, F.lit(len(tokens) + 1)).cast("int")
+    tokens = dict((ranked if limit is None else ranked.limit(len(targets) + limit)).collect())
+    own = pa.table(
+        [list(tokens), range(len(tokens)), [1 + count // SLICE_TOKENS for count in tokens.values()]],
+        schema=pa.schema([("source", pa.string()), ("queue", pa.int32()), ("slices", pa.int64())]),
+    )
     if rest := encoded.agg(F.zeroifnull(F.sum("doc_tokens"))).first()[0] - sum(tokens.values()):
         tokens[None] = rest
 
@@ -99,7 +103,9 @@ def _queues(encoded: DataFrame, targets: Mapping[str, float], limit: int) -> tup
     if min(targets.values(), default=1) <= 0 or (free_tokens and free_share < 1e-9):
         raise ValueError("every source needs a positive share; filter out the sources that should have none")
     weights = [targets.get(name) or free_share * count / free_tokens for name, count in tokens.items()]
-    return queue, np.array(list(tokens.values()), np.int64), np.array(weights)
+    queued = encoded.join(broadcast_if_small(encoded.sparkSession.createDataFrame(own)), "source", "left")
+    queued = queued.fillna({"queue": len(own), "slices": 1 + rest // SLICE_TOKENS})
+    return queued, np.array(list(tokens.values()), np.int64), np.array(weights)
 
 
 def _cut(schedule: RoundRobin, dtype: np.dtype, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -75,6 +75,18 @@ def test_every_sequence_has_the_target_mixture_however_the_input_is_divided(spar
         assert np.abs(np.cumsum(counts - 200 * share)).max() <= 5
 
 
+def test_each_of_many_sources_keeps_its_share(spark, vocabulary):
+    docs = [(n, plain.prose(n, 20 + n % 30), f"site {n}") for n in range(100)]
+    pieces = pack_documents(plain.table(spark, docs), vocabulary, 256).collect()
+    tokens = np.zeros((len(docs), max(piece.sequence_id for piece in pieces) + 1))
+    for piece in pieces:
+        tokens[piece.doc_id, piece.sequence_id] += piece.length
+    due = np.outer(tokens.sum(axis=1), tokens.sum(axis=0)) / tokens.sum()
+    # A sequence may end within a round, so a source is at most its deficit behind or one quantum ahead.
+    ahead, quantum = np.cumsum(tokens - due, axis=1), due[:, :1]
+    assert np.all((-1 <= ahead) & (ahead <= quantum))
+
+
 def test_sequences_are_padded_unless_their_length_is_a_power_of_two(spark, vocabulary):
     def lengths(size):
         pieces = pack_documents(plain.table(spark, [(1, "a" + " a" * 8)]), vocabulary, size)
@@ -97,6 +109,16 @@ def test_the_schedule_is_deficit_round_robin():
     assert np.repeat(queue[np.argsort(position)], length[np.argsort(position)]).tolist() == stream
 
 
+def test_queues_that_skip_most_rounds_are_scheduled_in_lots(monkeypatch):
+    monkeypatch.setattr("tapetalk.llm.kernels.round_robin.TURNS_AT_ONCE", 500)
+    tokens = np.array([3796, *[1, 2, 3] * 50])
+    schedule, queues = RoundRobin(tokens, tokens / tokens.sum(), 16), np.arange(len(tokens))
+    turns = np.diff(np.arange(257)[:, None] * tokens // 256, axis=0)
+    stream = np.repeat(np.tile(queues, 256), turns.ravel())
+    queue, _, length, position = schedule.pieces(queues, np.zeros_like(tokens), tokens)
+    assert np.array_equal(np.repeat(queue[np.argsort(position)], length[np.argsort(position)]), stream)
+
+
 def test_deficits_stay_below_a_token_after_billions_of_rounds():
     tokens = np.array([10**13, 3 * 10**12 + 1, 7 * 10**9])
     schedule = RoundRobin(tokens, tokens / tokens.sum(), 2048)
