@@ -27,12 +27,25 @@ LONG_TOKEN = (
     rf"(?<!{TOKEN_CHARACTER})(?={TOKEN_CHARACTER}{{16}})"
     rf"(?={KEY_PREFIXES}|{TOKEN_CHARACTER}*?(?:[0-9]|[a-z][A-Z])){TOKEN_CHARACTER}++={{0,2}}"
 )
-QUOTED_VALUE = r"""(?<=["'])(?<=[=:] ?["'])[^\s"']{8,}+(?=["'])"""
-CANDIDATE = f"{QUOTED_VALUE}|{LONG_TOKEN}"
+# Of a quoted URL with a password, the password is the candidate.
+QUOTED_VALUE = r"""(?<=["'])(?<=[=:] ?["'])(?![\w+:]+://[^\s/:"']{0,256}:[^\s/"']+@)[^\s"']{8,}+(?=["'])"""
 
 # Words that announce a credential, and words that announce a harmless identifier.
 SECRET_WORDS = "token secret password passwd pwd key apikey auth authorization bearer credential credentials".split()
 HARMLESS_WORDS = "commit revision sha md checksum hash digest integrity etag uuid id order example sample dummy".split()
+
+BLANKS = rf"[ \t]{{0,{CONTEXT_CHARS}}}"
+SECRET_ASSIGNMENT = rf"""(?i:{"|".join(SECRET_WORDS)})["']?{BLANKS}:?[=:]{BLANKS}"""
+# A value without quotes ends before closing punctuation or the next field of a connection string.
+VALUE_END = r"""[.,;)\]}`]{0,3}(?:[\s"']|$)|[,;&]\w++=|</"""
+# The cheap looks come first, so that the search for a secret word is seldom made.
+UNQUOTED_VALUE = (
+    rf"""(?<=[=: \t])(?=[^\s"']{{8}})(?<=[=:]{BLANKS})(?<={SECRET_ASSIGNMENT})"""
+    rf"""(?!=|[\w+]++://)[^\s"']{{8,}}?(?={VALUE_END})"""
+)
+URL_PASSWORD = r"""(?<=:)(?=[^\s/"'])(?<=://[^\s/:]{0,256}:)[^\s/"']+(?=@)"""
+CANDIDATE = f"{QUOTED_VALUE}|{URL_PASSWORD}|{UNQUOTED_VALUE}|{LONG_TOKEN}"
+
 # Parts of paths that hold samples, documentation, generated files and settings.
 PATH_WORDS = {
     "sample_path": "test tests spec fixture fixtures example examples sample samples".split(),
@@ -103,7 +116,8 @@ def scan_secrets(
 ) -> DataFrame:
     """``doc_id, path, line, candidate, before, after, score, is_secret`` for each candidate in every row.
 
-    Candidates are quoted values of 8 or more characters in assignments, and tokens of 16 or more with a
+    Candidates are passwords in URLs, assigned values of 8 or more characters that are quoted or whose name
+    ends in a secret word such as ``password``, and tokens of 16 or more characters anywhere that have a
     digit, a change of case or a known prefix. Lines count from 1. A null or empty text has no candidates,
     a long one is read whole, a null ``path`` is empty, and repeated rows repeat their findings. Other
     odd rows are treated as ``tapetalk.llm.corpus`` describes.
@@ -135,9 +149,17 @@ def _candidates(rows: DataFrame, path: str, key: Sequence[str]) -> DataFrame:
     origin = F.coalesce(F.col("original")[path].cast("string"), F.lit("")).alias("path")
     lines = rows.select(*key, origin, F.posexplode(F.split("text", "\n")).alias("number", "text"))
     cut = lines.where(F.col("text").rlike(CANDIDATE)).withColumn("gaps", F.split("text", CANDIDATE))
+    cut = cut.withColumn("values", F.regexp_extract_all("text", F.lit(CANDIDATE), 0))
+
+    def before(gap: Column, number: Column) -> Column:
+        """A long name is a candidate itself, and still announces the value after it."""
+        named = F.concat(F.get("values", number - 1), gap)
+        is_name = gap.rlike(r"^[ \t=:]*$") & named.rlike(f"{SECRET_ASSIGNMENT}$")
+        return F.right(F.when(is_name, named).otherwise(gap), F.lit(CONTEXT_CHARS))
+
     found = F.arrays_zip(
-        F.regexp_extract_all("text", F.lit(CANDIDATE), 0).alias("candidate"),
-        F.transform("gaps", lambda gap: F.right(gap, F.lit(CONTEXT_CHARS))).alias("before"),
+        F.col("values").alias("candidate"),
+        F.transform("gaps", before).alias("before"),
         F.transform(F.slice("gaps", 2, F.size("gaps")), lambda gap: F.left(gap, F.lit(CONTEXT_CHARS))).alias("after"),
     )
     return cut.select(*key, "path", (F.col("number") + 1).alias("line"), F.inline(found)).dropna(subset="candidate")
@@ -165,6 +187,7 @@ def _features(dictionary: Sequence[str]) -> list[Column]:
         "dictionary_coverage": 1 - F.length(F.regexp_replace(F.lower(candidate), known, "")) / length,
         **{name: has_word("path", words) for name, words in PATH_WORDS.items()},
         "assigned": F.col("before").rlike(r"""[=:]\s*["']?$"""),
+        "in_url": F.col("before").endswith(":") & F.col("after").startswith("@"),
         "named_secret": has_word("before", SECRET_WORDS, r"\P{L}*$"),
         "secret_word_before": has_word("before", SECRET_WORDS),
         "harmless_word_before": has_word("before", HARMLESS_WORDS),

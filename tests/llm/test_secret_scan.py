@@ -58,3 +58,14 @@ def test_without_reviewed_findings_every_candidate_counts(spark):
     text = f"pwd: 'hunter2!!' short1 Donaudampfschifffahrt {'a1' * 100_000} x = \"too few\""
     found = scan_secrets(plain.table(spark, [(1, text)]), forest).select("candidate", "is_secret")
     assert_same_rows(found, [("hunter2!!", True), ("a1" * 100_000, True)])
+
+
+def test_unquoted_values_and_passwords_in_urls_are_candidates(spark):
+    forest = train_secret_forest(spark.createDataFrame([], FINDINGS))
+    password = "Xk9fQ2mLp7w!"  # Made up for the test.
+    lines = ["DB_PASSWORD={}", "password: {}", "(pwd   := {}).", "Pwd={};Port=1", "postgres://app:{}@db"]
+    lines += ['url = "redis://:{}@cache/0"', "https://token:{}@git.test/a"]
+    harmless = ["colour: turquoise", "password: short", "http://db.test:5432/ann@home"]
+    docs = list(enumerate(lines + harmless))
+    found = redact_secrets(plain.table(spark, [(n, line.format(password)) for n, line in docs]), forest)
+    assert_same_rows(found.select("doc_id", "text"), [(n, line.format("[SECRET]")) for n, line in docs])
