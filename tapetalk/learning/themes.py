@@ -1,12 +1,11 @@
 """The themes of the discussion, learned by latent Dirichlet allocation."""
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import IDF, ElementwiseProduct, HashingTF
-from pyspark.ml.functions import vector_to_array
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapetalk.functions.text import WORD_CHARACTER, each_lower, find_all
+from tapetalk.learning.dirichlet import fit_themes
 from tapetalk.operators.delivery import latest_posts
 from tapetalk.operators.distribution import spread
 from tapetalk.operators.posts import SUBMISSION_TEXTS, PostAnalyzer
@@ -51,16 +50,23 @@ def ticker_themes(posts: DataFrame, themes: int = THEMES, word_buckets: int = WO
     no_themes = posts.sparkSession.createDataFrame([], THEME_MIX)
     if posts.isEmpty():
         return no_themes
-    hashed = HashingTF(numFeatures=word_buckets, inputCol="words", outputCol="present").transform(spread(posts))
-    rarity = IDF(inputCol="present", outputCol="features").fit(hashed).idf + LEAST_WEIGHT
-    weighted = ElementwiseProduct(scalingVec=rarity, inputCol="present", outputCol="features").transform(hashed)
-    learner = LDA(k=themes, maxIter=TRAINING_PASSES, subsamplingRate=1.0, learningOffset=0.01, seed=SEED)
-    mixed = learner.fit(weighted).transform(weighted)
-    mixed = materialize(mixed.select(*posts.columns, vector_to_array("topicDistribution").alias("mix")))
+    buckets = F.transform("words", lambda word: F.pmod(F.hash(word), F.lit(word_buckets)))
+    hashed = spread(posts).withColumn("buckets", buckets)
+    documents = materialize(hashed.select("buckets"))
+    model = fit_themes(documents, _rarity(documents, word_buckets) + LEAST_WEIGHT, themes, TRAINING_PASSES, SEED)
+    mixed = materialize(model.with_mix(hashed))
     labels = F.lit(_labels(mixed, themes)).cast("array<array<string>>")
     return _mix_per_ticker(mixed, themes).withColumn("top_words", labels[F.col("topic")]).select(*no_themes.columns)
 
 
+def _rarity(documents: DataFrame, word_buckets: int) -> np.ndarray:
+    """The inverse document frequency of every bucket."""
+    counts = documents.select(F.explode(F.array_distinct("buckets")).alias("bucket")).groupBy("bucket").count()
+    used, holders = counts.toArrow(), np.zeros(word_buckets)
+    holders[used["bucket"].to_numpy()] = used["count"].to_numpy()
+    return np.log((documents.count() + 1) / (holders + 1))
+
+
 def _labels(posts: DataFrame, themes: int) -> list[list[str]]:
     """For each theme, the words that are both frequent in its posts and rare in the others."""
     parts = F.array(*(F.sum(F.col("mix")[theme]) for theme in range(themes))).alias("parts")
