@@ -1,6 +1,6 @@
 """The stored tables in one line per ticker."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -8,6 +8,13 @@ from pyspark.sql import functions as F
 
 from tapetalk.dashboard import panels
 from tapetalk.dashboard.panels import GAUGE_MINUTES, live, quotes, trailing_mean
+from tapetalk.functions.time import HOUR, period_number
+from tapetalk.operators.distribution import broadcast_if_small
+from tapetalk.operators.posts import POST_KEY, standing
+from tapetalk.operators.ranking import top_per_key
+from tapetalk.operators.trades import standing_prices
+from tapetalk.session import run_concurrently
+from tapetalk.workspace import materialize
 
 BOARD_READINGS = {
     **dict.fromkeys(("price", "price_change", *panels.GAUGE_READINGS), "double"),
@@ -31,9 +38,21 @@ def ticker_overview(prices: DataFrame, submissions: DataFrame, comments: DataFra
 
 
 def board_readings(prices: DataFrame, comments: DataFrame, now: datetime) -> DataFrame:
-    """What the seven panels show for every ticker with a live row; a list or a chart by its size and peak."""
+    """What the seven panels show for every ticker with a live row; a list or a chart by its size and peak.
+
+    The tables may hold superseded versions. The last one written stands, so a key is live if any of its versions
+    is. Only the keys whose values show are resolved; the rest of the week is just aggregated.
+    """
+    prices, comments = live(prices, now), live(comments, now)
+    trading, talk = run_concurrently(
+        prices.sparkSession, lambda: materialize(_quote_starts(prices)), lambda: materialize(_comment_totals(comments))
+    )
+    prices = standing_prices(_shown(prices, "symbol", "timestamp", trading, now - panels.SERIES_SPAN))
+    comment_span = max(panels.COMMENT_SPAN, timedelta(minutes=max(GAUGE_MINUTES)))
+    comments = standing(_shown(comments, "ticker", "created_utc", talk, now - comment_span))
+
     in_series = F.col("timestamp") >= now - panels.SERIES_SPAN
-    series = live(prices, now).where(in_series).groupBy(F.col("symbol").alias("ticker"))
+    series = prices.where(in_series).groupBy(F.col("symbol").alias("ticker"))
     parts = (
         quotes(prices, now).selectExpr("symbol AS ticker", "round(price, 2) AS price", "price_change"),
         series.agg(
@@ -41,14 +60,31 @@ def board_readings(prices: DataFrame, comments: DataFrame, now: datetime) -> Dat
             F.max("price").alias("series_high"),
             F.max("volume").alias("peak_volume"),
         ),
-        live(comments, now)
-        .groupBy("ticker")
-        .agg(
+        talk.select("ticker", "cnt"),
+        comments.groupBy("ticker").agg(
             *panels.gauge_readings(now),
-            F.count("*").alias("cnt"),
             F.count_if(F.col("created_utc") >= now - panels.COMMENT_SPAN).alias("listed_comments"),
         ),
     )
     stacked = reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), parts)
     counts = [name for name, kind in BOARD_READINGS.items() if kind == "bigint"]
     return stacked.groupBy("ticker").agg(*(F.max(name).alias(name) for name in BOARD_READINGS)).fillna(0, counts)
+
+
+def _quote_starts(prices: DataFrame) -> DataFrame:
+    """Per symbol that traded in two hours, a ``start`` that is not after its two newest seconds."""
+    ends = prices.groupBy("symbol", period_number("timestamp", HOUR)).agg(F.max("timestamp").alias("start"))
+    return top_per_key(ends, ["symbol"], [F.desc("start")], 2).where("place = 2").select("symbol", "start")
+
+
+def _comment_totals(comments: DataFrame) -> DataFrame:
+    """Per ticker, its number of comments and, as ``start``, the time of the newest."""
+    keys = comments.select(*POST_KEY).distinct()
+    return keys.groupBy("ticker").agg(F.count("*").alias("cnt"), F.max("created_utc").alias("start"))
+
+
+def _shown(rows: DataFrame, owner: str, time: str, starts: DataFrame, since: datetime) -> DataFrame:
+    """The rows without those that lie both before ``since`` and before their owner's ``start``."""
+    starts = broadcast_if_small(starts.select(F.col(owner).alias("owner"), "start"))
+    is_hidden = F.col(owner).eqNullSafe(F.col("owner")) & (F.col(time) < F.col("start")) & (F.col(time) < since)
+    return rows.join(starts, is_hidden, "left_anti")

@@ -62,7 +62,7 @@ class LiveBoard(OrderedJob):
                 continue
             started = time.monotonic()
             if not all(table.is_empty() for table in tables):
-                board = board_readings(*(table.read() for table in tables), now)
+                board = board_readings(*(table.read_versions() for table in tables), now)
                 stamped = board.withColumns({"refresh": F.lit(number), "refreshed_at": F.lit(now)})
                 self.boards.append(stamped.select(*BOARD), str(number))
             self._durations.first_text(f"{number}/seconds.txt", f"{time.monotonic() - started:.3f}")

@@ -17,6 +17,8 @@ from tapetalk.workspace import new_folder
 STAGED_AT = "staged/folder.txt"
 # A part is made of several sampled slices, which evens out their sizes.
 SLICES_PER_PART = 16
+# A row group is read by one task, so small ones let all cores share a part.
+SMALL_ROW_GROUPS = {"parquet.block.size": 2 << 20}
 
 
 class OrderedJob(StreamJob):
@@ -50,17 +52,31 @@ class OrderedJob(StreamJob):
 
     def _stage(self, rows: DataFrame) -> str:
         """The folder into which the rows were sorted; empty if they can be one batch. One file always can."""
-        batches, step = math.ceil(estimated_bytes(rows) / batch_bytes(rows.sparkSession)), self.step()
-        if batches <= 1 and step is None:
+        batches = math.ceil(estimated_bytes(rows) / batch_bytes(rows.sparkSession))
+        in_parts = self._by_step(rows) if batches <= 1 else self._by_step_and_size(rows, batches)
+        if in_parts is None:
             return ""
-        step = F.lit(0) if step is None else step
+        folder = new_folder(rows.sparkSession, "backlog")
+        in_parts.write.options(**SMALL_ROW_GROUPS).partitionBy("part").parquet(folder)
+        return folder
+
+    def _by_step(self, rows: DataFrame) -> DataFrame | None:
+        """At most a batch of rows with their ``part``. So few tasks read them that each can write its own files."""
+        if (step := self.step()) is None:
+            return None
+        steps = rows.select(step.alias("step")).dropna()
+        if (first := steps.first()) is None or steps.where(F.col("step") != first.step).isEmpty():
+            return None
+        return rows.withColumn("part", F.concat_ws("_", step, F.lit(0)))
+
+    def _by_step_and_size(self, rows: DataFrame, batches: int) -> DataFrame | None:
+        """A larger backlog with each row's ``part``, gathered so that a part has few files."""
+        step = F.lit(0) if self.step() is None else self.step()
         per_file = rows.select(F.input_file_name().alias("file"), step.alias("step")).groupBy("file", "step").count()
         count, files, steps = per_file.selectExpr("sum(count)", "count(DISTINCT file)", "count(DISTINCT step)").first()
         if max(parts := min(batches, files), steps) <= 1:
-            return ""
+            return None
         slice_rows = max(count // (parts * SLICES_PER_PART), 1) if parts > 1 else count
         part = F.concat_ws("_", step, F.floor(F.col("slice") / SLICES_PER_PART))
         in_parts = with_slices(rows, self.order, slice_rows=slice_rows).select(*rows.columns, part.alias("part"))
-        folder = new_folder(rows.sparkSession, "backlog")
-        in_parts.hint("rebalance", "part").write.partitionBy("part").parquet(folder)
-        return folder
+        return in_parts.hint("rebalance", "part")
