@@ -82,11 +82,14 @@ class Cells:
         return rows.join(self.listed.hint("rebalance"), same_cell, "left_semi")
 
 
-def upsert_touching(writes: dict[CellTable, DataFrame], cache: bool = True) -> Cells:
-    """Upsert rows into tables with equal cells, and return those that changed: all, if the tables were empty."""
+def upsert_touching(writes: dict[CellTable, DataFrame], uncached: Container[CellTable] = ()) -> Cells:
+    """Upsert rows into tables with equal cells, and return those that changed: all, if the tables were empty.
+
+    Name as ``uncached`` the tables whose rows come straight from files: a cache is several times their size.
+    """
     tables = list(writes)
     were_empty = all(table.is_empty() for table in tables)
-    upserts = (partial(table.upsert, rows, cache) for table, rows in writes.items())
+    upserts = (partial(table.upsert, rows, table not in uncached) for table, rows in writes.items())
     written = run_concurrently(tables[0].spark, *upserts)
     touched = (table.cells_of(rows).listed for table, rows in zip(tables, written, strict=True))
     return Cells(tables[0].seconds, None if were_empty else reduce(DataFrame.union, touched))

@@ -35,5 +35,5 @@ class MinuteBars(LiveView):
         self.table = KeyedTable(spark, root, MINUTE_BARS)
 
     def write_batch(self, rows: DataFrame, batch: str) -> None:
-        minutes = upsert_touching({self.tape: tape_writes(rows)}, cache=False)
+        minutes = upsert_touching({self.tape: tape_writes(rows)}, uncached=[self.tape])
         self.table.upsert(bars(self.tape.read_cells(minutes), MINUTE, "minute"))

@@ -64,7 +64,7 @@ class PriceSentimentWindows(LiveView):
             self.tape: tape_writes(rows.where("is_trade")),
             self.comments: self.analyzer.comment_writes(rows.where("NOT is_trade")),
         }
-        windows = upsert_touching(writes)
+        windows = upsert_touching(writes, uncached=[self.tape])
         prices = bars(self.tape.read_cells(windows), WINDOW_SECONDS, "window_start")
         moods = (
             self.comments.read_cells(windows)

@@ -1,7 +1,7 @@
 """Properties of the plans that results on small data cannot show."""
 
 import re
-from unittest.mock import Mock
+from unittest.mock import Mock, patch
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,12 +12,12 @@ from tapetalk.learning.lexicons import propagate_valences
 from tapetalk.learning.word_graph import through_documents, word_occurrences
 from tapetalk.operators.distribution import broadcast_if_small, join_lookup
 from tapetalk.operators.trades import bars, edge_trades, price_writes
-from tapetalk.plans import dashboard, text
+from tapetalk.plans import dashboard, live, text
 from tapetalk.settings import MAX_BROADCAST_BYTES, MAX_INLINE_WORDS
 from tapetalk.sources.capture import Capture
 from tapetalk.storage.store import Store
 from tapetalk.storage.upkeep import append_daily
-from tapetalk.workspace import materialize, shared_folder
+from tapetalk.workspace import cached, materialize, shared_folder
 from tests.support.compare import assert_same_rows
 from tests.support.events import recorded_work
 from tests.support.market import TABLES, at, frame, write_capture
@@ -122,6 +122,12 @@ def test_an_upsert_shuffles_its_rows_once_and_a_crowd_of_versions_not_at_all(spa
     assert rows_shuffled(strained, "crowded", lambda n: 0) < 50
 
 
+def test_price_windows_cache_the_scored_comments_but_not_the_trades(spark, market_dir):
+    with patch("tapetalk.storage.keyed_table.cached", wraps=cached) as caching:
+        assert not live.stream_price_sentiment_windows(spark, market_dir).isEmpty()
+    assert ["body_sentiment_score" in call.args[0].columns for call in caching.call_args_list] == [True]
+
+
 def test_a_word_of_every_comment_is_not_shuffled_when_the_vocabulary_is_large(spark, touchy, market_dir, tmp_path):
     touchy.conf.set(MAX_INLINE_WORDS.name, 3)
     touchy.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
